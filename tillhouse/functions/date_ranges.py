@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -69,6 +70,11 @@ class DateSet:
 
     days: frozenset[date]
 
+    @classmethod
+    def of(cls, windows: Iterable[DateWindow]) -> DateSet:
+        """All days of some closed windows."""
+        return cls(frozenset(day.start for window in windows for day in window.chunks(1)))
+
     @classmethod
     def found_in(cls, rows: DataFrame, day: str) -> DateSet:
         """The distinct dates of the rows. The calendar bounds their number, whatever the row count."""

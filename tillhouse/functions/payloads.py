@@ -6,13 +6,11 @@ therefore read into a declared shape whose leaves are text, and each leaf is int
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import let, one_of, struct_of
 from tillhouse.functions.text import trimmed
-from tillhouse.functions.times import LOCAL_OFFSET_SECONDS, utc_date
+from tillhouse.functions.times import LOCAL_OFFSET_HOURS, utc_date
 
 TEXT = "string"
 # A flag keeps its JSON type, because the number 2 sets it and the text "2" does not.
@@ -29,7 +27,6 @@ _STRICT_JSON = (
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
-_LOCAL_EPOCH = f"TIMESTAMP_NTZ '{datetime(1970, 1, 1) + timedelta(seconds=LOCAL_OFFSET_SECONDS)}'"
 _SECONDS_TO_YEAR_10000 = 253_402_300_800
 
 
@@ -97,7 +94,8 @@ def instant(text: str) -> str:
 
     ISO text without an offset is local time.
     """
-    local = f"timestamp_micros(timestampdiff(MICROSECOND, {_LOCAL_EPOCH}, try_cast({text} AS timestamp_ntz)))"
+    omitted_parts = f"substr('YYYY-MM-DD 00:00:00', octet_length({text}) + 1)"
+    local = f"try_cast(concat({text}, {omitted_parts}, '{LOCAL_OFFSET_HOURS:+03d}:00') AS timestamp)"
     with_seconds = f"regexp_replace({text}, r'^(.{{16}})(?!:)', '$1:00')"
     epoch_micros = let(
         "epoch",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import date
 from decimal import Decimal
@@ -26,7 +27,8 @@ def literal(value: Constant) -> str:
     if isinstance(value, Decimal):
         return f"{value:f}BD"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would expand ${name} to a setting or an environment variable, even inside quotes.
+        return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
     return str(value)
 
 

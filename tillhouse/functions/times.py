@@ -7,18 +7,18 @@ from datetime import date
 from tillhouse.functions.sql import literal
 
 # The business keeps its books at +03:00.
-LOCAL_OFFSET_SECONDS = 3 * 3600
+LOCAL_OFFSET_HOURS = 3
 
 # The moment that places an order within its day.
 ORDER_TIME = "coalesce(closed_at, opened_at, updated_at)"
 
 
-def _date_at(timestamp: str, offset_seconds: int) -> str:
-    return f"date_from_unix_date(CAST(floor((unix_seconds({timestamp}) + {offset_seconds}) / 86400) AS int))"
+def _date_at(timestamp: str, offset_hours: int) -> str:
+    return f"date_from_unix_date(CAST(floor((unix_seconds({timestamp}) + {offset_hours * 3600}) / 86400) AS int))"
 
 
-def _hour_at(timestamp: str, offset_seconds: int) -> str:
-    return f"CAST(pmod(unix_seconds({timestamp}) + {offset_seconds}, 86400) DIV 3600 AS int)"
+def _hour_at(timestamp: str, offset_hours: int) -> str:
+    return f"CAST(pmod(unix_seconds({timestamp}) + {offset_hours * 3600}, 86400) DIV 3600 AS int)"
 
 
 def utc_date(timestamp: str) -> str:
@@ -28,7 +28,7 @@ def utc_date(timestamp: str) -> str:
 
 def local_date(timestamp: str) -> str:
     """The date in the business's time zone."""
-    return _date_at(timestamp, LOCAL_OFFSET_SECONDS)
+    return _date_at(timestamp, LOCAL_OFFSET_HOURS)
 
 
 def utc_hour(timestamp: str) -> str:
@@ -38,7 +38,7 @@ def utc_hour(timestamp: str) -> str:
 
 def local_hour(timestamp: str) -> str:
     """The hour of the day in the business's time zone."""
-    return _hour_at(timestamp, LOCAL_OFFSET_SECONDS)
+    return _hour_at(timestamp, LOCAL_OFFSET_HOURS)
 
 
 def epoch_hour(timestamp: str) -> str:

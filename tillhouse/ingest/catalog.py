@@ -43,7 +43,7 @@ def catalogs(polls: DataFrame) -> DataFrame:
     name of the last entry with its category's id in the same payload.
     """
     category = "coalesce(dish.productCategoryId, dish.parentGroup)"
-    listed_name = f"get(last_first, CAST(array_position(listed_ids, {category}) AS int) - 1).name"
+    listed_name = f"get(last_first, CAST(array_position(listed_ids, {filled(category)}) AS int) - 1).name"
     dish = struct_of(
         product_id=entity_id("dish.id", "product"),
         name=filled("dish.name"),

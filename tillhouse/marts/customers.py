@@ -154,7 +154,9 @@ def customer_retention(warehouse: Warehouse, window: DateWindow) -> DataFrame:
 
 CUSTOMER_ORDERS = Mart(Table("mart_customer_orders", ("order_id",), "business_date"), customer_orders, whole_history)
 CUSTOMER_PROFILES = Mart(Table("dim_customer_profiles", ("customer_id",)), customer_profiles, whole_history)
-CUSTOMER_SUMMARY = Mart(Table("mart_customer_summary", ("customer_id",)), customer_summary, whole_history)
+CUSTOMER_SUMMARY = Mart(
+    Table("mart_customer_summary", ("customer_id",)), customer_summary, whole_history, after=(CUSTOMER_PROFILES,)
+)
 CUSTOMER_RETENTION = Mart(
     Table("mart_customer_retention", ("cohort_month", "order_month", "order_source"), "order_month"),
     customer_retention,

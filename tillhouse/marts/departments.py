@@ -61,4 +61,8 @@ REPORTED_BRANCH_KPI = Mart(daily_table("report_branch_kpi", *DEPARTMENT), report
 DEPARTMENT_ORDER_SALES = Mart(
     daily_table("mart_department_order_sales", "department_code", "order_source"), department_order_sales
 )
-COMBINED_SALES = Mart(daily_table("mart_combined_sales", "department_code", "order_source"), combined_sales)
+COMBINED_SALES = Mart(
+    daily_table("mart_combined_sales", "department_code", "order_source"),
+    combined_sales,
+    after=(DEPARTMENT_ORDER_SALES,),
+)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.date_ranges import ALL_DATES, DateWindow
 from tillhouse.functions.text import UNKNOWN
@@ -21,17 +21,21 @@ BRANCH_DAY = ("business_date", "organization_id")
 class Mart:
     """A table and the way to build its rows for a window.
 
-    ``scope`` widens a requested window to the days that depend on it.
+    ``scope`` widens a requested window to the days that depend on it. ``after`` lists the marts
+    that this one reads, which a refresh brings up to date first.
     """
 
     table: Table
     build: Callable[[Warehouse, DateWindow], DataFrame]
     scope: Callable[[DateWindow], DateWindow] = lambda window: window
+    after: tuple[Mart, ...] = ()
 
     def refresh(self, warehouse: Warehouse, window: DateWindow = ALL_DATES) -> None:
         """Rebuild the window. Other days stay, and groups or days left without facts vanish."""
         window = self.scope(window)
         with warehouse.changing(self.table):
+            for mart in self.after:
+                mart.refresh(warehouse, window)
             warehouse.replace(self.table, self.build(warehouse, window), window)
 
     def rows(self, warehouse: Warehouse, window: DateWindow = ALL_DATES) -> DataFrame:
@@ -41,6 +45,13 @@ class Mart:
         return self.build(warehouse, self.scope(window)).where(window.covers(self.table.dated_by))
 
 
+def refreshed_in_scratch(spark: SparkSession, source: str, mart: Mart) -> DataFrame:
+    """Refresh a mart in a temporary warehouse over ``source``, and read it back."""
+    warehouse = Warehouse.temporary(spark, source)
+    mart.refresh(warehouse)
+    return warehouse.read(mart.table)
+
+
 def whole_history(window: DateWindow) -> DateWindow:
     """The scope of a mart in which any day can change any row."""
     return ALL_DATES

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ingest.polls import read_polls
 from tillhouse.ingest.report_marts import REPORTED_DAILY_SALES
 from tillhouse.marts import customers, deductions, delivery, departments, sales, today
-from tillhouse.marts.mart import Mart
+from tillhouse.marts.mart import Mart, refreshed_in_scratch
 from tillhouse.sources.warehouse import Warehouse
 
 
 def customer_order_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer's orders numbered in time, with the days since the previous one."""
-    return _refreshed(spark, sf_dir, customers.CUSTOMER_ORDERS).select(
+    return refreshed_in_scratch(spark, sf_dir, customers.CUSTOMER_ORDERS).select(
         *("order_id", "customer_id", "organization_id", "business_date", "order_source", "net_revenue"),
         *("order_number_by_customer", "days_since_previous_order", "is_first_order", "is_repeat_order"),
     )
@@ -23,42 +21,42 @@ def customer_order_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mart_customer_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lifetime figures and recency of the customers who have ordered."""
-    return _refreshed(spark, sf_dir, customers.CUSTOMER_PROFILES, customers.CUSTOMER_SUMMARY)
+    return refreshed_in_scratch(spark, sf_dir, customers.CUSTOMER_SUMMARY)
 
 
 def mart_customer_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly cohorts by order source."""
-    return _refreshed(spark, sf_dir, customers.CUSTOMER_RETENTION)
+    return refreshed_in_scratch(spark, sf_dir, customers.CUSTOMER_RETENTION)
 
 
 def mart_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily sales by branch and source."""
-    return _refreshed(spark, sf_dir, sales.DAILY_SALES)
+    return refreshed_in_scratch(spark, sf_dir, sales.DAILY_SALES)
 
 
 def mart_branch_kpi(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily branch scorecard."""
-    return _refreshed(spark, sf_dir, sales.BRANCH_KPI)
+    return refreshed_in_scratch(spark, sf_dir, sales.BRANCH_KPI)
 
 
 def mart_product_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily product sales by branch."""
-    return _refreshed(spark, sf_dir, sales.PRODUCT_SALES)
+    return refreshed_in_scratch(spark, sf_dir, sales.PRODUCT_SALES)
 
 
 def mart_delivery_sla(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily delivery quality by branch and zone."""
-    return _refreshed(spark, sf_dir, delivery.DELIVERY_SLA)
+    return refreshed_in_scratch(spark, sf_dir, delivery.DELIVERY_SLA)
 
 
 def mart_discount_promo(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily use of each discount by branch."""
-    return _refreshed(spark, sf_dir, deductions.DISCOUNT_PROMO)
+    return refreshed_in_scratch(spark, sf_dir, deductions.DISCOUNT_PROMO)
 
 
 def mart_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily losses by branch, type and reason."""
-    return _refreshed(spark, sf_dir, deductions.DAILY_LOSSES)
+    return refreshed_in_scratch(spark, sf_dir, deductions.DAILY_LOSSES)
 
 
 def mart_today_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,27 +76,18 @@ def mart_today_branch_status(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mart_today_stoplists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stops that are open or ended today."""
-    return _refreshed(spark, sf_dir, today.TODAY_STOPS)
+    return refreshed_in_scratch(spark, sf_dir, today.TODAY_STOPS)
 
 
 def daily_sales_report_first(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily sales from both sources, in which the report wins and no department's day counts twice."""
     warehouse = Warehouse.temporary(spark, sf_dir)
-    load_report = partial(REPORTED_DAILY_SALES, warehouse, REPORTED_DAILY_SALES.feed.parse(read_polls(warehouse)))
     with warehouse.transaction():
-        warehouse.together([load_report, partial(departments.DEPARTMENT_ORDER_SALES.refresh, warehouse)])
+        REPORTED_DAILY_SALES(warehouse, REPORTED_DAILY_SALES.feed.parse(read_polls(warehouse)))
         departments.COMBINED_SALES.refresh(warehouse)
     return warehouse.read(departments.COMBINED_SALES.table)
 
 
-def _refreshed(spark: SparkSession, folder: str, *marts: Mart) -> DataFrame:
-    warehouse = Warehouse.temporary(spark, folder)
-    with warehouse.transaction():
-        for mart in marts:
-            mart.refresh(warehouse)
-    return warehouse.read(marts[-1].table)
-
-
 def _refreshed_for_today(spark: SparkSession, folder: str, mart: Mart) -> DataFrame:
     warehouse = Warehouse.temporary(spark, folder)
     mart.refresh(warehouse, today.current_day(warehouse))

@@ -24,6 +24,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of the rows, which for a scan is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
 
@@ -31,5 +36,4 @@ def spread(rows: DataFrame) -> DataFrame:
     A large input already has enough tasks and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if stored_bytes < cores * _NARROW_SCAN_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _NARROW_SCAN_BYTES_PER_CORE else rows

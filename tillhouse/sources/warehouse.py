@@ -71,6 +71,8 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = Location(spark, root)
         self.source = Location(spark, source) if source else None
+        if self.source and not self.source.exists():
+            raise FileNotFoundError(source)
         self._chosen_period = period
         self._commit_number = 0
         self._committed: dict[str, _Version] = {}
