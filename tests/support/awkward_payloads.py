@@ -58,7 +58,7 @@ class PayloadMaker:
                 "dataset": dataset,
                 "request_key": self._request_key(dataset),
                 "org_filter": self._pick([None, *(uuid_of("branch", number) for number in range(3))]),
-                "window_from": self._pick([None, FIRST_FETCH - timedelta(days=self.chance.choice([0, 1, 75]), hours=-1)]),
+                "window_from": self._pick([None, FIRST_FETCH - timedelta(self._pick([0, 1, 75]), hours=-1)]),
                 "payload": make(),
             }
             for dataset, (count, make) in makers.items()
@@ -172,7 +172,8 @@ class PayloadMaker:
             **self._drawn(_NUMBERS, "sum", "subtotal", "total", "resultSum", "discountsSum", "discountSum"),
             **self._drawn(_NUMBERS, "refundSum", "refundAmount"),
             **self._drawn(_TIMES, "whenCreated", "createdAt", "completeBefore", "whenClosed", "closedAt"),
-            **self._drawn(_TIMES, "cookingStartTime", "whenCookingCompleted", "whenSended", "whenSent", "whenDelivered"),
+            **self._drawn(_TIMES, "cookingStartTime", "whenCookingCompleted"),
+            **self._drawn(_TIMES, "whenSended", "whenSent", "whenDelivered"),
         )
 
     def _item(self) -> object:
@@ -218,6 +219,9 @@ class PayloadMaker:
         def category() -> object:
             return self._object(id=self._id("category", 12), parentId=self._id("category", 14), name=self._pick(_NAMES))
 
+        def price_category() -> object:
+            return self._object(name=self._pick(_NAMES), price=self._pick(_NUMBERS))
+
         def product() -> object:
             return self._object(
                 id=self._id("product", 14),
@@ -227,7 +231,7 @@ class PayloadMaker:
                 categoryName=self._pick([None, "", "Own category"]),
                 isDeleted=self._pick(_FLAGS),
                 sizePrices=self._list(lambda: self._object(size=self._named(), price=self._pick(_NUMBERS)), 3),
-                priceCategories=self._list(lambda: self._object(name=self._pick(_NAMES), price=self._pick(_NUMBERS)), 2),
+                priceCategories=self._list(price_category, 2),
                 **self._drawn(_NAMES, "name", "sku", "article"),
                 **self._drawn(_NUMBERS, "cost", "costPrice", "price", "defaultSalePrice"),
             )

@@ -55,6 +55,7 @@ _TEXTS = {
     "order_source": ["app", "App", "", "unknown"],
     "order_type": ["На вынос", "Доставка", ""],
     "status": ["closed", "Closed", "cancelled"],
+    "payment_type": ["Наличные", "Card", "card ", "Voucher", " ", ""],
     "loss_type": ["cancel", "refund", "writeoff"],
 }
 _TYPES = {
@@ -105,7 +106,8 @@ def _value(chance: random.Random, table: Table, column: str, kind: str) -> objec
         case "date":
             return TODAY - timedelta(chance.choice([0, 0, 1, 7, 14, 28, 109, 364, 400, *chance.sample(range(130), 3)]))
         case "timestamp":
-            return NOW - timedelta(days=chance.choice([0, 0, 1, 30]), seconds=chance.choice([0, 300, 300.5, 3600, 70_000]))
+            days, seconds = chance.choice([0, 0, 1, 30]), chance.choice([0, 300, 300.5, 3600, 70_000])
+            return NOW - timedelta(days, seconds)
         case "decimal":
             return Decimal(chance.choice(["0", "0", "0.01", "0.25", "1", "45", "75", "75", "99.99", "333.33", "-1"]))
     return _text(chance, column)

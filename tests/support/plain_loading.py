@@ -26,7 +26,7 @@ def merged_orders(folder: str) -> list[Row]:
 
 def orders_with_codes(folder: str) -> list[Row]:
     """The stored orders with their branches' department codes."""
-    codes = {branch["organization_id"]: (branch["organization_code"] or "").strip() for branch in stored(folder, BRANCHES)}
+    codes = {row["organization_id"]: (row["organization_code"] or "").strip() for row in stored(folder, BRANCHES)}
     return [{**order, "department_code": codes.get(order["organization_id"], "")} for order in stored(folder, ORDERS)]
 
 

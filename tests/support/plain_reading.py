@@ -177,8 +177,8 @@ def _copy(poll: Row, element: dict) -> Row:
 
 def _items(order: dict, parent: Row) -> Iterator[Row]:
     for place, item in enumerate(objects(order.get("items"))):
-        product = text(field(item, "productId", "product.id", "positionId")) or text(field(item, "name", "product.name"))
-        product_id = entity(product or "unknown", "product")
+        product = text(field(item, "productId", "product.id", "positionId"))
+        product_id = entity(product or text(field(item, "name", "product.name")) or "unknown", "product")
         quantity, price = number(field(item, "amount", "quantity")), number(item.get("price"))
         gross, stated = number(field(item, "sum", "total")) or price * quantity, abs(number(item.get("discountSum")))
         net = number(item.get("resultSum")) or max(ZERO, gross - stated)
@@ -268,7 +268,8 @@ def _label(report: str, entry: dict) -> str:
         dish = text(entry.get("DishId")) or text(entry.get("DishName"))
         return as_uuid(dish) or uuid5(f"olap-product:{dish}:{text(entry.get('DishName'))}")
     fields = ("PayTypes", "OrderDiscount.Type", "Cashier", "WaiterName", "Delivery.Courier")
-    return text(entry.get(dict(zip(("SALES_PAYMENTS", "SALES_DISCOUNTS", *STAFF_REPORTS), fields))[report])) or "unknown"
+    reports = ("SALES_PAYMENTS", "SALES_DISCOUNTS", *STAFF_REPORTS)
+    return text(entry.get(fields[reports.index(report)])) or "unknown"
 
 
 def person(system: str, role: str, own_id: object, name: object) -> Row | None:

@@ -7,6 +7,7 @@ import inspect
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -34,6 +35,13 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def results_of(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
+    """The finished runs of some queries. On small tables one query leaves most cores idle, so several run at once."""
+    queries = all_queries()
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), queries[name]) for name in names}
+
+
 def rows_of(frame: DataFrame) -> list[Row]:
     """The rows as dicts, with timestamps that carry their zone."""
     return frame.toArrow().to_pylist()

@@ -71,7 +71,8 @@ def test_approximate_percentiles_keep_their_rank_error(spark, tables):
         keys = [("total", None, None), ("month", month, None), ("branch_month", month, run["organization_id"])]
         for key in keys if run["delivery_minutes"] is not None else []:
             samples.setdefault(key, []).append(float(run["delivery_minutes"]))
-    estimates = grouped(rows_of(queries.approx_delivery_percentiles(spark, tables)), "level", "month_start", "organization_id")
+    rows = rows_of(queries.approx_delivery_percentiles(spark, tables))
+    estimates = grouped(rows, "level", "month_start", "organization_id")
     assert estimates.keys() == samples.keys()
     for key, (row,) in estimates.items():
         values = samples[key]
@@ -85,7 +86,8 @@ def test_approximate_percentiles_keep_their_rank_error(spark, tables):
 
 def test_approximate_active_customers(spark, tables):
     orders = [order for order in stored(tables, ORDERS) if order["customer_id"]]
-    scopes = {("branch", *key): own for key, own in grouped(orders, "organization_id").items()} | {("chain", None): orders}
+    scopes = {("branch", *key): own for key, own in grouped(orders, "organization_id").items()}
+    scopes["chain", None] = orders
     rows = rows_of(queries.approx_active_customers(spark, tables))
     assert len(rows) == sum(len(grouped(own, "business_date")) for own in scopes.values())
     for row in rows:

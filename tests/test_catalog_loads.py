@@ -125,7 +125,7 @@ def test_menus(spark, tables):
                 is_hidden = flag(item.get("isHidden")) or flag(size.get("isHidden"))
                 available |= {(product_id, branch, name, menu_id): not is_hidden for branch in covered}
     columns = ("product_id", "organization_id", "size_name", "menu_id")
-    expected = [dict(zip(columns, key), is_available=shown, price=prices.get(key[:3])) for key, shown in available.items()]
+    expected = [dict(zip(columns, key), is_available=on, price=prices.get(key[:3])) for key, on in available.items()]
     assert_rows(queries.load_external_menus(spark, tables), expected)
 
 
@@ -133,7 +133,8 @@ def test_stop_lists(spark, tables):
     before = [{**row, "is_new": False} for row in stored(tables, STOPS)]
     still_open = {tuple(row[column] for column in STOP_KEY) for row in before if row["ended_at"] is None}
     listed = {(snapshot["organization_id"], *stop) for snapshot in stop_snapshots(tables) for stop in snapshot["stops"]}
-    added = [dict(zip(STOP_KEY, key), ended_at=None, avg_revenue_per_hour=0, is_new=True) for key in listed - still_open]
+    fresh = {"ended_at": None, "avg_revenue_per_hour": 0, "is_new": True}
+    added = [dict(zip(STOP_KEY, key), **fresh) for key in listed - still_open]
     assert_rows(queries.load_stop_lists(spark, tables), before + added)
 
 

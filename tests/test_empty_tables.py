@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support.awkward_tables import write_table
-from tests.support.results import all_queries
+from tests.support.results import all_queries, results_of
 from tillhouse.sources.tables import INPUTS
 
 # The queries that have a fixed set of rows, and how many.
@@ -11,13 +11,13 @@ FIXED_ROWS = {"refresh_marts": 9, "check_duplicate_keys": 8, "period_dashboard":
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
+def results(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for table in INPUTS:
         write_table(folder, table, [])
-    return str(folder)
+    return results_of(spark, str(folder), all_queries())
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_query_on_empty_tables(spark, empty, name):
-    assert len(all_queries()[name](spark, empty).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_on_empty_tables(results, name):
+    assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)

@@ -5,21 +5,22 @@ from datetime import date, timedelta
 import pytest
 
 from tests.support.awkward_payloads import uuid_of
-from tests.support.plain_loading import merged_orders
+from tests.support.plain_loading import merged_orders, upserted
 from tests.support.plain_reading import LOCAL, STAFF_REPORTS, current_rows, order_copies, polls_of, ratio, rounded
 from tests.support.results import assert_rows, grouped, rows_of, stored, total
-from tillhouse import DateWindow, Warehouse
+from tillhouse import DateWindow
 from tillhouse.ingest.branches import BranchSelection
 from tillhouse.ingest.catalog import PRICES
 from tillhouse.ingest.order_facts import load_orders
 from tillhouse.ingest.report_marts import REPORT_MARTS, REPORTED_DAILY_SALES
 from tillhouse.plans import order_backfill, queries, refresh, report_backfill, sync
 from tillhouse.quality.queries import check_reload_stability
-from tillhouse.quality.run_log import RUNS
+from tillhouse.quality.run_log import RUNS, latest_runs
 from tillhouse.sources import tables as inputs
 from tillhouse.sources.tables import BRANCHES, ORDERS
 
 AMOUNTS = ("gross_revenue", "discount_sum", "net_revenue", "refund_sum")
+ENTRY_KINDS = ("item", "payment", "discount")
 SOURCE_DAY = ("business_date", "organization_id", "order_source")
 
 
@@ -32,7 +33,7 @@ def branch_counters(folder):
             "raw_batches": len(polls),
             "broken_batches": total(polls, "is_broken"),
             "order_copies": len(own),
-            **{f"{kind}_copies": sum(len(copy[f"{kind}s"]) for copy in own) for kind in ("item", "payment", "discount")},
+            **{f"{kind}_copies": sum(len(copy[f"{kind}s"]) for copy in own) for kind in ENTRY_KINDS},
             "orders_after": len(orders.get(branch, [])),
             "net_revenue_after": total(orders.get(branch, []), "net_revenue"),
         }
@@ -55,7 +56,7 @@ def test_a_second_full_run_changes_nothing(warehouse, awkward):
 def test_a_catalog_run_loads_only_the_catalogs_of_the_selected_branches(warehouse):
     selection = BranchSelection(24, 12)
     sync.sync(warehouse, sync.SyncOptions.only_catalog(selection))
-    selected = {row["organization_id"] for row in rows_of(selection.mark(warehouse.read(BRANCHES))) if row["is_selected"]}
+    selected = {row.organization_id for row in selection.mark(warehouse.read(BRANCHES)).collect() if row.is_selected}
     polled = {uuid_of("branch", number) for number in range(3)}
     priced = {row["organization_id"] for row in rows_of(warehouse.read(PRICES))} - {None}
     assert priced == polled & selected != polled
@@ -70,11 +71,20 @@ def test_a_failed_run_publishes_only_its_error(warehouse):
     with pytest.raises(OSError):
         sync.reload_recent_days(warehouse, steps=[load_orders, failing_step])
     assert not warehouse.reopened().is_written(ORDERS)
-    assert [(run.status, run.error) for run in warehouse.read(RUNS).collect()] == [("failed", "OSError: no space left")]
+    (run,) = latest_runs(warehouse).collect()
+    assert (run.last_status, run.last_error, run.last_success_at) == ("failed", "OSError: no space left", None)
+
+
+def test_a_scheduled_reload_can_leave_earlier_polls_unread(warehouse, awkward):
+    since = date(2025, 6, 21)
+    sync.reload_recent_days(warehouse, steps=[load_orders], marts=[], fetched_since=since)
+    recent = [copy for copy in order_copies(awkward) if copy["updated_at"].astimezone(LOCAL).date() >= since]
+    assert_rows(warehouse.read(ORDERS).select("order_id", "updated_at"), upserted(awkward, ORDERS, recent))
 
 
 def department_days(folder):
-    for rows in grouped(current_rows(folder, "SALES_DAILY"), "business_date", "department_code", "department_name").values():
+    current = current_rows(folder, "SALES_DAILY")
+    for rows in grouped(current, "business_date", "department_code", "department_name").values():
         sums = {column: total(rows, column) for column in ("orders_count", *AMOUNTS)}
         share = ratio(sums["discount_sum"], sums["gross_revenue"], 18)
         yield {
@@ -119,8 +129,10 @@ def test_reload_stability(spark, tables):
     expected = []
     for key in {*before, *after}:
         old, new = ((len(state.get(key, [])), total(state.get(key, []), "net_revenue")) for state in (before, after))
-        names = (*SOURCE_DAY[:2], "orders_before", "net_before", "orders_first", "net_first", "orders_second", "net_second")
-        expected.append(dict(zip(names, (*key, *old, *new, *new)), is_changed=old != new, is_stable=True))
+        row = dict(zip(SOURCE_DAY, key), is_changed=old != new, is_stable=True)
+        for state, (orders, net) in {"before": old, "first": new, "second": new}.items():
+            row |= {f"orders_{state}": orders, f"net_{state}": net}
+        expected.append(row)
     assert_rows(check_reload_stability(spark, tables), expected)
 
 
@@ -207,10 +219,11 @@ def test_published_datasets_lose_and_multiply_nothing(spark, tables):
     order_ids = {order["order_id"] for order in orders}
     customer_ids = {customer["customer_id"] for customer in stored(tables, inputs.CUSTOMERS)}
     sales = [{**rows[0], "net_revenue": total(rows, "net_revenue")} for rows in grouped(orders, *SOURCE_DAY).values()]
+    lines = [line for line in stored(tables, inputs.ORDER_ITEMS) if line["order_id"] in order_ids]
     datasets = {
         "sales": (sales, "net_revenue"),
         "orders": (orders, "net_revenue"),
-        "products": ([row for row in stored(tables, inputs.ORDER_ITEMS) if row["order_id"] in order_ids], "net_revenue"),
+        "products": (lines, "net_revenue"),
         "payments": (stored(tables, inputs.PAYMENTS), "payment_sum"),
         "discounts": (stored(tables, inputs.DISCOUNTS), "discount_sum"),
         "delivery": (stored(tables, inputs.DELIVERIES), "delivery_minutes"),

@@ -10,8 +10,9 @@ from tillhouse import ALL_DATES, DateWindow
 from tillhouse.datasets import analysis
 from tillhouse.datasets.views import VIEWS, register_views
 from tillhouse.ingest.employees import EMPLOYEES
+from tillhouse.marts.delivery import DELIVERY_MAP
 from tillhouse.marts.departments import COMBINED_SALES
-from tillhouse.marts.sales import DAILY_SALES
+from tillhouse.marts.sales import DAILY_SALES, PAYMENT_MIX
 from tillhouse.plans.refresh import HISTORY_MARTS
 from tillhouse.quality.checksums import CHECKSUMS, content_digest
 from tillhouse.quality.queries import load_checksums
@@ -22,7 +23,9 @@ WINDOW = DateWindow(date(2025, 5, 21), date(2025, 6, 11))
 
 
 @pytest.mark.parametrize(
-    "mart", [*HISTORY_MARTS, COMBINED_SALES, SOURCE_RECONCILIATION, CHECKSUMS], ids=lambda mart: mart.table.name
+    "mart",
+    [*HISTORY_MARTS, DELIVERY_MAP, PAYMENT_MIX, COMBINED_SALES, SOURCE_RECONCILIATION, CHECKSUMS],
+    ids=lambda mart: mart.table.name,
 )
 def test_a_window_refresh_gives_that_part_of_a_full_one(warehouse, mart):
     whole = mart.build(warehouse, ALL_DATES)
@@ -70,7 +73,8 @@ def test_a_digest_sees_every_change_but_not_the_order_of_rows(spark):
         "pair added": [first, second, first, first],
         "row removed": [first],
     }
-    rows = spark.createDataFrame([(name, *row) for name in variants for row in variants[name]], "name string, a string, b string")
+    labelled = [(name, *row) for name in variants for row in variants[name]]
+    rows = spark.createDataFrame(labelled, "name string, a string, b string")
     digests = dict(rows.groupBy("name").agg(F.expr(content_digest(["a", "b"]))).collect())
     assert digests.pop("reordered") == digests["original"]
     assert len(set(digests.values())) == len(digests)

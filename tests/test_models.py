@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.results import assert_rows, grouped, rows_of, stored, total
 from tillhouse import DateWindow, Warehouse
-from tillhouse.marts.mart import LoadedSpan
+from tillhouse.marts.clock import latest_day
 from tillhouse.models import queries
 from tillhouse.models.anomalies import branch_anomalies
 from tillhouse.models.forecast import backtest
@@ -58,7 +58,7 @@ def test_the_forecast_beats_the_baseline_for_most_branches(spark, large):
 
 def test_the_forecast_ignores_the_days_it_predicts(warehouse):
     before = rows_of(backtest(warehouse).drop("actual_revenue"))
-    is_later = F.col("business_date") >= LoadedSpan.of(warehouse).today - timedelta(days=14)
+    is_later = F.col("business_date") >= latest_day(warehouse) - timedelta(days=14)
     inflated = F.when(is_later, 5_000).otherwise(F.col("net_revenue"))
     warehouse.replace(ORDERS, warehouse.read(ORDERS).withColumn("net_revenue", inflated))
     assert_rows(before, backtest(warehouse))
@@ -86,7 +86,8 @@ def test_suggestions_beat_the_most_popular_products(spark, large):
         assert scores == sorted(scores, reverse=True)
         later = held_out.get(customer, set())
         hits += len(products & later)
-        baseline_hits += len(later.intersection([product for product in popular if product not in training[customer]][:5]))
+        untried = [product for product in popular if product not in training[customer]]
+        baseline_hits += len(later.intersection(untried[:5]))
     assert hits >= 1.25 * baseline_hits
 
 
@@ -122,7 +123,7 @@ def test_repeat_chances_rank_well_and_are_calibrated(spark, large):
 
 def test_a_repeat_chance_ignores_later_orders(spark, data_dir):
     warehouse = Warehouse.temporary(spark, str(data_dir / "sf0.01"))
-    is_early = F.col("business_date") <= LoadedSpan.of(warehouse).today - timedelta(days=45)
+    is_early = F.col("business_date") <= latest_day(warehouse) - timedelta(days=45)
     before = rows_of(score_held_out(warehouse).where(is_early).drop("came_back"))
     warehouse.replace(ORDERS, warehouse.read(ORDERS).withColumn("customer_id", F.when(is_early, F.col("customer_id"))))
     assert_rows(before, score_held_out(warehouse))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.plain_graphs import components, tree_figures
-from tests.support.results import assert_rows
+from tests.support.results import assert_rows, grouped, rows_of
 from tillhouse.operators.graphs import connected_components, roll_up_tree
 from tillhouse.operators.ordering import magnitude_slice, numbered, running_totals
 from tillhouse.operators.percentiles import totals_with_percentiles
@@ -61,8 +61,8 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     edges = [(f"chain {n:03d}", f"chain {n + 1:03d}") for n in range(300)]
     edges += [("hub", f"spoke {n}") for n in range(300)]
     edges += [(str(chance.randrange(400)), str(chance.randrange(400))) for _ in range(150)] * 2
-    labels = connected_components(spark.createDataFrame([*edges, ("half", None)], "a string, b string")).collect()
-    found = {frozenset(row.node for row in labels if row.component == name) for name in {row.component for row in labels}}
+    labels = rows_of(connected_components(spark.createDataFrame([*edges, ("half", None)], "a string, b string")))
+    found = {frozenset(row["node"] for row in rows) for rows in grouped(labels, "component").values()}
     assert found == {frozenset(group) for group in components(edges).values() if len(group) > 1}
     assert len(labels) == sum(map(len, found))
 

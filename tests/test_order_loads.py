@@ -94,10 +94,11 @@ def test_customers(spark, tables):
     for copy in order_copies(tables):
         if copy["customer_id"] is None:
             continue
-        row = customers.setdefault(copy["customer_id"], {"customer_id": copy["customer_id"], **dict.fromkeys(texts, "")})
+        row = customers.setdefault(copy["customer_id"], dict.fromkeys(texts, ""))
         told, day = field(copy["raw"], "customer"), copy["business_date"]
         born = moment(field(told, "birthdate"))
         firsts = {
+            "customer_id": copy["customer_id"],
             "phone_hash": copy["phone_hash"],
             "birthdate": born and born.date(),
             "first_order_source": copy["order_source"],
@@ -126,7 +127,7 @@ def test_employees(spark, tables):
         if person:
             known = directory.get(person["employee_id"], {**person, "first_seen_at": seen_at})
             own_id = known["source_employee_id"] or person["source_employee_id"]
-            directory[person["employee_id"]] = {**known, **person, "source_employee_id": own_id, "last_seen_at": seen_at}
+            directory[person["employee_id"]] = known | person | {"source_employee_id": own_id, "last_seen_at": seen_at}
     assert_rows(queries.load_employees(spark, tables), directory.values())
 
 

@@ -20,15 +20,16 @@ def canonical_hash(payload):
             return "[" + ",".join(map(written, value)) + "]"
         return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
 
-    return hashlib.sha256(written(json.loads(payload, parse_int=str.encode, parse_float=str.encode)).encode()).hexdigest()
+    value = json.loads(payload, parse_int=str.encode, parse_float=str.encode)
+    return hashlib.sha256(written(value).encode()).hexdigest()
 
 
 def versions(folder):
-    sound = [{**poll, "payload_hash": canonical_hash(poll["payload"])} for poll in polls(folder) if not poll["is_broken"]]
-    return [
-        {**seen[0], "first_seen_at": seen[0]["fetched_at"], "last_seen_at": seen[-1]["fetched_at"], "seen_count": len(seen)}
-        for seen in grouped(sound, "source_system", "request_key", "payload_hash").values()
-    ]
+    sound = [poll for poll in polls(folder) if not poll["is_broken"]]
+    hashed = [{**poll, "payload_hash": canonical_hash(poll["payload"])} for poll in sound]
+    for seen in grouped(hashed, "source_system", "request_key", "payload_hash").values():
+        times = {"first_seen_at": seen[0]["fetched_at"], "last_seen_at": seen[-1]["fetched_at"]}
+        yield {**seen[0], **times, "seen_count": len(seen)}
 
 
 def test_the_hash_is_that_of_the_canonical_text(spark):
@@ -93,7 +94,9 @@ def test_retention_verdicts(spark, tables):
             return "keep_latest"
         return "keep_recent" if now - poll["fetched_at"] <= timedelta(days=14) else "drop"
 
-    expected = [{**poll, "verdict": verdict(poll), "payload_bytes": len(poll["payload"].encode())} for poll in polls(tables)]
+    expected = [
+        {**poll, "verdict": verdict(poll), "payload_bytes": len(poll["payload"].encode())} for poll in polls(tables)
+    ]
     assert_rows(queries.prune_raw_payloads(spark, tables), expected)
 
 

@@ -9,7 +9,6 @@ import pytest
 from tests.support.plain_reading import current_rows
 from tests.support.results import assert_rows, grouped, rows_of, stored, total
 from tillhouse import DateWindow
-from tillhouse.marts.mart import LoadedSpan
 from tillhouse.reporting import queries
 from tillhouse.reporting.builder import ReportRequest, run_report, run_report_cases
 from tillhouse.reporting.cube import cube_report
@@ -40,7 +39,8 @@ def test_an_unknown_subject_is_rejected():
 
 
 def test_invalid_filters_are_skipped_and_listed():
-    invalid = [*queries.FILTER_CASES["ignored"], {"field": "business_date", "op": "between", "value": "2025-01-01"}, "x"]
+    half_a_range = {"field": "business_date", "op": "between", "value": "2025-01-01"}
+    invalid = [*queries.FILTER_CASES["ignored"], half_a_range, "no mapping"]
     valid = {"field": "is_cancelled", "op": "eq", "value": False}
     request = ReportRequest.parse({"subject": "orders", "filters": [*invalid, valid]})
     assert list(request.ignored_filters) == invalid
@@ -86,9 +86,9 @@ def test_cases_in_one_pass_equal_separate_reports(warehouse):
         assert_rows(run_report(warehouse, {**request, "filters": filters}), together.where(together.case_name == name))
 
 
-def test_the_overview_covers_every_metric_of_every_subject(spark, awkward):
+def test_the_overview_covers_every_subject(spark, awkward):
     values = grouped(rows_of(queries.report_builder_request(spark, awkward)), "subject", "metric")
-    assert values.keys() == {(name, metric) for name, subject in SUBJECTS.items() for metric in subject.metrics}
+    assert values.keys() == {(name, metric) for name in SUBJECTS for metric in queries.OVERVIEW[name][1:]}
     assert total(values["sales", "net_revenue"], "value") == total(stored(awkward, ORDERS), "net_revenue")
 
 
@@ -107,7 +107,8 @@ def test_dashboard_rankings(spark, tables):
     for line in recent(stored(tables, ORDER_ITEMS)):
         product, sold = products.get(line["product_id"], {}), (line["net_revenue"], line["quantity"])
         category = product.get("category_name") or "Без категории"
-        entries += [("categories", category, None, *sold), ("products", product.get("product_name", "unknown"), category, *sold)]
+        entries.append(("categories", category, None, *sold))
+        entries.append(("products", product.get("product_name", "unknown"), category, *sold))
     for row in recent(current_rows(tables, "SALES_PAYMENTS")):
         entries.append(("payments", row["label"], None, row["gross_revenue"], row["orders_count"]))
 
@@ -126,11 +127,11 @@ def test_dashboard_rankings(spark, tables):
 
 def test_periods_are_clamped_to_the_loaded_days():
     first, today = date(2025, 6, 16), date(2025, 6, 18)
-    span = LoadedSpan(first, today, 0)
+    span = DateWindow(first, today)
     assert clamp_period(span, None, None) == DateWindow(today, today)
     assert clamp_period(span, date.min, date.max) == quick_ranges(span)["30d"] == DateWindow(first, today)
     assert clamp_period(span, today, first) == DateWindow(first, first)
-    assert quick_ranges(LoadedSpan(today, today, 0))["yesterday"] == DateWindow.ending(today - timedelta(days=1), 1)
+    assert quick_ranges(DateWindow(today, today))["yesterday"] == DateWindow.ending(today - timedelta(days=1), 1)
 
 
 def test_a_period_outside_the_data_has_no_figures(warehouse):
@@ -168,7 +169,8 @@ def test_text_sorts_like_a_dictionary_with_numbers_by_value(spark):
 
 
 def test_sorting_renumbers_and_keeps_ties_in_their_earlier_order(spark):
-    rows = spark.createDataFrame([("a", 3, 5), ("b", 2, 5), ("c", 1, None), ("d", 4, 1)], "name string, position int, n int")
+    ranked = [("a", 3, 5), ("b", 2, 5), ("c", 1, None), ("d", 4, 1)]
+    rows = spark.createDataFrame(ranked, "name string, position int, n int")
     assert [(row.name, row.position) for row in sort_rows(rows, "n").collect()] == list(zip("dbac", range(1, 5)))
 
 
@@ -179,13 +181,15 @@ def test_the_sorted_product_list_is_complete(spark, tables):
 
 
 def test_text_survives_the_trip_through_a_csv_file(spark, tmp_path):
-    texts = ['a, "b"', "two\nlines", "two\r\nlines", "lone\rreturn", " spaced ", " ", "back\\", '\\"', "#1 Щи 🍲", "", None]
+    texts = ['a, "b"', "two\nlines", "two\r\nlines", "lone\rreturn", " spaced ", " ", "back\\", '\\"']
+    texts += ["#1 Щи 🍲", "", None]
     rows = spark.createDataFrame(list(enumerate(texts, 1))[::-1], "position int, text string").selectExpr("*", "1 AS n")
     path = str(tmp_path / "report.csv")
     write_csv(rows, path)
     assert Path(path).read_bytes().startswith(b"\xef\xbb\xbftext,n\n")
     with open(path, encoding="utf-8-sig", newline="") as file:
         assert [row["text"] for row in csv.DictReader(file)] == [text or "" for text in texts]
-    assert [row.text for row in read_csv(spark, path, rows.drop("position").schema).collect()] == [*texts[:-2], None, None]
+    read_back = read_csv(spark, path, rows.drop("position").schema)
+    assert [row.text for row in read_back.collect()] == [*texts[:-2], None, None]
     with pytest.raises(FileExistsError):
         write_csv(rows, path)

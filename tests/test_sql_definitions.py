@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pytest
 
-from tests.support.results import all_queries, assert_rows, run_sql
+from tests.support.results import assert_rows, results_of, run_sql
 from tillhouse.definitions import sql_definitions
 
 
@@ -11,9 +11,14 @@ def described(schema: pa.Schema) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in schema]
 
 
+@pytest.fixture(scope="module")
+def results(spark, tables):
+    return results_of(spark, tables, sql_definitions())
+
+
 @pytest.mark.parametrize("name", sql_definitions())
-def test_query_matches_its_sql(spark, tables, name):
-    actual, expected = all_queries()[name](spark, tables).toArrow(), run_sql(sql_definitions()[name], tables)
+def test_query_matches_its_sql(results, tables, name):
+    actual, expected = results[name].result(), run_sql(sql_definitions()[name], tables)
     assert described(actual.schema) == described(expected.schema)
     assert expected.num_rows > 0
     assert_rows(actual.to_pylist(), expected.to_pylist())

@@ -84,7 +84,8 @@ def stop_intervals(folder):
                 yield {**running.pop(product), "ended_at": snapshot["fetched_at"]}
             for product in listed:
                 start = {"first_poll_id": snapshot["poll_id"], "started_at": snapshot["fetched_at"], "snapshots": 0}
-                running.setdefault(product, {"organization_id": branch, "product_id": product, **start})["snapshots"] += 1
+                running.setdefault(product, {"organization_id": branch, "product_id": product, **start})
+                running[product]["snapshots"] += 1
         yield from ({**interval, "ended_at": None} for interval in running.values())
 
 
@@ -110,7 +111,7 @@ def alerts(folder):
         (queries.stream_delivery_alerts, alerts),
     ],
 )
-def test_replay_in_shuffled_batches(spark, tables, query, expected):
+def test_replay_in_batches(spark, tables, query, expected):
     assert_rows(query(spark, tables), expected(tables))
 
 

@@ -34,6 +34,8 @@ def test_replacing_a_window_empties_its_days_and_leaves_the_rest(spark, tmp_path
     assert content(warehouse.reopened()) == {"a": MAY_1, "e": MAY_2, "d": JULY_1}
     assert {folder for folder in folders if folder.endswith(str(JULY_1))} <= set(warehouse.folders(SALES))
     assert files <= set(tmp_path.rglob("*.parquet"))
+    assert set(warehouse.unused_folders()) == folders - set(warehouse.folders(SALES))
+    assert warehouse.span(SALES) == DateWindow(MAY_1, JULY_1)
 
 
 def test_a_window_reads_only_its_own_folders(spark, tmp_path):
@@ -78,6 +80,18 @@ def test_jobs_conflict_only_over_the_same_table(spark, warehouse):
     assert (content(warehouse), content(warehouse, OTHER)) == ({"a": MAY_1, "c": JUNE_1}, {"b": MAY_2})
 
 
+def test_an_overtaken_step_is_run_again_on_the_newer_table(spark, warehouse):
+    rivals = [warehouse.reopened()]
+
+    def step():
+        warehouse.append(SALES, frame(spark, mine=MAY_1))
+        if rivals:
+            rivals.pop().append(SALES, frame(spark, theirs=MAY_2))
+
+    warehouse.retrying(step)
+    assert sorted(row.id for row in warehouse.read(SALES).collect()) == ["mine", "theirs"]
+
+
 def test_the_first_change_to_a_source_table_keeps_its_other_rows(warehouse):
     orders, day = warehouse.read(ORDERS), date(2025, 6, 18)
     warehouse.replace(ORDERS, orders.limit(0), DateWindow(day, day))

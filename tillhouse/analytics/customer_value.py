@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.amounts import mean, money_per, money_sum, quantity, quantity_sum
 from tillhouse.functions.sql import literal, named
+from tillhouse.functions.text import UNKNOWN, filled_or
 from tillhouse.functions.times import days_until
-from tillhouse.marts.customers import ORDER_SEQUENCE, identified_orders
-from tillhouse.marts.mart import LoadedSpan, with_branch_name
+from tillhouse.marts.clock import latest_day
+from tillhouse.marts.customers import CUSTOMER_PROFILES, ORDER_SEQUENCE, identified_orders
+from tillhouse.marts.mart import with_branch_name
 from tillhouse.operators.ordering import magnitude_slice, running_totals
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import CUSTOMERS, ORDER_ITEMS, PRODUCTS
@@ -27,7 +29,7 @@ _MERITS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monet
 
 def rfm_scores(warehouse: Warehouse) -> DataFrame:
     """Score each customer from 1 to 5 on recency, frequency and money, by the share who are strictly worse."""
-    recency = days_until(LoadedSpan.of(warehouse).today, "max(business_date)")
+    recency = days_until(latest_day(warehouse), "max(business_date)")
     customers = materialized(
         identified_orders(warehouse)
         .groupBy("customer_id")
@@ -61,7 +63,7 @@ def value_by_origin(warehouse: Warehouse) -> DataFrame:
 
     A customer counts towards a window only once it has fully passed.
     """
-    today = LoadedSpan.of(warehouse).today
+    today = latest_day(warehouse)
     origin = f"min_by(struct(order_source, organization_id), {ORDER_SEQUENCE})"
     days = (
         identified_orders(warehouse)
@@ -82,6 +84,24 @@ def value_by_origin(warehouse: Warehouse) -> DataFrame:
     return grouped.groupBy("group_kind", "group_value").agg(*means)
 
 
+def demographics(warehouse: Warehouse) -> DataFrame:
+    """The customers by gender and decade of age, with what they ordered. A birthdate in the future is unknown."""
+    today = literal(latest_day(warehouse))
+    groups = named(
+        gender=filled_or("lower(trim(gender))", UNKNOWN),
+        age_from=f"CASE WHEN birthdate <= {today} THEN CAST(months_between({today}, birthdate) / 120 AS int) * 10 END",
+    )
+    figures = named(
+        customers="count(*)",
+        ordering_customers="count_if(orders_count > 0)",
+        blacklisted_customers="count_if(in_blacklist)",
+        orders_count="sum(orders_count)",
+        net_revenue=money_sum("total_revenue"),
+        avg_check=money_per(money_sum("total_revenue"), "sum(orders_count)"),
+    )
+    return CUSTOMER_PROFILES.rows(warehouse).groupBy(*groups).agg(*figures)
+
+
 def single_order_customers(warehouse: Warehouse) -> DataFrame:
     """The known customers with exactly one order, and that order."""
     only_order = "any_value(struct(business_date, order_source, organization_id, net_revenue, is_cancelled))"
@@ -97,7 +117,7 @@ def single_order_customers(warehouse: Warehouse) -> DataFrame:
         *("customer_id", "phone_hash", "customer_name", "in_blacklist"),
         *named(known_before="coalesce(first_order_date < business_date, false)", last_order_date="business_date"),
         *("order_source", "organization_name", "net_revenue", "is_cancelled"),
-        *named(days_since_last_order=days_until(LoadedSpan.of(warehouse).today, "business_date")),
+        *named(days_since_last_order=days_until(latest_day(warehouse), "business_date")),
     )
 
 
@@ -123,7 +143,7 @@ def favorites(warehouse: Warehouse) -> DataFrame:
         *named(
             favorite_product_id="min(product).product_id",
             favorite_product_qty=quantity("-min(product).negated"),
-            favorite_category="min(CASE WHEN category_name <> '' THEN struct(-bought, category_name) END).category_name",
+            favorite_category="min(IF(category_name <> '', struct(-bought, category_name), NULL)).category_name",
         )
     )
     return customers.join(best, "customer_id", "left")

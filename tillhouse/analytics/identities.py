@@ -28,9 +28,8 @@ def link_identities(copies: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(*named(customer_id="max(owner)"))
     )
-    members = materialized(
-        nodes.join(components, "node", "left").selectExpr("node", "customer_id", "coalesce(component, node) AS component")
-    )
+    labelled = nodes.join(components, "node", "left")
+    members = materialized(labelled.select("node", "customer_id", *named(component="coalesce(component, node)")))
     figures = {
         "group_id": "min(customer_id)",
         "group_customers": "count(DISTINCT customer_id)",

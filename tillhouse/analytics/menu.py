@@ -55,9 +55,9 @@ def abc_xyz_classes(warehouse: Warehouse) -> DataFrame:
     )
     # The squared variation is spread / demand², which lets the classes be decided in exact decimals.
     spread = f"({DEMAND_WEEKS} * squares - demand * demand)"
-    abc = (f"WHEN revenue_before < {literal(most)} * revenue_overall THEN '{name}'" for name, most in ABC_LIMITS.items())
+    abc = (f"WHEN revenue_before < {most} * revenue_overall THEN '{name}'" for name, most in ABC_LIMITS.items())
     xyz = (
-        f"WHEN demand > 0 AND {spread} <= {literal(most**2)} * demand * demand THEN '{name}'"
+        f"WHEN demand > 0 AND {spread} <= {most**2} * demand * demand THEN '{name}'"
         for name, most in XYZ_LIMITS.items()
     )
     return ranked.select(
@@ -82,7 +82,7 @@ def menu_shares(warehouse: Warehouse) -> DataFrame:
             *named(
                 product_qty=quantity_sum("quantity"),
                 product_revenue=money_sum("net_revenue"),
-                product_profit=money("sum(net_revenue) - sum(cost_sum)"),
+                product_profit=money_sum("net_revenue - cost_sum"),
             )
         )
     )
@@ -130,6 +130,19 @@ def category_revenue(warehouse: Warehouse, categories: DataFrame) -> DataFrame:
     )
 
 
+def deleted_items(warehouse: Warehouse) -> DataFrame:
+    """The products that staff strike from orders: how often, and the gross revenue lost that way."""
+    figures = {
+        "lines": "count(*)",
+        "deleted_lines": "count_if(is_deleted)",
+        "deletion_rate": share_of("count_if(is_deleted)", "count(*)"),
+        "deleted_qty": quantity_sum("IF(is_deleted, quantity, 0)"),
+        "deleted_gross": money_sum("IF(is_deleted, gross_revenue, 0)"),
+    }
+    products = warehouse.read(ORDER_ITEMS).groupBy("product_id").agg(*named(**figures)).where("deleted_lines > 0")
+    return with_catalog_names(products, warehouse).select("product_id", "product_name", "category_name", *figures)
+
+
 def stop_costs(warehouse: Warehouse) -> DataFrame:
     """What each stop cost, at the rate its product earned in its branch over the four weeks before.
 

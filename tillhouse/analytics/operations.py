@@ -7,11 +7,12 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.amounts import mean, money, money_per, money_sum, share_of
+from tillhouse.functions.amounts import mean, money, money_per, money_sum, share_of, share_of_sums
 from tillhouse.functions.date_ranges import DateSet, DateWindow
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import ORDER_TIME, days_until
-from tillhouse.marts.mart import BRANCH_DAY, LoadedSpan, Mart, whole_history
+from tillhouse.marts.clock import latest_day, now_micros
+from tillhouse.marts.mart import BRANCH_DAY, Mart, whole_history
 from tillhouse.operators.relations import null_safe_join
 from tillhouse.sources.tables import DELIVERIES, LOSSES, ORDERS, STOPS, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -31,7 +32,7 @@ LONG_STOP = timedelta(hours=1)
 def courier_ranking(warehouse: Warehouse) -> DataFrame:
     """Each courier's work in each branch, ranked there by punctuality. Couriers go by id, not by name."""
     runs = warehouse.read(DELIVERIES).where("courier_employee_id IS NOT NULL")
-    latest_name = "max(CASE WHEN courier_name <> '' THEN struct(updated_at, delivery_id, courier_name) END).courier_name"
+    latest_name = "max_by(courier_name, struct(updated_at, delivery_id)) FILTER (WHERE courier_name <> '')"
     couriers = runs.groupBy("organization_id", "courier_employee_id").agg(
         *named(
             courier_name=latest_name,
@@ -56,7 +57,8 @@ def loss_breakdown(warehouse: Warehouse) -> DataFrame:
     level = f"CAST({len(path)} - {' - '.join(f'grouping({column})' for column in path)} AS int)"
     is_chain = "grouping(organization_id)"
     nodes = warehouse.read(LOSSES).rollup(*path).agg(*named(level=level, is_chain=is_chain, **figures))
-    revenue = warehouse.read(ORDERS).rollup("organization_id").agg(*named(is_chain=is_chain, net="sum(net_revenue)"))
+    scopes = warehouse.read(ORDERS).rollup("organization_id")
+    revenue = scopes.agg(*named(is_chain=is_chain, net=money_sum("net_revenue")))
     joined = null_safe_join(nodes, revenue, ["is_chain", "organization_id"], "left")
     return joined.select("level", *path, *figures, *named(revenue_share=share_of("loss_sum", "net")))
 
@@ -66,7 +68,7 @@ def unusual_discount_days(warehouse: Warehouse) -> DataFrame:
     days = (
         warehouse.read(ORDERS)
         .groupBy(*BRANCH_DAY)
-        .agg(*named(gross="sum(gross_revenue)", discount_share=share_of("sum(discount_sum)", "sum(gross_revenue)")))
+        .agg(*named(gross=money_sum("gross_revenue"), discount_share=share_of_sums("discount_sum", "gross_revenue")))
         .where("gross > 0")
     )
     baseline = (
@@ -91,11 +93,11 @@ def sales_alerts(warehouse: Warehouse, window: DateWindow) -> DataFrame:
 
     The norm is the mean of the same weekday in the previous weeks, up to the same time of day.
     """
-    span = LoadedSpan.of(warehouse)
+    today, now = latest_day(warehouse), now_micros(warehouse)
     microsecond = timedelta(microseconds=1)
-    same_weekdays = DateSet(frozenset(span.today - timedelta(weeks=back) for back in range(NORM_WEEKS + 1)))
-    days_back = days_until(span.today, "business_date")
-    cutoff = f"{span.now_micros} - {days_back} * {timedelta(days=1) // microsecond}"
+    same_weekdays = DateSet(frozenset(today - timedelta(weeks=back) for back in range(NORM_WEEKS + 1)))
+    days_back = days_until(today, "business_date")
+    cutoff = f"{now} - {days_back} * {timedelta(days=1) // microsecond}"
     sums = (
         warehouse.read(ORDERS, same_weekdays)
         .where(f"organization_id IS NOT NULL AND unix_micros({ORDER_TIME}) <= {cutoff}")
@@ -116,7 +118,7 @@ def sales_alerts(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     long_stops = (
         warehouse.read(STOPS, window)
         .dropna(subset=["organization_id", "product_id"])
-        .where(f"ended_at IS NULL AND started_at < timestamp_micros({span.now_micros - LONG_STOP // microsecond})")
+        .where(f"ended_at IS NULL AND started_at < timestamp_micros({now - LONG_STOP // microsecond})")
         .groupBy("organization_id")
         .agg(*named(alert="'long_stop'", observed=money("count(DISTINCT product_id)")))
     )

@@ -9,6 +9,7 @@ from tillhouse.analytics.identities import link_identities
 from tillhouse.ingest.catalog import CATALOG_FEED, CATEGORY_TREE, category_tree_records
 from tillhouse.ingest.order_copies import ORDER_FEED
 from tillhouse.ingest.polls import read_polls
+from tillhouse.marts.clock import last_days
 from tillhouse.marts.mart import refreshed_in_scratch
 from tillhouse.operators.merge import merge_records
 from tillhouse.sources.warehouse import Warehouse
@@ -24,6 +25,12 @@ def revenue_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     return revenue.monthly_comparison(Warehouse.temporary(spark, sf_dir))
 
 
+def branch_period_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each branch's last four weeks against the four before."""
+    warehouse = Warehouse.temporary(spark, sf_dir)
+    return revenue.period_comparison(warehouse, last_days(warehouse, 28))
+
+
 def weekday_hour_heatmap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders and revenue by weekday and hour, for staffing and opening hours."""
     return revenue.weekly_heatmap(Warehouse.temporary(spark, sf_dir))
@@ -46,6 +53,11 @@ def category_tree_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return menu.category_revenue(warehouse, merge_records(listed, CATEGORY_TREE.key))
 
 
+def deleted_items_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The products that are struck from orders, and what that costs."""
+    return menu.deleted_items(Warehouse.temporary(spark, sf_dir))
+
+
 def stop_list_lost_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The revenue that each stop cost, judged by the product's recent sales."""
     return menu.stop_costs(Warehouse.temporary(spark, sf_dir))
@@ -81,6 +93,11 @@ def ltv_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return customer_value.value_by_origin(Warehouse.temporary(spark, sf_dir))
 
 
+def customer_demographics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers and their revenue by gender and age."""
+    return customer_value.demographics(Warehouse.temporary(spark, sf_dir))
+
+
 def one_time_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers who never placed a second order, for win-back campaigns."""
     return customer_value.single_order_customers(Warehouse.temporary(spark, sf_dir))

@@ -10,8 +10,8 @@ from tillhouse.datasets.lookups import latest_deliveries
 from tillhouse.functions.amounts import mean, money_sum, share_of
 from tillhouse.functions.sql import named
 from tillhouse.functions.times import days_until, month_start
+from tillhouse.marts.clock import latest_day
 from tillhouse.marts.customers import ORDER_SEQUENCE, identified_orders
-from tillhouse.marts.mart import LoadedSpan
 from tillhouse.sources.tables import DISCOUNTS, ORDERS
 from tillhouse.sources.warehouse import Warehouse
 
@@ -30,7 +30,7 @@ def second_order_rates(warehouse: Warehouse) -> DataFrame:
     first_days = days.select(
         *named(
             cohort_month=month_start("business_date"),
-            tenure=days_until(LoadedSpan.of(warehouse).today, "business_date"),
+            tenure=days_until(latest_day(warehouse), "business_date"),
             gap=f"IF(count > 1, 0, datediff(lead(business_date) {history}, business_date))",
             day_number=f"row_number() {history}",
         )

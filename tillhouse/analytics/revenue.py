@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.amounts import money, money_sum, or_zero, share_of
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import calendar_columns, local_date, local_hour, month_start
-from tillhouse.marts.mart import LoadedSpan, Mart, whole_history
+from tillhouse.marts.clock import loaded_days
+from tillhouse.marts.mart import Mart, whole_history
 from tillhouse.operators.relations import union_all
 from tillhouse.sources.tables import ORDERS, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -53,8 +56,8 @@ REVENUE_CALENDAR = Mart(Table("mart_revenue_calendar", ("calendar_date",)), reve
 
 def monthly_comparison(warehouse: Warehouse) -> DataFrame:
     """Each branch's month against the month and the year before, and its part in the chain's growth."""
-    span = LoadedSpan.of(warehouse)
-    all_months = f"sequence({month_start(literal(span.first_day))}, {literal(span.today)}, INTERVAL 1 MONTH)"
+    span = loaded_days(warehouse)
+    all_months = f"sequence({month_start(literal(span.start))}, {literal(span.end)}, INTERVAL 1 MONTH)"
     orders = warehouse.read(ORDERS).select("*", *named(month_start=month_start("business_date")))
     history = "OVER (PARTITION BY organization_id ORDER BY month_start)"
     months = _totals_with_gaps_filled(orders, ["organization_id"], "month_start", all_months).select(
@@ -76,6 +79,23 @@ def monthly_comparison(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def period_comparison(warehouse: Warehouse, period: DateWindow) -> DataFrame:
+    """Each branch's closed period against the equally long one just before, to find those that are falling."""
+    both = DateWindow(period.start - (period.end - period.start) - timedelta(days=1), period.end)
+    is_current = period.covers("business_date")
+    totals = named(
+        orders_count=f"count_if({is_current})",
+        previous_orders=f"count_if(NOT {is_current})",
+        net_revenue=money_sum(f"IF({is_current}, net_revenue, 0)"),
+        previous_revenue=money_sum(f"IF({is_current}, 0, net_revenue)"),
+    )
+    changes = named(
+        revenue_delta=money("net_revenue - previous_revenue"),
+        revenue_growth=share_of("net_revenue - previous_revenue", "previous_revenue"),
+    )
+    return warehouse.read(ORDERS, both).groupBy("organization_id").agg(*totals).select("*", *changes)
+
+
 def weekly_heatmap(warehouse: Warehouse) -> DataFrame:
     """Each branch's orders and revenue in all hours of the week, by local opening time."""
     week_hour = f"weekday({local_date('opened_at')}) * 24 + {local_hour('opened_at')}"

@@ -50,14 +50,12 @@ def active_customers(warehouse: Warehouse) -> DataFrame:
     )
     key = ("level", "business_date", "organization_id")
     both_levels = "stack(2, 'branch', organization_id, 'chain', NULL) AS (level, organization_id)"
-    days = (
+    scope_days = (
         branch_days.selectExpr("business_date", "orders", "sketch", both_levels)
         .groupBy(*key)
         .agg(*named(orders_count="sum(orders)", sketch="hll_union_agg(sketch)"))
     )
     history = "PARTITION BY level, organization_id ORDER BY unix_date(business_date)"
-    estimates = {
-        f"customers_{length}d": f"hll_sketch_estimate(hll_union_agg(sketch) OVER ({history} RANGE {length - 1} PRECEDING))"
-        for length in TRAILING_DAYS
-    }
-    return days.select(*key, "orders_count", *named(**estimates))
+    unions = {days: f"hll_union_agg(sketch) OVER ({history} RANGE {days - 1} PRECEDING)" for days in TRAILING_DAYS}
+    estimates = {f"customers_{days}d": f"hll_sketch_estimate({union})" for days, union in unions.items()}
+    return scope_days.select(*key, "orders_count", *named(**estimates))

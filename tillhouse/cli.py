@@ -18,6 +18,7 @@ from tillhouse.quality.checksums import record_checksums
 from tillhouse.quality.completeness import freshness, missing_days
 from tillhouse.quality.duplicates import check_keys
 from tillhouse.quality.reconciliation import SOURCE_RECONCILIATION
+from tillhouse.quality.run_log import latest_runs
 from tillhouse.reporting.builder import MAX_ROWS, export_report, run_report
 from tillhouse.reporting.dashboard import dashboard
 from tillhouse.reporting.filters import COMPARISONS
@@ -49,12 +50,14 @@ def _sync(warehouse: Warehouse, options: argparse.Namespace) -> None:
         for part in ("catalog", "operations", "reports")
     }
     branches = BranchSelection(*options.branches) if options.branches else ALL_BRANCHES
-    print(json.dumps(sync.sync(warehouse, sync.SyncOptions(_window(options), branches, **parts)), indent=2))
+    chosen = sync.SyncOptions(_window(options), branches, fetched_since=options.fetched_since, **parts)
+    print(json.dumps(sync.sync(warehouse, chosen), indent=2))
 
 
 def _reload_recent(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge the polled orders and rebuild the recent days of the marts."""
-    print(f"rebuilt from {sync.reload_recent_days(warehouse, options.days).start}")
+    window = sync.reload_recent_days(warehouse, options.days, fetched_since=options.fetched_since)
+    print(f"rebuilt from {window.start}")
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -92,11 +95,18 @@ def _prune(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show(warehouse.read(RETENTION_VERDICTS).groupBy("verdict").sum("payload_bytes"))
 
 
+def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the folders of superseded table versions, for removal while nothing is running."""
+    for folder in warehouse.unused_folders():
+        print(folder)
+
+
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Record checksums, and show repeated keys, missing days, stale data and disagreeing sources."""
+    """Record checksums, and show the latest runs, repeated keys, missing days, stale data and disagreeing sources."""
     window = _window(options)
     record_checksums(warehouse, window)
     SOURCE_RECONCILIATION.refresh(warehouse, window)
+    _show(latest_runs(warehouse))
     _show(check_keys(warehouse))
     _show(missing_days(REPORTED_DAILY_SALES.rows(warehouse, window)).where("missing_days > 0"))
     _show(freshness(warehouse).where("is_stale"))
@@ -114,10 +124,8 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _segment(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Show or export a customer segment."""
-    segment = Segment(
-        options.term, options.mode, options.comparison, options.count, _window(options), options.min_orders, options.limit
-    )
-    members = find_segment(warehouse, segment)
+    bought = (options.term, options.mode, options.comparison, options.count)
+    members = find_segment(warehouse, Segment(*bought, _window(options), options.min_orders, options.limit))
     if options.csv:
         write_csv(members, options.csv)
     else:
@@ -164,8 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     parts = load.add_mutually_exclusive_group()
     parts.add_argument("--skip", nargs="+", choices=("catalog", "reports"), default=())
     parts.add_argument("--only", choices=("catalog", "reports"))
+    reload = command("reload-recent", _reload_recent)
+    reload.add_argument("--days", type=int, default=sync.RECENT_DAYS)
+    for loader in (load, reload):
+        loader.add_argument("--fetched-since", type=date.fromisoformat, help="leave earlier polls unread")
 
-    command("reload-recent", _reload_recent).add_argument("--days", type=int, default=sync.RECENT_DAYS)
     command("refresh", _refresh, dated=True)
     command("refresh-today", _refresh_today)
     reports = command("backfill-reports", _backfill_reports, dated=True)
@@ -175,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     orders.add_argument("--chunk-days", type=int, default=order_backfill.CHUNK_DAYS)
     command("publish", _publish)
     command("prune", _prune).add_argument("--days", type=int, default=RETENTION_DAYS)
+    command("unused", _unused)
     command("check", _check, dated=True)
     command("dashboard", _dashboard, dated=True)
 

@@ -15,7 +15,7 @@ from tillhouse.functions.sql import named
 from tillhouse.functions.text import filled, or_unknown
 from tillhouse.functions.times import calendar_columns, days_until
 from tillhouse.ingest.employees import EMPLOYEES
-from tillhouse.marts.mart import LoadedSpan
+from tillhouse.marts.clock import latest_day
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.sources.tables import BRANCHES, CUSTOMERS, DELIVERIES, DISCOUNTS, ORDERS, PAYMENTS, PRODUCTS
 from tillhouse.sources.warehouse import Warehouse
@@ -37,7 +37,7 @@ def _calendar(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _recency(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return rows.select("*", *named(days_since_last_order=days_until(LoadedSpan.of(warehouse).today, "last_order_date")))
+    return rows.select("*", *named(days_since_last_order=days_until(latest_day(warehouse), "last_order_date")))
 
 
 def with_line_names(lines: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.datasets.dataset import Dataset
-from tillhouse.functions.amounts import money_per, money_sum, money_sums, or_zero, quantity_sum, share_of
+from tillhouse.functions.amounts import money_per, money_sum, money_sums, or_zero, quantity_sum, share_of_sums
 from tillhouse.functions.sql import named
 from tillhouse.functions.text import UNKNOWN, filled_or
 from tillhouse.marts.mart import BRANCH_DAY, Mart
@@ -18,14 +18,14 @@ REVENUE_MEASURES = {
     "date_to": "max(business_date)",
     "orders_count": or_zero("sum(orders_count)"),
     **money_sums("net_revenue", "discount_sum", "refund_sum"),
-    "avg_check": money_per("sum(net_revenue)", "sum(orders_count)"),
-    "discount_share": share_of("sum(discount_sum)", "sum(gross_revenue)"),
+    "avg_check": money_per(money_sum("net_revenue"), "sum(orders_count)"),
+    "discount_share": share_of_sums("discount_sum", "gross_revenue"),
 }
 PRODUCT_MEASURES = {
     "items_qty": quantity_sum("items_qty"),
     "net_revenue": money_sum("net_revenue"),
     "orders_count": "sum(orders_count)",
-    "avg_price": money_per("sum(net_revenue)", "sum(items_qty)"),
+    "avg_price": money_per(money_sum("net_revenue"), quantity_sum("items_qty")),
 }
 
 

@@ -10,10 +10,11 @@ from tillhouse.datasets import analysis, presets
 from tillhouse.datasets.customer_products import CUSTOMER_PRODUCTS, CUSTOMER_SEGMENTS
 from tillhouse.datasets.dataset import Dataset, Lookup
 from tillhouse.ingest.report_marts import REPORTED_PAYMENTS
+from tillhouse.marts.clock import last_days
 from tillhouse.marts.customers import CUSTOMER_ATTRIBUTES, CUSTOMER_SUMMARY
 from tillhouse.marts.deductions import DAILY_LOSSES, DISCOUNT_PROMO
 from tillhouse.marts.sales import BRANCH_KPI, DAILY_SALES, PRODUCT_SALES
-from tillhouse.marts.today import current_day, today_overview
+from tillhouse.marts.today import today_overview
 from tillhouse.sources.tables import CUSTOMERS, Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -45,7 +46,7 @@ VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "report_payments": REPORTED_PAYMENTS.rows,
     "report_discounts": DISCOUNT_PROMO.rows,
     "report_losses": DAILY_LOSSES.rows,
-    "report_today": lambda warehouse: today_overview(warehouse, current_day(warehouse)),
+    "report_today": lambda warehouse: today_overview(warehouse, last_days(warehouse, 1)),
     "dataset_sales": analysis.SALES.rows,
     "dataset_orders": analysis.ORDERS.rows,
     "dataset_products": analysis.PRODUCTS.rows,

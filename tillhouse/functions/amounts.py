@@ -31,8 +31,8 @@ def or_zero(expression: str) -> str:
 
 
 def money_sum(expression: str) -> str:
-    """The sum of a group, in cents."""
-    return money(f"sum({expression})")
+    """The sum of a group's amounts, which must be whole cents."""
+    return money(_sum_in_units(expression, places=2))
 
 
 def money_sums(*columns: str) -> dict[str, str]:
@@ -41,8 +41,8 @@ def money_sums(*columns: str) -> dict[str, str]:
 
 
 def quantity_sum(expression: str) -> str:
-    """The sum of a group, in thousandths."""
-    return quantity(f"sum({expression})")
+    """The sum of a group's quantities, which must be whole thousandths."""
+    return quantity(_sum_in_units(expression, places=3))
 
 
 def quotient(dividend: str, divisor: str) -> str:
@@ -62,4 +62,14 @@ def share_of(part: str, whole: str) -> str:
 
 def mean(expression: str) -> str:
     """The mean of a group's non-null values, to two places; ``avg`` would be rounded twice."""
-    return money_per(f"sum({expression})", f"count({expression})")
+    return money_per(money_sum(expression), f"count({expression})")
+
+
+def share_of_sums(part: str, whole: str) -> str:
+    """One amount's sum as a fraction of another's; null for a zero whole."""
+    return share_of(money_sum(part), money_sum(whole))
+
+
+def _sum_in_units(expression: str, places: int) -> str:
+    """Adds whole units as integers. Spark would widen a decimal sum beyond 64 bits, which is far slower."""
+    return f"CAST(sum(CAST(({expression}) * {10**places} AS bigint)) AS decimal(18,0)) * {10**-places}"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import let, one_of, struct_of
 from tillhouse.functions.text import trimmed
-from tillhouse.functions.times import LOCAL_OFFSET_HOURS, utc_date
+from tillhouse.functions.times import LOCAL_OFFSET, utc_date
 
 TEXT = "string"
 # A flag keeps its JSON type, because the number 2 sets it and the text "2" does not.
@@ -95,7 +95,7 @@ def instant(text: str) -> str:
     ISO text without an offset is local time.
     """
     omitted_parts = f"substr('YYYY-MM-DD 00:00:00', octet_length({text}) + 1)"
-    local = f"try_cast(concat({text}, {omitted_parts}, '{LOCAL_OFFSET_HOURS:+03d}:00') AS timestamp)"
+    local = f"try_cast(concat({text}, {omitted_parts}, '{LOCAL_OFFSET}') AS timestamp)"
     with_seconds = f"regexp_replace({text}, r'^(.{{16}})(?!:)', '$1:00')"
     epoch_micros = let(
         "epoch",

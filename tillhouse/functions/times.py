@@ -8,6 +8,7 @@ from tillhouse.functions.sql import literal
 
 # The business keeps its books at +03:00.
 LOCAL_OFFSET_HOURS = 3
+LOCAL_OFFSET = f"{LOCAL_OFFSET_HOURS:+03d}:00"
 
 # The moment that places an order within its day.
 ORDER_TIME = "coalesce(closed_at, opened_at, updated_at)"
@@ -31,6 +32,11 @@ def local_date(timestamp: str) -> str:
     return _date_at(timestamp, LOCAL_OFFSET_HOURS)
 
 
+def local_midnight(day: date) -> str:
+    """The moment at which a day begins in the business's time zone."""
+    return f"TIMESTAMP '{day.isoformat()} 00:00:00{LOCAL_OFFSET}'"
+
+
 def utc_hour(timestamp: str) -> str:
     """The hour of the day in UTC."""
     return _hour_at(timestamp, 0)

@@ -12,11 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.content_hash import content_hash
+from tillhouse.functions.date_ranges import ALL_DATES, DateSet
 from tillhouse.functions.payloads import record, with_body
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import utc_date
 from tillhouse.ingest.polls import ORDER_SYSTEM, REPORT_SYSTEM, read_polls
-from tillhouse.ingest.quarantine import quarantine
+from tillhouse.ingest.quarantine import quarantine_broken
 from tillhouse.operators.merge import insert_new, latest_per_key
 from tillhouse.operators.relations import spread
 from tillhouse.sources.scratch import materialized, staged
@@ -47,18 +48,27 @@ def land(warehouse: Warehouse, polls: DataFrame) -> None:
     )
     with staged(hashed) as hashed:
         sightings = hashed.where("payload_hash IS NOT NULL")
-        # Picking a poll per version on the narrow rows keeps the other copies of a payload out of the shuffle.
-        samples = latest_per_key(sightings.select(*_VERSION, "poll_id", "fetched_on"), _VERSION, ["-poll_id"])
+        days = DateSet.found_in(sightings, "fetched_on") if warehouse.is_written(RAW_SIGHTINGS) else ALL_DATES
         broken = polls.join(hashed.where("payload_hash IS NULL"), _POLL, "left_semi")
         warehouse.together(
             [
-                partial(insert_new, warehouse, RAW_SIGHTINGS, sightings),
-                partial(insert_new, warehouse, RAW_PAYLOADS, polls.join(samples.drop("request_key"), _POLL)),
-                partial(quarantine, warehouse, broken),
+                partial(insert_new, warehouse, RAW_SIGHTINGS, sightings, days),
+                partial(_store_new_payloads, warehouse, polls, sightings),
+                partial(quarantine_broken, warehouse, broken),
             ]
         )
 
 
+def _store_new_payloads(warehouse: Warehouse, polls: DataFrame, sightings: DataFrame) -> None:
+    """One poll is picked per new version on the narrow rows, so known payloads are never shuffled."""
+    if warehouse.is_written(RAW_PAYLOADS):
+        known = warehouse.read(RAW_PAYLOADS).join(sightings, _VERSION, "left_semi")
+        sightings = sightings.join(known, _VERSION, "left_anti")
+    picked = sightings.groupBy(*_VERSION).agg(*named(poll_id="min(poll_id)")).drop("request_key")
+    payloads = polls.join(picked, _POLL).dropDuplicates(_POLL)
+    warehouse.append(RAW_PAYLOADS, payloads.select("*", *named(fetched_on=utc_date("fetched_at"))))
+
+
 def landed_versions(warehouse: Warehouse) -> DataFrame:
     """Each stored payload's key, when and how often it was seen, and whether it is its request's latest."""
     sightings = warehouse.read(RAW_SIGHTINGS)

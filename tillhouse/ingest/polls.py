@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.date_ranges import Days
+from tillhouse.functions.date_ranges import DateWindow, Days
 from tillhouse.functions.sql import literal, named, one_of
-from tillhouse.functions.times import local_date
+from tillhouse.functions.times import local_date, local_midnight
 from tillhouse.operators.merge import NEWEST_WINS, MergeRules, upsert
 from tillhouse.operators.relations import spread, union_all
 from tillhouse.sources.scratch import staged
@@ -38,9 +39,22 @@ def report_source_polls(rows: DataFrame) -> DataFrame:
     return labelled.withColumnRenamed("report_type", "dataset")
 
 
-def read_polls(warehouse: Warehouse) -> DataFrame:
+def read_polls(warehouse: Warehouse, fetched_since: date | None = None) -> DataFrame:
     """The polls of both sources. A filter on ``source_system`` leaves the other table unread."""
-    return union_all([order_source_polls(warehouse.read(API_POLLS)), report_source_polls(warehouse.read(REPORT_POLLS))])
+    sources = [order_source_polls(warehouse.read(API_POLLS)), report_source_polls(warehouse.read(REPORT_POLLS))]
+    return union_all(sources).where(_on_local_days("fetched_at", DateWindow(start=fetched_since)))
+
+
+def asked_about(window: DateWindow) -> str:
+    """The condition that a poll's day lies in the window, in a form that lets the scan skip files."""
+    by_request, by_fetch = (_on_local_days(column, window) for column in ("window_from", "fetched_at"))
+    return f"({by_request} OR window_from IS NULL AND {by_fetch})"
+
+
+def _on_local_days(timestamp: str, window: DateWindow) -> str:
+    starts = f"{timestamp} >= {local_midnight(window.start)}" if window.start else "true"
+    ends = f"{timestamp} < {local_midnight(window.end + timedelta(days=1))}" if window.end else "true"
+    return f"{starts} AND {ends}"
 
 
 @dataclass(frozen=True)

@@ -47,6 +47,11 @@ def quarantine(warehouse: Warehouse, polls: DataFrame) -> None:
     insert_new(warehouse, QUARANTINE, find_problems(polls))
 
 
+def quarantine_broken(warehouse: Warehouse, polls: DataFrame) -> None:
+    """Add polls that are already known to be broken, without reading their payloads again."""
+    insert_new(warehouse, QUARANTINE, _listed(polls.select("*", *named(is_broken="true")), "0"))
+
+
 def validate_and_load(warehouse: Warehouse, polls: DataFrame, feed: Feed, steps: Sequence[LoadStep]) -> None:
     """Quarantine what is wrong with a feed's polls and load what is sound, in one transaction."""
     warehouse.together(

@@ -13,6 +13,7 @@ from tillhouse.ingest.order_children import reloaded_order_totals, replace_child
 from tillhouse.ingest.order_copies import ORDER_FEED
 from tillhouse.ingest.polls import Feed, Loader, LoadStep, load_parsed, read_polls
 from tillhouse.ingest.quarantine import QUARANTINE, quarantine, validate_and_load
+from tillhouse.ingest.report_marts import ReportMart
 from tillhouse.ingest.stop_lists import STOP_KEY, STOP_LIST_FEED, add_stops
 from tillhouse.operators.merge import upsert
 from tillhouse.sources.tables import BRANCHES, PRODUCTS, STOPS
@@ -174,7 +175,7 @@ def _merged_from_orders(spark: SparkSession, folder: str, loader: Loader, *other
     return warehouse.read(loader.table).select(*loader.table.columns)
 
 
-def _merged_report(spark: SparkSession, folder: str, mart: report_marts.ReportMart, *other_steps: LoadStep) -> DataFrame:
+def _merged_report(spark: SparkSession, folder: str, mart: ReportMart, *other_steps: LoadStep) -> DataFrame:
     warehouse = Warehouse.temporary(spark, folder)
     validate_and_load(warehouse, read_polls(warehouse), mart.feed, (mart, *other_steps))
     return mart.rows(warehouse)

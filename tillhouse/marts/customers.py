@@ -12,7 +12,8 @@ from tillhouse.functions.amounts import money, money_per, money_sum, or_zero, sh
 from tillhouse.functions.date_ranges import ALL_DATES, DateWindow
 from tillhouse.functions.sql import named
 from tillhouse.functions.times import ORDER_TIME, days_until, epoch_hour, month_start
-from tillhouse.marts.mart import LoadedSpan, Mart, whole_history
+from tillhouse.marts.clock import latest_day
+from tillhouse.marts.mart import Mart, whole_history
 from tillhouse.operators.ordering import running_totals
 from tillhouse.sources.tables import BRANCHES, CUSTOMERS, ORDERS, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -107,7 +108,7 @@ def customer_summary(warehouse: Warehouse, window: DateWindow) -> DataFrame:
             repeat_orders="orders_count - 1",
             total_revenue="total_revenue",
             avg_check="avg_check",
-            days_since_last_order=days_until(LoadedSpan.of(warehouse).today, "last_order_date"),
+            days_since_last_order=days_until(latest_day(warehouse), "last_order_date"),
         ),
     )
 
@@ -144,8 +145,8 @@ def customer_retention(warehouse: Warehouse, window: DateWindow) -> DataFrame:
                 repeat_customers=repeaters,
                 orders_count="sum(orders)",
                 net_revenue=money_sum("revenue"),
-                avg_check=money_per("sum(revenue)", "sum(orders)"),
-                ltv=money_per("sum(revenue)", "count(*)"),
+                avg_check=money_per(money_sum("revenue"), "sum(orders)"),
+                ltv=money_per(money_sum("revenue"), "count(*)"),
                 retention_rate=share_of(repeaters, "count(*)"),
             )
         )

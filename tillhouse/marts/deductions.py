@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.amounts import money_per, money_sum, or_zero, share_of
+from tillhouse.functions.amounts import money_per, money_sum, or_zero, share_of, share_of_sums
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import named
 from tillhouse.marts.mart import Mart, of_same_orders, with_branch_name
@@ -54,8 +54,8 @@ def daily_losses(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     measures = {
         "loss_sum": money_sum("lost"),
         "orders_affected": "count(order_id)",
-        "loss_share": or_zero(share_of("sum(lost)", "sum(events * net_revenue)")),
-        "distinct_loss_share": or_zero(share_of("sum(lost)", "sum(net_revenue)")),
+        "loss_share": or_zero(share_of_sums("lost", "events * net_revenue")),
+        "distinct_loss_share": or_zero(share_of_sums("lost", "net_revenue")),
     }
     joined = per_order.join(_order_revenue(warehouse, losses, window), "order_id", "left")
     totals = joined.groupBy(*_LOSS_TABLE.key).agg(*named(**measures))

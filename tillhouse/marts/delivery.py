@@ -1,4 +1,4 @@
-"""Daily delivery quality."""
+"""Delivery quality by day and zone, and on the map."""
 
 from __future__ import annotations
 
@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.amounts import money_per, share_of
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import named
+from tillhouse.functions.times import month_start
 from tillhouse.marts.mart import BRANCH_DAY, Mart, with_branch_name
 from tillhouse.operators.percentiles import totals_with_percentiles
-from tillhouse.sources.tables import DELIVERIES, daily_table
+from tillhouse.sources.tables import DELIVERIES, Table, daily_table
 from tillhouse.sources.warehouse import Warehouse
 
+# Two decimal places of a degree make map cells about a kilometre high.
+CELL_PLACES = 2
+
+_AXES = ("latitude", "longitude")
+_MAP_KEY = ("month_start", "organization_id", "cell_latitude", "cell_longitude")
 _PHASES = ("delay_minutes", "cooking_minutes", "courier_waiting_minutes")
 
 
@@ -47,4 +53,15 @@ def delivery_sla(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     )
 
 
+def delivery_map(warehouse: Warehouse, window: DateWindow) -> DataFrame:
+    """Monthly delivery quality by branch and map cell. A cell is named by its south-west corner."""
+    corners = {f"cell_{axis}": f"CAST(floor({axis}, {CELL_PLACES}) AS decimal(12,8))" for axis in _AXES}
+    located = warehouse.read(DELIVERIES, window).where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+    placed = located.select("*", *named(month_start=month_start("business_date"), **corners))
+    return delivery_quality(placed, _MAP_KEY).select(
+        *_MAP_KEY, "delivery_orders", "late_orders", "late_rate", "avg_delivery_minutes", "p90_delivery_minutes"
+    )
+
+
+DELIVERY_MAP = Mart(Table("mart_delivery_map", _MAP_KEY, "month_start"), delivery_map, DateWindow.whole_months)
 DELIVERY_SLA = Mart(daily_table("mart_delivery_sla", "organization_id", "delivery_zone"), delivery_sla)

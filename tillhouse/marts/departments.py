@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.amounts import money, money_per, money_sums, or_zero, quotient, share
+from tillhouse.functions.amounts import money, money_per, money_sum, money_sums, or_zero, quotient, share
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.text import trimmed
@@ -26,13 +26,13 @@ def with_department_code(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def reported_branch_kpi(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """The back office's daily sales over all sources. Only discounts can lower this health score."""
-    discount_share = or_zero(quotient("sum(discount_sum)", "sum(gross_revenue)"))
+    discount_share = or_zero(quotient(money_sum("discount_sum"), money_sum("gross_revenue")))
     days = REPORTED_DAILY_SALES.rows(warehouse, window).groupBy("business_date", *DEPARTMENT)
     return days.agg(
         *named(
             orders_count="sum(orders_count)",
             **money_sums("net_revenue", "discount_sum", "refund_sum"),
-            avg_check=or_zero(money_per("sum(net_revenue)", "sum(orders_count)")),
+            avg_check=or_zero(money_per(money_sum("net_revenue"), "sum(orders_count)")),
             discount_share=share(discount_share),
             health_score=money(f"greatest(0, 100 - 20 * {discount_share})"),
         )

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.date_ranges import ALL_DATES, DateWindow
 from tillhouse.functions.text import UNKNOWN
-from tillhouse.sources.tables import BRANCHES, ORDERS, PRODUCTS, Table
+from tillhouse.sources.tables import BRANCHES, PRODUCTS, Table
 from tillhouse.sources.warehouse import Warehouse
 
 BRANCH_DAY = ("business_date", "organization_id")
@@ -57,22 +55,6 @@ def whole_history(window: DateWindow) -> DateWindow:
     return ALL_DATES
 
 
-@dataclass(frozen=True)
-class LoadedSpan:
-    """How far the loaded orders reach. Jobs take today and now from here, so that reruns agree."""
-
-    first_day: date
-    today: date
-    now_micros: int
-
-    @classmethod
-    def of(cls, warehouse: Warehouse) -> LoadedSpan:
-        """The span of the stored orders, or the present moment if there are none."""
-        bounds = ("min(business_date)", "max(business_date)", "unix_micros(max(updated_at))")
-        span = warehouse.read(ORDERS).selectExpr(*bounds).first()
-        return cls(*span) if span[0] else cls(date.today(), date.today(), time.time_ns() // 1000)
-
-
 def with_branch_name(rows: DataFrame, warehouse: Warehouse, default: str | None = UNKNOWN) -> DataFrame:
     """Add ``organization_name``, which is ``default`` where the branch is not known."""
     names = warehouse.read(BRANCHES).select("organization_id", "organization_name")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.ingest.polls import read_polls
 from tillhouse.ingest.report_marts import REPORTED_DAILY_SALES
 from tillhouse.marts import customers, deductions, delivery, departments, sales, today
+from tillhouse.marts.clock import last_days
 from tillhouse.marts.mart import Mart, refreshed_in_scratch
 from tillhouse.sources.warehouse import Warehouse
 
@@ -49,6 +50,16 @@ def mart_delivery_sla(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refreshed_in_scratch(spark, sf_dir, delivery.DELIVERY_SLA)
 
 
+def mart_delivery_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly delivery quality by branch and map cell."""
+    return refreshed_in_scratch(spark, sf_dir, delivery.DELIVERY_MAP)
+
+
+def mart_payment_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily payments by branch and class: cash, card, online, aggregator or bonus."""
+    return refreshed_in_scratch(spark, sf_dir, sales.PAYMENT_MIX)
+
+
 def mart_discount_promo(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily use of each discount by branch."""
     return refreshed_in_scratch(spark, sf_dir, deductions.DISCOUNT_PROMO)
@@ -90,5 +101,5 @@ def daily_sales_report_first(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _refreshed_for_today(spark: SparkSession, folder: str, mart: Mart) -> DataFrame:
     warehouse = Warehouse.temporary(spark, folder)
-    mart.refresh(warehouse, today.current_day(warehouse))
+    mart.refresh(warehouse, last_days(warehouse, 1))
     return warehouse.read(mart.table)

@@ -1,4 +1,4 @@
-"""Daily sales by source and by product, and the daily branch scorecard."""
+"""Daily sales by source, by product and by way of paying, and the daily branch scorecard."""
 
 from __future__ import annotations
 
@@ -17,9 +17,11 @@ from tillhouse.functions.amounts import (
 )
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import named
+from tillhouse.functions.text import or_empty
+from tillhouse.ingest.report_marts import payment_class
 from tillhouse.marts.mart import BRANCH_DAY, Mart, of_same_orders, with_branch_name, with_catalog_names
 from tillhouse.operators.relations import null_safe_join
-from tillhouse.sources.tables import DELIVERIES, LOSSES, ORDER_ITEMS, ORDERS, daily_table
+from tillhouse.sources.tables import DELIVERIES, LOSSES, ORDER_ITEMS, ORDERS, PAYMENTS, daily_table
 from tillhouse.sources.warehouse import Warehouse
 
 ORDER_AMOUNTS = ("gross_revenue", "discount_sum", "net_revenue", "refund_sum")
@@ -107,6 +109,19 @@ def product_sales(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     )
 
 
+def payment_mix(warehouse: Warehouse, window: DateWindow) -> DataFrame:
+    """The orders' payments by day and branch, in the same classes as the back office's, with money paid back."""
+    by_type = (
+        warehouse.read(PAYMENTS, window)
+        .groupBy(*BRANCH_DAY, "payment_type")
+        .agg(*named(rows="count(*)", paid=money_sum("payment_sum"), paid_back=money_sum("greatest(-payment_sum, 0)")))
+    )
+    return by_type.groupBy(*BRANCH_DAY, *named(payment_class=payment_class(or_empty("payment_type")))).agg(
+        *named(payments="sum(rows)", payment_sum=money_sum("paid"), paid_back_sum=money_sum("paid_back"))
+    )
+
+
+PAYMENT_MIX = Mart(daily_table("mart_payment_mix", "organization_id", "payment_class"), payment_mix)
 ORDER_TOTALS = Mart(daily_table("mart_order_totals", "organization_id", "order_source"), order_totals)
 DAILY_SALES = Mart(daily_table("mart_daily_sales", "organization_id", "order_source"), daily_sales)
 BRANCH_KPI = Mart(daily_table("mart_branch_kpi", "organization_id"), branch_kpi)

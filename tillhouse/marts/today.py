@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.amounts import money, money_per, money_sums, or_zero, share_of
+from tillhouse.functions.amounts import money, money_per, money_sum, money_sums, or_zero, share_of
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import ORDER_TIME, utc_date, utc_hour
 from tillhouse.ingest.stop_lists import STOP_KEY
+from tillhouse.marts.clock import latest_day, now_micros
 from tillhouse.marts.delivery import delivery_quality
-from tillhouse.marts.mart import BRANCH_DAY, LoadedSpan, Mart, whole_history, with_branch_name, with_catalog_names
+from tillhouse.marts.mart import BRANCH_DAY, Mart, whole_history, with_branch_name, with_catalog_names
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.relations import null_safe_join
 from tillhouse.sources.tables import DELIVERIES, ORDERS, STOPS, Table, daily_table
@@ -24,7 +25,7 @@ HOURLY_KEY = ("business_date", "hour", "organization_id", "order_source")
 _SALES = {
     "orders_count": "count(*)",
     **money_sums("net_revenue", "discount_sum"),
-    "avg_check": money_per("sum(net_revenue)", "count(*)"),
+    "avg_check": money_per(money_sum("net_revenue"), "count(*)"),
     "last_order_at": f"max({ORDER_TIME})",
 }
 
@@ -51,11 +52,10 @@ def today_delivery(warehouse: Warehouse, window: DateWindow) -> DataFrame:
 
 def today_stops(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """The stops that are open or ended today, with their length and the revenue they are thought to cost."""
-    span = LoadedSpan.of(warehouse)
-    today = literal(span.today)
+    today, now = literal(latest_day(warehouse)), now_micros(warehouse)
     current = warehouse.read(STOPS, window).where(f"ended_at IS NULL OR {utc_date('ended_at')} = {today}")
     stops = latest_per_key(current, STOP_KEY, ["updated_at", "stoplist_id"])
-    micros = f"CAST(coalesce(unix_micros(ended_at), {span.now_micros}) - unix_micros(started_at) AS decimal(18,0))"
+    micros = f"CAST(coalesce(unix_micros(ended_at), {now}) - unix_micros(started_at) AS decimal(18,0))"
     return with_catalog_names(with_branch_name(stops, warehouse), warehouse).select(
         *STOP_KEY,
         *named(business_date=today),
@@ -100,11 +100,6 @@ TODAY_BRANCH_STATUS = Mart(daily_table("mart_today_branch_status", "organization
 TODAY_MARTS = (TODAY_SALES, TODAY_DELIVERY, TODAY_STOPS, TODAY_BRANCH_STATUS)
 
 
-def current_day(warehouse: Warehouse) -> DateWindow:
-    """The latest day that has orders."""
-    return DateWindow.ending(LoadedSpan.of(warehouse).today, 1)
-
-
 def today_overview(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """Hourly sales, each row with its branch's status."""
     status = TODAY_BRANCH_STATUS.rows(warehouse, window).drop("organization_name", *_SALES)

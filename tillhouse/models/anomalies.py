@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.amounts import or_zero
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import literal, named
-from tillhouse.marts.mart import BRANCH_DAY, LoadedSpan
+from tillhouse.marts.clock import latest_day
+from tillhouse.marts.mart import BRANCH_DAY
 from tillhouse.operators.relations import union_all
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import DELIVERIES, LOSSES, ORDERS
@@ -33,18 +34,18 @@ _BASELINE = f"ORDER BY unix_date(business_date) RANGE BETWEEN {BASELINE_DAYS} PR
 def branch_anomalies(warehouse: Warehouse, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """One row per finished branch day and metric: observed, expected, score, and whether it is an anomaly."""
     branch = f"OVER (PARTITION BY organization_id {_BASELINE})"
-    days = _branch_days(warehouse, DateWindow(end=LoadedSpan.of(warehouse).today - timedelta(days=1)))
-    weekdays = days.groupBy(*named(weekday="weekday(business_date)")).agg(*named(pattern="(sum(orders) + 1) / count(*)"))
+    days = _branch_days(warehouse, DateWindow(end=latest_day(warehouse) - timedelta(days=1)))
+    weekdays = days.groupBy("weekday").agg(*named(pattern="(sum(orders) + 1) / count(*)"))
     learnt = (
-        days.select("*", *named(weekday="weekday(business_date)"))
-        .join(weekdays, "weekday")
+        days.join(weekdays, "weekday")
         .select("*", *named(past_days=f"count(*) {branch}"))
         .select("*", *named(**{f"past_{total}": f"sum({total}) {branch}" for total in (*_TOTALS, "pattern")}))
         .where(f"past_days >= {MIN_BASELINE_DAYS} AND past_orders >= {MIN_BASELINE_ORDERS}")
     )
     metrics = _metrics()
     listed = ", ".join(f"{literal(name)}, {', '.join(parts)}" for name, parts in metrics.items())
-    judged = learnt.selectExpr(*BRANCH_DAY, f"stack({len(metrics)}, {listed}) AS (metric, observed, expected, deviance)")
+    each_metric = f"stack({len(metrics)}, {listed}) AS (metric, observed, expected, deviance)"
+    judged = learnt.selectExpr(*BRANCH_DAY, each_metric)
     # The spread comes from the mean absolute score, which one incident inflates less than a variance.
     past = f"OVER (PARTITION BY organization_id, metric {_BASELINE})"
     dispersion = f"greatest(1, pi() / 2 * pow(avg(sqrt(greatest(deviance, 0))) {past}, 2))"
@@ -66,14 +67,16 @@ def _branch_days(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """The totals of every day since each branch's first order. A day without trade is a row of zeros."""
     orders = warehouse.read(ORDERS, window)
     opened = orders.groupBy("organization_id").agg(*named(opened="min(business_date)"))
+    sales = named(orders="1", revenue="net_revenue", revenue_squares="net_revenue * net_revenue")
     parts = [
-        orders.select(*BRANCH_DAY, *named(orders="1", revenue="net_revenue", revenue_squares="net_revenue * net_revenue")),
+        orders.select(*BRANCH_DAY, *sales),
         warehouse.read(DELIVERIES, window).select(*BRANCH_DAY, *named(deliveries="1", late="CAST(is_late AS int)")),
         warehouse.read(LOSSES, window).where("loss_type = 'refund'").select(*BRANCH_DAY, *named(refunds="1")),
         opened.selectExpr("organization_id", f"explode(sequence(opened, {literal(window.end)})) AS business_date"),
     ]
     totals = {total: f"CAST({or_zero(f'sum({total})')} AS double)" for total in _TOTALS}
-    return materialized(union_all(parts).where("organization_id IS NOT NULL").groupBy(*BRANCH_DAY).agg(*named(**totals)))
+    days = union_all(parts).where("organization_id IS NOT NULL").groupBy(*BRANCH_DAY)
+    return materialized(days.agg(*named(weekday="weekday(business_date)", **totals)))
 
 
 def _metrics() -> dict[str, tuple[str, str, str]]:

@@ -21,7 +21,8 @@ def delivered_orders(warehouse: Warehouse) -> DataFrame:
     ``RETURN_DAYS``. The windows run over a row per customer and day, which the calendar bounds.
     """
     orders = identified_orders(warehouse)
-    days = orders.groupBy("customer_id", "business_date").agg(*named(orders="count(*)", revenue=money_sum("net_revenue")))
+    totals = named(orders="count(*)", revenue=money_sum("net_revenue"))
+    days = orders.groupBy("customer_id", "business_date").agg(*totals)
     timeline = "PARTITION BY customer_id ORDER BY unix_date(business_date)"
     afterwards = f"OVER ({timeline} RANGE BETWEEN 1 FOLLOWING AND {RETURN_DAYS} FOLLOWING)"
     histories = days.select(

@@ -14,7 +14,8 @@ from tillhouse.functions.amounts import money_sum, or_zero
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import days_until
-from tillhouse.marts.mart import BRANCH_DAY, LoadedSpan
+from tillhouse.marts.clock import latest_day
+from tillhouse.marts.mart import BRANCH_DAY
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import ORDERS
 from tillhouse.sources.warehouse import Warehouse
@@ -27,6 +28,8 @@ PATTERN_PRIOR_ORDERS = 3_000
 # With this many orders, half of the chain's latest rise or fall is believed.
 MOMENTUM_PRIOR_ORDERS = 1_000
 
+_OF_BRANCH = "OVER (PARTITION BY organization_id)"
+
 
 def branch_revenue_days(warehouse: Warehouse) -> DataFrame:
     """The orders and revenue of each day on which a branch traded."""
@@ -36,27 +39,16 @@ def branch_revenue_days(warehouse: Warehouse) -> DataFrame:
 
 def forecast_revenue(days: DataFrame, last_known: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Each branch's ``forecast_revenue`` for the days after ``last_known``, from the days up to it."""
-    weekdays = _weighted_weekdays(days.where(DateWindow(end=last_known).covers("business_date")), last_known)
-    branch, weekday = "OVER (PARTITION BY organization_id)", "OVER (PARTITION BY weekday)"
-    chain = weekdays.select(*named(**{column: f"sum({column})" for column in weekdays.columns[2:]})).first()
-
-    chain_mean = _ratio(chain.pattern_revenue, chain.pattern_days)
-    chain_pattern = f"try_divide(sum(pattern_revenue) {weekday}, sum(pattern_days) {weekday} * {chain_mean}D)"
-    own_mean = f"try_divide(sum(pattern_revenue) {branch}, sum(pattern_days) {branch})"
-    own_pattern = f"try_divide(pattern_revenue, pattern_days * {own_mean})"
-    trust = f"sum(pattern_orders) {branch} / (sum(pattern_orders) {branch} + {PATTERN_PRIOR_ORDERS})"
-    patterned = weekdays.select("*", *named(shared=f"coalesce({chain_pattern}, 1)", own=own_pattern, trust=trust)).select(
-        "*", *named(pattern="shared + trust * coalesce(own - shared, 0)")
-    )
-
-    rise = _ratio(_ratio(chain.momentum_revenue, chain.momentum_days), _ratio(chain.level_revenue, chain.level_days)) - 1
-    momentum = 1 + rise * _ratio(chain.momentum_orders, (chain.momentum_orders or 0) + MOMENTUM_PRIOR_ORDERS)
-    level = f"try_divide(sum(level_revenue) {branch}, sum(level_days * pattern) {branch})"
-    ahead = f"sequence({literal(last_known + timedelta(days=1))}, {literal(last_known + timedelta(days=horizon))})"
-    fitted = patterned.select("*", *named(forecast_revenue=f"round(greatest({level} * pattern * {momentum}D, 0), 2)"))
-    return fitted.selectExpr(
-        "organization_id", f"explode(filter({ahead}, day -> weekday(day) = weekday)) AS business_date", "forecast_revenue"
+    known_days = days.where(DateWindow(end=last_known).covers("business_date"))
+    weekdays = materialized(_weighted_weekdays(known_days, last_known))
+    chain_mean, momentum = _chain_figures(weekdays)
+    level = f"try_divide(sum(level_revenue) {_OF_BRANCH}, sum(level_days * pattern) {_OF_BRANCH})"
+    fitted = _with_pattern(weekdays, chain_mean).select(
+        "*", *named(forecast_revenue=f"round(greatest({level} * pattern * {momentum}D, 0), 2)")
     )
+    ahead = f"sequence({literal(last_known)} + 1, {literal(last_known)} + {horizon})"
+    dates = named(business_date=f"explode(filter({ahead}, day -> weekday(day) = weekday))")
+    return fitted.select("organization_id", *dates, "forecast_revenue")
 
 
 def backtest(warehouse: Warehouse, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -64,7 +56,7 @@ def backtest(warehouse: Warehouse, horizon: int = HORIZON_DAYS) -> DataFrame:
 
     The latest day is unfinished and unused. The baseline repeats the last known week.
     """
-    last_known = LoadedSpan.of(warehouse).today - timedelta(days=horizon + 1)
+    last_known = latest_day(warehouse) - timedelta(days=horizon + 1)
     days = materialized(branch_revenue_days(warehouse))
     actual = days.select(*BRANCH_DAY, *named(actual="revenue"))
     last_week = days.where(DateWindow.ending(last_known, 7).covers("business_date")).select(
@@ -94,8 +86,26 @@ def _weighted_weekdays(days: DataFrame, last_known: date) -> DataFrame:
         for measure in ("days", "orders", "revenue")
     }
     history = calendar.unionByName(days, allowMissingColumns=True)
-    return materialized(history.groupBy("organization_id", *named(weekday="weekday(business_date)")).agg(*named(**sums)))
+    return history.groupBy("organization_id", *named(weekday="weekday(business_date)")).agg(*named(**sums))
+
+
+def _chain_figures(weekdays: DataFrame) -> tuple[float, float]:
+    """The chain's long-run revenue per branch day, and the factor by which its latest weeks beat its level."""
+    rise = f"coalesce(try_divide({_daily_mean('momentum')}, {_daily_mean('level')}) - 1, 0)"
+    belief = f"coalesce(sum(momentum_orders) / (sum(momentum_orders) + {MOMENTUM_PRIOR_ORDERS}), 0)"
+    return tuple(weekdays.selectExpr(or_zero(_daily_mean("pattern")), f"1 + {rise} * {belief}").first())
+
+
+def _with_pattern(weekdays: DataFrame, chain_mean: float) -> DataFrame:
+    """Add each weekday's revenue relative to an average day: the chain's, moved towards the branch's own."""
+    orders = f"sum(pattern_orders) {_OF_BRANCH}"
+    candidates = named(
+        shared=f"coalesce(try_divide({_daily_mean('pattern', 'OVER (PARTITION BY weekday)')}, {chain_mean}D), 1)",
+        own=f"try_divide(pattern_revenue, pattern_days * {_daily_mean('pattern', _OF_BRANCH)})",
+        trust=f"{orders} / ({orders} + {PATTERN_PRIOR_ORDERS})",
+    )
+    return weekdays.select("*", *candidates).select("*", *named(pattern="shared + trust * coalesce(own - shared, 0)"))
 
 
-def _ratio(dividend: float | None, divisor: float | None) -> float:
-    return (dividend or 0) / divisor if divisor else 1.0
+def _daily_mean(part: str, over: str = "") -> str:
+    return f"try_divide(sum({part}_revenue) {over}, sum({part}_days) {over})"

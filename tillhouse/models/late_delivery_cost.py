@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.amounts import money, or_zero
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import named
-from tillhouse.marts.mart import LoadedSpan
+from tillhouse.marts.clock import latest_day
 from tillhouse.models.delivered_orders import RETURN_DAYS, delivered_orders
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ CONFIDENCE_Z = 1.96
 
 def late_delivery_losses(warehouse: Warehouse) -> DataFrame:
     """Each branch's late orders, and the returns and revenue they cost, with a confidence interval."""
-    settled = DateWindow(end=LoadedSpan.of(warehouse).today - timedelta(days=RETURN_DAYS))
+    settled = DateWindow(end=latest_day(warehouse) - timedelta(days=RETURN_DAYS))
     return estimate_losses(delivered_orders(warehouse), settled)
 
 
@@ -49,7 +49,8 @@ def estimate_losses(orders: DataFrame, settled: DateWindow) -> DataFrame:
     habits = cells.groupBy("habit").agg(*named(**{name: f"CAST(sum({name}) AS double)" for name in outcomes}))
     effect, error = _pooled_log_odds_ratio(habits)
     norms = habits.select(
-        "habit", *named(chance="try_divide(punctual_back, punctual)", worth="try_divide(punctual_revenue, punctual_back)")
+        "habit",
+        *named(chance="try_divide(punctual_back, punctual)", worth="try_divide(punctual_revenue, punctual_back)"),
     )
 
     def returns_lost(log_odds_ratio: float) -> str:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.date_ranges import DateWindow
-from tillhouse.marts.mart import LoadedSpan
+from tillhouse.marts.clock import latest_day
 from tillhouse.models.anomalies import branch_anomalies
 from tillhouse.models.forecast import backtest
 from tillhouse.models.late_delivery_cost import late_delivery_losses
@@ -26,7 +26,7 @@ def forecast_branch_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recommend_menu_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five untried products for each customer, learnt without the last four weeks so that these can judge them."""
     warehouse = Warehouse.temporary(spark, sf_dir)
-    training = DateWindow(end=LoadedSpan.of(warehouse).today - timedelta(days=HELD_OUT_DAYS))
+    training = DateWindow(end=latest_day(warehouse) - timedelta(days=HELD_OUT_DAYS))
     return suggest_products(purchases(warehouse, training))
 
 

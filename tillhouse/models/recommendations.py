@@ -47,14 +47,13 @@ def suggest_products(bought: DataFrame, count: int = SUGGESTIONS, block_cells: i
     by_popularity = numbered(bought.groupBy("product_id").count(), [F.desc("count"), F.asc("product_id")])
     products = materialized(by_popularity.select("product_id", *named(product="position - 1", buyers="count")))
     # The catalogue bounds the size of a basket, however many orders its customer has.
-    baskets = materialized(
-        bought.join(products, "product_id").groupBy("customer_id").agg(*named(basket="sort_array(collect_list(product))"))
-    )
+    basket = named(basket="sort_array(collect_list(product))")
+    baskets = spread(materialized(bought.join(products, "product_id").groupBy("customer_id").agg(*basket)))
     size = products.count()
     width = max(1, block_cells // max(size, 1))
     blocks = [range(first, min(first + width, size)) for first in range(0, size, width)]
     candidates = union_all(
-        _best_of_block(spread(baskets), _similarities(spread(baskets), products, size, block), block, count)
+        _best_of_block(baskets, _similarities(baskets, products, size, block), block, count)
         for block in blocks or [range(0)]
     )
     position = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product)"
@@ -102,7 +101,8 @@ def _best_of_block(baskets: DataFrame, similarities: np.ndarray, block: range, c
                 picks.append(best + block.start)
                 scores.append(appeal[best])
             owners = batch["customer_id"].take(np.repeat(np.arange(len(picks)), [len(best) for best in picks]))
-            yield pa.record_batch({"customer_id": owners, "product": np.concatenate(picks), "score": np.concatenate(scores)})
+            columns = [owners, np.concatenate(picks), np.concatenate(scores)]
+            yield pa.record_batch(columns, names=["customer_id", "product", "score"])
 
     try:
         return materialized(baskets.mapInArrow(rank, _CANDIDATE_SCHEMA))

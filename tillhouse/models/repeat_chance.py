@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import named
-from tillhouse.marts.mart import LoadedSpan
+from tillhouse.marts.clock import latest_day
 from tillhouse.models.delivered_orders import RETURN_DAYS, delivered_orders
 from tillhouse.sources.scratch import materialized, staged
 from tillhouse.sources.warehouse import Warehouse
@@ -67,7 +67,7 @@ def score_held_out(warehouse: Warehouse) -> DataFrame:
 
     Training ends early enough for all its outcomes to lie before the first scored order.
     """
-    last_scored = LoadedSpan.of(warehouse).today - timedelta(days=RETURN_DAYS)
+    last_scored = latest_day(warehouse) - timedelta(days=RETURN_DAYS)
     training = DateWindow(end=last_scored - timedelta(days=2 * RETURN_DAYS))
     examples = materialized(delivered_orders(warehouse))
     model = RepeatModel.fit(examples.where(training.covers("business_date")))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import named
-from tillhouse.operators.relations import union_all
 from tillhouse.sources.scratch import materialized
 
 

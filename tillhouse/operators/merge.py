@@ -114,11 +114,14 @@ def upsert(warehouse: Warehouse, table: Table, records: DataFrame, rules: MergeR
         return days
 
 
-def insert_new(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Append one row for each key that the table does not hold yet. Stored rows are not rewritten."""
+def insert_new(warehouse: Warehouse, table: Table, rows: DataFrame, days: Days = ALL_DATES) -> None:
+    """Append one row for each key that the table does not hold yet. Stored rows are not rewritten.
+
+    Where a key always has the same date, giving the rows' ``days`` spares reading all other days.
+    """
     with warehouse.changing(table):
         if table.schema or warehouse.is_written(table):
-            rows = null_safe_join(rows, warehouse.read(table).select(*table.key), table.key, "left_anti")
+            rows = null_safe_join(rows, warehouse.read(table, days).select(*table.key), table.key, "left_anti")
         warehouse.append(table, rows.dropDuplicates(list(table.key)))
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # An input below this size per core is split into too few scan tasks to keep the cores busy.
 _NARROW_SCAN_BYTES_PER_CORE = 8 << 20
+# Less input than this is not worth a task of its own.
+_SPREAD_BYTES_PER_TASK = 256 << 10
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,16 +26,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the size of the rows, which for a scan is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
 
     Payloads compress so well that a file worth a single scan task can hold a great deal of parsing.
     A large input already has enough tasks and is not shuffled.
     """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _NARROW_SCAN_BYTES_PER_CORE else rows
+    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _NARROW_SCAN_BYTES_PER_CORE else rows

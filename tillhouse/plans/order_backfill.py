@@ -10,7 +10,7 @@ from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import literal, named
 from tillhouse.ingest.order_copies import ORDER_FEED
 from tillhouse.ingest.order_facts import ORDER_STEPS
-from tillhouse.ingest.polls import POLL_DAY, LoadStep, read_polls
+from tillhouse.ingest.polls import POLL_DAY, LoadStep, asked_about, read_polls
 from tillhouse.ingest.quarantine import validate_and_load
 from tillhouse.sources.tables import ORDERS, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -45,7 +45,7 @@ def backfill_next_chunk(
         if span is None or (cursor and cursor > span.end):
             return None
         chunk = DateWindow(cursor or span.start, span.end).chunks(chunk_days)[0]
-        polls = all_polls.where(chunk.covers(POLL_DAY))
+        polls = all_polls.where(asked_about(chunk))
         counts = {"polls": polls.select("poll_id").distinct().count(), "orders_loaded": 0}
 
         def count_orders() -> None:

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.amounts import money_sum, or_zero
 from tillhouse.functions.date_ranges import ALL_DATES, DateWindow
 from tillhouse.functions.sql import literal, named
+from tillhouse.marts.clock import last_days
 from tillhouse.marts.customers import CUSTOMER_ORDERS, CUSTOMER_RETENTION, CUSTOMER_SUMMARY
 from tillhouse.marts.deductions import DAILY_LOSSES, DISCOUNT_PROMO
 from tillhouse.marts.delivery import DELIVERY_SLA
 from tillhouse.marts.mart import Mart
 from tillhouse.marts.sales import BRANCH_KPI, DAILY_SALES, PRODUCT_SALES
-from tillhouse.marts.today import TODAY_MARTS, current_day
+from tillhouse.marts.today import TODAY_MARTS
 from tillhouse.operators.relations import union_all
 from tillhouse.sources.warehouse import Warehouse
 
@@ -42,7 +43,7 @@ def refresh_history(
 
 def refresh_today(warehouse: Warehouse) -> DateWindow:
     """Rebuild the live marts for the latest loaded day, and return that day."""
-    today = current_day(warehouse)
+    today = last_days(warehouse, 1)
     warehouse.together(partial(mart.refresh, warehouse, today) for mart in TODAY_MARTS)
     return today
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,13 +22,14 @@ from tillhouse.ingest.landing import RAW_PAYLOADS, land
 from tillhouse.ingest.menus import MENU_FEED, MENU_STEPS
 from tillhouse.ingest.order_copies import ORDER_FEED
 from tillhouse.ingest.order_facts import ORDER_STEPS
-from tillhouse.ingest.polls import ORDER_SYSTEM, POLL_DAY, REPORT_SYSTEM, Feed, LoadStep, load_parsed, read_polls
+from tillhouse.ingest.polls import ORDER_SYSTEM, REPORT_SYSTEM, Feed, LoadStep, asked_about, load_parsed, read_polls
 from tillhouse.ingest.quarantine import QUARANTINE, quarantine, validate_and_load
 from tillhouse.ingest.report_marts import REPORT_MARTS, REPORT_STEPS
 from tillhouse.ingest.report_rows import REPORT_FEED
 from tillhouse.ingest.stop_lists import STOP_LIST_FEED, add_stops
+from tillhouse.marts.clock import latest_day
 from tillhouse.marts.departments import COMBINED_SALES, REPORTED_BRANCH_KPI
-from tillhouse.marts.mart import LoadedSpan, Mart
+from tillhouse.marts.mart import Mart
 from tillhouse.operators.merge import insert_new
 from tillhouse.operators.relations import null_safe_join
 from tillhouse.plans.refresh import HISTORY_MARTS, refresh_history, refresh_today
@@ -49,14 +50,16 @@ class SyncOptions:
 
     The window selects order polls by the day they asked about, report rows by their own date, and
     the days of the marts to refresh. The branch selection applies to polls that ask about a branch.
+    ``operations`` stands for orders, menus and stop lists, and the marts built from them. A scheduled
+    run sets ``fetched_since`` to leave the polls that earlier runs have loaded unread.
     """
 
     window: DateWindow = ALL_DATES
     branches: BranchSelection = ALL_BRANCHES
     catalog: bool = True
     operations: bool = True
-    """Orders, menus and stop lists, and the marts built from them."""
     reports: bool = True
+    fetched_since: date | None = None
 
     @classmethod
     def only_catalog(cls, branches: BranchSelection = ALL_BRANCHES) -> SyncOptions:
@@ -73,7 +76,7 @@ def sync(warehouse: Warehouse, options: SyncOptions = SyncOptions()) -> dict[str
     """Land, validate and merge the polls, and refresh the marts. Returns the row counts that were logged."""
     with logged_run(warehouse, "sync", options.window) as counters:
         if options.catalog or options.operations:
-            load_branches(warehouse, BRANCH_FEED.parse(read_polls(warehouse)))
+            load_branches(warehouse, BRANCH_FEED.parse(read_polls(warehouse, options.fetched_since)))
         _load(warehouse, _chosen_polls(warehouse, options), options)
         _refresh(warehouse, options)
         counters.update(row_counts(warehouse, _counted_tables(options), options.window))
@@ -85,15 +88,16 @@ def reload_recent_days(
     days: int = RECENT_DAYS,
     steps: Sequence[LoadStep] = ORDER_STEPS,
     marts: Sequence[Mart] = tuple(HISTORY_MARTS),
+    fetched_since: date | None = None,
 ) -> DateWindow:
     """Merge the order polls, then rebuild the marts from ``days`` before the latest stored day onward.
 
     Orders change for days after they are placed. Earlier days of the marts keep their figures until
     a wider refresh. Returns the window that was rebuilt.
     """
-    window = DateWindow(start=LoadedSpan.of(warehouse).today - timedelta(days=days))
+    window = DateWindow(start=latest_day(warehouse) - timedelta(days=days))
     with logged_run(warehouse, "reload_recent_days", window):
-        validate_and_load(warehouse, read_polls(warehouse), ORDER_FEED, steps)
+        validate_and_load(warehouse, read_polls(warehouse, fetched_since), ORDER_FEED, steps)
         refresh_history(warehouse, window, marts)
     return window
 
@@ -116,14 +120,15 @@ def branch_counters(warehouse: Warehouse) -> DataFrame:
 
 
 def _chosen_polls(warehouse: Warehouse, options: SyncOptions) -> DataFrame:
-    is_wanted = (
-        f"CASE WHEN source_system = {literal(REPORT_SYSTEM)} THEN {options.reports} "
-        f"WHEN {BRANCH_FEED.condition} THEN {options.catalog or options.operations} "
-        f"WHEN {CATALOG_FEED.condition} THEN {options.catalog} "
-        f"WHEN {ORDER_FEED.condition} THEN {options.operations} AND {options.window.covers(POLL_DAY)} "
-        f"ELSE {options.operations} END"
-    )
-    polls = read_polls(warehouse).where(is_wanted)
+    kinds = {
+        f"source_system = {literal(REPORT_SYSTEM)}": options.reports,
+        BRANCH_FEED.condition: options.catalog or options.operations,
+        CATALOG_FEED.condition: options.catalog,
+        ORDER_FEED.condition: options.operations and asked_about(options.window),
+    }
+    kinds[f"NOT ({' OR '.join(kinds)})"] = options.operations
+    is_wanted = " OR ".join(f"{kind} AND {wanted}" for kind, wanted in kinds.items())
+    polls = read_polls(warehouse, options.fetched_since).where(is_wanted)
     if options.branches.select_all:
         return polls
     marked = options.branches.mark(warehouse.read(BRANCHES)).select(*named(org_filter="organization_id"), "is_selected")
@@ -149,8 +154,8 @@ def _load(warehouse: Warehouse, polls: DataFrame, options: SyncOptions) -> None:
 def _count_copies(warehouse: Warehouse, copies: DataFrame) -> None:
     sizes = {name: f"size({entries})" for name, entries in _COPY_COUNTS.items()}
     once_each = copies.select("poll_id", "position", *named(**sizes)).distinct()
-    contents = once_each.groupBy("poll_id").agg(*named(order_copies="count(*)", **{name: f"sum({name})" for name in sizes}))
-    insert_new(warehouse, POLL_CONTENTS, contents)
+    sums = named(order_copies="count(*)", **{name: f"sum({name})" for name in sizes})
+    insert_new(warehouse, POLL_CONTENTS, once_each.groupBy("poll_id").agg(*sums))
 
 
 def _refresh(warehouse: Warehouse, options: SyncOptions) -> None:

@@ -48,7 +48,5 @@ def freshness(warehouse: Warehouse, stale_after_minutes: int = STALE_AFTER_MINUT
     )
     (now,) = latest.selectExpr("unix_micros(max(last_updated_at))").first()
     lag = f"({literal(now)} - unix_micros(last_updated_at))"
-    return latest.select(
-        "*",
-        *named(minutes_behind=f"{lag} DIV {_MINUTE_MICROS}", is_stale=f"{lag} > {stale_after_minutes * _MINUTE_MICROS}"),
-    )
+    is_stale = f"{lag} > {stale_after_minutes * _MINUTE_MICROS}"
+    return latest.select("*", *named(minutes_behind=f"{lag} DIV {_MINUTE_MICROS}", is_stale=is_stale))

@@ -10,8 +10,9 @@ from tillhouse.functions.amounts import money, money_sum, money_sums, or_zero, s
 from tillhouse.functions.date_ranges import ALL_DATES, DateWindow
 from tillhouse.functions.sql import literal, named
 from tillhouse.ingest.report_marts import REPORTED_DAILY_SALES
+from tillhouse.marts.clock import latest_day
 from tillhouse.marts.departments import DEPARTMENT_DAY, with_department_code
-from tillhouse.marts.mart import BRANCH_DAY, LoadedSpan, Mart, of_same_orders
+from tillhouse.marts.mart import BRANCH_DAY, Mart, of_same_orders
 from tillhouse.sources.tables import ORDERS, PAYMENTS, daily_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -43,16 +44,13 @@ def source_differences(warehouse: Warehouse, window: DateWindow) -> DataFrame:
         .groupBy(*BRANCH_DAY)
         .agg(*named(**money_sums("net_revenue", "gross_revenue"), payments="sum(payments)"))
     )
-    ordered = (
-        with_department_code(branch_days, warehouse)
-        .groupBy(*DEPARTMENT_DAY)
-        .agg(*named(order_net=money_sum("net_revenue"), order_gross="sum(gross_revenue)", payments="sum(payments)"))
-    )
+    sums = named(order_net=money_sum("net_revenue"), order_gross=money_sum("gross_revenue"), payments="sum(payments)")
+    ordered = with_department_code(branch_days, warehouse).groupBy(*DEPARTMENT_DAY).agg(*sums)
     reported = (
         REPORTED_DAILY_SALES.rows(warehouse, window)
-        .where(f"business_date <= {literal(LoadedSpan.of(warehouse).today)}")
+        .where(f"business_date <= {literal(latest_day(warehouse))}")
         .groupBy(*DEPARTMENT_DAY)
-        .agg(*named(report_net=money_sum("net_revenue"), report_gross="sum(gross_revenue)"))
+        .agg(*named(report_net=money_sum("net_revenue"), report_gross=money_sum("gross_revenue")))
     )
     gross = "coalesce(order_gross, report_gross)"
     return ordered.join(reported, list(DEPARTMENT_DAY), "full").select(

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark.sql import DataFrame
+
 from tillhouse.functions.date_ranges import ALL_DATES, DateWindow
 from tillhouse.functions.sql import literal, named
 from tillhouse.operators.relations import union_all
@@ -37,7 +39,7 @@ def logged_run(warehouse: Warehouse, job: str, window: DateWindow = ALL_DATES) -
             counters=f"from_json({literal(json.dumps(counters))}, 'map<string,bigint>')",
             error=f"CAST({literal(error)} AS string)",
         )
-        warehouse.append(RUNS, warehouse.spark.range(1, numPartitions=1).select(*row))
+        warehouse.retrying(lambda: warehouse.append(RUNS, warehouse.spark.range(1, numPartitions=1).select(*row)))
 
     try:
         with warehouse.transaction():
@@ -48,6 +50,17 @@ def logged_run(warehouse: Warehouse, job: str, window: DateWindow = ALL_DATES) -
     log("success")
 
 
+def latest_runs(warehouse: Warehouse) -> DataFrame:
+    """For each job, how its latest run ended and when it last succeeded."""
+    outcome = named(
+        last_finished_at="max(finished_at)",
+        last_status="max_by(status, finished_at)",
+        last_error="max_by(error, finished_at)",
+        last_success_at="max(finished_at) FILTER (WHERE status = 'success')",
+    )
+    return warehouse.read(RUNS).groupBy("job").agg(*outcome)
+
+
 def row_counts(warehouse: Warehouse, tables: Iterable[Table], window: DateWindow = ALL_DATES) -> dict[str, int]:
     """The rows of each table, within the window if the table is dated, counted in one job."""
     counts = union_all(

@@ -78,7 +78,8 @@ class ReportRequest:
     def ordering(self) -> list[Column]:
         """The requested order. The dimensions break ties, so a limit always keeps the same rows."""
         direction = F.desc_nulls_last if self.descending else F.asc_nulls_last
-        return [direction(self.order_by), *(F.asc_nulls_last(name) for name in self.dimensions if name != self.order_by)]
+        ties = [F.asc_nulls_last(name) for name in self.dimensions if name != self.order_by]
+        return [direction(self.order_by), *ties]
 
 
 def clamp(limit: int, most: int) -> int:

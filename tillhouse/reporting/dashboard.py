@@ -8,13 +8,23 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import mean, money_per, money_sum, money_sums, or_zero, quantity_sum, share_of
+from tillhouse.functions.amounts import (
+    mean,
+    money_per,
+    money_sum,
+    money_sums,
+    or_zero,
+    quantity_sum,
+    share_of,
+    share_of_sums,
+)
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import literal, named, struct_of
 from tillhouse.functions.text import filled_or
 from tillhouse.ingest.report_marts import REPORTED_PAYMENTS
+from tillhouse.marts.clock import loaded_days
 from tillhouse.marts.customers import identified_orders
-from tillhouse.marts.mart import BRANCH_DAY, LoadedSpan, with_branch_name
+from tillhouse.marts.mart import BRANCH_DAY, with_branch_name
 from tillhouse.marts.sales import DAILY_SALES, PRODUCT_SALES
 from tillhouse.operators.ordering import top
 from tillhouse.operators.relations import union_all
@@ -28,24 +38,24 @@ NO_CATEGORY = "Без категории"
 QUICK_RANGES = {"today": (1, 0), "yesterday": (1, 1), "7d": (7, 0), "30d": (30, 0)}
 
 
-def quick_ranges(span: LoadedSpan) -> dict[str, DateWindow]:
+def quick_ranges(loaded: DateWindow) -> dict[str, DateWindow]:
     """The quick ranges, anchored at the latest loaded day."""
     windows = {
-        name: DateWindow.ending(span.today - timedelta(days=back), length)
+        name: DateWindow.ending(loaded.end - timedelta(days=back), length)
         for name, (length, back) in QUICK_RANGES.items()
     }
-    return {name: clamp_period(span, window.start, window.end) for name, window in windows.items()}
+    return {name: clamp_period(loaded, window.start, window.end) for name, window in windows.items()}
 
 
-def clamp_period(span: LoadedSpan, date_from: date | None, date_to: date | None) -> DateWindow:
+def clamp_period(loaded: DateWindow, date_from: date | None, date_to: date | None) -> DateWindow:
     """A requested period within the loaded dates. An absent bound is the latest day, and the end prevails."""
-    end = min(date_to or span.today, span.today)
-    return DateWindow(min(max(date_from or span.today, span.first_day), end), end)
+    end = min(date_to or loaded.end, loaded.end)
+    return DateWindow(min(max(date_from or loaded.end, loaded.start), end), end)
 
 
 def dashboard(warehouse: Warehouse, date_from: date | None = None, date_to: date | None = None) -> dict[str, DataFrame]:
     """All parts of the dashboard for one period, by default the latest loaded day."""
-    period = clamp_period(LoadedSpan.of(warehouse), date_from, date_to)
+    period = clamp_period(loaded_days(warehouse), date_from, date_to)
     return {
         "headline": headline_figures(warehouse, {"period": period}),
         "rankings": revenue_rankings(warehouse, period),
@@ -67,8 +77,8 @@ def headline_figures(warehouse: Warehouse, periods: Mapping[str, DateWindow]) ->
     figures = {
         "orders_count": "sum(orders_count)",
         **money_sums("net_revenue", "refund_sum"),
-        "avg_check": money_per("sum(net_revenue)", "sum(orders_count)"),
-        "discount_share": share_of("sum(discount_sum)", "sum(gross_revenue)"),
+        "avg_check": money_per(money_sum("net_revenue"), "sum(orders_count)"),
+        "discount_share": share_of_sums("discount_sum", "gross_revenue"),
     }
     sales = (
         DAILY_SALES.rows(warehouse, overall)
@@ -81,7 +91,8 @@ def headline_figures(warehouse: Warehouse, periods: Mapping[str, DateWindow]) ->
     joined = listed.join(sales, "range_name", "left").join(_customer_figures(warehouse, periods), "range_name", "left")
     is_covered = "date_from >= known_from AND date_to <= known_to"
     counts = ("customers", "new_customers", "repeat_customers")
-    return joined.select(*listed.columns, *figures, *named(**{name: f"IF({is_covered}, {name}, NULL)" for name in counts}))
+    covered_counts = {name: f"IF({is_covered}, {name}, NULL)" for name in counts}
+    return joined.select(*listed.columns, *figures, *named(**covered_counts))
 
 
 def _customer_figures(warehouse: Warehouse, periods: Mapping[str, DateWindow]) -> DataFrame:

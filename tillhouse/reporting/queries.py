@@ -8,9 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets.presets import TOP_PRODUCTS
-from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import literal
-from tillhouse.marts.mart import LoadedSpan
+from tillhouse.marts.clock import last_days, loaded_days
 from tillhouse.operators.relations import union_all
 from tillhouse.reporting import dashboard
 from tillhouse.reporting.builder import MAX_CSV_ROWS, MAX_ROWS, export_report, run_report, run_report_cases
@@ -23,17 +22,17 @@ from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Warehouse
 
-# The dimension by which the overview of all subjects breaks each one down.
-OVERVIEW_DIMENSIONS = {
-    "sales": "order_source",
-    "orders": "status",
-    "products": "category_name",
-    "payments": "payment_type",
-    "discounts": "discount_name",
-    "delivery": "delivery_zone",
-    "customers": "customer_type",
-    "operations": "operation_type",
-    "staff": "staff_role",
+# For the overview of all subjects: the dimension that breaks each one down, and two of its metrics.
+OVERVIEW = {
+    "sales": ("order_source", "net_revenue", "orders"),
+    "orders": ("status", "orders", "avg_check"),
+    "products": ("category_name", "net_revenue", "margin_rate"),
+    "payments": ("payment_type", "payment_sum", "payments"),
+    "discounts": ("discount_name", "discount_sum", "discount_rows"),
+    "delivery": ("delivery_zone", "deliveries", "late_rate"),
+    "customers": ("customer_type", "customers", "net_revenue"),
+    "operations": ("operation_type", "operation_sum", "operations"),
+    "staff": ("staff_role", "net_revenue", "orders"),
 }
 
 _FROM_THE_APP = {"field": "order_source", "op": "eq", "value": "app"}
@@ -56,11 +55,10 @@ FILTER_CASES = {
 
 
 def report_builder_request(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """An overview of all nine subjects: one request each, for every metric, as one row per value."""
+    """An overview of all nine subjects, from one request each, with a row for every value."""
     warehouse = Warehouse.temporary(spark, sf_dir)
 
-    def overview(subject: str, dimension: str) -> DataFrame:
-        metrics = list(SUBJECTS[subject].metrics)
+    def overview(subject: str, dimension: str, *metrics: str) -> DataFrame:
         filters = [{"field": dimension, "op": "not_null"}]
         request = {"subject": subject, "dimensions": [dimension], "metrics": metrics, "filters": filters}
         values = ", ".join(f"{literal(metric)}, CAST({metric} AS decimal(24,6))" for metric in metrics)
@@ -72,7 +70,7 @@ def report_builder_request(spark: SparkSession, sf_dir: str) -> DataFrame:
             f"stack({len(metrics)}, {values}) AS (metric, value)",
         )
 
-    return union_all(overview(subject, dimension) for subject, dimension in OVERVIEW_DIMENSIONS.items())
+    return union_all(overview(subject, *names) for subject, names in OVERVIEW.items())
 
 
 def report_revenue_by_branch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -174,7 +172,7 @@ def sales_cube_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def customer_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers of the last 90 days who tried some roll exactly once; also exported as CSV."""
     warehouse = Warehouse.temporary(spark, sf_dir)
-    members = materialized(find_segment(warehouse, Segment("ролл", period=_last_days(warehouse, 90))))
+    members = materialized(find_segment(warehouse, Segment("ролл", period=last_days(warehouse, 90))))
     write_csv(members, (warehouse.root / "exports/customer_segment.csv").uri)
     return members.select(
         *("customer_id", "position", "guest_name", "selected_products_count", "selected_products"),
@@ -186,23 +184,19 @@ def customer_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
 def period_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboard's headline figures for its four quick ranges."""
     warehouse = Warehouse.temporary(spark, sf_dir)
-    return dashboard.headline_figures(warehouse, dashboard.quick_ranges(LoadedSpan.of(warehouse)))
+    return dashboard.headline_figures(warehouse, dashboard.quick_ranges(loaded_days(warehouse)))
 
 
 def dashboard_rankings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboard's revenue widgets for the last 30 days."""
     warehouse = Warehouse.temporary(spark, sf_dir)
-    return dashboard.revenue_rankings(warehouse, _last_days(warehouse, 30))
+    return dashboard.revenue_rankings(warehouse, last_days(warehouse, 30))
 
 
 def dashboard_late_branches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboard's delivery widget for the last 30 days."""
     warehouse = Warehouse.temporary(spark, sf_dir)
-    return dashboard.late_branches(warehouse, _last_days(warehouse, 30))
-
-
-def _last_days(warehouse: Warehouse, days: int) -> DateWindow:
-    return DateWindow.ending(LoadedSpan.of(warehouse).today, days)
+    return dashboard.late_branches(warehouse, last_days(warehouse, 30))
 
 
 def _with_all_metrics(spark: SparkSession, folder: str, request: Mapping[str, Any]) -> DataFrame:

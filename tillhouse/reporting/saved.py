@@ -15,7 +15,9 @@ SAVED_REPORTS = {
     "revenue_by_branch": _request(
         "sales", ["organization_name"], ["net_revenue", "orders", "avg_check"], "net_revenue", 100
     ),
-    "top_categories": _request("products", ["category_name"], ["net_revenue", "quantity", "orders"], "net_revenue", 100),
+    "top_categories": _request(
+        "products", ["category_name"], ["net_revenue", "quantity", "orders"], "net_revenue", 100
+    ),
     "top_products": _request(
         "products", ["product_name", "category_name"], ["net_revenue", "quantity", "avg_price"], "net_revenue", 200
     ),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from tillhouse.datasets import analysis
 from tillhouse.datasets.dataset import Dataset
-from tillhouse.functions.amounts import mean, money_per, money_sum, quantity_sum, share_of
+from tillhouse.functions.amounts import mean, money_per, money_sum, quantity_sum, share_of, share_of_sums
 
 
 @dataclass(frozen=True)
@@ -54,8 +54,8 @@ _ROWS = Metric("count(*)")
 _ORDERS = Metric("count(DISTINCT order_id)", ("order_id",))
 _CUSTOMERS = Metric("count(DISTINCT customer_id)", ("customer_id",))
 _SUMMED_ORDERS = Metric("sum(orders_count)", ("orders_count",))
-_CHECK_PER_ROW = Metric(money_per("sum(net_revenue)", "count(*)"), ("net_revenue",))
-_CHECK_FROM_SUMS = Metric(money_per("sum(net_revenue)", "sum(orders_count)"), ("net_revenue", "orders_count"))
+_CHECK_PER_ROW = Metric(money_per(money_sum("net_revenue"), "count(*)"), ("net_revenue",))
+_CHECK_FROM_SUMS = Metric(money_per(money_sum("net_revenue"), "sum(orders_count)"), ("net_revenue", "orders_count"))
 
 SUBJECTS = {
     "sales": _subject(
@@ -65,7 +65,7 @@ SUBJECTS = {
         **_money("gross_revenue", "net_revenue", "discount_sum", "refund_sum"),
         items_qty=Metric(quantity_sum("items_qty"), ("items_qty",)),
         avg_check=_CHECK_FROM_SUMS,
-        discount_share=Metric(share_of("sum(discount_sum)", "sum(gross_revenue)"), ("discount_sum", "gross_revenue")),
+        discount_share=Metric(share_of_sums("discount_sum", "gross_revenue"), ("discount_sum", "gross_revenue")),
     ),
     "orders": _subject(
         analysis.ORDERS,
@@ -89,8 +89,8 @@ SUBJECTS = {
         customers=_CUSTOMERS,
         quantity=Metric(quantity_sum("quantity"), ("quantity",)),
         **_money("gross_revenue", "net_revenue", "discount_sum", "cost_sum", "profit_sum"),
-        avg_price=Metric(money_per("sum(net_revenue)", "sum(quantity)"), ("net_revenue", "quantity")),
-        margin_rate=Metric(share_of("sum(profit_sum)", "sum(net_revenue)"), ("profit_sum", "net_revenue")),
+        avg_price=Metric(money_per(money_sum("net_revenue"), quantity_sum("quantity")), ("net_revenue", "quantity")),
+        margin_rate=Metric(share_of_sums("profit_sum", "net_revenue"), ("profit_sum", "net_revenue")),
     ),
     "payments": _subject(
         analysis.PAYMENTS,

@@ -12,6 +12,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a join's smaller side instead of sorting both by UUID, if its partitions prove this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A repeated object key is legal JSON, so it must not make a payload count as broken.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Every JVM spends many seconds building the ICU case tables; its own give the same results.
@@ -27,7 +29,10 @@ STARTUP_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A full load runs a few hundred different stages; keep their compiled code between runs.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Bookkeeping for interactive and shared sessions, which slows down the planning of every stage.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -52,16 +52,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
+    def create_text(self, text: str) -> bool:
+        """Create a file that appears whole or not at all. Returns False, and leaves it, if it exists."""
         draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/_draft-{uuid4().hex}")
         stream = self.file_system.create(draft.path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self.file_system.rename(draft.path, self.path):
-            raise FileExistsError(self.uri)
+        is_created = not self.exists() and self.file_system.rename(draft.path, self.path)
+        if not (is_created or self.exists()):
+            raise OSError(f"cannot create {self.uri}")
+        return is_created
 
     def copy_to(self, target: Location) -> None:
         """Copy this file. An existing target is never replaced."""

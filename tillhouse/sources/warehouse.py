@@ -3,7 +3,8 @@
 Parquet cannot be updated in place, and overwriting it loses the table if the job stops halfway.
 Here each write goes to a new folder, with one subfolder per day or month, and a small commit file
 lists the folders that make up each table. Nothing is overwritten or deleted, readers see only whole
-commits, and a change to some days rewrites only the periods that hold them.
+commits, and a change to some days rewrites only the periods that hold them. Several jobs may
+write at once on a file system with atomic renames, such as HDFS; elsewhere, run one at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 from threading import RLock
@@ -22,7 +23,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.date_ranges import ALL_DATES, Days, month_end
+from tillhouse.functions.date_ranges import ALL_DATES, DateSet, DateWindow, Days, month_end
 from tillhouse.session import configure
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import scratch_folder
@@ -32,6 +33,7 @@ PERIODS = ("day", "month")
 # Below this much source data, a folder per day would mean many tiny files.
 DAILY_FOLDERS_FROM_BYTES = 100 << 30
 CONCURRENT_STEPS = 8
+ATTEMPTS = 5
 
 
 class ConflictError(RuntimeError):
@@ -49,12 +51,11 @@ class _Version:
     def holding(self, days: Days) -> list[str]:
         if self.period is None:
             return self.folders
-        starts = {folder: date.fromisoformat(folder.rpartition("=")[2]) for folder in self.folders}
-        return [
-            folder
-            for folder, start in starts.items()
-            if days.overlaps(start, start if self.period == "day" else month_end(start))
-        ]
+        return [folder for folder in self.folders if days.overlaps(*self.bounds(folder))]
+
+    def bounds(self, folder: str) -> tuple[date, date]:
+        start = date.fromisoformat(folder.rpartition("=")[2])
+        return start, start if self.period == "day" else month_end(start)
 
 
 class Warehouse:
@@ -105,6 +106,15 @@ class Warehouse:
             raise LookupError(f"{table.name} has not been written to {self.root.uri}")
         return rows if days == ALL_DATES else rows.where(days.covers(table.dated_by))
 
+    def span(self, table: Table) -> DateWindow | None:
+        """The table's first and last day; None if it is empty. Of a written table only the ends are read."""
+        version = self._version(table)
+        if version is None:
+            return DateWindow.spanning(self.read(table), table.dated_by)
+        starts = sorted(version.bounds(folder)[0] for folder in version.folders)
+        ends = version.holding(DateSet(frozenset(starts[:1] + starts[-1:])))
+        return DateWindow.spanning(self._scan(version, ends), table.dated_by)
+
     def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DATES) -> None:
         """Make ``rows`` the table's content on the given days; all other days stay as they are."""
         if days == ALL_DATES:
@@ -144,11 +154,21 @@ class Warehouse:
         self._pending = {}
         try:
             yield
-            if self._pending:
-                self._commit(self._pending)
+            self._commit(self._pending)
         finally:
             self._pending = None
 
+    def retrying(self, step: Callable[[], object]) -> None:
+        """Run a step as a transaction, and run it again if another job overtakes it."""
+        for attempts_left in reversed(range(ATTEMPTS)):
+            try:
+                with self.transaction():
+                    step()
+                return
+            except ConflictError:
+                if not attempts_left:
+                    raise
+
     @contextmanager
     def changing(self, table: Table) -> Iterator[None]:
         """A transaction for reading a table and writing it back. Concurrent steps take turns at it."""
@@ -167,6 +187,15 @@ class Warehouse:
         version = self._version(table)
         return [(self.root / folder).uri for folder in version.folders] if version else []
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the latest commit does not use. They can go once no job or reader is running."""
+        self._catch_up()
+        used = {folder for version in self._committed.values() for folder in version.folders}
+        writes = [f"{name}/{write}" for name in self._committed for write in (self.root / name).names()]
+        partly_used = {folder.rpartition("/")[0] for folder in used}.intersection(writes)
+        periods = [f"{write}/{period}" for write in partly_used for period in (self.root / write).names()]
+        return sorted((self.root / folder).uri for folder in {*writes, *periods} - used - partly_used)
+
     @cached_property
     def _default_period(self) -> str:
         if self._chosen_period:
@@ -217,14 +246,15 @@ class Warehouse:
             self._committed = {name: _Version(**version) for name, version in listed.items()}
             self._commit_number = latest
 
-    def _commit(self, changes: dict[str, _Version]) -> None:
+    def _commit(self, written: dict[str, _Version]) -> None:
         based_on = self._committed
-        self._catch_up()
-        overtaken = [name for name in changes if self._committed.get(name) != based_on.get(name)]
-        if overtaken:
-            raise ConflictError(f"another job changed {', '.join(overtaken)} in the meantime")
-        tables = {**self._committed, **changes}
-        listed = {name: asdict(version) for name, version in tables.items()}
-        self._commit_file(self._commit_number + 1).create_text(json.dumps(listed))
-        self._commit_number += 1
-        self._committed = tables
+        changes = {name: version for name, version in written.items() if version != based_on.get(name)}
+        while changes:
+            self._catch_up()
+            if overtaken := [name for name in changes if self._committed.get(name) != based_on.get(name)]:
+                raise ConflictError(f"another job changed {', '.join(overtaken)} in the meantime")
+            tables = {**self._committed, **changes}
+            listed = json.dumps({name: vars(version) for name, version in tables.items()})
+            if self._commit_file(self._commit_number + 1).create_text(listed):
+                self._commit_number, self._committed = self._commit_number + 1, tables
+                return

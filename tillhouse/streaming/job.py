@@ -9,14 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.relations import estimated_bytes
 from tillhouse.session import configure
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
-_REPLAY_FILE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -47,8 +45,7 @@ class StreamJob:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # A stream runs in a copy of the session that may have adaptive execution switched off.
             configure(batch.sparkSession)
-            with own.transaction():
-                self.handle(own, batch)
+            own.retrying(lambda: self.handle(own, batch))
 
         reader = warehouse.spark.readStream.schema(self.source.schema)
         if files_per_batch:
@@ -65,8 +62,8 @@ class StreamJob:
     def replay(self, warehouse: Warehouse, batches: int = REPLAY_BATCHES) -> None:
         """Stream the stored table through the job in several batches, to fill its tables from history."""
         rows = warehouse.read(self.source).where(self.condition).select(*self.source.columns)
-        files_per_batch = max(1, math.ceil(estimated_bytes(rows) / batches / _REPLAY_FILE_BYTES))
         folder = scratch_folder(warehouse.spark)
-        arrivals, checkpoint = (folder / "arrivals").uri, (folder / "checkpoint").uri
-        rows.repartition(batches * files_per_batch).write.parquet(arrivals)
-        self.start(warehouse, arrivals, files_per_batch=files_per_batch, checkpoint=checkpoint).awaitTermination()
+        arrivals, checkpoint = folder / "arrivals", (folder / "checkpoint").uri
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(arrivals.uri)
+        files = math.ceil(len(arrivals.names()) / batches)
+        self.start(warehouse, arrivals.uri, files_per_batch=files, checkpoint=checkpoint).awaitTermination()

@@ -63,7 +63,8 @@ def order_boards(name: str, *boards: Board) -> StreamJob:
     state = Table(name, ("order_id",), "business_date")
 
     def update(warehouse: Warehouse, copies: DataFrame) -> None:
-        days = upsert(warehouse, state, copies.select(*_TRACKED, *named(updated_at="fetched_at", age=age_of("position"))))
+        records = copies.select(*_TRACKED, *named(updated_at="fetched_at", age=age_of("position")))
+        days = upsert(warehouse, state, records)
         orders = warehouse.read(state, days)
         warehouse.together(partial(warehouse.replace, board.table, board.summarize(orders), days) for board in boards)
 

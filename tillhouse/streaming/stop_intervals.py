@@ -51,7 +51,7 @@ def update_intervals(warehouse: Warehouse, stop_lists: DataFrame) -> None:
         span = DateWindow.spanning(batch, "fetched_on")
         if span is None:
             return
-        insert_new(warehouse, SNAPSHOTS, batch)
+        insert_new(warehouse, SNAPSHOTS, batch, span)
         tail = DateWindow(start=span.start)
         unsettled = warehouse.read(INTERVALS, tail)
         carried = unsettled.join(batch, "organization_id", "left_semi").where(
@@ -67,7 +67,7 @@ def update_intervals(warehouse: Warehouse, stop_lists: DataFrame) -> None:
 
 def _numbered_snapshots(warehouse: Warehouse, batch: DataFrame, tail: DateWindow) -> DataFrame:
     """The tail's snapshots of the batch's branches, numbered through each branch's whole history."""
-    earlier = warehouse.read(SNAPSHOTS, DateWindow(end=tail.start - timedelta(days=1))).groupBy("organization_id").count()
+    earlier = warehouse.read(SNAPSHOTS, DateWindow(end=tail.start - timedelta(days=1)))
     ranked = running_totals(
         warehouse.read(SNAPSHOTS, tail).join(batch, "organization_id", "left_semi"),
         group_by=["organization_id"],
@@ -75,7 +75,7 @@ def _numbered_snapshots(warehouse: Warehouse, batch: DataFrame, tail: DateWindow
         order_by=["fetched_at", "poll_id"],
         sums={"polls": "1"},
     )
-    return ranked.join(earlier, "organization_id", "left").select(
+    return ranked.join(earlier.groupBy("organization_id").count(), "organization_id", "left").select(
         *("organization_id", "poll_id", "fetched_at", "products"),
         *named(number="coalesce(count, 0) + polls_before + 1", place="polls_before"),
     )
