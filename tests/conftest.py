@@ -50,4 +50,4 @@ def tables(request: pytest.FixtureRequest, data_dir: Path) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path, awkward: str) -> Warehouse:
     """An empty warehouse on top of the awkward tables."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), awkward)
+    return Warehouse(spark, str(tmp_path / "warehouse"), awkward, period="month")

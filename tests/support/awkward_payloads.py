@@ -17,17 +17,17 @@ FIRST_FETCH = datetime(2025, 6, 18, 20, 30, tzinfo=UTC)
 _NUMBERS = [0, 0, 1, 2.5, 0.333, 100, 199.995, -12.5, "7", "-0.005", "12.50", "1 000,5", "", "—", True, 1e3]
 _FLAGS = [True, False, 0, 1, 2, 0.5, "2", "1", " On ", "YES", "y", "no", "", []]
 _TIMES = [
-    *("2025-06-19 01:30:00.250", "2025-06-19T02:45:10", "2025-06-18T23:15:00Z", "2025-06-20T00:10:00.5+05:30"),
-    *("2025-06-19T10:00-02:00", "2025-05-31 23:59", "2025-06-19", "2025-02-30 10:00:00", "2025-06-10T12:00:00"),
-    *(1750290000, "1750290345", 1750376400123, 12345, "soon", ""),
+    "2025-06-19 01:30:00.250", "2025-06-19T02:45:10", "2025-06-18T23:15:00Z", "2025-06-20T00:10:00.5+05:30",
+    "2025-06-19T10:00-02:00", "2025-05-31 23:59", "2025-06-19", "2025-02-30 10:00:00", "2025-06-10T12:00:00",
+    1750290000, "1750290345", 1750376400123, 12345, "soon", "",
 ]
 _NAMES = ["Ann Lee", " ann  LEE ", "Борис", "unknown", "-", " ", "", "Ручная скидка", "СВОБОДНАЯ", "None"]
 _STATUSES = ["Closed", "closed", "Cancelled", "CANCELED", "deleted", "OnWay", "waiting", ""]
 _PHONES = [f"+0 555 01{number:02d}" for number in range(14)] + [" +0 555 0100 ", " ", ""]
 _LABEL_FIELDS = ("OriginName", "OrderDiscount.Type", "Cashier", "WaiterName", "Delivery.Courier", "DishCategory")
 _MEASURE_FIELDS = (
-    *("UniqOrderId.OrdersCount", "DishAmountInt", "DishSumInt", "DiscountSum"),
-    *("DishDiscountSumInt", "DishReturnSum", "ProductCostBase.ProductCost"),
+    "UniqOrderId.OrdersCount", "DishAmountInt", "DishSumInt", "DiscountSum",
+    "DishDiscountSumInt", "DishReturnSum", "ProductCostBase.ProductCost",
 )
 _REPORTS = ("DAILY", "DAILY", "PRODUCT", "PAYMENTS", "DISCOUNTS", "STAFF_CASHIER", "STAFF_WAITER", "STAFF_COURIER")
 

@@ -35,9 +35,9 @@ _ROWS = {
     tables.STOPS: ("stop", 120),
 }
 _REQUIRED = {
-    *("business_date", "updated_at", "started_at", "organization_name", "order_source", "discount_name"),
-    *("delivery_zone", "delivery_status", "loss_type", "quantity", "unit_price", "gross_revenue", "net_revenue"),
-    *("discount_sum", "refund_sum", "tips_sum", "cost_sum", "payment_sum", "loss_sum", "avg_revenue_per_hour"),
+    "business_date", "updated_at", "started_at", "organization_name", "order_source", "discount_name",
+    "delivery_zone", "delivery_status", "loss_type", "quantity", "unit_price", "gross_revenue", "net_revenue",
+    "discount_sum", "refund_sum", "tips_sum", "cost_sum", "payment_sum", "loss_sum", "avg_revenue_per_hour",
 }
 _ALSO_REQUIRED = {
     tables.PRODUCTS: "product_name",

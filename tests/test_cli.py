@@ -38,6 +38,12 @@ def test_reports_are_shown_or_exported(run, tmp_path):
         assert [list(row) for row in csv.DictReader(file)] == [["business_date", "payments"]] * 3
 
 
+def test_a_mistaken_request_ends_with_a_message(run, capsys):
+    with pytest.raises(SystemExit):
+        run("report", '{"subject": "weather"}')
+    assert "unknown subject 'weather'" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("arguments", "heading"),
     [

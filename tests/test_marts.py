@@ -10,6 +10,7 @@ from tillhouse import ALL_DATES, DateWindow
 from tillhouse.datasets import analysis
 from tillhouse.datasets.views import VIEWS, register_views
 from tillhouse.ingest.employees import EMPLOYEES
+from tillhouse.marts.customers import CUSTOMER_SUMMARY
 from tillhouse.marts.delivery import DELIVERY_MAP
 from tillhouse.marts.departments import COMBINED_SALES
 from tillhouse.marts.sales import DAILY_SALES, PAYMENT_MIX
@@ -43,6 +44,17 @@ def test_days_left_without_orders_vanish_and_days_outside_the_window_stay(wareho
     assert_rows(DAILY_SALES.rows(warehouse), outside)
 
 
+def test_publishing_a_window_writes_its_days_unless_lifetime_figures_depend_on_it(warehouse):
+    for dataset, days in ((analysis.PAYMENTS, WINDOW), (analysis.CUSTOMERS, ALL_DATES)):
+        dataset.publish(warehouse, window=WINDOW)
+        assert_rows(warehouse.read(dataset.table), dataset.rows(warehouse).where(days.covers("business_date")))
+
+
+def test_the_customer_dataset_agrees_with_the_customer_summary(warehouse):
+    columns = ["customer_id", "first_order_date", "last_order_date", "days_since_last_order"]
+    assert_rows(analysis.CUSTOMERS.rows(warehouse, columns).distinct(), CUSTOMER_SUMMARY.rows(warehouse))
+
+
 def test_checksums(spark, tables):
     expected = [
         {

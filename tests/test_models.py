@@ -1,7 +1,7 @@
 """The models: accuracy on held-out data, no use of the future, and recovery of planted effects."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from tillhouse import DateWindow, Warehouse
 from tillhouse.marts.clock import latest_day
 from tillhouse.models import queries
 from tillhouse.models.anomalies import branch_anomalies
-from tillhouse.models.forecast import backtest
+from tillhouse.models.forecast import backtest, forecast_revenue
 from tillhouse.models.late_delivery_cost import estimate_losses
 from tillhouse.models.recommendations import suggest_products
 from tillhouse.models.repeat_chance import score_held_out
@@ -56,6 +56,19 @@ def test_the_forecast_beats_the_baseline_for_most_branches(spark, large):
     assert wins >= 0.7 * len(trading)
 
 
+def test_the_forecast_carries_on_growth_and_weekly_pattern_for_old_and_new_branches(spark):
+    days = spark.range(2 * 214).selectExpr(
+        "string(id % 2) AS organization_id",
+        "DATE '2024-12-01' + int(id DIV 2) AS business_date",
+        "100 AS orders",
+        "CAST(pow(1.005, id DIV 2) * IF(weekday(business_date) < 5, 1000, 1500) AS decimal(18,2)) AS revenue",
+    )
+    days = days.where("organization_id = '0' OR business_date >= DATE '2025-05-20'")
+    compared = forecast_revenue(days, date(2025, 6, 18)).join(days, ["organization_id", "business_date"]).collect()
+    assert len(compared) == 2 * 14
+    assert all(row.forecast_revenue == pytest.approx(float(row.revenue), rel=0.01) for row in compared)
+
+
 def test_the_forecast_ignores_the_days_it_predicts(warehouse):
     before = rows_of(backtest(warehouse).drop("actual_revenue"))
     is_later = F.col("business_date") >= latest_day(warehouse) - timedelta(days=14)

@@ -26,14 +26,17 @@ def test_running_totals_equal_a_plain_window(spark):
         slice_by=[magnitude_slice("amount")],
         order_by=["amount", "id"],
         sums={"spent": "amount"},
+        minima={"earliest": "id"},
         maxima={"latest": "id"},
     )
     earlier = "OVER (PARTITION BY owner ORDER BY amount, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     expected = rows.selectExpr(
         "*",
         f"coalesce(sum(amount) {earlier}, 0) AS spent_before",
+        f"min(id) {earlier} AS earliest_before",
         f"max(id) {earlier} AS latest_before",
         "sum(amount) OVER (PARTITION BY owner) AS spent_overall",
+        "min(id) OVER (PARTITION BY owner) AS earliest_overall",
         "max(id) OVER (PARTITION BY owner) AS latest_overall",
     )
     assert_rows(actual, expected)

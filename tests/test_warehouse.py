@@ -14,7 +14,7 @@ from tillhouse.sources.warehouse import PERIODS, ConflictError
 
 SALES = Table("sales", ("id",), "day")
 OTHER = Table("other", ("id",))
-MAY_1, MAY_2, JUNE_1, JULY_1 = date(2025, 5, 1), date(2025, 5, 2), date(2025, 6, 1), date(2025, 7, 1)
+MAY_1, MAY_2, JUNE_1, NEW_YEAR = date(2025, 5, 1), date(2025, 5, 2), date(2025, 6, 1), date(2026, 1, 1)
 
 
 def frame(spark, **days):
@@ -28,14 +28,14 @@ def content(warehouse, table=SALES):
 @pytest.mark.parametrize("period", PERIODS)
 def test_replacing_a_window_empties_its_days_and_leaves_the_rest(spark, tmp_path, period):
     warehouse = Warehouse(spark, str(tmp_path), period=period)
-    warehouse.replace(SALES, frame(spark, a=MAY_1, b=MAY_2, c=JUNE_1, d=JULY_1))
+    warehouse.replace(SALES, frame(spark, a=MAY_1, b=MAY_2, c=JUNE_1, d=NEW_YEAR))
     folders, files = set(warehouse.folders(SALES)), set(tmp_path.rglob("*.parquet"))
-    warehouse.replace(SALES, frame(spark, e=MAY_2, outside=JULY_1), DateWindow(MAY_2, JUNE_1))
-    assert content(warehouse.reopened()) == {"a": MAY_1, "e": MAY_2, "d": JULY_1}
-    assert {folder for folder in folders if folder.endswith(str(JULY_1))} <= set(warehouse.folders(SALES))
+    warehouse.replace(SALES, frame(spark, e=MAY_2, outside=NEW_YEAR), DateWindow(MAY_2, JUNE_1))
+    assert content(warehouse.reopened()) == {"a": MAY_1, "e": MAY_2, "d": NEW_YEAR}
+    assert {folder for folder in folders if folder.endswith(str(NEW_YEAR))} <= set(warehouse.folders(SALES))
     assert files <= set(tmp_path.rglob("*.parquet"))
     assert set(warehouse.unused_folders()) == folders - set(warehouse.folders(SALES))
-    assert warehouse.span(SALES) == DateWindow(MAY_1, JULY_1)
+    assert warehouse.span(SALES) == DateWindow(MAY_1, NEW_YEAR)
 
 
 def test_a_window_reads_only_its_own_folders(spark, tmp_path):
@@ -53,7 +53,7 @@ def test_an_upsert_rewrites_the_days_a_key_leaves_and_enters_and_no_others(spark
     warehouse = Warehouse(spark, str(tmp_path), period="day")
     upsert(warehouse, SALES, records(5, a=MAY_1, b=MAY_2))
     assert upsert(warehouse, SALES, records(6, a=JUNE_1)).days == {MAY_1, JUNE_1}
-    upsert(warehouse, SALES, records(4, a=JULY_1))
+    upsert(warehouse, SALES, records(4, a=NEW_YEAR))
     assert content(warehouse) == {"a": JUNE_1, "b": MAY_2}
 
 

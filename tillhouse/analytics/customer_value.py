@@ -114,9 +114,9 @@ def single_order_customers(warehouse: Warehouse) -> DataFrame:
     )
     known = singles.join(warehouse.read(CUSTOMERS), "customer_id")
     return with_branch_name(known, warehouse, default=None).select(
-        *("customer_id", "phone_hash", "customer_name", "in_blacklist"),
+        "customer_id", "phone_hash", "customer_name", "in_blacklist",
         *named(known_before="coalesce(first_order_date < business_date, false)", last_order_date="business_date"),
-        *("order_source", "organization_name", "net_revenue", "is_cancelled"),
+        "order_source", "organization_name", "net_revenue", "is_cancelled",
         *named(days_since_last_order=days_until(latest_day(warehouse), "business_date")),
     )
 

@@ -80,7 +80,7 @@ def unusual_discount_days(warehouse: Warehouse) -> DataFrame:
     )
     is_reliable = f"baseline_days >= {MIN_BASELINE_DAYS} AND deviation >= {MIN_DEVIATION}"
     return compared.select(
-        *(*BRANCH_DAY, "discount_share", "baseline_days", "baseline_mean"),
+        *BRANCH_DAY, "discount_share", "baseline_days", "baseline_mean",
         *named(
             z_score=f"CASE WHEN {is_reliable} THEN round((discount_share - baseline_mean) / deviation, 4) END",
             is_outlier=f"coalesce(z_score > {OUTLIER_Z_SCORE}, false)",

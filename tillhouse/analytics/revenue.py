@@ -61,7 +61,7 @@ def monthly_comparison(warehouse: Warehouse) -> DataFrame:
     orders = warehouse.read(ORDERS).select("*", *named(month_start=month_start("business_date")))
     history = "OVER (PARTITION BY organization_id ORDER BY month_start)"
     months = _totals_with_gaps_filled(orders, ["organization_id"], "month_start", all_months).select(
-        *("organization_id", "month_start", "net_revenue"),
+        "organization_id", "month_start", "net_revenue",
         *named(
             previous_month_revenue=f"lag(net_revenue) {history}",
             previous_year_revenue=f"lag(net_revenue, 12) {history}",

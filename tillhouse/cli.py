@@ -39,8 +39,13 @@ Command = Callable[[Warehouse, argparse.Namespace], None]
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
-    options = _parser().parse_args(arguments)
-    options.run(Warehouse(build_session(options.master), options.warehouse, options.source, options.period), options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        warehouse = Warehouse(build_session(options.master), options.warehouse, options.source, options.period)
+        options.run(warehouse, options)
+    except (ValueError, FileExistsError, FileNotFoundError) as mistake:
+        parser.error(f"{type(mistake).__name__}: {mistake}")
 
 
 def _sync(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -85,7 +90,7 @@ def _backfill_orders(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write the analysis datasets."""
-    publish.publish(warehouse)
+    publish.publish(warehouse, _window(options))
     _show(publish.published_totals(warehouse).orderBy("dataset_name", "month_start"))
 
 
@@ -156,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Order analytics for multi-branch food businesses.")
     parser.add_argument("--warehouse", required=True, help="the folder that tables are written to")
     parser.add_argument("--source", help="the folder with the polls and any initial tables, as NAME.parquet")
-    parser.add_argument("--period", choices=PERIODS, help="give new tables a folder per day or per month")
+    parser.add_argument("--period", choices=PERIODS, help="the time that a folder of a new table spans")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(required=True)
 
@@ -184,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--again", action="store_true", help="also load the chunks that are already done")
     orders = command("backfill-orders", _backfill_orders)
     orders.add_argument("--chunk-days", type=int, default=order_backfill.CHUNK_DAYS)
-    command("publish", _publish)
+    command("publish", _publish, dated=True)
     command("prune", _prune).add_argument("--days", type=int, default=RETENTION_DAYS)
     command("unused", _unused)
     command("check", _check, dated=True)

@@ -11,6 +11,7 @@ from tillhouse.functions.sql import named
 from tillhouse.functions.times import utc_hour
 from tillhouse.ingest.report_marts import REPORTED_STAFF_SALES
 from tillhouse.marts.customers import CUSTOMER_ATTRIBUTES, CUSTOMER_ORDERS
+from tillhouse.marts.mart import whole_history
 from tillhouse.marts.sales import DAILY_SALES
 from tillhouse.sources import tables
 from tillhouse.sources.tables import Table
@@ -24,7 +25,7 @@ def _orders(warehouse: Warehouse) -> DataFrame:
 def _lines(warehouse: Warehouse) -> DataFrame:
     """The lines whose order exists."""
     orders = warehouse.read(tables.ORDERS).select(
-        *("order_id", "customer_id", "order_source", "order_type", "is_delivery", "is_cancelled"),
+        "order_id", "customer_id", "order_source", "order_type", "is_delivery", "is_cancelled",
         *named(order_status="status", open_hour=utc_hour("opened_at")),
     )
     profit = "net_revenue - cost_sum"
@@ -34,15 +35,16 @@ def _lines(warehouse: Warehouse) -> DataFrame:
 
 def _known_customer_orders(warehouse: Warehouse) -> DataFrame:
     """The orders whose customer is in the customer table."""
-    customers = warehouse.read(tables.CUSTOMERS).select("customer_id", *CUSTOMER_ATTRIBUTES)
+    customers = warehouse.read(tables.CUSTOMERS).select(
+        "customer_id", *CUSTOMER_ATTRIBUTES, *named(known_since="first_order_date")
+    )
     orders = CUSTOMER_ORDERS.rows(warehouse).withColumnRenamed("status", "order_status")
-    return orders.join(customers, "customer_id").select(
-        "*",
-        *named(
-            customer_repeat_orders_lifetime="customer_orders_lifetime - 1",
-            customer_avg_check_lifetime=money_per("customer_revenue_lifetime", "customer_orders_lifetime"),
-        ),
+    lifetime = named(
+        first_order_date="least(known_since, first_stored_order_date)",
+        customer_repeat_orders_lifetime="customer_orders_lifetime - 1",
+        customer_avg_check_lifetime=money_per("customer_revenue_lifetime", "customer_orders_lifetime"),
     )
+    return orders.join(customers, "customer_id").select("*", *lifetime).drop("known_since", "first_stored_order_date")
 
 
 def _operations(warehouse: Warehouse) -> DataFrame:
@@ -79,6 +81,8 @@ DISCOUNTS = Dataset(
 DELIVERY = Dataset(
     _table("delivery", tables.DELIVERIES.key), lambda warehouse: warehouse.read(tables.DELIVERIES), _OF_AN_ORDER
 )
-CUSTOMERS = Dataset(_table("customers", tables.ORDERS.key), _known_customer_orders, (lookups.RECENCY, *_WHEN_AND_WHERE))
+CUSTOMERS = Dataset(
+    _table("customers", tables.ORDERS.key), _known_customer_orders, (lookups.RECENCY, *_WHEN_AND_WHERE), whole_history
+)
 OPERATIONS = Dataset(_table("operations", ("operation_id",)), _operations, (*_OF_AN_ORDER, lookups.EMPLOYEE))
 STAFF = Dataset(_table("staff", REPORTED_STAFF_SALES.table.key), _staff, (lookups.CALENDAR,))

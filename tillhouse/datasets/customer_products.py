@@ -63,8 +63,8 @@ def _purchases_by_order(warehouse: Warehouse) -> DataFrame:
     """
     orders = Dataset(CUSTOMER_ORDERS.table, CUSTOMER_ORDERS.rows, (lookups.PHONE_HASH, lookups.BRANCH_NAME))
     order_side = orders.rows(warehouse).select(
-        *("customer_id", "phone_hash", "business_date", "organization_id", "organization_name", "order_source"),
-        *("is_first_order", "is_repeat_order", "customer_orders_lifetime", "customer_revenue_lifetime"),
+        "customer_id", "phone_hash", "business_date", "organization_id", "organization_name", "order_source",
+        "is_first_order", "is_repeat_order", "customer_orders_lifetime", "customer_revenue_lifetime",
         "last_order_date",
         *named(
             period_order_id="order_id",

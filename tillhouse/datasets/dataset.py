@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.date_ranges import ALL_DATES, DateWindow
 from tillhouse.functions.sql import named
 from tillhouse.operators.merge import without_ages
 from tillhouse.sources.tables import Table
@@ -34,11 +35,12 @@ class Lookup:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A flat table that can be queried in place or published."""
+    """A flat table that can be queried in place or published. ``scope`` widens a window, as for marts."""
 
     table: Table
     base: Callable[[Warehouse], DataFrame]
     lookups: tuple[Lookup, ...] = ()
+    scope: Callable[[DateWindow], DateWindow] = lambda window: window
 
     def rows(self, warehouse: Warehouse, columns: Collection[str] | None = None) -> DataFrame:
         """The dataset as of now, or some of its columns.
@@ -59,6 +61,9 @@ class Dataset:
             rows = lookup.attach(rows, warehouse)
         return rows.selectExpr(*dict.fromkeys(listed))
 
-    def publish(self, warehouse: Warehouse, columns: Collection[str] | None = None) -> None:
-        """Write the dataset, or some of its columns, in place of its last published version."""
-        warehouse.replace(self.table, self.rows(warehouse, columns))
+    def publish(
+        self, warehouse: Warehouse, columns: Collection[str] | None = None, window: DateWindow = ALL_DATES
+    ) -> None:
+        """Write the dataset, or some of its columns. A dated one can be written for just a window."""
+        days = self.scope(window) if self.table.dated_by else ALL_DATES
+        warehouse.replace(self.table, self.rows(warehouse, columns), days)

@@ -22,8 +22,8 @@ from tillhouse.sources.warehouse import Warehouse
 
 _CALENDAR = calendar_columns("business_date")
 _DELIVERY_DETAILS = (
-    *("delivery_zone", "delivery_status", "delivery_minutes", "delay_minutes", "cooking_minutes"),
-    *("courier_waiting_minutes", "courier_name", "address_text", "complete_before", "when_delivered", "is_late"),
+    "delivery_zone", "delivery_status", "delivery_minutes", "delay_minutes", "cooking_minutes",
+    "courier_waiting_minutes", "courier_name", "address_text", "complete_before", "when_delivered", "is_late",
 )
 
 

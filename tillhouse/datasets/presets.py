@@ -38,8 +38,8 @@ def _summary(name: str, mart: Mart, measures: dict[str, str], *plain_keys: str,
 
 def _branch_health(warehouse: Warehouse) -> DataFrame:
     return BRANCH_KPI.rows(warehouse).select(
-        *(*BRANCH_DAY, "organization_name", "orders_count", "net_revenue", "avg_check"),
-        *("discount_sum", "discount_share", "refund_sum", "health_score"),
+        *BRANCH_DAY, "organization_name", "orders_count", "net_revenue", "avg_check",
+        "discount_sum", "discount_share", "refund_sum", "health_score",
     )
 
 

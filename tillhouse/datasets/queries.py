@@ -16,19 +16,19 @@ from tillhouse.sources.warehouse import Warehouse
 
 _CALENDAR = ("business_date", "week_start", "month_start", "iso_weekday")
 _ORDER_CONTEXT = (
-    *("order_id", *_CALENDAR, "organization_name", "customer_id", "phone_hash"),
-    *("order_source", "order_type", "order_status"),
+    "order_id", *_CALENDAR, "organization_name", "customer_id", "phone_hash",
+    "order_source", "order_type", "order_status",
 )
 
 
 def dataset_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per order, with its payments, discounts and latest delivery."""
     columns = (
-        *("order_id", *_CALENDAR, "open_hour", "organization_name", "phone_hash", "order_source", "status"),
-        *("is_cancelled", "gross_revenue", "discount_sum", "net_revenue"),
-        *("payment_sum", "payment_types", "payment_groups", "item_discount_sum", "has_manual_discount"),
-        *("discount_names", "delivery_zone", "delivery_status", "delivery_minutes", "courier_name"),
-        *("is_late", "is_active_delivery"),
+        "order_id", *_CALENDAR, "open_hour", "organization_name", "phone_hash", "order_source", "status",
+        "is_cancelled", "gross_revenue", "discount_sum", "net_revenue",
+        "payment_sum", "payment_types", "payment_groups", "item_discount_sum", "has_manual_discount",
+        "discount_names", "delivery_zone", "delivery_status", "delivery_minutes", "courier_name",
+        "is_late", "is_active_delivery",
     )
     return _published(spark, sf_dir, analysis.ORDERS, columns)
 
@@ -36,9 +36,9 @@ def dataset_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dataset_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per order line, with order, customer and product attributes, profit and margin."""
     columns = (
-        *("order_item_id", "order_id", *_CALENDAR, "open_hour", "organization_name", "customer_id", "phone_hash"),
-        *("order_source", "order_status", "is_cancelled", "product_id", "product_name", "category_name"),
-        *("quantity", "net_revenue", "cost_sum", "profit_sum", "margin_rate", "is_deleted", "is_modifier"),
+        "order_item_id", "order_id", *_CALENDAR, "open_hour", "organization_name", "customer_id", "phone_hash",
+        "order_source", "order_status", "is_cancelled", "product_id", "product_name", "category_name",
+        "quantity", "net_revenue", "cost_sum", "profit_sum", "margin_rate", "is_deleted", "is_modifier",
     )
     return _published(spark, sf_dir, analysis.PRODUCTS, columns)
 
@@ -58,8 +58,8 @@ def dataset_discounts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dataset_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per delivery run, with its order's attributes."""
     own = (
-        *("delivery_zone", "delivery_status", "delivery_minutes", "delay_minutes", "cooking_minutes"),
-        *("courier_waiting_minutes", "is_late", "is_active", "courier_name", "latitude", "longitude"),
+        "delivery_zone", "delivery_status", "delivery_minutes", "delay_minutes", "cooking_minutes",
+        "courier_waiting_minutes", "is_late", "is_active", "courier_name", "latitude", "longitude",
     )
     return _published(spark, sf_dir, analysis.DELIVERY, ("delivery_id", *_ORDER_CONTEXT, *own))
 
@@ -78,10 +78,10 @@ def dataset_customer_directory(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dataset_customer_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per customer order, with its place in the customer's history and their lifetime figures."""
     columns = (
-        *("order_id", "customer_id", "business_date", "organization_name", "order_source", "is_cancelled"),
-        *("net_revenue", "phone_hash", "gender", "customer_type", "in_blacklist", "order_number_by_customer"),
-        *("days_since_previous_order", "customer_orders_lifetime", "customer_revenue_lifetime"),
-        *("customer_avg_check_lifetime", "last_order_date", "days_since_last_order"),
+        "order_id", "customer_id", "business_date", "organization_name", "order_source", "is_cancelled",
+        "net_revenue", "phone_hash", "gender", "customer_type", "in_blacklist", "order_number_by_customer",
+        "days_since_previous_order", "customer_orders_lifetime", "customer_revenue_lifetime",
+        "customer_avg_check_lifetime", "last_order_date", "days_since_last_order",
     )
     return _published(spark, sf_dir, analysis.CUSTOMERS, columns)
 
@@ -89,9 +89,9 @@ def dataset_customer_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dataset_customer_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per customer and product they ever bought."""
     columns = (
-        *(*PURCHASE_KEY, "phone_hash", "product_orders_lifetime", "items_qty_lifetime", "product_revenue_lifetime"),
-        *("first_product_order_date", "last_product_order_date"),
-        *("customer_orders_lifetime", "customer_revenue_lifetime", "customer_last_order_date"),
+        *PURCHASE_KEY, "phone_hash", "product_orders_lifetime", "items_qty_lifetime", "product_revenue_lifetime",
+        "first_product_order_date", "last_product_order_date",
+        "customer_orders_lifetime", "customer_revenue_lifetime", "customer_last_order_date",
     )
     return _published(spark, sf_dir, CUSTOMER_PRODUCTS, columns)
 

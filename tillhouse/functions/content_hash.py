@@ -26,13 +26,14 @@ def content_hash(payload: str) -> Column:
         try:
             value = json.loads(text, parse_int=marked, parse_float=marked, parse_constant=reject)
             encoded = json.dumps(value, sort_keys=True, ensure_ascii=False, separators=(",", ":"))
-        except (TypeError, ValueError, RecursionError):
+        except (ValueError, RecursionError):
             return None
         canonical = encoded.replace(f'"{mark}', "").replace(f'{mark}"', "")
         return hashlib.sha256(canonical.encode("utf-8", "surrogatepass")).hexdigest()
 
     @F.arrow_udf("string")
     def payload_hash(payloads: pa.Array) -> pa.Array:
-        return pa.array([digest(text.as_py()) for text in payloads], pa.string())
+        distinct = payloads.dictionary_encode()
+        return pa.array([digest(text.as_py()) for text in distinct.dictionary], pa.string()).take(distinct.indices)
 
     return payload_hash(payload)

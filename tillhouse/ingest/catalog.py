@@ -25,8 +25,8 @@ _CATALOG = record(
     productCategories=list_of(record("id", "name", "parentId")),
     products=list_of(
         record(
-            *("id", "name", "type", "productCategoryId", "parentGroup", "categoryName", "sku", "article"),
-            *("cost", "costPrice", "price", "defaultSalePrice"),
+            "id", "name", "type", "productCategoryId", "parentGroup", "categoryName", "sku", "article",
+            "cost", "costPrice", "price", "defaultSalePrice",
             isDeleted=FLAG,
             sizePrices=list_of(record("price", size=record("name"))),
             priceCategories=list_of(record("name", "price")),
@@ -64,7 +64,7 @@ def catalogs(polls: DataFrame) -> DataFrame:
         ),
     )
     return listed.select(
-        *("poll_id", "fetched_at", "is_broken", "categories"),
+        "poll_id", "fetched_at", "is_broken", "categories",
         *named(organization_id="org_filter", dishes=f"transform({dishes}, dish -> {dish})"),
     )
 
@@ -75,7 +75,7 @@ CATALOG_FEED = Feed(ORDER_SYSTEM, ("nomenclature",), catalogs)
 def product_records(parsed: DataFrame) -> DataFrame:
     """Each dish as a product."""
     return _dishes(parsed).select(
-        *("product_id", "category_id", "category_name", "cost_price", "sku", "is_deleted"),
+        "product_id", "category_id", "category_name", "cost_price", "sku", "is_deleted",
         *named(
             product_name="coalesce(name, product_id)",
             product_type="'Dish'",

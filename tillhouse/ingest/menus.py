@@ -22,7 +22,7 @@ _REQUEST_KEY = r"r'(?s)^external_menu:by_id:([^:]*):(.*)'"
 
 _PRICE_ROWS = list_of(record("price", organizations=list_of(TEXT)))
 _ITEM = record(
-    *("itemId", "id", "sku", "name", "price"),
+    "itemId", "id", "sku", "name", "price",
     isHidden=FLAG,
     prices=_PRICE_ROWS,
     itemSizes=list_of(record("sizeName", isHidden=FLAG, prices=_PRICE_ROWS)),
@@ -37,7 +37,7 @@ def menu_sizes(polls: DataFrame) -> DataFrame:
     item's price. A price row that names no branches applies to all requested ones.
     """
     requests = polls.where(f"request_key RLIKE {_REQUEST_KEY}").select(
-        *("poll_id", "fetched_at", "payload"),
+        "poll_id", "fetched_at", "payload",
         *named(
             menu_id=f"regexp_extract(request_key, {_REQUEST_KEY}, 1)",
             requested=_branch_ids(f"split(regexp_extract(request_key, {_REQUEST_KEY}, 2), ',')"),

@@ -29,8 +29,8 @@ _CHILD_LOADERS = (load_order_items, load_payments, load_discounts)
 def replace_children(warehouse: Warehouse, copies: DataFrame) -> None:
     """Replace the children of every order that has a copy newer than its last reload."""
     aged = copies.select(
-        *("order_id", "business_date", "organization_id", "poll_id", "fetched_at", "position"),
-        *("items", "payments", "discounts"),
+        "order_id", "business_date", "organization_id", "poll_id", "fetched_at", "position",
+        "items", "payments", "discounts",
         *named(copy_age=age_of("position")),
     )
     newest = latest_per_key(aged, ["order_id"], ["copy_age"])

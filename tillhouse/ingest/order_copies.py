@@ -59,14 +59,14 @@ _TIME_FIELDS = {
 _NAMED = record("name")
 _PERSON = record("id", "name")
 _ITEM = record(
-    *("positionId", "productId", "name", "type", "status"),
-    *("amount", "quantity", "price", "sum", "total", "resultSum", "discountSum", "cost"),
+    "positionId", "productId", "name", "type", "status",
+    "amount", "quantity", "price", "sum", "total", "resultSum", "discountSum", "cost",
     deleted=FLAG,
     size=_NAMED,
     product=record("id", "name", category=_NAMED),
 )
 _PAYMENT = record(
-    *("id", "type", "group", "sum", "amount"),
+    "id", "type", "group", "sum", "amount",
     paymentType=record("name", "kind"),
     isPrepay=FLAG,
     isExternal=FLAG,
@@ -158,7 +158,7 @@ def order_copies(polls: DataFrame) -> DataFrame:
         ),
     )
     return read.select(
-        *("poll_id", "fetched_at", "position", "order_id", "phone_hash", "account_id", "status", "delivery_status"),
+        "poll_id", "fetched_at", "position", "order_id", "phone_hash", "account_id", "status", "delivery_status",
         *_TIME_FIELDS,
         *named(**_header(), **_customer(), **_delivery(), items=_items(), payments=_payments(), discounts=_discounts()),
     )

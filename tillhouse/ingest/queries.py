@@ -50,9 +50,9 @@ def load_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The merged delivery runs, with durations, lateness, zone and courier."""
     return _merged_from_orders(spark, sf_dir, order_facts.load_deliveries).select(
-        *("delivery_id", "order_id", "business_date", "organization_id", "delivery_zone", "delivery_status"),
-        *("delivery_minutes", "delay_minutes", "cooking_minutes", "courier_waiting_minutes", "is_late"),
-        *("complete_before", "when_delivered", "courier_name", "latitude", "longitude", "updated_at"),
+        "delivery_id", "order_id", "business_date", "organization_id", "delivery_zone", "delivery_status",
+        "delivery_minutes", "delay_minutes", "cooking_minutes", "courier_waiting_minutes", "is_late",
+        "complete_before", "when_delivered", "courier_name", "latitude", "longitude", "updated_at",
     )
 
 
@@ -76,8 +76,8 @@ def load_discounts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The merged cancellations, refunds, late deliveries, deleted items and manual discounts."""
     return _merged_from_orders(spark, sf_dir, order_facts.load_losses).select(
-        *("loss_id", "source_loss_key", "order_id", "business_date", "organization_id"),
-        *("loss_type", "loss_reason", "loss_sum"),
+        "loss_id", "source_loss_key", "order_id", "business_date", "organization_id",
+        "loss_type", "loss_reason", "loss_sum",
     )
 
 

@@ -36,8 +36,8 @@ _MONEY_FIELDS = {
     "cost_sum": "ProductCostBase.ProductCost",
 }
 _ROW = record(
-    *(_DATE_FIELD, "Department.Code", "Department", "DishId", "DishName", "DishCategory"),
-    *("UniqOrderId.OrdersCount", "DishAmountInt", *_MONEY_FIELDS.values()),
+    _DATE_FIELD, "Department.Code", "Department", "DishId", "DishName", "DishCategory",
+    "UniqOrderId.OrdersCount", "DishAmountInt", *_MONEY_FIELDS.values(),
     *(field for field, _ in _LABEL_FIELDS.values()),
 )
 

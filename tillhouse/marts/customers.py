@@ -19,8 +19,8 @@ from tillhouse.sources.tables import BRANCHES, CUSTOMERS, ORDERS, Table
 from tillhouse.sources.warehouse import Warehouse
 
 CUSTOMER_ATTRIBUTES = (
-    *("phone_hash", "customer_name", "customer_surname", "birthdate"),
-    *("gender", "customer_type", "in_blacklist", "blacklist_reason"),
+    "phone_hash", "customer_name", "customer_surname", "birthdate",
+    "gender", "customer_type", "in_blacklist", "blacklist_reason",
 )
 
 # What puts a customer's orders in sequence.
@@ -35,8 +35,8 @@ def identified_orders(warehouse: Warehouse, window: DateWindow = ALL_DATES) -> D
 def customer_orders(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """Each customer order with its place in the customer's history and the customer's lifetime figures."""
     columns = (
-        *("order_id", "customer_id", "organization_id", "business_date", "order_source", "net_revenue"),
-        *("order_type", "status", "is_delivery", "is_cancelled", "discount_sum", "refund_sum", "updated_at"),
+        "order_id", "customer_id", "organization_id", "business_date", "order_source", "net_revenue",
+        "order_type", "status", "is_delivery", "is_cancelled", "discount_sum", "refund_sum", "updated_at",
     )
     sequenced = running_totals(
         identified_orders(warehouse, window).select(*columns, *named(order_time=ORDER_TIME)),
@@ -44,6 +44,7 @@ def customer_orders(warehouse: Warehouse, window: DateWindow) -> DataFrame:
         slice_by=["business_date", epoch_hour("order_time")],
         order_by=["order_time", "order_id"],
         sums={"orders": "1", "revenue": "net_revenue"},
+        minima={"first_day": "business_date"},
         maxima={"day": "business_date"},
     )
     return sequenced.select(
@@ -55,6 +56,7 @@ def customer_orders(warehouse: Warehouse, window: DateWindow) -> DataFrame:
             is_repeat_order="orders_before > 0",
             customer_orders_lifetime="orders_overall",
             customer_revenue_lifetime=money("revenue_overall"),
+            first_stored_order_date="first_day_overall",
             last_order_date="day_overall",
         ),
     )
@@ -102,8 +104,8 @@ def customer_summary(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     )
     active = CUSTOMER_PROFILES.rows(warehouse, window).where("orders_count > 0")
     return active.join(first_branches, "first_organization_id", "left").select(
-        *("customer_id", "first_order_date", "last_order_date", "first_order_source"),
-        *("first_organization_id", "first_organization_name", "orders_count"),
+        "customer_id", "first_order_date", "last_order_date", "first_order_source",
+        "first_organization_id", "first_organization_name", "orders_count",
         *named(
             repeat_orders="orders_count - 1",
             total_revenue="total_revenue",

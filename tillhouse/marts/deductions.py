@@ -38,7 +38,7 @@ def discount_promo(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     }
     joined = per_order.join(_order_revenue(warehouse, discounts, window), "order_id", "left")
     return with_branch_name(joined.groupBy(*_PROMO_TABLE.key).agg(*named(**measures)), warehouse).select(
-        *(*_PROMO_TABLE.key, "organization_name", *measures),
+        *_PROMO_TABLE.key, "organization_name", *measures,
         *named(
             avg_discount_per_order=money_per("discount_sum", "orders_count"),
             discount_share=or_zero(share_of("discount_sum", "gross_revenue")),

@@ -32,7 +32,7 @@ def delivery_quality(deliveries: DataFrame, key: tuple[str, ...]) -> DataFrame:
         **{f"count_{duration}": f"count({duration})" for duration in durations},
     }
     return totals_with_percentiles(deliveries, key, "delivery_minutes", {"p90": 90, "p95": 95}, totals).select(
-        *(*key, "delivery_orders", "late_orders", "active_deliveries"),
+        *key, "delivery_orders", "late_orders", "active_deliveries",
         *named(
             late_rate=share_of("late_orders", "delivery_orders"),
             sla_rate=share_of("delivery_orders - late_orders", "delivery_orders"),
@@ -47,8 +47,8 @@ def delivery_sla(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """Delivery quality by day, branch and zone. Second runs and runs without an order count."""
     key = (*BRANCH_DAY, "delivery_zone")
     return with_branch_name(delivery_quality(warehouse.read(DELIVERIES, window), key), warehouse).select(
-        *(*key, "organization_name", "delivery_orders", "late_orders", "late_rate", "sla_rate"),
-        *("avg_delivery_minutes", "p90_delivery_minutes", "p95_delivery_minutes"),
+        *key, "organization_name", "delivery_orders", "late_orders", "late_rate", "sla_rate",
+        "avg_delivery_minutes", "p90_delivery_minutes", "p95_delivery_minutes",
         *(f"avg_{phase}" for phase in _PHASES),
     )
 

@@ -15,8 +15,8 @@ from tillhouse.sources.warehouse import Warehouse
 def customer_order_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer's orders numbered in time, with the days since the previous one."""
     return refreshed_in_scratch(spark, sf_dir, customers.CUSTOMER_ORDERS).select(
-        *("order_id", "customer_id", "organization_id", "business_date", "order_source", "net_revenue"),
-        *("order_number_by_customer", "days_since_previous_order", "is_first_order", "is_repeat_order"),
+        "order_id", "customer_id", "organization_id", "business_date", "order_source", "net_revenue",
+        "order_number_by_customer", "days_since_previous_order", "is_first_order", "is_repeat_order",
     )
 
 

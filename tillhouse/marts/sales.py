@@ -79,8 +79,8 @@ def branch_kpi(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     )
     penalty = " + ".join(f"{points} * {rate}" for rate, points in HEALTH_PENALTIES.items())
     return with_branch_name(rated, warehouse).select(
-        *(*BRANCH_DAY, "organization_name", "orders_count", "net_revenue", "discount_sum", "refund_sum"),
-        *(*_ORDER_RATIOS, "delivery_orders", "late_orders", "late_rate"),
+        *BRANCH_DAY, "organization_name", "orders_count", "net_revenue", "discount_sum", "refund_sum",
+        *_ORDER_RATIOS, "delivery_orders", "late_orders", "late_rate",
         *named(
             sla_rate=share("1 - late_rate"),
             total_losses="total_losses",
@@ -98,7 +98,7 @@ def product_sales(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     )
     totals = warehouse.read(ORDER_ITEMS, window).groupBy(*key).agg(*measures)
     return with_catalog_names(with_branch_name(totals, warehouse), warehouse).select(
-        *(*key, "organization_name", "product_name", "category_name", "items_qty", *LINE_AMOUNTS),
+        *key, "organization_name", "product_name", "category_name", "items_qty", *LINE_AMOUNTS,
         *named(
             profit_sum=money("net_revenue - cost_sum"),
             orders_count="orders_count",

@@ -45,8 +45,8 @@ def today_delivery(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """Deliveries by branch and status."""
     key = (*BRANCH_DAY, "delivery_status")
     return with_branch_name(delivery_quality(warehouse.read(DELIVERIES, window), key), warehouse).select(
-        *(*key, "organization_name", "delivery_orders", "late_orders", "active_deliveries"),
-        *("late_rate", "avg_delivery_minutes", "p90_delivery_minutes"),
+        *key, "organization_name", "delivery_orders", "late_orders", "active_deliveries",
+        "late_rate", "avg_delivery_minutes", "p90_delivery_minutes",
     )
 
 
@@ -59,7 +59,7 @@ def today_stops(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     return with_catalog_names(with_branch_name(stops, warehouse), warehouse).select(
         *STOP_KEY,
         *named(business_date=today),
-        *("organization_name", "product_name", "category_name"),
+        "organization_name", "product_name", "category_name",
         *named(
             duration_minutes=money(f"{micros} / 60000000BD"),
             avg_revenue_per_hour="avg_revenue_per_hour",
@@ -82,7 +82,7 @@ def today_branch_status(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     joined = null_safe_join(null_safe_join(sales, deliveries, BRANCH_DAY, "left"), stops, ["organization_id"], "left")
     score = f"greatest(0, 100 - {LATE_PENALTY} * late_rate - {STOP_PENALTY} * active_stoplist_items)"
     return with_branch_name(joined.fillna(0, [*counts, "active_stoplist_items"]), warehouse).select(
-        *(*BRANCH_DAY, "organization_name", *_SALES, "delivery_orders", "late_orders"),
+        *BRANCH_DAY, "organization_name", *_SALES, "delivery_orders", "late_orders",
         *named(
             late_rate=or_zero(share_of("late_orders", "delivery_orders")),
             active_deliveries="active_deliveries",

@@ -53,7 +53,7 @@ def branch_anomalies(warehouse: Warehouse, threshold: float = ANOMALY_SCORE) ->
         "*", *named(score=f"round(signum(observed - expected) * sqrt(greatest(deviance, 0) / {dispersion}), 4)")
     )
     return scored.select(
-        *(*BRANCH_DAY, "metric"),
+        *BRANCH_DAY, "metric",
         *named(
             observed="round(observed, 4)",
             expected="round(expected, 4)",

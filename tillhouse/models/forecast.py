@@ -1,6 +1,6 @@
-"""Daily revenue forecasts: a branch's recent level, times its weekly pattern, times the chain's momentum.
+"""Daily revenue forecasts: a branch's recent level, times its weekly pattern, carried on at the chain's growth.
 
-Every quantity is a ratio of sums whose weights halve with age, so fitting all branches at once takes
+Every quantity comes from sums whose weights halve with age, so fitting all branches at once takes
 one aggregation of the orders and a few windows over seven rows per branch.
 """
 
@@ -22,11 +22,12 @@ from tillhouse.sources.warehouse import Warehouse
 
 HORIZON_DAYS = 14
 # The age, in weeks, at which a day counts half for each part of the model.
-HALF_LIVES = {"momentum": 1.5, "level": 5, "pattern": 26}
+HALF_LIVES = {"level": 4, "growth": 8, "pattern": 26}
 # With this many orders, a branch's own weekly pattern weighs as much as the chain's.
 PATTERN_PRIOR_ORDERS = 3_000
-# With this many orders, half of the chain's latest rise or fall is believed.
-MOMENTUM_PRIOR_ORDERS = 1_000
+# A weekly growth rate is pulled towards 0 as if the rates of all businesses varied by this much.
+GROWTH_PRIOR = 0.03
+MAX_WEEKLY_GROWTH = 0.1
 
 _OF_BRANCH = "OVER (PARTITION BY organization_id)"
 
@@ -39,16 +40,24 @@ def branch_revenue_days(warehouse: Warehouse) -> DataFrame:
 
 def forecast_revenue(days: DataFrame, last_known: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Each branch's ``forecast_revenue`` for the days after ``last_known``, from the days up to it."""
-    known_days = days.where(DateWindow(end=last_known).covers("business_date"))
-    weekdays = materialized(_weighted_weekdays(known_days, last_known))
-    chain_mean, momentum = _chain_figures(weekdays)
-    level = f"try_divide(sum(level_revenue) {_OF_BRANCH}, sum(level_days * pattern) {_OF_BRANCH})"
-    fitted = _with_pattern(weekdays, chain_mean).select(
-        "*", *named(forecast_revenue=f"round(greatest({level} * pattern * {momentum}D, 0), 2)")
-    )
+    history = _with_idle_days(days.where(DateWindow(end=last_known).covers("business_date")), last_known)
+    trend = f"exp({_weekly_growth(history)}D * datediff(business_date, {literal(last_known)}) / 7)"
+    # A past day is worth less than a present one, by the growth since: that is its exposure.
+    measures = {"exposure": f"is_open * {trend}", "orders": "orders", "revenue": "revenue"}
+    sums = {
+        f"{part}_{name}": or_zero(f"sum({measure} * {_weight(part)})")
+        for part in ("level", "pattern")
+        for name, measure in measures.items()
+    }
+    weekdays = history.groupBy("organization_id", *named(weekday="weekday(business_date)")).agg(*named(**sums))
+    level = f"try_divide(sum(level_revenue) {_OF_BRANCH}, sum(level_exposure * pattern) {_OF_BRANCH})"
     ahead = f"sequence({literal(last_known)} + 1, {literal(last_known)} + {horizon})"
-    dates = named(business_date=f"explode(filter({ahead}, day -> weekday(day) = weekday))")
-    return fitted.select("organization_id", *dates, "forecast_revenue")
+    return (
+        _with_pattern(materialized(weekdays))
+        .select("*", *named(level=level))
+        .select("*", *named(business_date=f"explode(filter({ahead}, day -> weekday(day) = weekday))"))
+        .select(*BRANCH_DAY, *named(forecast_revenue=f"round(greatest(level * pattern * {trend}, 0), 2)"))
+    )
 
 
 def backtest(warehouse: Warehouse, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -72,40 +81,45 @@ def backtest(warehouse: Warehouse, horizon: int = HORIZON_DAYS) -> DataFrame:
     return compared.select("organization_id", "business_date", *known, "forecast_revenue")
 
 
-def _weighted_weekdays(days: DataFrame, last_known: date) -> DataFrame:
-    """Weighted days, orders and revenue per branch and weekday. Idle days since the first order count."""
+def _weight(part: str) -> str:
+    return f"pow(0.5, weeks_ago / {HALF_LIVES[part]})"
+
+
+def _with_idle_days(days: DataFrame, last_known: date) -> DataFrame:
+    """The trading days, and a row with ``is_open`` of 1 for every day since each branch's first order."""
     opened = days.groupBy("organization_id").agg(*named(opened="min(business_date)"))
-    span = f"sequence(least(opened, {literal(last_known - timedelta(days=6))}), {literal(last_known)})"
+    # At least a week, so that even the youngest branch has every weekday.
+    span = f"sequence(least(opened, {literal(last_known)} - 6), {literal(last_known)})"
     calendar = opened.selectExpr("*", f"explode({span}) AS business_date").select(
-        *BRANCH_DAY, *named(days="CAST(business_date >= opened AS int)")
+        *BRANCH_DAY, *named(is_open="CAST(business_date >= opened AS int)")
     )
-    weeks_old = f"({days_until(last_known, 'business_date')} DIV 7)"
-    sums = {
-        f"{part}_{measure}": or_zero(f"sum({measure} * pow(0.5, {weeks_old} / {half_life}D))")
-        for part, half_life in HALF_LIVES.items()
-        for measure in ("days", "orders", "revenue")
-    }
     history = calendar.unionByName(days, allowMissingColumns=True)
-    return history.groupBy("organization_id", *named(weekday="weekday(business_date)")).agg(*named(**sums))
+    return history.select("*", *named(weeks_ago=f"{days_until(last_known, 'business_date')} DIV 7"))
 
 
-def _chain_figures(weekdays: DataFrame) -> tuple[float, float]:
-    """The chain's long-run revenue per branch day, and the factor by which its latest weeks beat its level."""
-    rise = f"coalesce(try_divide({_daily_mean('momentum')}, {_daily_mean('level')}) - 1, 0)"
-    belief = f"coalesce(sum(momentum_orders) / (sum(momentum_orders) + {MOMENTUM_PRIOR_ORDERS}), 0)"
-    return tuple(weekdays.selectExpr(or_zero(_daily_mean("pattern")), f"1 + {rise} * {belief}").first())
+def _weekly_growth(history: DataFrame) -> float:
+    """The weekly slope of the logarithm of revenue per open branch day, by weighted ridge regression."""
+    weeks = history.groupBy("weeks_ago").agg(
+        *named(x="-weeks_ago", y="ln(try_divide(sum(revenue), sum(is_open)))", w=f"sum(orders) * {_weight('growth')}")
+    )
+    covariance = "sum(w * x * y) - sum(w * x) * sum(w * y) / sum(w)"
+    variance = "sum(w * x * x) - sum(w * x) * sum(w * x) / sum(w)"
+    slope = f"({covariance}) / ({variance} + {GROWTH_PRIOR**-2})"
+    (growth,) = weeks.where("y IS NOT NULL AND w > 0").selectExpr(or_zero(slope)).first()
+    return round(min(max(growth, -MAX_WEEKLY_GROWTH), MAX_WEEKLY_GROWTH), 6)
 
 
-def _with_pattern(weekdays: DataFrame, chain_mean: float) -> DataFrame:
+def _with_pattern(weekdays: DataFrame) -> DataFrame:
     """Add each weekday's revenue relative to an average day: the chain's, moved towards the branch's own."""
+
+    def daily_mean(over: str) -> str:
+        return f"try_divide(sum(pattern_revenue) {over}, sum(pattern_exposure) {over})"
+
+    (chain_mean,) = weekdays.selectExpr(or_zero(daily_mean(""))).first()
     orders = f"sum(pattern_orders) {_OF_BRANCH}"
     candidates = named(
-        shared=f"coalesce(try_divide({_daily_mean('pattern', 'OVER (PARTITION BY weekday)')}, {chain_mean}D), 1)",
-        own=f"try_divide(pattern_revenue, pattern_days * {_daily_mean('pattern', _OF_BRANCH)})",
+        shared=f"coalesce(try_divide({daily_mean('OVER (PARTITION BY weekday)')}, {chain_mean}D), 1)",
+        own=f"try_divide(pattern_revenue, pattern_exposure * {daily_mean(_OF_BRANCH)})",
         trust=f"{orders} / ({orders} + {PATTERN_PRIOR_ORDERS})",
     )
     return weekdays.select("*", *candidates).select("*", *named(pattern="shared + trust * coalesce(own - shared, 0)"))
-
-
-def _daily_mean(part: str, over: str = "") -> str:
-    return f"try_divide(sum({part}_revenue) {over}, sum({part}_days) {over})"

@@ -12,6 +12,7 @@ from tillhouse.sources.scratch import materialized
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_COMBINED = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
 def running_totals(
@@ -21,6 +22,7 @@ def running_totals(
     slice_by: Sequence[str],
     order_by: Sequence[str],
     sums: Mapping[str, str] | None = None,
+    minima: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add ``NAME_before`` and ``NAME_overall`` for each measure: over earlier rows and the whole group.
@@ -28,10 +30,10 @@ def running_totals(
     A plain window would give a group that holds a third of the table to one task. Instead each group
     is cut into consecutive slices, ordered by ``slice_by``, and ``order_by`` orders the rows within
     a slice. One window runs inside each slice and another over the slices' totals, so a task sees
-    either one slice or one row per slice. Without earlier rows a sum is 0 and a maximum is null.
+    either one slice or one row per slice. Without earlier rows a sum is 0 and an extreme is null.
     """
-    measures = {name: ("sum", value) for name, value in (sums or {}).items()}
-    measures |= {name: ("max", value) for name, value in (maxima or {}).items()}
+    requested = {"sum": sums or {}, "min": minima or {}, "max": maxima or {}}
+    measures = {name: (function, value) for function, values in requested.items() for name, value in values.items()}
     sliced = rows.selectExpr(
         "*", f"struct(struct({', '.join(group_by) or 0}) AS owner, struct({', '.join(slice_by)}) AS place) AS _slice"
     )
@@ -44,11 +46,7 @@ def running_totals(
         carried[f"_carried_{name}"] = f"{function}(_total_{name}) OVER ({across} {_EARLIER})"
         carried[f"{name}_overall"] = f"{function}(_total_{name}) OVER ({across} {_ALL})"
         local[f"_local_{name}"] = f"{function}({value}) OVER ({within} {_EARLIER})"
-        before[f"{name}_before"] = (
-            f"coalesce(_carried_{name}, 0) + coalesce(_local_{name}, 0)"
-            if function == "sum"
-            else f"greatest(_carried_{name}, _local_{name})"
-        )
+        before[f"{name}_before"] = _COMBINED[function].format(f"_carried_{name}", f"_local_{name}")
 
     offsets = sliced.groupBy("_slice").agg(*named(**totals)).select("_slice", *named(**carried))
     joined = sliced.select("*", *named(**local)).join(offsets, "_slice")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.datasets import analysis
 from tillhouse.functions.amounts import money, money_sum, or_zero
+from tillhouse.functions.date_ranges import ALL_DATES, DateWindow
 from tillhouse.functions.sql import literal, named
 from tillhouse.operators.relations import union_all
 from tillhouse.sources.warehouse import Warehouse
@@ -26,9 +27,9 @@ PUBLISHED = {
 }
 
 
-def publish(warehouse: Warehouse) -> None:
-    """Write all analysis datasets in one transaction, so that they always agree with each other."""
-    warehouse.together(partial(dataset.publish, warehouse) for dataset in PUBLISHED)
+def publish(warehouse: Warehouse, window: DateWindow = ALL_DATES) -> None:
+    """Write a window of all analysis datasets in one transaction, so that they always agree with each other."""
+    warehouse.together(partial(dataset.publish, warehouse, window=window) for dataset in PUBLISHED)
 
 
 def published_totals(warehouse: Warehouse) -> DataFrame:

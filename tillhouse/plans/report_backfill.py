@@ -77,7 +77,9 @@ def backfill_summary(warehouse: Warehouse) -> DataFrame:
     """The latest attempt at each chunk, with its ``status`` and, if it failed, its ``error``."""
     location = _summary_location(warehouse)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _LINE_COLUMNS.items())
-    lines = warehouse.spark.read.json([location.uri] if location.exists() else [], schema)
+    if not location.exists():
+        return warehouse.spark.createDataFrame([], schema).limit(0)
+    lines = warehouse.spark.read.json(location.uri, schema)
     return latest_per_key(lines, ["date_from", "date_to"], ["logged_at"]).select(*_LINE_COLUMNS)
 
 

@@ -51,7 +51,7 @@ class SyncOptions:
     The window selects order polls by the day they asked about, report rows by their own date, and
     the days of the marts to refresh. The branch selection applies to polls that ask about a branch.
     ``operations`` stands for orders, menus and stop lists, and the marts built from them. A scheduled
-    run sets ``fetched_since`` to leave the polls that earlier runs have loaded unread.
+    run sets ``fetched_since`` to leave older polls unread; polls can arrive days late, so leave a margin.
     """
 
     window: DateWindow = ALL_DATES

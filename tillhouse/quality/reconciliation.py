@@ -54,7 +54,7 @@ def source_differences(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     )
     gross = "coalesce(order_gross, report_gross)"
     return ordered.join(reported, list(DEPARTMENT_DAY), "full").select(
-        *(*DEPARTMENT_DAY, "order_net", "report_net"),
+        *DEPARTMENT_DAY, "order_net", "report_net",
         *named(
             delta=money(f"{or_zero('order_net')} - {or_zero('report_net')}"),
             delta_share=share_of("abs(delta)", gross),

@@ -175,9 +175,9 @@ def customer_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     members = materialized(find_segment(warehouse, Segment("ролл", period=last_days(warehouse, 90))))
     write_csv(members, (warehouse.root / "exports/customer_segment.csv").uri)
     return members.select(
-        *("customer_id", "position", "guest_name", "selected_products_count", "selected_products"),
-        *("selected_orders_lifetime", "selected_qty_lifetime", "selected_revenue_lifetime"),
-        *("orders_in_period", "revenue_in_period"),
+        "customer_id", "position", "guest_name", "selected_products_count", "selected_products",
+        "selected_orders_lifetime", "selected_qty_lifetime", "selected_revenue_lifetime",
+        "orders_in_period", "revenue_in_period",
     )
 
 

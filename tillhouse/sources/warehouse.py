@@ -1,7 +1,7 @@
 """Parquet tables that can be changed safely: write new folders, then switch a pointer.
 
 Parquet cannot be updated in place, and overwriting it loses the table if the job stops halfway.
-Here each write goes to a new folder, with one subfolder per day or month, and a small commit file
+Here each write goes to a new folder, with one subfolder per period, and a small commit file
 lists the folders that make up each table. Nothing is overwritten or deleted, readers see only whole
 commits, and a change to some days rewrites only the periods that hold them. Several jobs may
 write at once on a file system with atomic renames, such as HDFS; elsewhere, run one at a time.
@@ -29,9 +29,8 @@ from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table
 
-PERIODS = ("day", "month")
-# Below this much source data, a folder per day would mean many tiny files.
-DAILY_FOLDERS_FROM_BYTES = 100 << 30
+# The periods that a folder can span, and the source size below which each would mean tiny files.
+PERIODS = {"day": 100 << 30, "month": 256 << 20, "year": 0}
 CONCURRENT_STEPS = 8
 ATTEMPTS = 5
 
@@ -55,20 +54,20 @@ class _Version:
 
     def bounds(self, folder: str) -> tuple[date, date]:
         start = date.fromisoformat(folder.rpartition("=")[2])
-        return start, start if self.period == "day" else month_end(start)
+        return start, {"day": start, "month": month_end(start), "year": date(start.year, 12, 31)}[self.period]
 
 
 class Warehouse:
     """The tables written under ``root``, on top of the read-only ``NAME.parquet`` tables in ``source``.
 
     A table is read from ``source`` until it is first written. ``period`` says whether new tables
-    get a folder per ``day`` or per ``month``; by default the size of the source decides. A handle
-    serves one job at a time, so give each concurrent job its own with :meth:`reopened`.
+    get a folder per ``day``, ``month`` or ``year``; by default the size of the source decides. A
+    handle serves one job at a time, so give each concurrent job its own with :meth:`reopened`.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: str | None = None, period: str | None = None) -> None:
         if period not in (None, *PERIODS):
-            raise ValueError(f"the period must be one of {PERIODS}")
+            raise ValueError(f"the period must be one of {', '.join(PERIODS)}")
         self.spark = configure(spark)
         self.root = Location(spark, root)
         self.source = Location(spark, source) if source else None
@@ -100,8 +99,7 @@ class Warehouse:
             rows = self._scan(version, version.holding(days))
         elif table.schema:
             stored = self.source and self.source / f"{table.name}.parquet"
-            paths = [stored.uri] if stored and stored.exists() else []
-            rows = self.spark.read.schema(table.schema).parquet(*paths)
+            rows = self._parquet(table.schema, [stored] if stored and stored.exists() else [])
         else:
             raise LookupError(f"{table.name} has not been written to {self.root.uri}")
         return rows if days == ALL_DATES else rows.where(days.covers(table.dated_by))
@@ -198,9 +196,10 @@ class Warehouse:
 
     @cached_property
     def _default_period(self) -> str:
-        if self._chosen_period:
-            return self._chosen_period
-        return "month" if self.source and self.source.size() < DAILY_FOLDERS_FROM_BYTES else "day"
+        if self._chosen_period or not self.source:
+            return self._chosen_period or "day"
+        size = self.source.size()
+        return next(period for period, least_size in PERIODS.items() if size >= least_size)
 
     def _version(self, table: Table) -> _Version | None:
         if self._pending is None:
@@ -208,15 +207,20 @@ class Warehouse:
         return (self._pending or {}).get(table.name) or self._committed.get(table.name)
 
     def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*((self.root / folder).uri for folder in folders))
+        return self._parquet(StructType.fromJson(version.schema), [self.root / folder for folder in folders])
+
+    def _parquet(self, schema: StructType | str, locations: list[Location]) -> DataFrame:
+        if not locations:
+            # The limit tells the optimizer that there are no rows.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(location.uri for location in locations))
 
     def _write(self, table: Table, rows: DataFrame, period: str | None = None, kept: Iterable[str] = ()) -> None:
         name = f"{table.name}/{uuid4().hex}"
         target = self.root / name
         if table.dated_by:
             period = period or self._default_period
-            start = table.dated_by if period == "day" else f"trunc({table.dated_by}, 'month')"
+            start = table.dated_by if period == "day" else f"trunc({table.dated_by}, '{period}')"
             # Rebalancing merges small periods into one task and splits large ones over many.
             placed = rows.selectExpr("*", f"{start} AS period").hint("rebalance", "period")
             placed.sortWithinPartitions("period", table.dated_by).write.partitionBy("period").parquet(target.uri)

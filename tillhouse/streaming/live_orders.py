@@ -27,8 +27,8 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
 _TRACKED = (
-    *("order_id", *BRANCH_DAY, "order_source", "opened_at", "closed_at", "net_revenue", "discount_sum"),
-    *("delivery_status", "is_late", "is_active"),
+    "order_id", *BRANCH_DAY, "order_source", "opened_at", "closed_at", "net_revenue", "discount_sum",
+    "delivery_status", "is_late", "is_active",
 )
 
 

@@ -76,7 +76,7 @@ def _numbered_snapshots(warehouse: Warehouse, batch: DataFrame, tail: DateWindow
         sums={"polls": "1"},
     )
     return ranked.join(earlier.groupBy("organization_id").count(), "organization_id", "left").select(
-        *("organization_id", "poll_id", "fetched_at", "products"),
+        "organization_id", "poll_id", "fetched_at", "products",
         *named(number="coalesce(count, 0) + polls_before + 1", place="polls_before"),
     )
 
@@ -115,7 +115,7 @@ def _intervals(changes: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     upcoming = snapshots.groupBy("organization_id").agg(*named(next_snapshot="max(number) + 1"))
     return runs.join(upcoming, "organization_id").select(
-        *(*INTERVALS.key, "started_at", "ended_at"),
+        *INTERVALS.key, "started_at", "ended_at",
         *named(
             snapshots="coalesce(end_snapshot, next_snapshot) - first_snapshot",
             first_snapshot="first_snapshot",
