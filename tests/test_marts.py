@@ -10,7 +10,7 @@ from tillhouse import ALL_DATES, DateWindow
 from tillhouse.datasets import analysis
 from tillhouse.datasets.views import VIEWS, register_views
 from tillhouse.ingest.employees import EMPLOYEES
-from tillhouse.marts.customers import CUSTOMER_SUMMARY
+from tillhouse.marts import customers
 from tillhouse.marts.delivery import DELIVERY_MAP
 from tillhouse.marts.departments import COMBINED_SALES
 from tillhouse.marts.sales import DAILY_SALES, PAYMENT_MIX
@@ -36,6 +36,12 @@ def test_a_window_refresh_gives_that_part_of_a_full_one(warehouse, mart):
     assert 0 < len(written) == len(grouped(written, *mart.table.key))
 
 
+def test_busy_customers_are_numbered_like_any_other(warehouse, monkeypatch):
+    in_one_window = rows_of(customers.CUSTOMER_ORDERS.rows(warehouse))
+    monkeypatch.setattr(customers, "BUSY_CUSTOMER_ORDERS", 3)
+    assert_rows(customers.CUSTOMER_ORDERS.rows(warehouse), in_one_window)
+
+
 def test_days_left_without_orders_vanish_and_days_outside_the_window_stay(warehouse):
     DAILY_SALES.refresh(warehouse)
     outside = rows_of(DAILY_SALES.rows(warehouse).where(f"NOT {WINDOW.covers('business_date')}"))
@@ -52,7 +58,7 @@ def test_publishing_a_window_writes_its_days_unless_lifetime_figures_depend_on_i
 
 def test_the_customer_dataset_agrees_with_the_customer_summary(warehouse):
     columns = ["customer_id", "first_order_date", "last_order_date", "days_since_last_order"]
-    assert_rows(analysis.CUSTOMERS.rows(warehouse, columns).distinct(), CUSTOMER_SUMMARY.rows(warehouse))
+    assert_rows(analysis.CUSTOMERS.rows(warehouse, columns).distinct(), customers.CUSTOMER_SUMMARY.rows(warehouse))
 
 
 def test_checksums(spark, tables):

@@ -14,7 +14,8 @@ from tillhouse.operators.ordering import magnitude_slice, numbered, running_tota
 from tillhouse.operators.percentiles import totals_with_percentiles
 
 
-def test_running_totals_equal_a_plain_window(spark):
+@pytest.mark.parametrize("slice_above", [0, 50, 1_000])
+def test_running_totals_equal_a_plain_window(spark, slice_above):
     rows = spark.range(600).selectExpr(
         "id",
         "CASE WHEN id < 300 THEN 0 WHEN id < 400 THEN NULL ELSE id % 50 END AS owner",
@@ -28,6 +29,7 @@ def test_running_totals_equal_a_plain_window(spark):
         sums={"spent": "amount"},
         minima={"earliest": "id"},
         maxima={"latest": "id"},
+        slice_above=slice_above,
     )
     earlier = "OVER (PARTITION BY owner ORDER BY amount, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     expected = rows.selectExpr(

@@ -8,9 +8,10 @@ import pytest
 
 from tillhouse import DateWindow, Warehouse
 from tillhouse.operators.merge import age_of, upsert
+from tillhouse.sources.commits import ConflictError
 from tillhouse.sources.scratch import shared_folder, staged
 from tillhouse.sources.tables import ORDERS, Table
-from tillhouse.sources.warehouse import PERIODS, ConflictError
+from tillhouse.sources.warehouse import PERIODS
 
 SALES = Table("sales", ("id",), "day")
 OTHER = Table("other", ("id",))

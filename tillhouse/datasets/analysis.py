@@ -67,10 +67,12 @@ SALES = Dataset(_table("sales", DAILY_SALES.table.key), DAILY_SALES.rows, (looku
 ORDERS = Dataset(
     _table("orders", tables.ORDERS.key),
     _orders,
-    (lookups.PAYMENT_SUMMARY, lookups.DISCOUNT_SUMMARY, lookups.LATEST_DELIVERY, lookups.PHONE_HASH, *_WHEN_AND_WHERE),
+    (lookups.PHONE_HASH, lookups.PAYMENT_SUMMARY, lookups.DISCOUNT_SUMMARY, lookups.LATEST_DELIVERY, *_WHEN_AND_WHERE),
 )
 PRODUCTS = Dataset(
-    _table("products", tables.ORDER_ITEMS.key), _lines, (lookups.PHONE_HASH, lookups.LINE_NAMES, *_WHEN_AND_WHERE)
+    _table("products", tables.ORDER_ITEMS.key),
+    _lines,
+    (lookups.PHONE_HASH_BY_ORDER, lookups.LINE_NAMES, *_WHEN_AND_WHERE),
 )
 PAYMENTS = Dataset(
     _table("payments", tables.PAYMENTS.key), lambda warehouse: warehouse.read(tables.PAYMENTS), _OF_AN_ORDER

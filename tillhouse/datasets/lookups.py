@@ -50,6 +50,12 @@ def with_line_names(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return lines.join(listed, "product_id", "left").withColumns(names).drop("_product", "_category")
 
 
+def _phone_hash_by_order(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Goes through the orders, so that rows already arranged by order are not shuffled again by customer."""
+    orders = PHONE_HASH.attach(warehouse.read(ORDERS), warehouse)
+    return lines.join(orders.select("order_id", "phone_hash"), "order_id", "left")
+
+
 def _payment_summary(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     summary = named(
         payment_sum=money_sum("payment_sum"),
@@ -87,6 +93,7 @@ CALENDAR = Lookup("business_date", tuple(_CALENDAR), _calendar)
 RECENCY = Lookup("last_order_date", ("days_since_last_order",), _recency)
 BRANCH_NAME = Lookup.into(BRANCHES, "organization_name")
 PHONE_HASH = Lookup.into(CUSTOMERS, "phone_hash")
+PHONE_HASH_BY_ORDER = Lookup("order_id", PHONE_HASH.columns, _phone_hash_by_order)
 EMPLOYEE = Lookup.into(EMPLOYEES, "employee_name", employee_role="role")
 PARENT_ORDER = Lookup.into(ORDERS, "customer_id", "order_source", "order_type", "is_delivery", order_status="status")
 LINE_NAMES = Lookup("product_id", ("product_name", "category_name"), with_line_names)

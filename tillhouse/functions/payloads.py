@@ -2,6 +2,7 @@
 
 The sources spell one field in several ways, send numbers as text and pad their lists. A payload is
 therefore read into a declared shape whose leaves are text, and each leaf is interpreted afterwards.
+A JSON number keeps its exact value up to 15 significant digits, and a number written as text always.
 """
 
 from __future__ import annotations

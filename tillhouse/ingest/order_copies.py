@@ -1,4 +1,4 @@
-"""Reading order payloads.
+"""Order copies, the rows that all order loads start from.
 
 An order is sent again and again as it progresses; each occurrence is a *copy*. This module unwraps
 the copies from their envelopes and normalises them, with their items, payments and discounts as
@@ -10,23 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.ids import derived_id, entity_id, uuid_or_derived
-from tillhouse.functions.payloads import (
-    EXACT,
-    FLAG,
-    TEXT,
-    finished,
-    flag,
-    instant,
-    list_of,
-    nonzero_or,
-    number,
-    objects,
-    record,
-    with_body,
-    written_date,
-)
-from tillhouse.functions.sql import let, named, one_of, struct_of
-from tillhouse.functions.text import UNKNOWN, contains_any, filled, filled_or, or_empty, trimmed
+from tillhouse.functions.payloads import finished, flag, instant, nonzero_or, number, written_date
+from tillhouse.functions.sql import named, one_of, struct_of
+from tillhouse.functions.text import UNKNOWN, filled, filled_or, or_empty, trimmed
+from tillhouse.ingest import order_entries
+from tillhouse.ingest.order_payloads import ORDER_FIELDS, TIME_FIELDS, order_id_text, with_order_list
 from tillhouse.ingest.polls import ORDER_SYSTEM, POLL_DAY, Feed
 
 # Statuses, in lower case, of orders that were called off and of orders still under way.
@@ -40,97 +28,12 @@ ACTIVE_STATUSES = (
     "waiting",
     "onway",
 )
-# Stems of the names that staff give to hand-entered discounts: "manual" and "free-form".
-MANUAL_DISCOUNT_STEMS = ("ручн", "свобод")
-
-# The spellings of each time field, in order of preference.
-_TIME_FIELDS = {
-    "opened_at": ("whenCreated", "createdAt", "completeBefore"),
-    "closed_at": ("whenClosed", "closedAt"),
-    "complete_before": ("completeBefore",),
-    "when_confirmed": ("whenConfirmed",),
-    "cooking_started_at": ("cookingStartTime",),
-    "cooking_completed_at": ("whenCookingCompleted",),
-    "when_packed": ("whenPacked",),
-    "when_sent": ("whenSended", "whenSent"),
-    "when_delivered": ("whenDelivered",),
-}
-
-_NAMED = record("name")
-_PERSON = record("id", "name")
-_ITEM = record(
-    "positionId", "productId", "name", "type", "status",
-    "amount", "quantity", "price", "sum", "total", "resultSum", "discountSum", "cost",
-    deleted=FLAG,
-    size=_NAMED,
-    product=record("id", "name", category=_NAMED),
-)
-_PAYMENT = record(
-    "id", "type", "group", "sum", "amount",
-    paymentType=record("name", "kind"),
-    isPrepay=FLAG,
-    isExternal=FLAG,
-    isFiscalizedExternally=FLAG,
-    isProcessedExternally=FLAG,
-)
-_DISCOUNT = record("id", "name", "type", "sum", "amount", discountType=record("name", "type"), isManual=FLAG)
-_ID_FIELDS = dict.fromkeys(("id", "orderId"), TEXT)
-_ORDER_FIELDS = {
-    **_ID_FIELDS,
-    **dict.fromkeys(("number", "status", "deliveryStatus", "sourceKey", "source", "phone", "deliveryZone"), TEXT),
-    **dict.fromkeys(("sum", "subtotal", "total", "resultSum", "discountsSum", "discountSum"), TEXT),
-    **dict.fromkeys(("refundSum", "refundAmount", "processedPaymentsSum"), TEXT),
-    **{spelling: TEXT for spellings in _TIME_FIELDS.values() for spelling in spellings},
-    "isDeleted": FLAG,
-    "orderType": _NAMED,
-    "tips": record("sum"),
-    "guestsInfo": record("count"),
-    "customer": record(
-        "id", "phone", "name", "surname", "birthdate", "gender", "type", "blacklistReason", inBlacklist=FLAG
-    ),
-    "operator": _PERSON,
-    "courierInfo": record("id", "name", courier=_PERSON),
-    "externalCourierService": _NAMED,
-    "deliveryPoint": record(
-        address=record("city", "fullAddress", street=_NAMED), coordinates=record("latitude", "longitude")
-    ),
-    "items": list_of(_ITEM),
-    "payments": list_of(_PAYMENT),
-    "discounts": list_of(_DISCOUNT),
-    "discountsInfo": list_of(_DISCOUNT),
-}
-
-
-def order_id_text(element: str) -> str:
-    """The id that an element of an order list gives, as written: the wrapped order's, or its own."""
-    wrapped, own = (filled(f"coalesce({owner}.id, {owner}.orderId)") for owner in (f"{element}.order", element))
-    return f"coalesce({wrapped}, {own})"
-
-
-def with_order_list(polls: DataFrame, fields: dict[str, str] = _ID_FIELDS) -> DataFrame:
-    """Add ``is_broken`` and ``elements``, the objects of the payload's order list; null without one.
-
-    The list is the payload itself, or spread over per-branch groups, or under one of three keys.
-    """
-    order_list = list_of(record(**fields, order=record(**fields)))
-    envelope = record(
-        ordersByOrganizations=list_of(record(orders=order_list)),
-        orders=order_list,
-        deliveries=order_list,
-        items=order_list,
-    )
-    is_bare_list = r"startswith(trim(LEADING ' \t\r\n' FROM payload), '[')"
-    enveloped = f"""IF({is_bare_list}, concat('{{"orders":', payload, '}}'), payload)"""
-    grouped = "flatten(filter(body.ordersByOrganizations.orders, orders -> orders IS NOT NULL))"
-    found = f"coalesce({grouped}, body.orders, body.deliveries, body.items)"
-    elements = f"filter({found}, element -> element IS NOT NULL)"
-    return with_body(polls, envelope, enveloped).select(*polls.columns, "is_broken", *named(elements=elements))
 
 
 def order_copies(polls: DataFrame) -> DataFrame:
     """One row per order copy, identified by ``poll_id`` and ``position``."""
     poll_columns = ("poll_id", "fetched_at", "window_from", "org_filter")
-    elements = with_order_list(polls, _ORDER_FIELDS).selectExpr(
+    elements = with_order_list(polls, ORDER_FIELDS).selectExpr(
         *poll_columns, "posexplode_outer(elements) AS (position, element)"
     )
     unwrapped = elements.where(f"{order_id_text('element')} IS NOT NULL").select(
@@ -139,7 +42,7 @@ def order_copies(polls: DataFrame) -> DataFrame:
         *named(
             id_text=order_id_text("element"),
             run_text=f"coalesce({filled('element.id')}, {order_id_text('element')})",
-            raw=f"coalesce(element.order, {struct_of(**{name: f'element.`{name}`' for name in _ORDER_FIELDS})})",
+            raw=f"coalesce(element.order, {struct_of(**{name: f'element.`{name}`' for name in ORDER_FIELDS})})",
         ),
     )
     read = unwrapped.select(
@@ -150,38 +53,26 @@ def order_copies(polls: DataFrame) -> DataFrame:
             account_id=entity_id("raw.customer.id", "customer"),
             status=or_empty("lower(coalesce(raw.status, raw.deliveryStatus))"),
             delivery_status=filled_or("coalesce(raw.deliveryStatus, raw.status)", UNKNOWN),
-            gross=nonzero_or(number("coalesce(raw.sum, raw.subtotal, raw.total)"), _total(_ITEMS, _ITEM_GROSS)),
+            gross=nonzero_or(number("coalesce(raw.sum, raw.subtotal, raw.total)"), order_entries.items_gross()),
             discount=nonzero_or(
-                f"abs({number('coalesce(raw.discountsSum, raw.discountSum)')})", _total(_DISCOUNTS, _DISCOUNT_AMOUNT)
+                f"abs({number('coalesce(raw.discountsSum, raw.discountSum)')})", order_entries.discounts_amount()
             ),
-            **{column: instant(_time_text(column)) for column in _TIME_FIELDS},
+            **{column: instant(_time_text(column)) for column in TIME_FIELDS},
         ),
     )
     return read.select(
         "poll_id", "fetched_at", "position", "order_id", "phone_hash", "account_id", "status", "delivery_status",
-        *_TIME_FIELDS,
-        *named(**_header(), **_customer(), **_delivery(), items=_items(), payments=_payments(), discounts=_discounts()),
+        *TIME_FIELDS,
+        *named(**_header(), **_customer(), **_delivery()),
+        *named(items=order_entries.items(), payments=order_entries.payments(), discounts=order_entries.discounts()),
     )
 
 
 ORDER_FEED = Feed(ORDER_SYSTEM, ("deliveries",), order_copies)
 
-_ITEMS = objects("raw.items")
-_DISCOUNTS = objects("coalesce(raw.discounts, raw.discountsInfo)")
-_ITEM_QUANTITY = number("coalesce(entry.amount, entry.quantity)")
-_ITEM_GROSS = nonzero_or(
-    number("coalesce(entry.sum, entry.total)"),
-    number(f"try_cast(entry.price AS decimal(21,9)) * try_cast({_ITEM_QUANTITY} AS decimal(18,9))"),
-)
-_DISCOUNT_AMOUNT = f"abs({number('coalesce(entry.sum, entry.amount)')})"
-
-
-def _total(entries: str, amount: str) -> str:
-    return f"aggregate({entries}, CAST(0 AS {EXACT}), (total, entry) -> try_cast(total + {amount} AS {EXACT}))"
-
 
 def _time_text(column: str) -> str:
-    return f"coalesce({', '.join(f'raw.{spelling}' for spelling in _TIME_FIELDS[column])})"
+    return f"coalesce({', '.join(f'raw.{spelling}' for spelling in TIME_FIELDS[column])})"
 
 
 def _header() -> dict[str, str]:
@@ -235,68 +126,3 @@ def _delivery() -> dict[str, str]:
         "courier_name": or_empty("coalesce(raw.courierInfo.name, raw.courierInfo.courier.name)"),
         "external_courier_service": or_empty("raw.externalCourierService.name"),
     }
-
-
-def _items() -> str:
-    """The order's lines. A missing net or discount is inferred from the other; amounts are rounded last."""
-    name = "coalesce(entry.name, entry.product.name)"
-    product_text = filled("coalesce(entry.productId, entry.product.id, entry.positionId)")
-    stated = struct_of(
-        item="entry",
-        name=f"coalesce({filled(name)}, {product_text}, '{UNKNOWN}')",
-        product_id=let(
-            "product_text",
-            f"coalesce({product_text}, {filled_or(name, UNKNOWN)})",
-            entity_id("product_text", "product"),
-        ),
-        quantity=_ITEM_QUANTITY,
-        gross=_ITEM_GROSS,
-        discount=f"abs({number('entry.discountSum')})",
-        net=number("entry.resultSum"),
-    )
-    is_discount_implied = "line.discount = 0 AND line.gross <> 0 AND line.net <> 0 AND line.gross > line.net"
-    line = struct_of(
-        order_item_id=uuid_or_derived(
-            "line.item.positionId", "order_item", "order_id", "line.product_id", "CAST(place AS string)"
-        ),
-        product_id="line.product_id",
-        product_name="line.name",
-        category_name=or_empty("line.item.product.category.name"),
-        size_name=or_empty("line.item.size.name"),
-        quantity=finished("line.quantity", "decimal(14,3)"),
-        unit_price=finished("line.item.price"),
-        gross_revenue=finished("line.gross"),
-        discount_sum=finished(f"IF({is_discount_implied}, line.gross - line.net, line.discount)"),
-        net_revenue=finished("IF(line.net <> 0, line.net, greatest(line.gross - line.discount, 0))"),
-        cost_sum=finished("line.item.cost"),
-        is_deleted=f"{flag('line.item.deleted')} OR lower(line.item.status) <=> 'deleted'",
-        is_modifier="lower(line.item.type) <=> 'modifier'",
-        item_status=or_empty("line.item.status"),
-    )
-    return f"transform(transform({_ITEMS}, entry -> {stated}), (line, place) -> {line})"
-
-
-def _payments() -> str:
-    payment = struct_of(
-        payment_id=uuid_or_derived("entry.id", "payment", "order_id", "CAST(place AS string)"),
-        payment_type=or_empty("coalesce(entry.paymentType.name, entry.type)"),
-        payment_group=or_empty("coalesce(entry.paymentType.kind, entry.group)"),
-        payment_sum=finished("coalesce(entry.sum, entry.amount)"),
-        is_prepay=flag("entry.isPrepay"),
-        is_external=flag("entry.isExternal"),
-        is_fiscalized_externally=flag("entry.isFiscalizedExternally"),
-        is_processed_externally=flag("entry.isProcessedExternally"),
-    )
-    return f"transform({objects('raw.payments')}, (entry, place) -> {payment})"
-
-
-def _discounts() -> str:
-    name = filled_or("coalesce(entry.name, entry.discountType.name)", UNKNOWN)
-    discount = struct_of(
-        discount_id=uuid_or_derived("entry.id", "discount", "order_id", "CAST(place AS string)"),
-        discount_name=name,
-        discount_type=or_empty("coalesce(entry.type, entry.discountType.type)"),
-        discount_sum=finished(_DISCOUNT_AMOUNT),
-        is_manual=f"{flag('entry.isManual')} OR {contains_any(name, MANUAL_DISCOUNT_STEMS)}",
-    )
-    return f"transform({_DISCOUNTS}, (entry, place) -> {discount})"

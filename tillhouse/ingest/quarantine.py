@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.payloads import record, with_body
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import utc_date
-from tillhouse.ingest.order_copies import ORDER_FEED, order_id_text, with_order_list
+from tillhouse.ingest.order_copies import ORDER_FEED
+from tillhouse.ingest.order_payloads import order_id_text, with_order_list
 from tillhouse.ingest.polls import REPORT_SYSTEM, Feed, LoadStep, load_parsed
 from tillhouse.ingest.report_rows import row_date, with_entries
 from tillhouse.operators.merge import insert_new

@@ -23,6 +23,8 @@ CUSTOMER_ATTRIBUTES = (
     "gender", "customer_type", "in_blacklist", "blacklist_reason",
 )
 
+# The history of a customer with more orders than this is numbered hour by hour, in many tasks.
+BUSY_CUSTOMER_ORDERS = 1_000
 # What puts a customer's orders in sequence.
 ORDER_SEQUENCE = f"struct(business_date, {ORDER_TIME}, order_id)"
 
@@ -46,6 +48,7 @@ def customer_orders(warehouse: Warehouse, window: DateWindow) -> DataFrame:
         sums={"orders": "1", "revenue": "net_revenue"},
         minima={"first_day": "business_date"},
         maxima={"day": "business_date"},
+        slice_above=BUSY_CUSTOMER_ORDERS,
     )
     return sequenced.select(
         *columns,

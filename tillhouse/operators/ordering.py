@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named
+from tillhouse.operators.relations import null_safe_join
 from tillhouse.sources.scratch import materialized
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-_COMBINED = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
+# Each measure's aggregate function and value, by name.
+_Measures = Mapping[str, tuple[str, str]]
+_COMBINED = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
 def running_totals(
@@ -24,33 +25,57 @@ def running_totals(
     sums: Mapping[str, str] | None = None,
     minima: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
+    slice_above: int = 0,
 ) -> DataFrame:
     """Add ``NAME_before`` and ``NAME_overall`` for each measure: over earlier rows and the whole group.
 
-    A plain window would give a group that holds a third of the table to one task. Instead each group
-    is cut into consecutive slices, ordered by ``slice_by``, and ``order_by`` orders the rows within
-    a slice. One window runs inside each slice and another over the slices' totals, so a task sees
-    either one slice or one row per slice. Without earlier rows a sum is 0 and an extreme is null.
+    A group's rows are ordered by ``slice_by`` and then by ``order_by``. Without earlier rows a sum is
+    0 and an extreme is null.
+
+    A plain window would give a group that holds a third of the table to one task, so groups are cut
+    into slices instead. That takes more shuffles. Where nearly all groups are small, ``slice_above``
+    limits it to those with more rows than that, and the others get the plain window.
     """
     requested = {"sum": sums or {}, "min": minima or {}, "max": maxima or {}}
     measures = {name: (function, value) for function, values in requested.items() for name, value in values.items()}
-    sliced = rows.selectExpr(
-        "*", f"struct(struct({', '.join(group_by) or 0}) AS owner, struct({', '.join(slice_by)}) AS place) AS _slice"
-    )
-    within = f"PARTITION BY _slice ORDER BY {', '.join(order_by)}"
-    across = "PARTITION BY _slice.owner ORDER BY _slice.place"
-
-    totals, carried, local, before = {}, {}, {}, {}
+    if not slice_above:
+        return _in_slices(rows, group_by, slice_by, order_by, measures)
+    large = materialized(rows.groupBy(*group_by).count().where(f"count > {slice_above}").drop("count"))
+    if large.isEmpty():
+        return _in_one_window(rows, group_by, [*slice_by, *order_by], measures)
+    of_small, of_large = (null_safe_join(rows, large, group_by, how) for how in ("left_anti", "left_semi"))
+    whole = _in_one_window(of_small, group_by, [*slice_by, *order_by], measures)
+    return whole.unionByName(_in_slices(of_large, group_by, slice_by, order_by, measures))
+
+
+def _in_one_window(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], measures: _Measures) -> DataFrame:
+    window = f"PARTITION BY {', '.join(group_by)} ORDER BY {', '.join(order_by)} ROWS BETWEEN UNBOUNDED PRECEDING"
+    columns = {}
     for name, (function, value) in measures.items():
-        totals[f"_total_{name}"] = f"{function}({value})"
-        carried[f"_carried_{name}"] = f"{function}(_total_{name}) OVER ({across} {_EARLIER})"
-        carried[f"{name}_overall"] = f"{function}(_total_{name}) OVER ({across} {_ALL})"
-        local[f"_local_{name}"] = f"{function}({value}) OVER ({within} {_EARLIER})"
-        before[f"{name}_before"] = _COMBINED[function].format(f"_carried_{name}", f"_local_{name}")
-
-    offsets = sliced.groupBy("_slice").agg(*named(**totals)).select("_slice", *named(**carried))
-    joined = sliced.select("*", *named(**local)).join(offsets, "_slice")
-    return joined.select(*rows.columns, *named(**before), *(f"{name}_overall" for name in measures))
+        before = f"{function}({value}) OVER ({window} AND 1 PRECEDING)"
+        columns[f"{name}_before"] = f"coalesce({before}, 0)" if function == "sum" else before
+        columns[f"{name}_overall"] = f"{function}({value}) OVER ({window} AND UNBOUNDED FOLLOWING)"
+    return rows.select("*", *named(**columns))
+
+
+def _in_slices(
+    rows: DataFrame, group_by: Sequence[str], slice_by: Sequence[str], order_by: Sequence[str], measures: _Measures
+) -> DataFrame:
+    """One window runs inside each slice and another over the slices' totals, and their results are combined."""
+    owner, place = ", ".join(group_by) or "0", ", ".join(slice_by)
+    sliced = rows.selectExpr("*", f"struct(struct({owner}) AS owner, struct({place}) AS place) AS _slice")
+    inside = _in_one_window(sliced, ["_slice"], order_by, {f"_inside_{name}": measures[name] for name in measures})
+    totals = sliced.groupBy("_slice").agg(
+        *named(**{f"_total_{name}": f"{function}({value})" for name, (function, value) in measures.items()})
+    )
+    of_totals = {name: (function, f"_total_{name}") for name, (function, _) in measures.items()}
+    across = _in_one_window(totals, ["_slice.owner"], ["_slice.place"], of_totals)
+    before = {
+        f"{name}_before": _COMBINED[function].format(f"{name}_before", f"_inside_{name}_before")
+        for name, (function, _) in measures.items()
+    }
+    overall = [f"{name}_overall" for name in measures]
+    return inside.join(across, "_slice").select(*rows.columns, *named(**before), *overall)
 
 
 def magnitude_slice(amount: str) -> str:

@@ -9,12 +9,9 @@ write at once on a file system with atomic renames, such as HDFS; elsewhere, run
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 from threading import RLock
 from uuid import uuid4
@@ -23,8 +20,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.date_ranges import ALL_DATES, DateSet, DateWindow, Days, month_end
+from tillhouse.functions.date_ranges import ALL_DATES, DateSet, DateWindow, Days
 from tillhouse.session import configure
+from tillhouse.sources.commits import Commits, ConflictError, TableVersion
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table
@@ -35,28 +33,6 @@ CONCURRENT_STEPS = 8
 ATTEMPTS = 5
 
 
-class ConflictError(RuntimeError):
-    """Another job changed a table that this one was about to publish. Running it again is safe."""
-
-
-@dataclass(frozen=True)
-class _Version:
-    """The schema and the folders of one written table."""
-
-    schema: dict
-    period: str | None
-    folders: list[str]
-
-    def holding(self, days: Days) -> list[str]:
-        if self.period is None:
-            return self.folders
-        return [folder for folder in self.folders if days.overlaps(*self.bounds(folder))]
-
-    def bounds(self, folder: str) -> tuple[date, date]:
-        start = date.fromisoformat(folder.rpartition("=")[2])
-        return start, {"day": start, "month": month_end(start), "year": date(start.year, 12, 31)}[self.period]
-
-
 class Warehouse:
     """The tables written under ``root``, on top of the read-only ``NAME.parquet`` tables in ``source``.
 
@@ -74,9 +50,8 @@ class Warehouse:
         if self.source and not self.source.exists():
             raise FileNotFoundError(source)
         self._chosen_period = period
-        self._commit_number = 0
-        self._committed: dict[str, _Version] = {}
-        self._pending: dict[str, _Version] | None = None
+        self._commits = Commits(self.root / "commits")
+        self._pending: dict[str, TableVersion] | None = None
         self._turns: dict[str, RLock] = {}
 
     @classmethod
@@ -148,23 +123,23 @@ class Warehouse:
         if self._pending is not None:
             yield
             return
-        self._catch_up()
+        self._commits.catch_up()
         self._pending = {}
         try:
             yield
-            self._commit(self._pending)
+            self._commits.commit(self._pending)
         finally:
             self._pending = None
 
     def retrying(self, step: Callable[[], object]) -> None:
         """Run a step as a transaction, and run it again if another job overtakes it."""
-        for attempts_left in reversed(range(ATTEMPTS)):
+        for attempt in range(1, ATTEMPTS + 1):
             try:
                 with self.transaction():
                     step()
                 return
             except ConflictError:
-                if not attempts_left:
+                if attempt == ATTEMPTS:
                     raise
 
     @contextmanager
@@ -187,9 +162,9 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The folders that the latest commit does not use. They can go once no job or reader is running."""
-        self._catch_up()
-        used = {folder for version in self._committed.values() for folder in version.folders}
-        writes = [f"{name}/{write}" for name in self._committed for write in (self.root / name).names()]
+        self._commits.catch_up()
+        used = {folder for version in self._commits.tables.values() for folder in version.folders}
+        writes = [f"{name}/{write}" for name in self._commits.tables for write in (self.root / name).names()]
         partly_used = {folder.rpartition("/")[0] for folder in used}.intersection(writes)
         periods = [f"{write}/{period}" for write in partly_used for period in (self.root / write).names()]
         return sorted((self.root / folder).uri for folder in {*writes, *periods} - used - partly_used)
@@ -198,15 +173,15 @@ class Warehouse:
     def _default_period(self) -> str:
         if self._chosen_period or not self.source:
             return self._chosen_period or "day"
-        size = self.source.size()
-        return next(period for period, least_size in PERIODS.items() if size >= least_size)
+        in_use = {version.period for version in self._commits.tables.values()}
+        return next(period for period, least in PERIODS.items() if period in in_use or self.source.size() >= least)
 
-    def _version(self, table: Table) -> _Version | None:
+    def _version(self, table: Table) -> TableVersion | None:
         if self._pending is None:
-            self._catch_up()
-        return (self._pending or {}).get(table.name) or self._committed.get(table.name)
+            self._commits.catch_up()
+        return (self._pending or {}).get(table.name) or self._commits.tables.get(table.name)
 
-    def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
+    def _scan(self, version: TableVersion, folders: list[str]) -> DataFrame:
         return self._parquet(StructType.fromJson(version.schema), [self.root / folder for folder in folders])
 
     def _parquet(self, schema: StructType | str, locations: list[Location]) -> DataFrame:
@@ -228,37 +203,8 @@ class Warehouse:
         else:
             rows.write.parquet(target.uri)
             written = [name]
-        change = {table.name: _Version(rows.schema.jsonValue(), period, [*kept, *written])}
+        change = {table.name: TableVersion(rows.schema.jsonValue(), period, [*kept, *written])}
         if self._pending is None:
-            self._commit(change)
+            self._commits.commit(change)
         else:
             self._pending.update(change)
-
-    def _commit_file(self, number: int) -> Location:
-        return self.root / f"commits/{number:012d}.json"
-
-    def _catch_up(self) -> None:
-        """Load the latest commit. Commits are numbered without gaps, so a few probes find it."""
-        latest, stride = self._commit_number, 1
-        while stride:
-            if self._commit_file(latest + stride).exists():
-                latest, stride = latest + stride, stride * 2
-            else:
-                stride //= 2
-        if latest != self._commit_number:
-            listed = json.loads(self._commit_file(latest).read_text())
-            self._committed = {name: _Version(**version) for name, version in listed.items()}
-            self._commit_number = latest
-
-    def _commit(self, written: dict[str, _Version]) -> None:
-        based_on = self._committed
-        changes = {name: version for name, version in written.items() if version != based_on.get(name)}
-        while changes:
-            self._catch_up()
-            if overtaken := [name for name in changes if self._committed.get(name) != based_on.get(name)]:
-                raise ConflictError(f"another job changed {', '.join(overtaken)} in the meantime")
-            tables = {**self._committed, **changes}
-            listed = json.dumps({name: vars(version) for name, version in tables.items()})
-            if self._commit_file(self._commit_number + 1).create_text(listed):
-                self._commit_number, self._committed = self._commit_number + 1, tables
-                return
