@@ -46,8 +46,8 @@ def test_padding_takes_no_position(spark):
 def test_amounts_are_exact_and_go_half_away_from_zero(spark):
     cases = {"2.675": "2.68", '"-0.005"': "-0.01", "1e2": "100", '"12.50"': "12.5"}
     cases["123456789012.345"] = "123456789012.35"
-    cases |= dict.fromkeys(['"1,5"', '""', "null", "true", "[1]", "1e30"], "0")
-    assert read_values(spark, cases, payloads.finished("body.value")) == [Decimal(value) for value in cases.values()]
+    cases |= dict.fromkeys(['"1,5"', '""', "null", "true", "[1]", "1e30", "1e999", '"1e-999999999"'], "0")
+    assert read_values(spark, cases, payloads.amount("body.value")) == [Decimal(value) for value in cases.values()]
 
 
 def test_flags(spark):

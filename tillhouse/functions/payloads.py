@@ -17,6 +17,7 @@ TEXT = "string"
 # A flag keeps its JSON type, because the number 2 sets it and the text "2" does not.
 FLAG = "variant"
 EXACT = "decimal(34,18)"
+STORED_MONEY = "decimal(14,2)"
 
 # The words that set a flag.
 _TRUE_WORDS = ("1", "true", "yes", "y", "on")
@@ -25,6 +26,7 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 )
 
+_NUMBER = r"[+-]?\d+(\.\d+)?(E-?\d{1,3})?"
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
@@ -69,9 +71,17 @@ def objects(entries: str) -> str:
     return f"coalesce(filter({entries}, candidate -> candidate IS NOT NULL), array())"
 
 
-def number(text: str) -> str:
-    """A number as an unrounded decimal; 0 if it is missing or unreadable."""
-    return f"coalesce(try_cast({text} AS {EXACT}), 0)"
+def number(text: str, data_type: str = EXACT) -> str:
+    """A number as a decimal, by default unrounded; 0 if it is missing or unreadable.
+
+    The text is checked first because even Spark's lenient cast hangs on a huge negative exponent.
+    """
+    return finished(rf"CASE WHEN {text} RLIKE r'^{_NUMBER}\z' THEN {text} END", data_type)
+
+
+def amount(text: str) -> str:
+    """A number as it is stored in the facts."""
+    return number(text, STORED_MONEY)
 
 
 def nonzero_or(value: str, fallback: str) -> str:
@@ -79,8 +89,8 @@ def nonzero_or(value: str, fallback: str) -> str:
     return let("stated", value, f"IF(stated <> 0, stated, {fallback})")
 
 
-def finished(value: str, data_type: str = "decimal(14,2)") -> str:
-    """A number in the type it is stored in; 0 if it is too large, like any unreadable number."""
+def finished(value: str, data_type: str = STORED_MONEY) -> str:
+    """A computed number in the type it is stored in; 0 if it is too large, like any unreadable number."""
     return f"coalesce(try_cast({value} AS {data_type}), CAST(0 AS {data_type}))"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.ids import entity_id
-from tillhouse.functions.payloads import FLAG, finished, flag, list_of, number, objects, record, with_body
+from tillhouse.functions.payloads import FLAG, amount, flag, list_of, number, objects, record, with_body
 from tillhouse.functions.sql import literal, named, struct_of
 from tillhouse.functions.text import filled, filled_or, or_empty
 from tillhouse.functions.times import epoch_hour
@@ -49,7 +49,7 @@ def catalogs(polls: DataFrame) -> DataFrame:
         name=filled("dish.name"),
         category_id=entity_id(category, "category"),
         category_name=f"coalesce({filled('dish.categoryName')}, {listed_name}, '')",
-        cost_price=finished("coalesce(dish.cost, dish.costPrice)"),
+        cost_price=amount("coalesce(dish.cost, dish.costPrice)"),
         sku=or_empty("coalesce(dish.sku, dish.article)"),
         is_deleted=flag("dish.isDeleted"),
         offers=_offers(),
@@ -113,7 +113,7 @@ def price_records(parsed: DataFrame) -> DataFrame:
         "organization_id",
         "offer.price_category",
         "offer.size_name",
-        *named(price=finished("offer.price"), updated_at="fetched_at", age=age_of("position", "place")),
+        *named(price=amount("offer.price"), updated_at="fetched_at", age=age_of("position", "place")),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.ids import derived_id, entity_id, uuid_or_derived
-from tillhouse.functions.payloads import finished, flag, instant, nonzero_or, number, written_date
+from tillhouse.functions.payloads import amount, finished, flag, instant, nonzero_or, number, written_date
 from tillhouse.functions.sql import named, one_of, struct_of
 from tillhouse.functions.text import UNKNOWN, filled, filled_or, or_empty, trimmed
 from tillhouse.ingest import order_entries
@@ -89,9 +89,9 @@ def _header() -> dict[str, str]:
         "net_revenue": finished(
             nonzero_or(number("coalesce(raw.resultSum, raw.total, raw.sum)"), "greatest(gross - discount, 0)")
         ),
-        "refund_sum": f"abs({finished('coalesce(raw.refundSum, raw.refundAmount)')})",
-        "tips_sum": finished("raw.tips.sum"),
-        "processed_payments_sum": finished("raw.processedPaymentsSum"),
+        "refund_sum": f"abs({amount('coalesce(raw.refundSum, raw.refundAmount)')})",
+        "tips_sum": amount("raw.tips.sum"),
+        "processed_payments_sum": amount("raw.processedPaymentsSum"),
         "guests_count": f"nullif(try_cast({number('raw.guestsInfo.count')} AS int), 0)",
         "operator_source_id": "raw.operator.id",
         "operator_name": or_empty("raw.operator.name"),
@@ -112,6 +112,10 @@ def _customer() -> dict[str, str]:
     }
 
 
+def _degrees(text: str) -> str:
+    return f"nullif({number(text, 'decimal(12,8)')}, 0)"
+
+
 def _delivery() -> dict[str, str]:
     address, coordinates = "raw.deliveryPoint.address", "raw.deliveryPoint.coordinates"
     return {
@@ -120,8 +124,8 @@ def _delivery() -> dict[str, str]:
         "is_late": "coalesce(closed_at > complete_before, false)",
         "is_active": one_of("lower(delivery_status)", ACTIVE_STATUSES),
         "address_text": or_empty(f"coalesce({address}.fullAddress, {address}.street.name, {address}.city)"),
-        "latitude": f"nullif(try_cast({coordinates}.latitude AS decimal(12,8)), 0)",
-        "longitude": f"nullif(try_cast({coordinates}.longitude AS decimal(12,8)), 0)",
+        "latitude": _degrees(f"{coordinates}.latitude"),
+        "longitude": _degrees(f"{coordinates}.longitude"),
         "courier_source_id": "coalesce(raw.courierInfo.id, raw.courierInfo.courier.id)",
         "courier_name": or_empty("coalesce(raw.courierInfo.name, raw.courierInfo.courier.name)"),
         "external_courier_service": or_empty("raw.externalCourierService.name"),

@@ -7,7 +7,7 @@ An entry without a UUID of its own gets one from its order and its place in the
 from __future__ import annotations
 
 from tillhouse.functions.ids import entity_id, uuid_or_derived
-from tillhouse.functions.payloads import EXACT, finished, flag, nonzero_or, number, objects
+from tillhouse.functions.payloads import EXACT, amount, finished, flag, nonzero_or, number, objects
 from tillhouse.functions.sql import let, struct_of
 from tillhouse.functions.text import UNKNOWN, contains_any, filled, filled_or, or_empty
 
@@ -16,10 +16,11 @@ MANUAL_DISCOUNT_STEMS = ("ручн", "свобод")
 
 _ITEMS = objects("raw.items")
 _DISCOUNTS = objects("coalesce(raw.discounts, raw.discountsInfo)")
-_ITEM_QUANTITY = number("coalesce(entry.amount, entry.quantity)")
+_ITEM_QUANTITY = "coalesce(entry.amount, entry.quantity)"
+# The factors are narrower than other numbers so that their product keeps its decimal places.
 _ITEM_GROSS = nonzero_or(
     number("coalesce(entry.sum, entry.total)"),
-    number(f"try_cast(entry.price AS decimal(21,9)) * try_cast({_ITEM_QUANTITY} AS decimal(18,9))"),
+    finished(f"{number('entry.price', 'decimal(21,9)')} * {number(_ITEM_QUANTITY, 'decimal(18,9)')}", EXACT),
 )
 _DISCOUNT_AMOUNT = f"abs({number('coalesce(entry.sum, entry.amount)')})"
 
@@ -36,7 +37,7 @@ def items() -> str:
             f"coalesce({product_text}, {filled_or(name, UNKNOWN)})",
             entity_id("product_text", "product"),
         ),
-        quantity=_ITEM_QUANTITY,
+        quantity=number(_ITEM_QUANTITY),
         gross=_ITEM_GROSS,
         discount=f"abs({number('entry.discountSum')})",
         net=number("entry.resultSum"),
@@ -51,11 +52,11 @@ def items() -> str:
         category_name=or_empty("line.item.product.category.name"),
         size_name=or_empty("line.item.size.name"),
         quantity=finished("line.quantity", "decimal(14,3)"),
-        unit_price=finished("line.item.price"),
+        unit_price=amount("line.item.price"),
         gross_revenue=finished("line.gross"),
         discount_sum=finished(f"IF({is_discount_implied}, line.gross - line.net, line.discount)"),
         net_revenue=finished("IF(line.net <> 0, line.net, greatest(line.gross - line.discount, 0))"),
-        cost_sum=finished("line.item.cost"),
+        cost_sum=amount("line.item.cost"),
         is_deleted=f"{flag('line.item.deleted')} OR lower(line.item.status) <=> 'deleted'",
         is_modifier="lower(line.item.type) <=> 'modifier'",
         item_status=or_empty("line.item.status"),
@@ -69,7 +70,7 @@ def payments() -> str:
         payment_id=uuid_or_derived("entry.id", "payment", "order_id", "CAST(place AS string)"),
         payment_type=or_empty("coalesce(entry.paymentType.name, entry.type)"),
         payment_group=or_empty("coalesce(entry.paymentType.kind, entry.group)"),
-        payment_sum=finished("coalesce(entry.sum, entry.amount)"),
+        payment_sum=amount("coalesce(entry.sum, entry.amount)"),
         is_prepay=flag("entry.isPrepay"),
         is_external=flag("entry.isExternal"),
         is_fiscalized_externally=flag("entry.isFiscalizedExternally"),
@@ -101,5 +102,5 @@ def discounts_amount() -> str:
     return _total(_DISCOUNTS, _DISCOUNT_AMOUNT)
 
 
-def _total(entries: str, amount: str) -> str:
-    return f"aggregate({entries}, CAST(0 AS {EXACT}), (total, entry) -> try_cast(total + {amount} AS {EXACT}))"
+def _total(entries: str, value: str) -> str:
+    return f"aggregate({entries}, CAST(0 AS {EXACT}), (total, entry) -> try_cast(total + {value} AS {EXACT}))"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.amounts import MONEY, QUANTITY
 from tillhouse.functions.ids import uuid_or_derived
-from tillhouse.functions.payloads import finished, leading_date, list_of, number, objects, record, with_body
+from tillhouse.functions.payloads import leading_date, list_of, number, objects, record, with_body
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.text import UNKNOWN, filled, filled_or, or_empty, trimmed
 from tillhouse.ingest.polls import REPORT_SYSTEM, Feed
@@ -78,8 +78,8 @@ def report_rows(polls: DataFrame) -> DataFrame:
             product_name=f"coalesce({filled('entry.DishName')}, {filled_or('entry.DishId', UNKNOWN)})",
             category_name=or_empty("entry.DishCategory"),
             orders_count=f"CAST({number('entry.`UniqOrderId.OrdersCount`')} AS bigint)",
-            items_qty=finished("entry.DishAmountInt", QUANTITY),
-            **{column: finished(f"entry.`{field}`", MONEY) for column, field in _MONEY_FIELDS.items()},
+            items_qty=number("entry.DishAmountInt", QUANTITY),
+            **{column: number(f"entry.`{field}`", MONEY) for column, field in _MONEY_FIELDS.items()},
         ),
     )
 
