@@ -14,6 +14,7 @@ from tillhouse.marts import customers
 from tillhouse.marts.delivery import DELIVERY_MAP
 from tillhouse.marts.departments import COMBINED_SALES
 from tillhouse.marts.sales import DAILY_SALES, PAYMENT_MIX
+from tillhouse.operators import ordering
 from tillhouse.plans.refresh import HISTORY_MARTS
 from tillhouse.quality.checksums import CHECKSUMS, content_digest
 from tillhouse.quality.queries import load_checksums
@@ -38,7 +39,7 @@ def test_a_window_refresh_gives_that_part_of_a_full_one(warehouse, mart):
 
 def test_busy_customers_are_numbered_like_any_other(warehouse, monkeypatch):
     in_one_window = rows_of(customers.CUSTOMER_ORDERS.rows(warehouse))
-    monkeypatch.setattr(customers, "BUSY_CUSTOMER_ORDERS", 3)
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", 3)
     assert_rows(customers.CUSTOMER_ORDERS.rows(warehouse), in_one_window)
 
 

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.support.plain_graphs import components, tree_figures
 from tests.support.results import assert_rows, grouped, rows_of
+from tillhouse.operators import ordering
 from tillhouse.operators.graphs import connected_components, roll_up_tree
-from tillhouse.operators.ordering import magnitude_slice, numbered, running_totals
+from tillhouse.operators.ordering import numbered, running_totals
 from tillhouse.operators.percentiles import totals_with_percentiles
 
 
-@pytest.mark.parametrize("slice_above", [0, 50, 1_000])
-def test_running_totals_equal_a_plain_window(spark, slice_above):
+@pytest.mark.parametrize("rows_per_window", [1, 30, 1_000])
+def test_running_totals_equal_a_plain_window(spark, monkeypatch, rows_per_window):
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", rows_per_window)
     rows = spark.range(600).selectExpr(
         "id",
         "CASE WHEN id < 300 THEN 0 WHEN id < 400 THEN NULL ELSE id % 50 END AS owner",
@@ -24,12 +26,10 @@ def test_running_totals_equal_a_plain_window(spark, slice_above):
     actual = running_totals(
         rows,
         group_by=["owner"],
-        slice_by=[magnitude_slice("amount")],
         order_by=["amount", "id"],
         sums={"spent": "amount"},
         minima={"earliest": "id"},
         maxima={"latest": "id"},
-        slice_above=slice_above,
     )
     earlier = "OVER (PARTITION BY owner ORDER BY amount, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     expected = rows.selectExpr(

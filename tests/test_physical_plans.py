@@ -33,13 +33,13 @@ def plan_of(capsys):
 
 @pytest.fixture(scope="module")
 def lopsided(spark, tmp_path_factory):
-    """A warehouse in which one customer placed half of all orders, and all of those on a single day."""
+    """A warehouse in which one customer placed half of all orders, and all of those at the same moment."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("lopsided")), period="month")
     rows = spark.range(24_000).selectExpr(
         "md5(string(id)) AS order_id",
         "IF(id % 2 = 0, 'placeholder', string(id)) AS customer_id",
         "DATE '2025-06-01' - int(id % 2 * id % 300) AS business_date",
-        "timestamp_seconds(id * 3) AS updated_at",
+        "timestamp_seconds(id % 2 * id) AS updated_at",
     )
     warehouse.append(ORDERS, rows)
     warehouse.append(ORDERS, rows.withColumn("order_id", F.reverse("order_id")))

@@ -15,7 +15,7 @@ from tillhouse.functions.times import days_until
 from tillhouse.marts.clock import latest_day
 from tillhouse.marts.customers import CUSTOMER_PROFILES, ORDER_SEQUENCE, identified_orders
 from tillhouse.marts.mart import with_branch_name
-from tillhouse.operators.ordering import magnitude_slice, running_totals
+from tillhouse.operators.ordering import running_totals
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import CUSTOMERS, ORDER_ITEMS, PRODUCTS
 from tillhouse.sources.warehouse import Warehouse
@@ -46,10 +46,9 @@ def rfm_scores(warehouse: Warehouse) -> DataFrame:
 def _score_thresholds(customers: DataFrame) -> dict[str, list]:
     """The exact least merit that earns each score above 1: a dozen numbers in place of three global sorts."""
     merits = ", ".join(f"'{score}', CAST({merit} AS decimal(21,2))" for score, merit in _MERITS.items())
-    histogram = customers.selectExpr(f"stack(3, {merits}) AS (score, merit)").groupBy("score", "merit").count()
-    ranked = running_totals(
-        histogram, group_by=["score"], slice_by=[magnitude_slice("merit")], order_by=["merit"], sums={"people": "count"}
-    )
+    values = customers.selectExpr(f"stack({len(_MERITS)}, {merits}) AS (score, merit)")
+    histogram = materialized(values.groupBy("score", "merit").count())
+    ranked = running_totals(histogram, group_by=["score"], order_by=["merit"], sums={"people": "count"})
     least_merits = {
         f"level_{level}": f"min(merit) FILTER (WHERE {SCORE_LEVELS} * people_before >= {level} * people_overall)"
         for level in range(1, SCORE_LEVELS)

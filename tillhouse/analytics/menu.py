@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import money, money_sum, or_zero, quantity_sum, share_of
 from tillhouse.functions.sql import literal, named
@@ -14,7 +15,7 @@ from tillhouse.ingest.stop_lists import STOP_KEY
 from tillhouse.marts.mart import with_catalog_names
 from tillhouse.operators.graphs import roll_up_tree
 from tillhouse.operators.merge import latest_per_key
-from tillhouse.operators.ordering import magnitude_slice, running_totals
+from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.relations import union_all
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import ORDER_ITEMS, PRODUCTS, STOPS
@@ -47,11 +48,7 @@ def abc_xyz_classes(warehouse: Warehouse) -> DataFrame:
         )
     )
     ranked = running_totals(
-        materialized(products),
-        group_by=(),
-        slice_by=[magnitude_slice("-net_revenue")],
-        order_by=["net_revenue DESC", "product_id"],
-        sums={"products": "1", "revenue": "net_revenue"},
+        products, order_by=[F.desc("net_revenue"), "product_id"], sums={"products": "1", "revenue": "net_revenue"}
     )
     # The squared variation is spread / demand², which lets the classes be decided in exact decimals.
     spread = f"({DEMAND_WEEKS} * squares - demand * demand)"

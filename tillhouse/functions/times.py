@@ -47,11 +47,6 @@ def local_hour(timestamp: str) -> str:
     return _hour_at(timestamp, LOCAL_OFFSET_HOURS)
 
 
-def epoch_hour(timestamp: str) -> str:
-    """Whole hours since 1970."""
-    return f"floor(unix_seconds({timestamp}) / 3600)"
-
-
 def month_start(day: str) -> str:
     """The first day of the month."""
     return f"trunc({day}, 'month')"

@@ -8,11 +8,9 @@ from tillhouse.functions.ids import entity_id
 from tillhouse.functions.payloads import FLAG, amount, flag, list_of, number, objects, record, with_body
 from tillhouse.functions.sql import literal, named, struct_of
 from tillhouse.functions.text import filled, filled_or, or_empty
-from tillhouse.functions.times import epoch_hour
 from tillhouse.ingest.polls import ORDER_SYSTEM, Feed, Loader
 from tillhouse.operators.merge import MergeRules, age_of
 from tillhouse.operators.ordering import running_totals
-from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import PRODUCTS, Table
 
 DISH_CATEGORIES = Table("dim_categories", ("category_id",))
@@ -127,9 +125,7 @@ def probe_catalogs(polls: DataFrame, preferred_branch: str | None = None) -> Dat
         polls = polls if preferred.isEmpty() else preferred
     dishes = "CASE WHEN NOT is_broken THEN CAST(size(dishes) AS bigint) END"
     probes = running_totals(
-        materialized(CATALOG_FEED.parse(polls).select(*_POLL, *named(dishes=dishes)).distinct()),
-        group_by=(),
-        slice_by=[epoch_hour("fetched_at")],
+        CATALOG_FEED.parse(polls).select(*_POLL, *named(dishes=dishes)).distinct(),
         order_by=["fetched_at", "poll_id"],
         sums={"probes": "1", "successes": "IF(dishes > 0, 1, 0)"},
     )

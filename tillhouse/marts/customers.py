@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.amounts import money, money_per, money_sum, or_zero, share_of
 from tillhouse.functions.date_ranges import ALL_DATES, DateWindow
 from tillhouse.functions.sql import named
-from tillhouse.functions.times import ORDER_TIME, days_until, epoch_hour, month_start
+from tillhouse.functions.times import ORDER_TIME, days_until, month_start
 from tillhouse.marts.clock import latest_day
 from tillhouse.marts.mart import Mart, whole_history
 from tillhouse.operators.ordering import running_totals
@@ -23,8 +23,6 @@ CUSTOMER_ATTRIBUTES = (
     "gender", "customer_type", "in_blacklist", "blacklist_reason",
 )
 
-# The history of a customer with more orders than this is numbered hour by hour, in many tasks.
-BUSY_CUSTOMER_ORDERS = 1_000
 # What puts a customer's orders in sequence.
 ORDER_SEQUENCE = f"struct(business_date, {ORDER_TIME}, order_id)"
 
@@ -43,12 +41,10 @@ def customer_orders(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     sequenced = running_totals(
         identified_orders(warehouse, window).select(*columns, *named(order_time=ORDER_TIME)),
         group_by=["customer_id"],
-        slice_by=["business_date", epoch_hour("order_time")],
-        order_by=["order_time", "order_id"],
+        order_by=["business_date", "order_time", "order_id"],
         sums={"orders": "1", "revenue": "net_revenue"},
         minima={"first_day": "business_date"},
         maxima={"day": "business_date"},
-        slice_above=BUSY_CUSTOMER_ORDERS,
     )
     return sequenced.select(
         *columns,

@@ -24,7 +24,7 @@ def forecast_branch_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def recommend_menu_items(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five untried products for each customer, learnt without the last four weeks so that these can judge them."""
+    """Five untried products for each customer, learnt without the last four weeks, which are held out."""
     warehouse = Warehouse.temporary(spark, sf_dir)
     training = DateWindow(end=latest_day(warehouse) - timedelta(days=HELD_OUT_DAYS))
     return suggest_products(purchases(warehouse, training))

@@ -1,4 +1,4 @@
-"""Ranks and running totals that never sort a whole group in one task."""
+"""Ranks and running totals that never sort a large group in one task."""
 
 from __future__ import annotations
 
@@ -11,6 +11,10 @@ from tillhouse.functions.sql import named
 from tillhouse.operators.relations import null_safe_join
 from tillhouse.sources.scratch import materialized
 
+# The most rows of one group that a single task puts in order.
+ROWS_PER_WINDOW = 10_000
+
+Order = Sequence[str | Column]
 # Each measure's aggregate function and value, by name.
 _Measures = Mapping[str, tuple[str, str]]
 _COMBINED = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
@@ -19,52 +23,65 @@ _COMBINED = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"
 def running_totals(
     rows: DataFrame,
     *,
-    group_by: Sequence[str],
-    slice_by: Sequence[str],
-    order_by: Sequence[str],
+    group_by: Sequence[str] = (),
+    order_by: Order,
     sums: Mapping[str, str] | None = None,
     minima: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
-    slice_above: int = 0,
 ) -> DataFrame:
     """Add ``NAME_before`` and ``NAME_overall`` for each measure: over earlier rows and the whole group.
 
-    A group's rows are ordered by ``slice_by`` and then by ``order_by``. Without earlier rows a sum is
-    0 and an extreme is null.
-
-    A plain window would give a group that holds a third of the table to one task, so groups are cut
-    into slices instead. That takes more shuffles. Where nearly all groups are small, ``slice_above``
-    limits it to those with more rows than that, and the others get the plain window.
+    Without earlier rows a sum is 0 and an extreme is null. A plain window would give a group that
+    holds a third of the table to one task, so only groups that prove small get one. The others are
+    cut into slices.
     """
     requested = {"sum": sums or {}, "min": minima or {}, "max": maxima or {}}
     measures = {name: (function, value) for function, values in requested.items() for name, value in values.items()}
-    if not slice_above:
-        return _in_slices(rows, group_by, slice_by, order_by, measures)
-    large = materialized(rows.groupBy(*group_by).count().where(f"count > {slice_above}").drop("count"))
+    if not group_by:
+        return _in_slices(rows, group_by, order_by, measures)
+    large = rows.groupBy(*group_by).count().where(f"count > {ROWS_PER_WINDOW}").drop("count")
     if large.isEmpty():
-        return _in_one_window(rows, group_by, [*slice_by, *order_by], measures)
+        return _in_one_window(rows, group_by, order_by, measures)
+    large = materialized(large)
     of_small, of_large = (null_safe_join(rows, large, group_by, how) for how in ("left_anti", "left_semi"))
-    whole = _in_one_window(of_small, group_by, [*slice_by, *order_by], measures)
-    return whole.unionByName(_in_slices(of_large, group_by, slice_by, order_by, measures))
+    whole = _in_one_window(of_small, group_by, order_by, measures)
+    return whole.unionByName(_in_slices(of_large, group_by, order_by, measures))
+
+
+def numbered(rows: DataFrame, order: Order) -> DataFrame:
+    """All rows with their ``position`` from 1."""
+    ranked = running_totals(rows, order_by=order, sums={"rows": "1"})
+    return ranked.select(*rows.columns, *named(position="rows_before + 1"))
+
+
+def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
+    """The first ``limit`` rows with their ``position`` from 1. Each task passes on only its own best."""
+    return rows.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def _in_one_window(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], measures: _Measures) -> DataFrame:
-    window = f"PARTITION BY {', '.join(group_by)} ORDER BY {', '.join(order_by)} ROWS BETWEEN UNBOUNDED PRECEDING"
+def _in_one_window(rows: DataFrame, group_by: Sequence[str], order_by: Order, measures: _Measures) -> DataFrame:
+    window = Window.partitionBy(*group_by).orderBy(*order_by)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = {}
     for name, (function, value) in measures.items():
-        before = f"{function}({value}) OVER ({window} AND 1 PRECEDING)"
-        columns[f"{name}_before"] = f"coalesce({before}, 0)" if function == "sum" else before
-        columns[f"{name}_overall"] = f"{function}({value}) OVER ({window} AND UNBOUNDED FOLLOWING)"
-    return rows.select("*", *named(**columns))
+        measure = F.expr(f"{function}({value})")
+        before = measure.over(earlier)
+        columns[f"{name}_before"] = F.coalesce(before, F.lit(0)) if function == "sum" else before
+        columns[f"{name}_overall"] = measure.over(everything)
+    return rows.withColumns(columns)
 
 
-def _in_slices(
-    rows: DataFrame, group_by: Sequence[str], slice_by: Sequence[str], order_by: Sequence[str], measures: _Measures
-) -> DataFrame:
-    """One window runs inside each slice and another over the slices' totals, and their results are combined."""
-    owner, place = ", ".join(group_by) or "0", ", ".join(slice_by)
-    sliced = rows.selectExpr("*", f"struct(struct({owner}) AS owner, struct({place}) AS place) AS _slice")
-    inside = _in_one_window(sliced, ["_slice"], order_by, {f"_inside_{name}": measures[name] for name in measures})
+def _in_slices(rows: DataFrame, group_by: Sequence[str], order_by: Order, measures: _Measures) -> DataFrame:
+    """One window runs inside each slice and another over the slices' totals, and their results are combined.
+
+    After a distributed sort, Spark's row ids rise with the order, so a range of ids is a slice of
+    bounded size however the values are spread. The ids are written down so that no retry changes them.
+    """
+    marked = materialized(rows.orderBy(*group_by, *order_by).withColumn("_mark", F.monotonically_increasing_id()))
+    owner = f"struct({', '.join(group_by) or 0})"
+    sliced = marked.select("*", *named(_slice=f"struct({owner} AS owner, _mark DIV {ROWS_PER_WINDOW} AS place)"))
+    inside = _in_one_window(sliced, ["_slice"], ["_mark"], {f"_inside_{name}": measures[name] for name in measures})
     totals = sliced.groupBy("_slice").agg(
         *named(**{f"_total_{name}": f"{function}({value})" for name, (function, value) in measures.items()})
     )
@@ -76,24 +93,3 @@ def _in_slices(
     }
     overall = [f"{name}_overall" for name in measures]
     return inside.join(across, "_slice").select(*rows.columns, *named(**before), *overall)
-
-
-def magnitude_slice(amount: str) -> str:
-    """A slice number that never falls as the amount rises. All of ``decimal(18,2)`` takes under 20,000."""
-    return f"CAST(signum({amount}) * floor(256 * log1p(abs(CAST({amount} AS double)))) AS int)"
-
-
-def top(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
-    """The first ``limit`` rows with their ``position`` from 1. Each task passes on only its own best."""
-    return rows.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
-
-
-def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """All rows with their ``position`` from 1, by a distributed sort.
-
-    The ids that Spark hands out after the sort rise with the order but leave gaps between
-    partitions. They are written down once, so that a retried task cannot change them, and ranked.
-    """
-    marked = materialized(rows.orderBy(*order).withColumn("_mark", F.monotonically_increasing_id()))
-    ranked = running_totals(marked, group_by=(), slice_by=["_mark DIV 1000000"], order_by=["_mark"], sums={"rows": "1"})
-    return ranked.select(*rows.columns, *named(position="rows_before + 1"))

@@ -33,7 +33,7 @@ def delivery_alerts(deliveries: DataFrame) -> DataFrame:
 
 
 def update_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Merge a batch of delivery rows, the latest update of each run counting, and judge their days anew."""
+    """Merge a batch of delivery rows, the latest update of each run counting, and check their days anew."""
     age = named(age=age_of(fetched_at="updated_at", poll_id="0"))
     records = batch.select(*DELIVERIES.key, *BRANCH_DAY, "delivery_minutes", "is_late", *age)
     days = upsert(warehouse, LIVE_DELIVERIES, records)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import literal, named, one_of
-from tillhouse.functions.times import epoch_hour, utc_date
+from tillhouse.functions.times import utc_date
 from tillhouse.ingest.polls import order_source_polls
 from tillhouse.ingest.quarantine import validate_and_load
 from tillhouse.ingest.stop_lists import STOP_LIST_FEED
@@ -37,7 +37,6 @@ INTERVALS = Table(
 )
 
 _STOP = ["organization_id", "product_id"]
-_SNAPSHOTS_PER_SLICE = 10_000
 
 
 def update_intervals(warehouse: Warehouse, stop_lists: DataFrame) -> None:
@@ -71,7 +70,6 @@ def _numbered_snapshots(warehouse: Warehouse, batch: DataFrame, tail: DateWindow
     ranked = running_totals(
         warehouse.read(SNAPSHOTS, tail).join(batch, "organization_id", "left_semi"),
         group_by=["organization_id"],
-        slice_by=[epoch_hour("fetched_at")],
         order_by=["fetched_at", "poll_id"],
         sums={"polls": "1"},
     )
@@ -98,13 +96,7 @@ def _changes(snapshots: DataFrame, carried: DataFrame) -> DataFrame:
 
 def _intervals(changes: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Entering and leaving alternate, so each leaving closes the change just before it."""
-    chained = running_totals(
-        changes,
-        group_by=_STOP,
-        slice_by=[f"number DIV {_SNAPSHOTS_PER_SLICE}"],
-        order_by=["number"],
-        maxima={"number": "number"},
-    )
+    chained = running_totals(changes, group_by=_STOP, order_by=["number"], maxima={"number": "number"})
     runs = chained.groupBy(*_STOP, *named(first_snapshot="IF(is_start, number, number_before)")).agg(
         *named(
             first_poll_id="max(poll_id) FILTER (WHERE is_start)",
