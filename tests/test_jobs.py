@@ -13,6 +13,7 @@ from tillhouse.ingest.branches import BranchSelection
 from tillhouse.ingest.catalog import PRICES
 from tillhouse.ingest.order_facts import load_orders
 from tillhouse.ingest.report_marts import REPORT_MARTS, REPORTED_DAILY_SALES
+from tillhouse.marts.sales import DAILY_SALES
 from tillhouse.plans import order_backfill, queries, refresh, report_backfill, sync
 from tillhouse.quality.queries import check_reload_stability
 from tillhouse.quality.run_log import RUNS, latest_runs
@@ -24,6 +25,11 @@ ENTRY_KINDS = ("item", "payment", "discount")
 SOURCE_DAY = ("business_date", "organization_id", "order_source")
 
 
+def poll_days(folder):
+    polls = polls_of(folder, "deliveries")
+    return {poll["poll_id"]: (poll["window_from"] or poll["fetched_at"]).astimezone(LOCAL).date() for poll in polls}
+
+
 def branch_counters(folder):
     copies, orders = (grouped(rows, "organization_id") for rows in (order_copies(folder), merged_orders(folder)))
     for branch, polls in grouped(polls_of(folder, "deliveries"), "org_filter").items():
@@ -64,6 +70,17 @@ def test_a_catalog_run_loads_only_the_catalogs_of_the_selected_branches(warehous
     assert not warehouse.is_written(REPORTED_DAILY_SALES.table)
 
 
+def test_a_first_run_of_a_window_builds_whole_marts_and_can_replace_children(warehouse, awkward):
+    window = DateWindow(start=date(2025, 6, 18))
+    sync.sync(warehouse, sync.SyncOptions(window, catalog=False, reports=False, replace_children=True))
+    assert total(rows_of(DAILY_SALES.rows(warehouse)), "orders_count") == warehouse.read(ORDERS).count()
+    in_window = {poll_id for poll_id, day in poll_days(awkward).items() if day >= window.start}
+    newest = {copy["order_id"]: copy for copy in order_copies(awkward) if copy["poll_id"] in in_window}
+    listed = {(order_id, one["payment_id"]) for order_id, copy in newest.items() for one in copy["payments"]}
+    payments = warehouse.read(inputs.PAYMENTS).select("order_id", "payment_id").collect()
+    assert {tuple(payment) for payment in payments if payment.order_id in newest} == listed
+
+
 def test_a_failed_run_publishes_only_its_error(warehouse):
     def failing_step(warehouse, copies):
         raise OSError("no space left")
@@ -188,8 +205,7 @@ def test_a_chunk_shorter_than_a_day_is_rejected(warehouse, backfill):
 
 
 def test_order_backfill(spark, tables):
-    polls = polls_of(tables, "deliveries")
-    days = {poll["poll_id"]: (poll["window_from"] or poll["fetched_at"]).astimezone(LOCAL).date() for poll in polls}
+    days = poll_days(tables)
     known, expected = {order["order_id"] for order in stored(tables, ORDERS)}, []
     for start, end in chunks(days.values()):
         poll_ids = {poll_id for poll_id, day in days.items() if start <= day <= end}

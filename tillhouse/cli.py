@@ -55,7 +55,8 @@ def _sync(warehouse: Warehouse, options: argparse.Namespace) -> None:
         for part in ("catalog", "operations", "reports")
     }
     branches = BranchSelection(*options.branches) if options.branches else ALL_BRANCHES
-    chosen = sync.SyncOptions(_window(options), branches, fetched_since=options.fetched_since, **parts)
+    switches = {"fetched_since": options.fetched_since, "replace_children": options.replace_children, **parts}
+    chosen = sync.SyncOptions(_window(options), branches, **switches)
     print(json.dumps(sync.sync(warehouse, chosen), indent=2))
 
 
@@ -174,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("sync", _sync, dated=True)
     load.add_argument("--branches", nargs=2, type=int, metavar=("FROM", "TO"), help="load these branch numbers only")
+    load.add_argument("--replace-children", action="store_true", help="remove what vanished from reloaded orders")
     parts = load.add_mutually_exclusive_group()
     parts.add_argument("--skip", nargs="+", choices=("catalog", "reports"), default=())
     parts.add_argument("--only", choices=("catalog", "reports"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.amounts import money_sum, or_zero
 from tillhouse.functions.sql import named
-from tillhouse.ingest.order_facts import load_discounts, load_order_items, load_payments
+from tillhouse.ingest.order_facts import ORDER_STEPS, load_discounts, load_order_items, load_payments
 from tillhouse.ingest.polls import Loader
 from tillhouse.operators.merge import age_of, latest_per_key, merge_records, touched_days, upsert
 from tillhouse.operators.relations import union_all
@@ -43,6 +43,10 @@ def replace_children(warehouse: Warehouse, copies: DataFrame) -> None:
             warehouse.together([log_reload, *(partial(_replace, warehouse, one, newest) for one in _CHILD_LOADERS)])
 
 
+# A whole order load that replaces children instead of merging them.
+REPLACING_ORDER_STEPS = (*(step for step in ORDER_STEPS if step not in _CHILD_LOADERS), replace_children)
+
+
 def reloaded_order_totals(warehouse: Warehouse) -> DataFrame:
     """Each reloaded order's row counts and sums as they now stand in the three tables."""
     reloaded = warehouse.read(RELOADED_ORDERS).select("order_id", "removed_rows")

@@ -37,8 +37,12 @@ HISTORY_MARTS = {
 def refresh_history(
     warehouse: Warehouse, window: DateWindow = ALL_DATES, marts: Sequence[Mart] = tuple(HISTORY_MARTS)
 ) -> None:
-    """Rebuild the window's days of the daily marts, its months of the cohorts, and the customer marts in full."""
-    warehouse.together(partial(mart.refresh, warehouse, window) for mart in marts)
+    """Rebuild the window's days of the daily marts, its months of the cohorts, and the customer marts in full.
+
+    A mart that was never written is built in full, so that reports never see just one window of history.
+    """
+    windows = {mart: window if warehouse.is_written(mart.table) else ALL_DATES for mart in marts}
+    warehouse.together(partial(mart.refresh, warehouse, days) for mart, days in windows.items())
 
 
 def refresh_today(warehouse: Warehouse) -> DateWindow:

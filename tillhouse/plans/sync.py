@@ -20,6 +20,7 @@ from tillhouse.ingest.branches import ALL_BRANCHES, BRANCH_FEED, BranchSelection
 from tillhouse.ingest.catalog import CATALOG_FEED, CATALOG_STEPS
 from tillhouse.ingest.landing import RAW_PAYLOADS, land
 from tillhouse.ingest.menus import MENU_FEED, MENU_STEPS
+from tillhouse.ingest.order_children import REPLACING_ORDER_STEPS
 from tillhouse.ingest.order_copies import ORDER_FEED
 from tillhouse.ingest.order_facts import ORDER_STEPS
 from tillhouse.ingest.polls import ORDER_SYSTEM, REPORT_SYSTEM, Feed, LoadStep, asked_about, load_parsed, read_polls
@@ -52,6 +53,7 @@ class SyncOptions:
     the days of the marts to refresh. The branch selection applies to polls that ask about a branch.
     ``operations`` stands for orders, menus and stop lists, and the marts built from them. A scheduled
     run sets ``fetched_since`` to leave older polls unread; polls can arrive days late, so leave a margin.
+    With ``replace_children``, lines, payments and discounts that vanished from an order are removed.
     """
 
     window: DateWindow = ALL_DATES
@@ -60,6 +62,7 @@ class SyncOptions:
     operations: bool = True
     reports: bool = True
     fetched_since: date | None = None
+    replace_children: bool = False
 
     @classmethod
     def only_catalog(cls, branches: BranchSelection = ALL_BRANCHES) -> SyncOptions:
@@ -126,7 +129,8 @@ def _chosen_polls(warehouse: Warehouse, options: SyncOptions) -> DataFrame:
         CATALOG_FEED.condition: options.catalog,
         ORDER_FEED.condition: options.operations and asked_about(options.window),
     }
-    kinds[f"NOT ({' OR '.join(kinds)})"] = options.operations
+    all_others = f"NOT ({' OR '.join(kinds)})"
+    kinds[all_others] = options.operations
     is_wanted = " OR ".join(f"{kind} AND {wanted}" for kind, wanted in kinds.items())
     polls = read_polls(warehouse, options.fetched_since).where(is_wanted)
     if options.branches.select_all:
@@ -142,7 +146,8 @@ def _load(warehouse: Warehouse, polls: DataFrame, options: SyncOptions) -> None:
 
     loads = [partial(land, warehouse, polls), partial(quarantine, warehouse, polls)]
     if options.operations:
-        loads.append(partial(load, ORDER_FEED, (*ORDER_STEPS, _count_copies)))
+        order_steps = REPLACING_ORDER_STEPS if options.replace_children else ORDER_STEPS
+        loads.append(partial(load, ORDER_FEED, (*order_steps, _count_copies)))
         loads += [partial(load, MENU_FEED, MENU_STEPS), partial(load, STOP_LIST_FEED, [add_stops])]
     if options.catalog:
         loads.append(partial(load, CATALOG_FEED, CATALOG_STEPS))
@@ -159,15 +164,16 @@ def _count_copies(warehouse: Warehouse, copies: DataFrame) -> None:
 
 
 def _refresh(warehouse: Warehouse, options: SyncOptions) -> None:
-    refreshes = []
-    if options.operations:
-        refreshes += [partial(refresh_history, warehouse, options.window), partial(refresh_today, warehouse)]
+    marts = [*HISTORY_MARTS] if options.operations else []
     if options.reports:
-        refreshes.append(partial(REPORTED_BRANCH_KPI.refresh, warehouse, options.window))
+        marts.append(REPORTED_BRANCH_KPI)
     # The combined mart is started by a run that loads both sources, and from then on follows either.
     sources = (options.operations, options.reports)
     if all(sources) or (any(sources) and warehouse.is_written(COMBINED_SALES.table)):
-        refreshes.append(partial(COMBINED_SALES.refresh, warehouse, options.window))
+        marts.append(COMBINED_SALES)
+    refreshes = [partial(refresh_history, warehouse, options.window, marts)]
+    if options.operations:
+        refreshes.append(partial(refresh_today, warehouse))
     warehouse.together(refreshes)
 
 
