@@ -173,6 +173,20 @@ def test_a_day_without_any_trade_is_an_anomaly_for_a_busy_branch(spark, tmp_path
     }
 
 
+def test_steady_growth_is_part_of_the_normal(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), period="month")
+    days = spark.range(140).selectExpr("id AS day", "explode(sequence(1, int(200 * pow(1.007, id)))) AS number")
+    orders = days.selectExpr(
+        "DATE '2025-01-06' + int(day) AS business_date",
+        "'growing' AS organization_id",
+        "CAST(100 + number % 7 * 50 AS decimal(14,2)) AS net_revenue",
+    )
+    warehouse.replace(ORDERS, orders)
+    rows = branch_anomalies(warehouse).where("metric = 'orders' AND business_date >= DATE '2025-04-01'").collect()
+    assert len(rows) > 50
+    assert all(row.expected == pytest.approx(row.observed, rel=0.03) for row in rows)
+
+
 @pytest.mark.parametrize(("late_return_rate", "expected_loss"), [(0.3, 200 * 100), (0.5, 0)])
 def test_the_cost_of_lateness_is_recovered_despite_a_confounder(spark, late_return_rate, expected_loss):
     # Regulars always return and are never late; newcomers return at 50% unless lateness puts them off.

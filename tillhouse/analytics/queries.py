@@ -59,7 +59,7 @@ def deleted_items_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stop_list_lost_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The revenue that each stop cost, judged by the product's recent sales."""
+    """The revenue that each stop cost, estimated from the product's recent sales."""
     return menu.stop_costs(Warehouse.temporary(spark, sf_dir))
 
 

@@ -1,9 +1,9 @@
 """Days on which a branch departs from its own normal.
 
-A branch's normal is learnt from its previous eight weeks and the chain's weekly pattern. Small
-branches have few orders a day, so each metric is judged by a noise model that suits it, and the
-departure is put on one scale: the signed root of the deviance, which reads like a z-score. Where
-a branch's past scores varied more than chance explains, its new ones are scaled down to match.
+A branch's normal is learnt from its previous eight weeks, and scaled by the chain's weekly pattern
+and recent growth. Small branches have few orders a day, so each metric gets a noise model that suits
+it, and the departure is put on one scale: the signed root of the deviance, which reads like a z-score.
+Where a branch's past scores varied more than chance explains, its new ones are scaled down to match.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from tillhouse.sources.tables import DELIVERIES, LOSSES, ORDERS
 from tillhouse.sources.warehouse import Warehouse
 
 BASELINE_DAYS = 56
+CHAIN_LEVEL_DAYS = 14
 MIN_BASELINE_DAYS = 14
 MIN_BASELINE_ORDERS = 10
 ANOMALY_SCORE = 3.5
@@ -35,9 +36,8 @@ def branch_anomalies(warehouse: Warehouse, threshold: float = ANOMALY_SCORE) ->
     """One row per finished branch day and metric: observed, expected, score, and whether it is an anomaly."""
     branch = f"OVER (PARTITION BY organization_id {_BASELINE})"
     days = _branch_days(warehouse, DateWindow(end=latest_day(warehouse) - timedelta(days=1)))
-    weekdays = days.groupBy("weekday").agg(*named(pattern="(sum(orders) + 1) / count(*)"))
     learnt = (
-        days.join(weekdays, "weekday")
+        days.join(_chain_pattern(days), "business_date")
         .select("*", *named(past_days=f"count(*) {branch}"))
         .select("*", *named(**{f"past_{total}": f"sum({total}) {branch}" for total in (*_TOTALS, "pattern")}))
         .where(f"past_days >= {MIN_BASELINE_DAYS} AND past_orders >= {MIN_BASELINE_ORDERS}")
@@ -45,11 +45,11 @@ def branch_anomalies(warehouse: Warehouse, threshold: float = ANOMALY_SCORE) ->
     metrics = _metrics()
     listed = ", ".join(f"{literal(name)}, {', '.join(parts)}" for name, parts in metrics.items())
     each_metric = f"stack({len(metrics)}, {listed}) AS (metric, observed, expected, deviance)"
-    judged = learnt.selectExpr(*BRANCH_DAY, each_metric)
+    compared = learnt.selectExpr(*BRANCH_DAY, each_metric)
     # The spread comes from the mean absolute score, which one incident inflates less than a variance.
     past = f"OVER (PARTITION BY organization_id, metric {_BASELINE})"
     dispersion = f"greatest(1, pi() / 2 * pow(avg(sqrt(greatest(deviance, 0))) {past}, 2))"
-    scored = judged.where("observed IS NOT NULL AND deviance IS NOT NULL").select(
+    scored = compared.where("observed IS NOT NULL AND deviance IS NOT NULL").select(
         "*", *named(score=f"round(signum(observed - expected) * sqrt(greatest(deviance, 0) / {dispersion}), 4)")
     )
     return scored.select(
@@ -76,7 +76,15 @@ def _branch_days(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     ]
     totals = {total: f"CAST({or_zero(f'sum({total})')} AS double)" for total in _TOTALS}
     days = union_all(parts).where("organization_id IS NOT NULL").groupBy(*BRANCH_DAY)
-    return materialized(days.agg(*named(weekday="weekday(business_date)", **totals)))
+    return materialized(days.agg(*named(**totals)))
+
+
+def _chain_pattern(days: DataFrame) -> DataFrame:
+    """How busy each day should be, up to a constant: its weekday's weight times the chain's level before it."""
+    chain = days.groupBy("business_date").agg(*named(per_branch="(sum(orders) + 1) / count(*)"))
+    weekday = "avg(per_branch) OVER (PARTITION BY weekday(business_date))"
+    level = f"avg(per_branch) OVER (ORDER BY business_date ROWS BETWEEN {CHAIN_LEVEL_DAYS} PRECEDING AND 1 PRECEDING)"
+    return chain.select("business_date", *named(pattern=f"{weekday} * coalesce({level}, per_branch)"))
 
 
 def _metrics() -> dict[str, tuple[str, str, str]]:
