@@ -13,6 +13,7 @@ from tillhouse.operators import ordering
 from tillhouse.operators.graphs import connected_components, roll_up_tree
 from tillhouse.operators.ordering import numbered, running_totals
 from tillhouse.operators.percentiles import totals_with_percentiles
+from tillhouse.operators.relations import skewed_join
 
 
 @pytest.mark.parametrize("rows_per_window", [1, 30, 1_000])
@@ -92,3 +93,10 @@ def test_tree_roll_up(spark, parents):
     rows = [(node, parent, amounts[node]) for node, parent in parents.items()]
     nodes = spark.createDataFrame(rows, "node int, parent int, amount decimal(18,2)")
     assert_rows(roll_up_tree(nodes), tree_figures(parents, amounts))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_skewed_join_equals_a_plain_one(spark, how):
+    rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
+    assert_rows(skewed_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))

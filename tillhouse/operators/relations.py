@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it holds more than one in this many rows, so there are never more hot keys than this.
+MAX_HOT_KEYS = 50_000
+# A key with fewer rows burdens no task, however small the table is.
+MIN_HOT_ROWS = 100
 # An input below this size per core is split into too few scan tasks to keep the cores busy.
 _NARROW_SCAN_BYTES_PER_CORE = 8 << 20
 # Less input than this is not worth a task of its own.
@@ -26,6 +30,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def skewed_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, counts: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join to a ``lookup`` with one narrow row per key, in which no hot key is shuffled.
+
+    The lookup rows of the hot keys, ``MAX_HOT_KEYS`` at most, are broadcast; the other keys meet in
+    an ordinary join. ``counts`` has each key's ``count`` of rows, where the caller already knows it.
+    Both sides are read more than once, so they should be cheap to read.
+    """
+    keys = list(keys)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    least = F.greatest(counts.agg(F.sum("count")).scalar() / MAX_HOT_KEYS, F.lit(MIN_HOT_ROWS))
+    hot = F.broadcast(counts.where(F.col("count") > least).select(*keys))
+    of_hot, of_others = (null_safe_join(rows, hot, keys, part) for part in ("left_semi", "left_anti"))
+    hot_lookup = F.broadcast(null_safe_join(lookup, hot, keys, "left_semi"))
+    return of_hot.join(hot_lookup, keys, how).unionByName(of_others.join(lookup, keys, how))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
 
