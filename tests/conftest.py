@@ -30,6 +30,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,4 +52,4 @@ def tables(request: pytest.FixtureRequest, data_dir: Path) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path, awkward: str) -> Warehouse:
     """An empty warehouse on top of the awkward tables."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), awkward, period="month")
+    return Warehouse(spark, str(tmp_path / "warehouse"), awkward, period="month", shards=4)

@@ -26,8 +26,13 @@ def merged_orders(folder: str) -> list[Row]:
 
 def orders_with_codes(folder: str) -> list[Row]:
     """The stored orders with their branches' department codes."""
+    return with_codes(folder, ORDERS)
+
+
+def with_codes(folder: str, table: Table) -> list[Row]:
+    """The stored rows of a table with their branches' department codes."""
     codes = {row["organization_id"]: (row["organization_code"] or "").strip() for row in stored(folder, BRANCHES)}
-    return [{**order, "department_code": codes.get(order["organization_id"], "")} for order in stored(folder, ORDERS)]
+    return [{**row, "department_code": codes.get(row["organization_id"], "")} for row in stored(folder, table)]
 
 
 def stop_snapshots(folder: str) -> list[Row]:

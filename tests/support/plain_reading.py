@@ -245,6 +245,7 @@ def report_rows(folder: str, *reports: str) -> Iterator[Row]:
                 "department_name": text(entry.get("Department")).strip(),
                 "label": _label(poll["dataset"], entry),
                 "product_name": text(entry.get("DishName")) or text(entry.get("DishId")) or "unknown",
+                "dish_name": text(entry.get("DishName")),
                 "category_name": text(entry.get("DishCategory")),
                 "orders_count": int(number(entry.get("UniqOrderId.OrdersCount"))),
                 "items_qty": rounded(number(entry.get("DishAmountInt")), 3),
@@ -257,8 +258,10 @@ def report_rows(folder: str, *reports: str) -> Iterator[Row]:
 
 
 def current_rows(folder: str, *reports: str) -> list[Row]:
+    """The newest version of each row, oldest first."""
     key = ("report", "business_date", "department_code", "department_name", "label")
-    return list({tuple(row[part] for part in key): row for row in report_rows(folder, *reports)}.values())
+    newest = {tuple(row[part] for part in key): (age, row) for age, row in enumerate(report_rows(folder, *reports))}
+    return [row for _, row in sorted(newest.values())]
 
 
 def _label(report: str, entry: dict) -> str:

@@ -1,13 +1,21 @@
-"""A business without any data yet can run every query."""
+"""A business without any data yet can run every query, and gets its declared columns."""
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.support.awkward_tables import write_table
+from tests.support.interfaces import query_columns
 from tests.support.results import all_queries, results_of
 from tillhouse.sources.tables import INPUTS
 
 # The queries that have a fixed set of rows, and how many.
-FIXED_ROWS = {"refresh_marts": 9, "check_duplicate_keys": 8, "period_dashboard": 4, "preset_revenue_summaries": 1}
+FIXED_ROWS = {
+    "refresh_marts": 9,
+    "check_duplicate_keys": 8,
+    "period_dashboard": 4,
+    "dashboard_report_first": 5,
+    "preset_revenue_summaries": 1,
+}
 
 
 @pytest.fixture(scope="module")
@@ -20,4 +28,6 @@ def results(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", all_queries())
 def test_query_on_empty_tables(results, name):
-    assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)
+    result = results[name].result()
+    assert result.num_rows == FIXED_ROWS.get(name, 0)
+    assert [(one.name, one.dataType.simpleString()) for one in from_arrow_schema(result.schema)] == query_columns(name)

@@ -31,6 +31,7 @@ def test_only_one_complete_json_value_is_unbroken(spark):
     # The corrupted payloads are made up for the test.
     broken = ["", " ", '{"a": "x"', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]}', "{'a': 1}", '{"a": NaN}']
     broken += ['{"a": 01}', '{"b": "raw\nbreak"}', '{"a": 1,}', "<html>"]
+    broken += ['{"a": 1}],"x":[1', '{"a": 1},{"_seal": "guess"}]}', '[1],"x":2']
     polls = spark.createDataFrame([(text,) for text in sound + broken], "payload string")
     rows = payloads.with_body(polls, payloads.record("a")).collect()
     assert [row.payload for row in rows if row.is_broken] == broken
@@ -46,10 +47,21 @@ def test_padding_takes_no_position(spark):
 def test_amounts_are_exact_and_go_half_away_from_zero(spark):
     cases = {"2.675": "2.68", '"-0.005"': "-0.01", "1e2": "100", '"12.50"': "12.5"}
     cases["123456789012.345"] = "123456789012.35"
+    cases |= {'"1e2"': "100", '"1E+2"': "100", "2674999999999999999e-18": "2.67"}
+    cases |= dict.fromkeys(["2.674999999999999999", "2.67499999999999999999999", '"2.67499999999999999999"'], "2.67")
     cases |= dict.fromkeys(['"1,5"', '""', "null", "true", "[1]", "1e30", "1e999", '"1e-999999999"'], "0")
     assert read_values(spark, cases, payloads.amount("body.value")) == [Decimal(value) for value in cases.values()]
 
 
+def test_long_numbers_are_exact_with_or_without_padding_and_texts_stay_as_they_are(spark):
+    entry = r'{"id": "say \"0.12345678901234567,\\", "sum": 2.674999999999999999}'
+    shape, first = payloads.list_of(payloads.record("id", "sum")), "body.value[0]"
+    read = f"struct({first}.id, {payloads.amount(f'{first}.sum')} AS sum)"
+    expected = {"id": 'say "0.12345678901234567,\\', "sum": Decimal("2.67")}
+    lists = [f"[{entry}]", f"[{entry}, 7]", f"[{entry}, {'{}, 1, ' * 50_000}{entry}]"]
+    assert read_values(spark, lists, read, shape) == [expected] * 3
+
+
 def test_flags(spark):
     yes, no = ["true", "2", "-0.5", '"1"', '" On "', '"Y"'], ["false", "0", "0.0", '"2"', '"t"', "null", "[]", "{}"]
     flags = read_values(spark, yes + no, payloads.flag("body.value"), payloads.FLAG)

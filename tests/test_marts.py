@@ -5,38 +5,63 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.interfaces import view_columns
 from tests.support.results import assert_rows, grouped, rows_of, stored, total
-from tillhouse import ALL_DATES, DateWindow
+from tillhouse import ALL_DATES, DateWindow, Warehouse
 from tillhouse.datasets import analysis
 from tillhouse.datasets.views import VIEWS, register_views
 from tillhouse.ingest.employees import EMPLOYEES
 from tillhouse.marts import customers
 from tillhouse.marts.delivery import DELIVERY_MAP
-from tillhouse.marts.departments import COMBINED_SALES
-from tillhouse.marts.sales import DAILY_SALES, PAYMENT_MIX
+from tillhouse.marts.report_first import COMBINED_MARTS
+from tillhouse.marts.sales import BRANCH_KPI, DAILY_SALES, PAYMENT_MIX
 from tillhouse.operators import ordering
 from tillhouse.plans.refresh import HISTORY_MARTS
 from tillhouse.quality.checksums import CHECKSUMS, content_digest
 from tillhouse.quality.queries import load_checksums
 from tillhouse.quality.reconciliation import SOURCE_RECONCILIATION
-from tillhouse.sources.tables import LOSSES, ORDER_ITEMS, ORDERS
+from tillhouse.sources.tables import DELIVERIES, LOSSES, ORDER_ITEMS, ORDERS
 
 WINDOW = DateWindow(date(2025, 5, 21), date(2025, 6, 11))
 
 
 @pytest.mark.parametrize(
     "mart",
-    [*HISTORY_MARTS, DELIVERY_MAP, PAYMENT_MIX, COMBINED_SALES, SOURCE_RECONCILIATION, CHECKSUMS],
+    [*HISTORY_MARTS, DELIVERY_MAP, PAYMENT_MIX, *COMBINED_MARTS, SOURCE_RECONCILIATION, CHECKSUMS],
     ids=lambda mart: mart.table.name,
 )
 def test_a_window_refresh_gives_that_part_of_a_full_one(warehouse, mart):
     whole = mart.build(warehouse, ALL_DATES)
+    warehouse.replace(mart.table, whole.limit(0))
     mart.refresh(warehouse, WINDOW)
     written = rows_of(warehouse.read(mart.table))
     assert_rows(written, whole.where(mart.scope(WINDOW).covers(mart.table.dated_by)))
     assert 0 < len(written) == len(grouped(written, *mart.table.key))
 
 
+def test_a_first_refresh_of_one_window_builds_the_whole_mart(warehouse):
+    DAILY_SALES.refresh(warehouse, WINDOW)
+    assert total(rows_of(DAILY_SALES.rows(warehouse)), "orders_count") == warehouse.read(ORDERS).count()
+
+
+def test_the_map_counts_every_delivery(warehouse):
+    assert total(rows_of(DELIVERY_MAP.rows(warehouse)), "delivery_orders") == warehouse.read(DELIVERIES).count()
+
+
+def test_a_sales_day_worked_by_hand(spark, tmp_path):
+    warehouse, day = Warehouse(spark, str(tmp_path)), "DATE '2025-06-01' AS business_date"
+    orders = "('a', false, 100, 10, 90), ('b', true, 50.01, 0, 50.01)"
+    columns = "order_id, is_cancelled, gross_revenue, discount_sum, net_revenue"
+    warehouse.append(ORDERS, spark.sql(f"SELECT *, {day} FROM VALUES {orders} AS t({columns})"))
+    lines = "('a', 2), ('a', 0.5), ('no such order', 7)"
+    warehouse.append(ORDER_ITEMS, spark.sql(f"SELECT *, {day} FROM VALUES {lines} AS t(order_id, quantity)"))
+    figures = {"orders_count": "2", "net_revenue": "140.01", "avg_check": "70.01", "items_qty": "2.500"}
+    figures |= {"discount_share": "0.066662", "cancel_rate": "0.500000", "organization_name": "unknown"}
+    (row,) = DAILY_SALES.rows(warehouse).collect()
+    assert {name: str(row[name]) for name in figures} == figures
+    assert str(BRANCH_KPI.rows(warehouse).first().health_score) == "83.00"
+
+
 def test_busy_customers_are_numbered_like_any_other(warehouse, monkeypatch):
     in_one_window = rows_of(customers.CUSTOMER_ORDERS.rows(warehouse))
     monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", 3)
@@ -52,7 +77,8 @@ def test_days_left_without_orders_vanish_and_days_outside_the_window_stay(wareho
 
 
 def test_publishing_a_window_writes_its_days_unless_lifetime_figures_depend_on_it(warehouse):
-    for dataset, days in ((analysis.PAYMENTS, WINDOW), (analysis.CUSTOMERS, ALL_DATES)):
+    for dataset, days in ((analysis.ORDERS, WINDOW), (analysis.PRODUCTS, WINDOW), (analysis.CUSTOMERS, ALL_DATES)):
+        warehouse.replace(dataset.table, dataset.rows(warehouse).limit(0))
         dataset.publish(warehouse, window=WINDOW)
         assert_rows(warehouse.read(dataset.table), dataset.rows(warehouse).where(days.covers("business_date")))
 
@@ -99,9 +125,9 @@ def test_a_digest_sees_every_change_but_not_the_order_of_rows(spark):
     assert len(set(digests.values())) == len(digests)
 
 
-def test_every_view_can_be_queried(warehouse):
+def test_every_view_has_rows_and_its_declared_columns(warehouse):
     register_views(warehouse)
-    assert len(VIEWS) == 31
+    assert {name: warehouse.spark.table(name).columns for name in VIEWS} == view_columns()
     assert [name for name in VIEWS if warehouse.spark.table(name).isEmpty()] == []
 
 

@@ -7,17 +7,21 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.metrics import measured
 from tillhouse import ALL_DATES, DateWindow, Warehouse
 from tillhouse.datasets import analysis
 from tillhouse.datasets.customer_products import CUSTOMER_SEGMENTS
+from tillhouse.datasets.lookups import with_line_names
 from tillhouse.datasets.views import VIEWS
 from tillhouse.ingest.order_copies import ORDER_FEED
 from tillhouse.ingest.order_facts import load_customers, load_losses, load_order_items, load_orders
 from tillhouse.ingest.polls import asked_about, read_polls
 from tillhouse.marts.customers import CUSTOMER_ORDERS
 from tillhouse.marts.sales import PRODUCT_SALES
+from tillhouse.operators.relations import skewed_join
 from tillhouse.reporting.builder import run_report
-from tillhouse.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDERS
+from tillhouse.session import overridden
+from tillhouse.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
 JUNE = DateWindow(date(2025, 6, 1), date(2025, 6, 30))
 
@@ -116,3 +120,34 @@ def test_a_hot_customer_is_split_in_the_join_to_a_large_customer_table(lopsided,
         orders = analysis.ORDERS.rows(lopsided, ["order_id", "phone_hash"])
         assert len(orders.collect()) == 48_000
         assert "skew=true" in plan_of(orders)
+
+
+def test_a_hot_product_is_split_in_the_join_to_a_large_product_table(spark, warehouse, plan_of):
+    warehouse.append(PRODUCTS, spark.range(5_000).selectExpr("string(id) AS product_id"))
+    names = ("md5(string(id)) AS product_name", "'' AS category_name")
+    lines = spark.range(24_000).selectExpr("string(id % 2 * id) AS product_id", *names)
+    with as_if_large(spark):
+        named = with_line_names(lines, warehouse)
+        assert len(named.collect()) == 24_000
+        assert "skew=true" in plan_of(named)
+
+
+def test_a_skewed_join_leaves_the_rows_of_a_hub_where_they_are(spark):
+    members = spark.range(0, 24_000, numPartitions=8).selectExpr("id % 2 * id AS hub")
+    with as_if_large(spark), overridden(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = skewed_join(members, spark.range(24_000).toDF("hub"), ["hub"])
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 24_000 and max(sizes) < 2_000
+
+
+def test_a_report_of_one_day_reads_one_partition(lopsided):
+    request = {"subject": "orders", "filters": [{"field": "business_date", "op": "eq", "value": "2025-03-02"}]}
+    in_march = lopsided.read(ORDERS, DateWindow(date(2025, 3, 1), date(2025, 3, 31))).count()
+    with overridden(lopsided.spark, {"spark.sql.parquet.filterPushdown": "false"}), measured(lopsided.spark) as totals:
+        assert len(run_report(lopsided, request).collect()) == 1
+    assert totals["inputRecords"] == in_march
+
+
+def test_a_window_cuts_the_parts_of_orders_before_they_are_summed(warehouse):
+    plan = analysis.ORDERS.rows(warehouse, ["payment_sum"], JUNE)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")

@@ -4,12 +4,18 @@ import hashlib
 import json
 from datetime import timedelta
 
+from tests.support.metrics import measured
 from tests.support.plain_reading import field, id_text, objects, order_list, polls, report_date
 from tests.support.results import assert_rows, grouped, rows_of
+from tillhouse import Warehouse
 from tillhouse.functions.content_hash import content_hash
 from tillhouse.ingest import landing, queries
+from tillhouse.ingest.order_copies import ORDER_FEED
+from tillhouse.ingest.order_facts import load_orders
 from tillhouse.ingest.polls import order_source_polls, read_polls, report_source_polls
-from tillhouse.ingest.quarantine import QUARANTINE, quarantine
+from tillhouse.ingest.quarantine import QUARANTINE, quarantine, validate_and_load
+from tillhouse.session import overridden
+from tillhouse.sources.tables import API_POLLS, ORDERS
 
 
 def canonical_hash(payload):
@@ -56,6 +62,46 @@ def test_landing_in_overlapping_batches_stores_each_payload_once(warehouse, awkw
     assert_rows(warehouse.read(QUARANTINE).select("source_system", "poll_id", "payload"), broken)
 
 
+def polled(spark, folder, payloads):
+    warehouse = Warehouse(spark, str(folder))
+    rows = spark.createDataFrame(list(enumerate(payloads)), "poll_id long, payload string")
+    asked = ("'deliveries' AS dataset", "'all' AS request_key", "timestamp_seconds(poll_id) AS fetched_at")
+    warehouse.append(API_POLLS, rows.selectExpr("*", *asked))
+    return warehouse
+
+
+def test_landing_and_loading_agree_on_what_is_broken_and_the_load_reads_each_poll_once(spark, tmp_path):
+    def nested(depth):
+        return f'{{"unused":{"[" * depth}{"]" * depth},"orders":[{{"id":"{depth}"}}]}}'
+
+    # The corrupted payloads are made up for the test.
+    payloads = [nested(900), '[{"id":"a"}]', nested(1100), '{"orders":[{"id":"c"}]}],"x":[1', '[{"id":"d"}],"x":1']
+    landed, loaded = (polled(spark, tmp_path / name, payloads) for name in ("landed", "loaded"))
+    landing.land(landed, read_polls(landed))
+    reads = spark.sparkContext.accumulator(0)
+    polls = read_polls(loaded)
+    counted = polls.mapInArrow(lambda batches: (reads.add(len(batch)) or batch for batch in batches), polls.schema)
+    validate_and_load(loaded, counted, ORDER_FEED, [load_orders])
+    assert reads.value == len(payloads)
+    assert landed.read(landing.RAW_PAYLOADS).count() == loaded.read(ORDERS).count() == 2
+    for warehouse in (landed, loaded):
+        assert sorted(row.poll_id for row in warehouse.read(QUARANTINE).collect()) == [2, 3, 4]
+
+
+def test_payloads_that_are_known_or_dropped_are_never_shuffled(spark, tmp_path):
+    size = 200_000
+    noise = [json.dumps(hashlib.shake_128(b"%d" % n).hexdigest(size // 2)) for n in range(20)]
+    warehouse = polled(spark, tmp_path, noise)
+    landing.land(warehouse, read_polls(warehouse))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with measured(spark) as of_landing:
+            landing.land(warehouse, read_polls(warehouse))
+        with measured(spark) as of_pruning:
+            landing.prune(warehouse, days=0)
+    assert of_landing["shuffleWriteBytes"] < size / 4
+    assert size / 2 < of_pruning["shuffleWriteBytes"] < 2 * size
+
+
 def problems(folder):
     for poll in polls(folder):
         problem, records = None, None

@@ -45,6 +45,13 @@ def test_payments(spark, tables):
     assert_rows(queries.load_report_payments(spark, tables), rows)
 
 
+def test_payment_classes_picked_by_hand(spark):
+    expected = {"Наличные": "cash", "VISA": "card", "Оплата онлайн": "online", "Яндекс Еда": "aggregator"}
+    expected |= {"Bonus card": "card", "Бонусы": "bonus", "Сертификат": "other", " ": "unknown"}
+    types = spark.createDataFrame([(name,) for name in expected], "name string")
+    assert dict(types.selectExpr("name", payment_class("name")).collect()) == expected
+
+
 def test_cashless_counts_as_cash_unless_it_gets_a_class_of_its_own(spark):
     classes = {"cashless": ("безнал",), **PAYMENT_CLASSES}
     row = spark.range(1).selectExpr(payment_class("'Безналичный'"), payment_class("'Безналичный'", classes)).first()

@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.plain_reading import current_rows
+from tests.support.plain_reading import STAFF_REPORTS, current_rows
 from tests.support.results import assert_rows, grouped, rows_of, stored, total
 from tillhouse import DateWindow
-from tillhouse.reporting import queries
+from tillhouse.marts.clock import loaded_days
+from tillhouse.marts.customers import CUSTOMER_ORDERS
+from tillhouse.reporting import dashboard, queries
 from tillhouse.reporting.builder import ReportRequest, run_report, run_report_cases
 from tillhouse.reporting.cube import cube_report
 from tillhouse.reporting.dashboard import clamp_period, headline_figures, quick_ranges
@@ -17,6 +19,7 @@ from tillhouse.reporting.saved import SAVED_REPORTS
 from tillhouse.reporting.segments import Segment, find_segment
 from tillhouse.reporting.sorting import sort_rows
 from tillhouse.reporting.subjects import SUBJECTS
+from tillhouse.sources import tables as inputs
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.tables import BRANCHES, ORDER_ITEMS, ORDERS, PRODUCTS
 
@@ -79,17 +82,40 @@ def test_filter_values_are_only_ever_values(warehouse, awkward):
 
 
 def test_cases_in_one_pass_equal_separate_reports(warehouse):
-    request = {"subject": "orders", "dimensions": ["status"], "order_by": "status", "order_dir": "ASC", "limit": 2}
+    request = {"subject": "orders", "dimensions": ["status"]}
     cases = {name: queries.FILTER_CASES[name] for name in ("contains", "and")}
     together = run_report_cases(warehouse, request, cases)
     for name, filters in cases.items():
-        assert_rows(run_report(warehouse, {**request, "filters": filters}), together.where(together.case_name == name))
+        alone = run_report(warehouse, {**request, "filters": filters}).drop("position")
+        assert_rows(alone, together.where(together.case_name == name))
 
 
-def test_the_overview_covers_every_subject(spark, awkward):
+def test_the_overview_adds_up_to_the_facts_of_every_subject(spark, awkward):
     values = grouped(rows_of(queries.report_builder_request(spark, awkward)), "subject", "metric")
     assert values.keys() == {(name, metric) for name in SUBJECTS for metric in queries.OVERVIEW[name][1:]}
-    assert total(values["sales", "net_revenue"], "value") == total(stored(awkward, ORDERS), "net_revenue")
+    orders = {order["order_id"]: order for order in stored(awkward, ORDERS)}
+    customers = {customer["customer_id"] for customer in stored(awkward, inputs.CUSTOMERS)}
+    lines = [line for line in stored(awkward, ORDER_ITEMS) if line["order_id"] in orders]
+    of_customers = [order for order in orders.values() if order["customer_id"] in customers]
+    expected = {
+        ("sales", "net_revenue"): total(orders.values(), "net_revenue"),
+        ("orders", "orders"): len(orders),
+        ("products", "net_revenue"): total(lines, "net_revenue"),
+        ("payments", "payment_sum"): total(stored(awkward, inputs.PAYMENTS), "payment_sum"),
+        ("discounts", "discount_sum"): total(stored(awkward, inputs.DISCOUNTS), "discount_sum"),
+        ("delivery", "deliveries"): len(stored(awkward, inputs.DELIVERIES)),
+        ("customers", "net_revenue"): total(of_customers, "net_revenue"),
+        ("operations", "operation_sum"): total(stored(awkward, inputs.LOSSES), "loss_sum"),
+        ("staff", "net_revenue"): total(current_rows(awkward, *STAFF_REPORTS), "net_revenue"),
+    }
+    assert {key: total(values[key], "value") for key in expected} == expected
+
+
+def test_the_dashboard_gives_the_same_figures_from_the_written_customer_sequence(warehouse):
+    periods = dashboard.quick_ranges(loaded_days(warehouse))
+    from_orders = rows_of(dashboard.headline_figures(warehouse, periods))
+    CUSTOMER_ORDERS.refresh(warehouse)
+    assert_rows(dashboard.headline_figures(warehouse, periods), from_orders)
 
 
 def test_dashboard_rankings(spark, tables):

@@ -1,9 +1,10 @@
-"""Every query that has a SQL statement returns the same columns, types and rows."""
+"""Every query that has a SQL statement returns the same columns, types and rows, and no query repeats a key."""
 
 import pyarrow as pa
 import pytest
 
-from tests.support.results import assert_rows, results_of, run_sql
+from tests.support.interfaces import query_key
+from tests.support.results import all_queries, assert_rows, grouped, results_of, run_sql
 from tillhouse.definitions import sql_definitions
 
 
@@ -11,9 +12,20 @@ def described(schema: pa.Schema) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in schema]
 
 
+@pytest.fixture(scope="session")
+def awkward_results(spark, awkward):
+    return results_of(spark, awkward, all_queries())
+
+
 @pytest.fixture(scope="module")
-def results(spark, tables):
-    return results_of(spark, tables, sql_definitions())
+def results(spark, tables, awkward, awkward_results):
+    return awkward_results if tables == awkward else results_of(spark, tables, sql_definitions())
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if query_key(name)])
+def test_no_key_is_repeated(awkward_results, name):
+    rows = awkward_results[name].result().to_pylist()
+    assert len(grouped(rows, *query_key(name))) == len(rows)
 
 
 @pytest.mark.parametrize("name", sql_definitions())

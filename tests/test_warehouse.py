@@ -6,12 +6,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support.metrics import measured
 from tillhouse import DateWindow, Warehouse
+from tillhouse.operators import merge
 from tillhouse.operators.merge import age_of, upsert
+from tillhouse.session import overridden
 from tillhouse.sources.commits import ConflictError
+from tillhouse.sources.partitions import PERIODS
 from tillhouse.sources.scratch import shared_folder, staged
-from tillhouse.sources.tables import ORDERS, Table
-from tillhouse.sources.warehouse import PERIODS
+from tillhouse.sources.tables import ORDERS, Table, fact_table
 
 SALES = Table("sales", ("id",), "day")
 OTHER = Table("other", ("id",))
@@ -39,12 +42,48 @@ def test_replacing_a_window_empties_its_days_and_leaves_the_rest(spark, tmp_path
     assert warehouse.span(SALES) == DateWindow(MAY_1, NEW_YEAR)
 
 
-def test_a_window_reads_only_its_own_folders(spark, tmp_path):
+def test_spark_prunes_the_partitions_outside_a_window_or_a_filter(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), period="day")
     warehouse.replace(SALES, frame(spark, a=MAY_1, b=MAY_2, c=JUNE_1))
-    assert [Path(file).parent.name for file in warehouse.read(SALES, DateWindow(JUNE_1)).inputFiles()] == [
-        f"period={JUNE_1}"
-    ]
+    for rows in (warehouse.read(SALES, DateWindow(JUNE_1)), warehouse.read(SALES).where(f"day >= '{JUNE_1}'")):
+        with overridden(spark, {"spark.sql.parquet.filterPushdown": "false"}), measured(spark) as totals:
+            assert rows.collect() == [("c", JUNE_1)]
+        assert totals["inputRecords"] == 1
+
+
+def numbered_records(spark, numbers, poll_id):
+    age = age_of(fetched_at="0", poll_id=str(poll_id))
+    day = f"DATE '2025-01-01' + int((id + {poll_id}) % 20)"
+    return spark.range(numbers).selectExpr("md5(string(id)) AS code", f"{day} AS business_date", f"{age} AS age")
+
+
+@pytest.mark.parametrize(("listed_ids", "most_rows_read"), [(merge.MAX_LISTED_IDS, 1_100), (0, 21_000)])
+def test_the_days_of_a_few_ids_are_found_without_shuffling_history(
+    spark, tmp_path, monkeypatch, listed_ids, most_rows_read
+):
+    monkeypatch.setattr(merge, "MAX_LISTED_IDS", listed_ids)
+    warehouse, table = Warehouse(spark, str(tmp_path)), fact_table("events", "code")
+    upsert(warehouse, table, numbered_records(spark, 20_000, poll_id=0))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as totals:
+        days = merge.touched_days(warehouse, table, numbered_records(spark, 1, poll_id=1))
+    assert days.days == {date(2025, 1, 1), date(2025, 1, 2)}
+    assert totals["inputRecords"] < most_rows_read and totals["shuffleWriteBytes"] < 5_000
+
+
+def test_an_upsert_leaves_the_untouched_shards_in_place(spark, tmp_path):
+    warehouse, table = Warehouse(spark, str(tmp_path), shards=8), Table("people", ("code",), is_sharded=True)
+    upsert(warehouse, table, numbered_records(spark, 400, poll_id=0))
+    before = set(warehouse.folders(table))
+    upsert(warehouse, table, numbered_records(spark, 1, poll_id=1))
+    assert len(before & set(warehouse.folders(table))) == 7
+    counts = dict(warehouse.read(table).groupBy("business_date").count().collect())
+    assert (counts[date(2025, 1, 1)], counts[date(2025, 1, 2)], sum(counts.values())) == (19, 21, 400)
+
+
+def test_opening_a_warehouse_leaves_the_tuning_of_the_session_alone(spark, tmp_path):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        Warehouse(spark, str(tmp_path))
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
 
 
 def test_an_upsert_rewrites_the_days_a_key_leaves_and_enters_and_no_others(spark, tmp_path):

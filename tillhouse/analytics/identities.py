@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import named
 from tillhouse.operators.graphs import connected_components
+from tillhouse.operators.relations import skewed_join
 from tillhouse.sources.scratch import materialized
 
 
@@ -38,4 +39,4 @@ def link_identities(copies: DataFrame) -> DataFrame:
     }
     groups = materialized(members.groupBy("component").agg(*named(**figures)))
     customers = members.where("customer_id IS NOT NULL").select("customer_id", "component").distinct()
-    return customers.join(groups, "component").select("customer_id", *figures)
+    return skewed_join(customers, groups, ["component"]).select("customer_id", *figures)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import customer_value, menu, operations, repeat_orders, revenue, sketches
+from tillhouse.analytics.employee_losses import losses_by_employee
 from tillhouse.analytics.identities import link_identities
 from tillhouse.ingest.catalog import CATALOG_FEED, CATEGORY_TREE, category_tree_records
 from tillhouse.ingest.order_copies import ORDER_FEED
@@ -12,6 +13,7 @@ from tillhouse.ingest.polls import read_polls
 from tillhouse.marts.clock import last_days
 from tillhouse.marts.mart import refreshed_in_scratch
 from tillhouse.operators.merge import merge_records
+from tillhouse.sources.tables import LOSSES
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -73,6 +75,12 @@ def loss_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     return operations.loss_breakdown(Warehouse.temporary(spark, sf_dir))
 
 
+def employee_manual_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each branch's employees, by name, ranked by the losses that they entered."""
+    warehouse = Warehouse.temporary(spark, sf_dir)
+    return losses_by_employee(warehouse.read(LOSSES), ORDER_FEED.parse(read_polls(warehouse)))
+
+
 def discount_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Branch days with a discount share far above the branch's own recent past."""
     return operations.unusual_discount_days(Warehouse.temporary(spark, sf_dir))

@@ -13,10 +13,12 @@ from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.ingest.branches import ALL_BRANCHES, BranchSelection
 from tillhouse.ingest.landing import RETENTION_DAYS, RETENTION_VERDICTS, prune
 from tillhouse.ingest.report_marts import REPORTED_DAILY_SALES
+from tillhouse.marts.today import LIVE_BOARD
 from tillhouse.plans import order_backfill, publish, refresh, report_backfill, sync
 from tillhouse.quality.checksums import record_checksums
 from tillhouse.quality.completeness import freshness, missing_days
 from tillhouse.quality.duplicates import check_keys
+from tillhouse.quality.load_monitor import JOB_STATUS, LOAD_STATUS, monitor_loads
 from tillhouse.quality.reconciliation import SOURCE_RECONCILIATION
 from tillhouse.quality.run_log import latest_runs
 from tillhouse.reporting.builder import MAX_ROWS, export_report, run_report
@@ -26,7 +28,9 @@ from tillhouse.reporting.saved import SAVED_REPORTS
 from tillhouse.reporting.segments import SEARCHED_COLUMNS, Segment, find_segment
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import write_csv
-from tillhouse.sources.warehouse import PERIODS, Warehouse
+from tillhouse.sources.partitions import PERIODS
+from tillhouse.sources.tables import Table
+from tillhouse.sources.warehouse import DEFAULT_PERIOD, DEFAULT_SHARDS, Warehouse
 from tillhouse.streaming.delivery_alerts import DELIVERY_ALERTS
 from tillhouse.streaming.live_orders import LIVE_ORDERS
 from tillhouse.streaming.raw_landing import RAW_LANDING
@@ -42,8 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
-        warehouse = Warehouse(build_session(options.master), options.warehouse, options.source, options.period)
-        options.run(warehouse, options)
+        spark = build_session(options.master)
+        options.run(Warehouse(spark, options.warehouse, options.source, options.period, options.shards), options)
     except (ValueError, FileExistsError, FileNotFoundError) as mistake:
         parser.error(f"{type(mistake).__name__}: {mistake}")
 
@@ -60,6 +64,18 @@ def _sync(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(json.dumps(sync.sync(warehouse, chosen), indent=2))
 
 
+def _sync_live(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge the polled orders and stop lists, and rebuild the live board."""
+    today = sync.sync_live(warehouse, options.fetched_since)
+    _deliver(warehouse, live_board=warehouse.read(LIVE_BOARD.table, today))
+
+
+def _monitor(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Show the sources that are failing, and when each job last succeeded."""
+    monitor_loads(warehouse)
+    _deliver(warehouse, failing=warehouse.read(LOAD_STATUS).where("is_failing"), jobs=warehouse.read(JOB_STATUS))
+
+
 def _reload_recent(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge the polled orders and rebuild the recent days of the marts."""
     window = sync.reload_recent_days(warehouse, options.days, fetched_since=options.fetched_since)
@@ -69,7 +85,7 @@ def _reload_recent(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild the history marts from the facts."""
     refresh.refresh_history(warehouse, _window(options))
-    _show(refresh.control_totals(warehouse))
+    _deliver(warehouse, control_totals=refresh.control_totals(warehouse))
 
 
 def _refresh_today(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -80,7 +96,7 @@ def _refresh_today(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _backfill_reports(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load the report history in chunks, going on where the last run stopped."""
     report_backfill.backfill_reports(warehouse, _window(options), options.chunk_days, resume=not options.again)
-    _show(report_backfill.backfill_summary(warehouse).orderBy("date_from"))
+    _deliver(warehouse, report_backfill=report_backfill.backfill_summary(warehouse).orderBy("date_from"))
 
 
 def _backfill_orders(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -92,13 +108,14 @@ def _backfill_orders(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write the analysis datasets."""
     publish.publish(warehouse, _window(options))
-    _show(publish.published_totals(warehouse).orderBy("dataset_name", "month_start"))
+    _deliver(warehouse, published=publish.published_totals(warehouse).orderBy("dataset_name", "month_start"))
 
 
 def _prune(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write the polls that the retention policy keeps."""
     prune(warehouse, options.days)
-    _show(warehouse.read(RETENTION_VERDICTS).groupBy("verdict").sum("payload_bytes"))
+    totals = warehouse.read(RETENTION_VERDICTS).groupBy("verdict").sum("payload_bytes")
+    _deliver(warehouse, retention=totals.toDF("verdict", "payload_bytes"))
 
 
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -112,11 +129,14 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
     window = _window(options)
     record_checksums(warehouse, window)
     SOURCE_RECONCILIATION.refresh(warehouse, window)
-    _show(latest_runs(warehouse))
-    _show(check_keys(warehouse))
-    _show(missing_days(REPORTED_DAILY_SALES.rows(warehouse, window)).where("missing_days > 0"))
-    _show(freshness(warehouse).where("is_stale"))
-    _show(SOURCE_RECONCILIATION.rows(warehouse, window).where("is_alert"))
+    _deliver(
+        warehouse,
+        runs=latest_runs(warehouse),
+        repeated_keys=check_keys(warehouse),
+        missing_days=missing_days(REPORTED_DAILY_SALES.rows(warehouse, window)).where("missing_days > 0"),
+        stale_data=freshness(warehouse).where("is_stale"),
+        disagreements=SOURCE_RECONCILIATION.rows(warehouse, window).where("is_alert"),
+    )
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -125,7 +145,7 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if options.csv:
         export_report(warehouse, request, options.csv)
     else:
-        _show(run_report(warehouse, request))
+        _deliver(warehouse, report=run_report(warehouse, request))
 
 
 def _segment(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -135,13 +155,12 @@ def _segment(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if options.csv:
         write_csv(members, options.csv)
     else:
-        _show(members)
+        _deliver(warehouse, segment=members)
 
 
 def _dashboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Show the dashboard of a period."""
-    for part in dashboard(warehouse, options.date_from, options.date_to).values():
-        _show(part)
+    _deliver(warehouse, **dashboard(warehouse, options.date_from, options.date_to, options.report_first))
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -154,15 +173,22 @@ def _window(options: argparse.Namespace) -> DateWindow:
     return DateWindow(options.date_from, options.date_to)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(MAX_ROWS, truncate=False)
+def _deliver(warehouse: Warehouse, **results: DataFrame) -> None:
+    """Write each result whole, and print its size, its folder and as much of it as suits a screen."""
+    for name, rows in results.items():
+        table = Table(f"result_{name}", ())
+        warehouse.replace(table, rows)
+        written = warehouse.read(table)
+        print(f"{name}: {written.count()} rows in {warehouse.folders(table)[0]}")
+        written.show(MAX_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Order analytics for multi-branch food businesses.")
     parser.add_argument("--warehouse", required=True, help="the folder that tables are written to")
     parser.add_argument("--source", help="the folder with the polls and any initial tables, as NAME.parquet")
-    parser.add_argument("--period", choices=PERIODS, help="the time that a folder of a new table spans")
+    parser.add_argument("--period", choices=PERIODS, default=DEFAULT_PERIOD, help="the span of a new partition")
+    parser.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="the partitions of a new customer table")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(required=True)
 
@@ -181,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     parts.add_argument("--only", choices=("catalog", "reports"))
     reload = command("reload-recent", _reload_recent)
     reload.add_argument("--days", type=int, default=sync.RECENT_DAYS)
-    for loader in (load, reload):
+    for loader in (load, reload, command("sync-live", _sync_live)):
         loader.add_argument("--fetched-since", type=date.fromisoformat, help="leave earlier polls unread")
 
     command("refresh", _refresh, dated=True)
@@ -195,7 +221,9 @@ def _parser() -> argparse.ArgumentParser:
     command("prune", _prune).add_argument("--days", type=int, default=RETENTION_DAYS)
     command("unused", _unused)
     command("check", _check, dated=True)
-    command("dashboard", _dashboard, dated=True)
+    command("monitor", _monitor)
+    screen = command("dashboard", _dashboard, dated=True)
+    screen.add_argument("--report-first", action="store_true", help="prefer the back office's figures, with the halls")
 
     report = command("report", _report)
     report.add_argument("request", help=f"a request as JSON, or one of: {', '.join(SAVED_REPORTS)}")

@@ -2,43 +2,53 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillhouse.datasets import lookups
 from tillhouse.datasets.dataset import Dataset
 from tillhouse.functions.amounts import money, money_per, share_of
-from tillhouse.functions.sql import named
+from tillhouse.functions.date_ranges import DateWindow
+from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import utc_hour
+from tillhouse.ingest.polls import ORDER_SYSTEM
 from tillhouse.ingest.report_marts import REPORTED_STAFF_SALES
 from tillhouse.marts.customers import CUSTOMER_ATTRIBUTES, CUSTOMER_ORDERS
-from tillhouse.marts.mart import whole_history
+from tillhouse.marts.mart import of_same_orders, whole_history
 from tillhouse.marts.sales import DAILY_SALES
 from tillhouse.sources import tables
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 
-def _orders(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(tables.ORDERS).select("*", *named(open_hour=utc_hour("opened_at"), orders_count="1"))
+def _facts(table: Table, warehouse: Warehouse, window: DateWindow) -> DataFrame:
+    return warehouse.read(table, window).select("*", *named(source_system=literal(ORDER_SYSTEM)))
+
+
+def _orders(warehouse: Warehouse, window: DateWindow) -> DataFrame:
+    orders = _facts(tables.ORDERS, warehouse, window)
+    return orders.select("*", *named(open_hour=utc_hour("opened_at"), orders_count="1"))
 
 
-def _lines(warehouse: Warehouse) -> DataFrame:
+def _lines(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """The lines whose order exists."""
-    orders = warehouse.read(tables.ORDERS).select(
+    lines = _facts(tables.ORDER_ITEMS, warehouse, window)
+    orders = of_same_orders(warehouse.read(tables.ORDERS), lines, window).select(
         "order_id", "customer_id", "order_source", "order_type", "is_delivery", "is_cancelled",
         *named(order_status="status", open_hour=utc_hour("opened_at")),
     )
     profit = "net_revenue - cost_sum"
     figures = named(profit_sum=money(profit), margin_rate=share_of(profit, "net_revenue"), item_lines_count="1")
-    return warehouse.read(tables.ORDER_ITEMS).join(orders, "order_id").select("*", *figures)
+    return lines.join(orders, "order_id").select("*", *figures)
 
 
-def _known_customer_orders(warehouse: Warehouse) -> DataFrame:
+def _known_customer_orders(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """The orders whose customer is in the customer table."""
     customers = warehouse.read(tables.CUSTOMERS).select(
         "customer_id", *CUSTOMER_ATTRIBUTES, *named(known_since="first_order_date")
     )
-    orders = CUSTOMER_ORDERS.rows(warehouse).withColumnRenamed("status", "order_status")
+    orders = CUSTOMER_ORDERS.rows(warehouse, window).withColumnRenamed("status", "order_status")
     lifetime = named(
         first_order_date="least(known_since, first_stored_order_date)",
         customer_repeat_orders_lifetime="customer_orders_lifetime - 1",
@@ -47,13 +57,13 @@ def _known_customer_orders(warehouse: Warehouse) -> DataFrame:
     return orders.join(customers, "customer_id").select("*", *lifetime).drop("known_since", "first_stored_order_date")
 
 
-def _operations(warehouse: Warehouse) -> DataFrame:
+def _operations(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     names = {f"loss_{part}": f"operation_{part}" for part in ("id", "type", "reason", "sum", "comment")}
-    return warehouse.read(tables.LOSSES).withColumnsRenamed(names)
+    return _facts(tables.LOSSES, warehouse, window).withColumnsRenamed(names)
 
 
-def _staff(warehouse: Warehouse) -> DataFrame:
-    return REPORTED_STAFF_SALES.rows(warehouse).select("*", *named(organization_name="department_name"))
+def _staff(warehouse: Warehouse, window: DateWindow) -> DataFrame:
+    return REPORTED_STAFF_SALES.rows(warehouse, window).select("*", *named(organization_name="department_name"))
 
 
 def _table(name: str, key: tuple[str, ...]) -> Table:
@@ -74,15 +84,9 @@ PRODUCTS = Dataset(
     _lines,
     (lookups.PHONE_HASH_BY_ORDER, lookups.LINE_NAMES, *_WHEN_AND_WHERE),
 )
-PAYMENTS = Dataset(
-    _table("payments", tables.PAYMENTS.key), lambda warehouse: warehouse.read(tables.PAYMENTS), _OF_AN_ORDER
-)
-DISCOUNTS = Dataset(
-    _table("discounts", tables.DISCOUNTS.key), lambda warehouse: warehouse.read(tables.DISCOUNTS), _OF_AN_ORDER
-)
-DELIVERY = Dataset(
-    _table("delivery", tables.DELIVERIES.key), lambda warehouse: warehouse.read(tables.DELIVERIES), _OF_AN_ORDER
-)
+PAYMENTS = Dataset(_table("payments", tables.PAYMENTS.key), partial(_facts, tables.PAYMENTS), _OF_AN_ORDER)
+DISCOUNTS = Dataset(_table("discounts", tables.DISCOUNTS.key), partial(_facts, tables.DISCOUNTS), _OF_AN_ORDER)
+DELIVERY = Dataset(_table("delivery", tables.DELIVERIES.key), partial(_facts, tables.DELIVERIES), _OF_AN_ORDER)
 CUSTOMERS = Dataset(
     _table("customers", tables.ORDERS.key), _known_customer_orders, (lookups.RECENCY, *_WHEN_AND_WHERE), whole_history
 )

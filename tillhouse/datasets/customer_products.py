@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.datasets import lookups
-from tillhouse.datasets.dataset import Dataset, Lookup
+from tillhouse.datasets.dataset import Dataset, Lookup, RelatedTables
 from tillhouse.functions.amounts import money_sum, quantity_sum
+from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import named
 from tillhouse.marts.customers import CUSTOMER_ORDERS, CUSTOMER_PROFILES, identified_orders
-from tillhouse.sources.tables import ORDER_ITEMS, Table
+from tillhouse.operators.relations import evenly_by
+from tillhouse.sources.tables import CUSTOMERS, ORDER_ITEMS, Table
 from tillhouse.sources.warehouse import Warehouse
 
 PURCHASE_KEY = ("customer_id", "product_id", "product_name", "category_name")
@@ -38,7 +40,8 @@ def lifetime_purchases(lines: DataFrame) -> DataFrame:
     )
 
 
-def _purchases(warehouse: Warehouse) -> DataFrame:
+def _purchases(warehouse: Warehouse, window: DateWindow) -> DataFrame:
+    """Lifetime figures are the same for any window."""
     return lifetime_purchases(purchased_lines(warehouse))
 
 
@@ -50,23 +53,26 @@ _PROFILE = {
 }
 
 
-def _with_profile(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return rows.join(CUSTOMER_PROFILES.rows(warehouse).select("customer_id", *named(**_PROFILE)), "customer_id", "left")
+def _with_profile(rows: DataFrame, tables: RelatedTables) -> DataFrame:
+    profiles = CUSTOMER_PROFILES.rows(tables.warehouse).select("customer_id", *named(**_PROFILE))
+    return rows.join(profiles, "customer_id", "left")
 
 
-def _purchases_by_order(warehouse: Warehouse) -> DataFrame:
+def _purchases_by_order(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """Each of a customer's products once for each of their orders, for filtering by both at once.
 
     The multiplication is the point of this dataset, and a busy customer's share of it is huge. The
     products are therefore copied to each run of the customer's orders, and the runs are spread over
     the cluster. Everything else is joined before the rows multiply, and nothing is shuffled after.
     """
-    orders = Dataset(CUSTOMER_ORDERS.table, CUSTOMER_ORDERS.rows, (lookups.PHONE_HASH, lookups.BRANCH_NAME))
-    order_side = orders.rows(warehouse).select(
+    customer = Lookup.into(CUSTOMERS, "phone_hash", known_since="first_order_date")
+    orders = Dataset(CUSTOMER_ORDERS.table, CUSTOMER_ORDERS.rows, (customer, lookups.BRANCH_NAME))
+    order_side = orders.rows(warehouse, window=window).select(
         "customer_id", "phone_hash", "business_date", "organization_id", "organization_name", "order_source",
         "is_first_order", "is_repeat_order", "customer_orders_lifetime", "customer_revenue_lifetime",
         "last_order_date",
         *named(
+            first_order_date="least(known_since, first_stored_order_date)",
             period_order_id="order_id",
             period_order_revenue="net_revenue",
             run=f"(order_number_by_customer - 1) DIV {ORDERS_PER_RUN}",
@@ -74,14 +80,12 @@ def _purchases_by_order(warehouse: Warehouse) -> DataFrame:
     )
     order_counts = identified_orders(warehouse).groupBy("customer_id").count()
     product_side = (
-        _purchases(warehouse)
+        _purchases(warehouse, window)
         .join(order_counts, "customer_id")
         .selectExpr("*", f"explode(sequence(0L, (count - 1) DIV {ORDERS_PER_RUN})) AS run")
     )
-    # An explicit count stops Spark from merging partitions by their small size before the join.
-    partitions = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
     key = ["customer_id", "run"]
-    paired = order_side.repartition(partitions, *key).join(product_side.repartition(partitions, *key), key)
+    paired = evenly_by(order_side, key).join(evenly_by(product_side, key), key)
     return paired.drop("run", "count")
 
 

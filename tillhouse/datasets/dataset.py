@@ -9,26 +9,41 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.date_ranges import ALL_DATES, DateWindow
 from tillhouse.functions.sql import named
+from tillhouse.marts.mart import of_same_orders
 from tillhouse.operators.merge import without_ages
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class RelatedTables:
+    """The warehouse's tables, as far as they can concern the ``selected`` rows of a window."""
+
+    warehouse: Warehouse
+    selected: DataFrame
+    window: DateWindow
+
+    def read(self, table: Table) -> DataFrame:
+        """A table's rows. Orders and their parts are cut down to the selected orders before anything else."""
+        rows = self.warehouse.read(table)
+        return of_same_orders(rows, self.selected, self.window) if "order_id" in table.columns else rows
+
+
 @dataclass(frozen=True)
 class Lookup:
     """Columns that ``attach`` adds to a dataset, given that the rows have the column ``via``."""
 
     via: str
     columns: tuple[str, ...]
-    attach: Callable[[DataFrame, Warehouse], DataFrame]
+    attach: Callable[[DataFrame, RelatedTables], DataFrame]
 
     @classmethod
     def into(cls, table: Table, *same: str, **renamed: str) -> Lookup:
         """Columns of another table, found by its key."""
         (key,) = table.key
 
-        def attach(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-            return rows.join(warehouse.read(table).select(key, *same, *named(**renamed)), key, "left")
+        def attach(rows: DataFrame, tables: RelatedTables) -> DataFrame:
+            return rows.join(tables.read(table).select(key, *same, *named(**renamed)), key, "left")
 
         return cls(key, (*same, *renamed), attach)
 
@@ -38,12 +53,14 @@ class Dataset:
     """A flat table that can be queried in place or published. ``scope`` widens a window, as for marts."""
 
     table: Table
-    base: Callable[[Warehouse], DataFrame]
+    base: Callable[[Warehouse, DateWindow], DataFrame]
     lookups: tuple[Lookup, ...] = ()
     scope: Callable[[DateWindow], DateWindow] = lambda window: window
 
-    def rows(self, warehouse: Warehouse, columns: Collection[str] | None = None) -> DataFrame:
-        """The dataset as of now, or some of its columns.
+    def rows(
+        self, warehouse: Warehouse, columns: Collection[str] | None = None, window: DateWindow = ALL_DATES
+    ) -> DataFrame:
+        """The dataset as of now, or some of its columns and days.
 
         Spark cannot know that the keys of Parquet tables are unique, so it would run every join even
         if nothing used it. Lookups that the requested columns do not need are left out here.
@@ -55,15 +72,16 @@ class Dataset:
                 if wanted.intersection(lookup.columns):
                     wanted.add(lookup.via)
                     needed.insert(0, lookup)
-        rows = without_ages(self.base(warehouse))
+        rows = without_ages(self.base(warehouse, window))
+        tables = RelatedTables(warehouse, rows, window)
         listed = columns or [*rows.columns, *(column for lookup in needed for column in lookup.columns)]
         for lookup in needed:
-            rows = lookup.attach(rows, warehouse)
+            rows = lookup.attach(rows, tables)
         return rows.selectExpr(*dict.fromkeys(listed))
 
     def publish(
         self, warehouse: Warehouse, columns: Collection[str] | None = None, window: DateWindow = ALL_DATES
     ) -> None:
-        """Write the dataset, or some of its columns. A dated one can be written for just a window."""
-        days = self.scope(window) if self.table.dated_by else ALL_DATES
-        warehouse.replace(self.table, self.rows(warehouse, columns), days)
+        """Write the dataset, or some of its columns. Once written, a dated one can be renewed for just a window."""
+        days = self.scope(window) if self.table.dated_by and warehouse.is_written(self.table) else ALL_DATES
+        warehouse.replace(self.table, self.rows(warehouse, columns, days), days)

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.datasets.dataset import Lookup
+from tillhouse.datasets.dataset import Lookup, RelatedTables
 from tillhouse.functions.amounts import money_sum
 from tillhouse.functions.sql import named
 from tillhouse.functions.text import filled, or_unknown
 from tillhouse.functions.times import calendar_columns, days_until
 from tillhouse.ingest.employees import EMPLOYEES
 from tillhouse.marts.clock import latest_day
+from tillhouse.marts.departments import with_department_branch
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.sources.tables import BRANCHES, CUSTOMERS, DELIVERIES, DISCOUNTS, ORDERS, PAYMENTS, PRODUCTS
 from tillhouse.sources.warehouse import Warehouse
@@ -32,17 +33,17 @@ def distinct_list(text: str) -> str:
     return f"array_join(sort_array(collect_set({text})), ', ')"
 
 
-def _calendar(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _calendar(rows: DataFrame, tables: RelatedTables) -> DataFrame:
     return rows.select("*", *named(**_CALENDAR))
 
 
-def _recency(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return rows.select("*", *named(days_since_last_order=days_until(latest_day(warehouse), "last_order_date")))
+def _recency(rows: DataFrame, tables: RelatedTables) -> DataFrame:
+    return rows.select("*", *named(days_since_last_order=days_until(latest_day(tables.warehouse), "last_order_date")))
 
 
-def with_line_names(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def with_line_names(lines: DataFrame, tables: Warehouse | RelatedTables) -> DataFrame:
     """Fill the lines' missing product and category names from the product table."""
-    listed = warehouse.read(PRODUCTS).select("product_id", *named(_product="product_name", _category="category_name"))
+    listed = tables.read(PRODUCTS).select("product_id", *named(_product="product_name", _category="category_name"))
     names = {
         "product_name": F.expr(f"coalesce({filled('product_name')}, {or_unknown('_product')})"),
         "category_name": F.expr(f"coalesce({filled('category_name')}, _category)"),
@@ -50,45 +51,50 @@ def with_line_names(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return lines.join(listed, "product_id", "left").withColumns(names).drop("_product", "_category")
 
 
-def _phone_hash_by_order(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _phone_hash_by_order(lines: DataFrame, tables: RelatedTables) -> DataFrame:
     """Goes through the orders, so that rows already arranged by order are not shuffled again by customer."""
-    orders = PHONE_HASH.attach(warehouse.read(ORDERS), warehouse)
+    orders = PHONE_HASH.attach(tables.read(ORDERS), tables)
     return lines.join(orders.select("order_id", "phone_hash"), "order_id", "left")
 
 
-def _payment_summary(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _payment_summary(orders: DataFrame, tables: RelatedTables) -> DataFrame:
     summary = named(
         payment_sum=money_sum("payment_sum"),
         payment_types=distinct_list(or_unknown("payment_type")),
         payment_groups=distinct_list(or_unknown("payment_group")),
     )
-    payments = warehouse.read(PAYMENTS).groupBy("order_id").agg(*summary)
+    payments = tables.read(PAYMENTS).groupBy("order_id").agg(*summary)
     return orders.join(payments, "order_id", "left").fillna({"payment_sum": 0})
 
 
-def _discount_summary(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _discount_summary(orders: DataFrame, tables: RelatedTables) -> DataFrame:
     summary = named(
         item_discount_sum=money_sum("discount_sum"),
         has_manual_discount="bool_or(is_manual)",
         discount_names=distinct_list(or_unknown("discount_name")),
     )
-    discounts = warehouse.read(DISCOUNTS).groupBy("order_id").agg(*summary)
+    discounts = tables.read(DISCOUNTS).groupBy("order_id").agg(*summary)
     return orders.join(discounts, "order_id", "left").fillna({"item_discount_sum": 0, "has_manual_discount": False})
 
 
-def latest_deliveries(warehouse: Warehouse, *columns: str) -> DataFrame:
+def latest_deliveries(tables: Warehouse | RelatedTables, *columns: str) -> DataFrame:
     """Some columns of each order's most recently updated delivery run."""
-    runs = warehouse.read(DELIVERIES).where("order_id IS NOT NULL")
+    runs = tables.read(DELIVERIES).where("order_id IS NOT NULL")
     recency = ["updated_at", "delivery_id"]
     return latest_per_key(runs.select("order_id", *recency, *columns), ["order_id"], recency).drop(*recency)
 
 
-def _latest_delivery(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
-    latest = latest_deliveries(warehouse, *_DELIVERY_DETAILS, "is_active")
+def _latest_delivery(orders: DataFrame, tables: RelatedTables) -> DataFrame:
+    latest = latest_deliveries(tables, *_DELIVERY_DETAILS, "is_active")
     joined = orders.join(latest.withColumnRenamed("is_active", "is_active_delivery"), "order_id", "left")
     return joined.fillna(False, ["is_late", "is_active_delivery"])
 
 
+def _department_branch(rows: DataFrame, tables: RelatedTables) -> DataFrame:
+    return with_department_branch(rows, tables.warehouse)
+
+
+DEPARTMENT_BRANCH = Lookup("department_code", ("organization_id", "organization_name"), _department_branch)
 CALENDAR = Lookup("business_date", tuple(_CALENDAR), _calendar)
 RECENCY = Lookup("last_order_date", ("days_since_last_order",), _recency)
 BRANCH_NAME = Lookup.into(BRANCHES, "organization_name")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillhouse.datasets.books import ORDER_BOOKS, REPORT_FIRST_BOOKS, Books
 from tillhouse.datasets.dataset import Dataset
 from tillhouse.functions.amounts import money_per, money_sum, money_sums, or_zero, quantity_sum, share_of_sums
+from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import named
 from tillhouse.functions.text import UNKNOWN, filled_or
-from tillhouse.marts.mart import BRANCH_DAY, Mart
-from tillhouse.marts.sales import BRANCH_KPI, DAILY_SALES, PRODUCT_SALES
+from tillhouse.marts.mart import BRANCH_DAY
+from tillhouse.marts.sales import BRANCH_KPI
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -29,27 +31,38 @@ PRODUCT_MEASURES = {
 }
 
 
-def _summary(name: str, mart: Mart, measures: dict[str, str], *plain_keys: str, **derived_keys: str) -> Dataset:
-    def base(warehouse: Warehouse) -> DataFrame:
-        return mart.rows(warehouse).groupBy(*plain_keys, *named(**derived_keys)).agg(*named(**measures))
+class Presets:
+    """The revenue and product summaries of one set of books."""
+
+    def __init__(self, books: Books, suffix: str = "") -> None:
+        def revenue(name: str, *plain_keys: str, **derived_keys: str) -> Dataset:
+            return _summary(name + suffix, books.sales, REVENUE_MEASURES, *plain_keys, **derived_keys)
+
+        def products(name: str, *keys: str) -> Dataset:
+            return _summary(name + suffix, books.products, PRODUCT_MEASURES, *keys, "product_name", "category_name")
+
+        self.kpi_summary = revenue("kpi_summary")
+        self.branch_daily = revenue("branch_daily", "business_date", "organization_name")
+        self.revenue_by_source = revenue("revenue_by_source", order_source=filled_or("order_source", UNKNOWN))
+        self.top_products = products("top_products")
+        self.product_daily = products("product_daily", "business_date")
+
+
+def _summary(name: str, source: Dataset, measures: dict[str, str], *plain_keys: str, **derived_keys: str) -> Dataset:
+    def base(warehouse: Warehouse, window: DateWindow) -> DataFrame:
+        groups = source.rows(warehouse, window=window).groupBy(*plain_keys, *named(**derived_keys))
+        return groups.agg(*named(**measures))
 
     return Dataset(Table(f"preset_{name}", (*plain_keys, *derived_keys)), base)
 
 
-def _branch_health(warehouse: Warehouse) -> DataFrame:
-    return BRANCH_KPI.rows(warehouse).select(
+def _branch_health(warehouse: Warehouse, window: DateWindow) -> DataFrame:
+    return BRANCH_KPI.rows(warehouse, window).select(
         *BRANCH_DAY, "organization_name", "orders_count", "net_revenue", "avg_check",
         "discount_sum", "discount_share", "refund_sum", "health_score",
     )
 
 
-KPI_SUMMARY = _summary("kpi_summary", DAILY_SALES, REVENUE_MEASURES)
-BRANCH_DAILY = _summary("branch_daily", DAILY_SALES, REVENUE_MEASURES, "business_date", "organization_name")
-REVENUE_BY_SOURCE = _summary(
-    "revenue_by_source", DAILY_SALES, REVENUE_MEASURES, order_source=filled_or("order_source", UNKNOWN)
-)
-TOP_PRODUCTS = _summary("top_products", PRODUCT_SALES, PRODUCT_MEASURES, "product_name", "category_name")
-PRODUCT_DAILY = _summary(
-    "product_daily", PRODUCT_SALES, PRODUCT_MEASURES, "business_date", "product_name", "category_name"
-)
+FROM_ORDERS = Presets(ORDER_BOOKS)
+REPORT_FIRST = Presets(REPORT_FIRST_BOOKS, "_report_first")
 BRANCH_HEALTH = Dataset(Table("preset_branch_health", BRANCH_DAY), _branch_health)

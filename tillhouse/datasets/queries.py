@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import analysis, presets
 from tillhouse.datasets.customer_products import CUSTOMER_PRODUCTS, CUSTOMER_SEGMENTS, PURCHASE_KEY
 from tillhouse.datasets.dataset import Dataset
+from tillhouse.datasets.presets import FROM_ORDERS
 from tillhouse.datasets.views import CUSTOMER_DIRECTORY
 from tillhouse.functions.sql import literal, named
 from tillhouse.operators.relations import union_all
@@ -72,7 +73,7 @@ def dataset_operations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dataset_customer_directory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per customer who has ordered, with their attributes and lifetime figures."""
-    return _published(spark, sf_dir, CUSTOMER_DIRECTORY)
+    return _published(spark, sf_dir, CUSTOMER_DIRECTORY).drop("updated_at")
 
 
 def dataset_customer_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,15 +105,15 @@ def dataset_customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def preset_revenue_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The revenue presets: the grand total, by day and branch name, and by source."""
-    stacked = _stacked(spark, sf_dir, presets.KPI_SUMMARY, presets.BRANCH_DAILY, presets.REVENUE_BY_SOURCE)
+    stacked = _stacked(spark, sf_dir, FROM_ORDERS.kpi_summary, FROM_ORDERS.branch_daily, FROM_ORDERS.revenue_by_source)
     label = named(label="coalesce(organization_name, order_source)")
     return stacked.select("preset", "business_date", *label, *presets.REVENUE_MEASURES)
 
 
 def preset_product_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product presets: sales by product name over all time and by day."""
-    stacked = _stacked(spark, sf_dir, presets.TOP_PRODUCTS, presets.PRODUCT_DAILY)
-    return stacked.select("preset", *presets.PRODUCT_DAILY.table.key, *presets.PRODUCT_MEASURES)
+    stacked = _stacked(spark, sf_dir, FROM_ORDERS.top_products, FROM_ORDERS.product_daily)
+    return stacked.select("preset", *FROM_ORDERS.product_daily.table.key, *presets.PRODUCT_MEASURES)
 
 
 def preset_branch_health(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,14 +7,17 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 
 from tillhouse.datasets import analysis, presets
+from tillhouse.datasets.books import REPORT_FIRST_BOOKS, with_branches
 from tillhouse.datasets.customer_products import CUSTOMER_PRODUCTS, CUSTOMER_SEGMENTS
 from tillhouse.datasets.dataset import Dataset, Lookup
-from tillhouse.ingest.report_marts import REPORTED_PAYMENTS
+from tillhouse.datasets.presets import FROM_ORDERS, REPORT_FIRST
+from tillhouse.ingest import report_marts
 from tillhouse.marts.clock import last_days
 from tillhouse.marts.customers import CUSTOMER_ATTRIBUTES, CUSTOMER_SUMMARY
 from tillhouse.marts.deductions import DAILY_LOSSES, DISCOUNT_PROMO
+from tillhouse.marts.report_first import COMBINED_DISCOUNTS
 from tillhouse.marts.sales import BRANCH_KPI, DAILY_SALES, PRODUCT_SALES
-from tillhouse.marts.today import today_overview
+from tillhouse.marts.today import live_board, today_overview
 from tillhouse.sources.tables import CUSTOMERS, Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -25,13 +28,13 @@ CUSTOMER_DIRECTORY = Dataset(
 )
 
 VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "preset_kpi_summary": presets.KPI_SUMMARY.rows,
-    "preset_revenue_by_day": presets.BRANCH_DAILY.rows,
-    "preset_revenue_by_branch": presets.BRANCH_DAILY.rows,
-    "preset_branch_daily": presets.BRANCH_DAILY.rows,
-    "preset_revenue_by_source": presets.REVENUE_BY_SOURCE.rows,
-    "preset_top_products": presets.TOP_PRODUCTS.rows,
-    "preset_product_daily": presets.PRODUCT_DAILY.rows,
+    "preset_kpi_summary": FROM_ORDERS.kpi_summary.rows,
+    "preset_revenue_by_day": FROM_ORDERS.branch_daily.rows,
+    "preset_revenue_by_branch": FROM_ORDERS.branch_daily.rows,
+    "preset_branch_daily": FROM_ORDERS.branch_daily.rows,
+    "preset_revenue_by_source": FROM_ORDERS.revenue_by_source.rows,
+    "preset_top_products": FROM_ORDERS.top_products.rows,
+    "preset_product_daily": FROM_ORDERS.product_daily.rows,
     "preset_branch_health": presets.BRANCH_HEALTH.rows,
     "report_revenue": DAILY_SALES.rows,
     "report_branch_performance": BRANCH_KPI.rows,
@@ -43,7 +46,7 @@ VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "report_customer_products": CUSTOMER_PRODUCTS.rows,
     "report_customer_segments": CUSTOMER_SEGMENTS.rows,
     "report_delivery": analysis.DELIVERY.rows,
-    "report_payments": REPORTED_PAYMENTS.rows,
+    "report_payments": with_branches(report_marts.REPORTED_PAYMENTS).rows,
     "report_discounts": DISCOUNT_PROMO.rows,
     "report_losses": DAILY_LOSSES.rows,
     "report_today": lambda warehouse: today_overview(warehouse, last_days(warehouse, 1)),
@@ -56,6 +59,15 @@ VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "dataset_customers": analysis.CUSTOMERS.rows,
     "dataset_operations": analysis.OPERATIONS.rows,
     "dataset_staff": analysis.STAFF.rows,
+    "live_board": lambda warehouse: live_board(warehouse, last_days(warehouse, 1)),
+    "back_office_sales": with_branches(report_marts.REPORTED_DAILY_SALES).rows,
+    "back_office_products": with_branches(report_marts.REPORTED_PRODUCT_SALES).rows,
+    "back_office_discounts": with_branches(report_marts.REPORTED_DISCOUNTS).rows,
+    "back_office_staff": with_branches(report_marts.REPORTED_STAFF_SALES).rows,
+    "sales_report_first": REPORT_FIRST_BOOKS.sales.rows,
+    "products_report_first": REPORT_FIRST_BOOKS.products.rows,
+    "discounts_report_first": with_branches(COMBINED_DISCOUNTS).rows,
+    **{preset.table.name: preset.rows for preset in vars(REPORT_FIRST).values()},
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def content_hash(payload: str) -> Column:
-    """The SHA-256 of a payload's canonical text; null if the payload is broken.
+    """The SHA-256 of a payload's canonical text; null if the payload is null or no JSON.
 
     The canonical text has sorted keys, no white space, the shortest escapes and numbers exactly as
     written. Spark's JSON functions rewrite numbers (``12.50`` becomes ``12.5``), so this one step

@@ -45,9 +45,8 @@ class DateWindow:
         tests = [f"{day} {comparison} {literal(bound)}" for comparison, bound in bounds if bound]
         return f"({' AND '.join(tests) or 'true'})"
 
-    def overlaps(self, first: date, last: date) -> bool:
-        """Whether any day from ``first`` to ``last`` lies in the window."""
-        return (self.start or date.min) <= last and first <= (self.end or date.max)
+    def __contains__(self, day: date) -> bool:
+        return (self.start or date.min) <= day <= (self.end or date.max)
 
     def whole_months(self) -> DateWindow:
         """The window widened to the months it touches."""
@@ -84,11 +83,20 @@ class DateSet:
         """The condition that a date expression is one of the days."""
         return one_of(day, sorted(self.days))
 
-    def overlaps(self, first: date, last: date) -> bool:
-        """Whether any day from ``first`` to ``last`` is in the set."""
-        return any(first <= day <= last for day in self.days)
+    def __contains__(self, day: date) -> bool:
+        return day in self.days
 
 
 Days = DateWindow | DateSet
 
 ALL_DATES = DateWindow()
+
+
+def window_around(selections: Iterable[Days]) -> DateWindow | None:
+    """The shortest window that holds all the days; None if there are none."""
+    ends = []
+    for days in selections:
+        ends += days.days if isinstance(days, DateSet) else (days.start or date.min, days.end or date.max)
+    if not ends:
+        return None
+    return DateWindow(None if date.min in ends else min(ends), None if date.max in ends else max(ends))

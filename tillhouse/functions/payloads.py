@@ -2,14 +2,16 @@
 
 The sources spell one field in several ways, send numbers as text and pad their lists. A payload is
 therefore read into a declared shape whose leaves are text, and each leaf is interpreted afterwards.
-A JSON number keeps its exact value up to 15 significant digits, and a number written as text always.
+Numbers keep their exact value, however many digits they have.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.sql import let, one_of, struct_of
+from tillhouse.functions.sql import let, literal, one_of, struct_of
 from tillhouse.functions.text import trimmed
 from tillhouse.functions.times import LOCAL_OFFSET, utc_date
 
@@ -26,7 +28,15 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 )
 
-_NUMBER = r"[+-]?\d+(\.\d+)?(E-?\d{1,3})?"
+# No payload can know this text, so none can imitate the frame that it is parsed in.
+_SEAL = f"k{uuid4().hex}"
+
+# Spark reads a JSON number as a double, which keeps 15 digits. Longer fractions are put in quotes first.
+_LONG_FRACTION = r"-?(?=[\d.]{16})(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,\]}])"
+_UP_TO_LONG_FRACTION = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_LONG_FRACTION})[\d.eE+-]++)*+)({_LONG_FRACTION})'
+
+# Decimal places beyond those of EXACT are cut off, so that an amount is rounded only once.
+_NUMBER = r"^([+-]?\d+(?:\.\d{1,18}(?=\d*\z)|(?:\.\d+)?(?:[eE][+-]?\d{1,3})?\z))"
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
@@ -44,26 +54,52 @@ def list_of(shape: str) -> str:
     return f"array<{shape}>"
 
 
-def with_body(polls: DataFrame, shape: str, payload: str = "payload") -> DataFrame:
-    """Add ``body``, the payload read into ``shape``, and ``is_broken``.
+def sealable(shape: str) -> str:
+    """The shape of an object that can stand beside the seal, as the elements of a ``bare_list`` must."""
+    return shape.replace("struct<", "struct<_seal:string,", 1)
+
+
+def with_body(polls: DataFrame, shape: str, bare_list: str | None = None) -> DataFrame:
+    """Add ``body``, the payload read into the object ``shape``, and ``is_broken``.
 
-    A payload is broken unless it is exactly one complete JSON value, and then its body is null.
-    Spark's parsers stop after the first value, so the payload is fenced in and the fence is checked.
-    The fast parser gives up on any value of an unexpected type; only such payloads are parsed again
-    as a variant, which nulls just the value concerned. Producing both columns from a generator
-    keeps the optimizer from copying the parser into each filter on them.
+    A payload is broken unless it is exactly one complete JSON value within the parser's limit of
+    about a thousand levels, and then its body is null. This is the only place where that is decided.
+    A payload that is a list is read into a further column ``bare_list`` if that shape is given.
+
+    Spark's parsers stop after the first value, so the payload is put in a list before a seal, and
+    the list must hold just those two. The fast parser gives up on any value of an unexpected type;
+    only such payloads are parsed again as a variant, which nulls just the value concerned. Producing
+    the columns from a generator keeps the optimizer from copying the parser into each filter on them.
     """
-    fenced = f"""concat('{{"values":[', {payload}, '],"fence":true}}')"""
-    fields = f"values:{list_of(shape)},fence:boolean"
+    is_list = r"startswith(trim(LEADING ' \t\r\n' FROM payload), '[')" if bare_list else "false"
+    quoted = f"""regexp_replace(payload, {literal(_UP_TO_LONG_FRACTION)}, '$1"$2"')"""
+    seal = f'{{"_seal":"{_SEAL}"}}'
+    framed = (
+        f"""concat(IF({is_list}, '{{"{_SEAL}_list":[', '{{"{_SEAL}":['), """
+        rf"IF(payload RLIKE r'[\d.]{{16}}', {quoted}, payload), IF({is_list}, ',[{seal}]]}}', ',{seal}]}}'))"
+    )
+    fields = f"{_SEAL}:{list_of(sealable(shape))},{_SEAL}_list:{list_of(bare_list or list_of(record('_seal')))}"
     parsed = let(
-        "direct",
-        f"from_json({fenced}, 'struct<{fields},misfit:string>', {_STRICT_JSON})",
-        f"IF(direct.misfit IS NULL, {struct_of(values='direct.values', fence='direct.fence')}, "
-        f"try_variant_get(try_parse_json({fenced}), '$', 'struct<{fields}>'))",
+        "framed",
+        framed,
+        let(
+            "direct",
+            f"from_json(framed, 'struct<{fields},misfit:string>', {_STRICT_JSON})",
+            f"IF(direct.misfit IS NULL, struct(direct.{_SEAL}, direct.{_SEAL}_list), "
+            f"try_variant_get(try_parse_json(framed), '$', 'struct<{fields}>'))",
+        ),
     )
-    is_whole = "coalesce(parsed.fence AND size(parsed.values) = 1, false)"
-    outcome = struct_of(is_broken=f"NOT {is_whole}", body=f"CASE WHEN {is_whole} THEN parsed.values[0] END")
-    return polls.selectExpr("*", f"inline(transform(array({parsed}), parsed -> {outcome}))")
+    values, lists = f"parsed.{_SEAL}", f"parsed.{_SEAL}_list"
+    is_whole = f"coalesce(get({values}, 1)._seal, get(get({lists}, 1), 0)._seal) <=> '{_SEAL}'"
+    columns = {"is_broken": f"NOT ({is_whole})", "body": f"CASE WHEN {is_whole} THEN {values}[0] END"}
+    if bare_list:
+        columns["bare_list"] = f"CASE WHEN {is_whole} THEN {lists}[0] END"
+    return polls.selectExpr("*", f"inline(transform(array({parsed}), parsed -> {struct_of(**columns)}))")
+
+
+def with_verdict(polls: DataFrame) -> DataFrame:
+    """Add just ``is_broken``."""
+    return with_body(polls, record("id")).drop("body")
 
 
 def objects(entries: str) -> str:
@@ -76,7 +112,7 @@ def number(text: str, data_type: str = EXACT) -> str:
 
     The text is checked first because even Spark's lenient cast hangs on a huge negative exponent.
     """
-    return finished(rf"CASE WHEN {text} RLIKE r'^{_NUMBER}\z' THEN {text} END", data_type)
+    return finished(f"regexp_extract({text}, r'{_NUMBER}', 1)", data_type)
 
 
 def amount(text: str) -> str:

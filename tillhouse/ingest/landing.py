@@ -10,16 +10,17 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.content_hash import content_hash
-from tillhouse.functions.date_ranges import ALL_DATES, DateSet
-from tillhouse.functions.payloads import record, with_body
+from tillhouse.functions.date_ranges import ALL_DATES, DateSet, Days
+from tillhouse.functions.payloads import with_verdict
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import utc_date
-from tillhouse.ingest.polls import ORDER_SYSTEM, REPORT_SYSTEM, read_polls
-from tillhouse.ingest.quarantine import quarantine_broken
-from tillhouse.operators.merge import insert_new, latest_per_key
-from tillhouse.operators.relations import spread
+from tillhouse.ingest.polls import ORDER_SYSTEM, REPORT_SYSTEM, problem_of, read_polls
+from tillhouse.ingest.quarantine import QUARANTINE, set_aside
+from tillhouse.operators.merge import insert_new, latest_per_key, rows_with_ids
+from tillhouse.operators.relations import prefiltered
 from tillhouse.sources.scratch import materialized, staged
 from tillhouse.sources.tables import API_POLLS, REPORT_POLLS, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ _POLL = ["source_system", "poll_id"]
 _REQUEST = ["source_system", "request_key"]
 _VERSION = [*_REQUEST, "payload_hash"]
 
-RAW_PAYLOADS = Table("raw_payloads", tuple(_VERSION), "fetched_on")
+RAW_PAYLOADS = Table("raw_payloads", ("payload_hash", *_REQUEST), "fetched_on", is_searched_by_id=True)
 RAW_SIGHTINGS = Table("raw_sightings", tuple(_POLL), "fetched_on")
 RETENTION_VERDICTS = Table("raw_retention_verdicts", tuple(_POLL))
 RETAINED_API_POLLS = Table("retained_api_polls", API_POLLS.key)
@@ -38,8 +39,13 @@ RETENTION_DAYS = 14
 
 
 def land(warehouse: Warehouse, polls: DataFrame) -> None:
-    """Store new payloads, record new sightings and quarantine broken payloads."""
-    hashed = spread(polls).select(
+    """Store new payloads, record new sightings and quarantine broken payloads.
+
+    What is new is decided on hashes. Only the payloads picked that way get past a bitmap of their
+    polls and into a shuffle, so landing what is already known moves no payload.
+    """
+    sound = with_verdict(polls).withColumn("payload", F.expr("IF(is_broken, NULL, payload)"))
+    hashed = sound.select(
         *_POLL,
         "request_key",
         "fetched_at",
@@ -47,26 +53,36 @@ def land(warehouse: Warehouse, polls: DataFrame) -> None:
         content_hash("payload").alias("payload_hash"),
     )
     with staged(hashed) as hashed:
-        sightings = hashed.where("payload_hash IS NOT NULL")
-        days = DateSet.found_in(sightings, "fetched_on") if warehouse.is_written(RAW_SIGHTINGS) else ALL_DATES
-        broken = polls.join(hashed.where("payload_hash IS NULL"), _POLL, "left_semi")
+        sightings, broken = hashed.where("payload_hash IS NOT NULL"), hashed.where("payload_hash IS NULL")
+        days = DateSet.found_in(hashed, "fetched_on") if warehouse.is_written(RAW_SIGHTINGS) else ALL_DATES
         warehouse.together(
             [
                 partial(insert_new, warehouse, RAW_SIGHTINGS, sightings, days),
                 partial(_store_new_payloads, warehouse, polls, sightings),
-                partial(quarantine_broken, warehouse, broken),
+                partial(_quarantine_new_payloads, warehouse, polls, broken, days),
             ]
         )
 
 
 def _store_new_payloads(warehouse: Warehouse, polls: DataFrame, sightings: DataFrame) -> None:
-    """One poll is picked per new version on the narrow rows, so known payloads are never shuffled."""
     if warehouse.is_written(RAW_PAYLOADS):
-        known = warehouse.read(RAW_PAYLOADS).join(sightings, _VERSION, "left_semi")
+        known = rows_with_ids(warehouse.read(RAW_PAYLOADS).select(*_VERSION), sightings, "payload_hash")
         sightings = sightings.join(known, _VERSION, "left_anti")
-    picked = sightings.groupBy(*_VERSION).agg(*named(poll_id="min(poll_id)")).drop("request_key")
-    payloads = polls.join(picked, _POLL).dropDuplicates(_POLL)
-    warehouse.append(RAW_PAYLOADS, payloads.select("*", *named(fetched_on=utc_date("fetched_at"))))
+    with staged(sightings.groupBy(*_VERSION).agg(*named(poll_id="min(poll_id)")).drop("request_key")) as picked:
+        payloads = _picked_polls(polls, picked, _POLL)
+        warehouse.append(RAW_PAYLOADS, payloads.select("*", *named(fetched_on=utc_date("fetched_at"))))
+
+
+def _quarantine_new_payloads(warehouse: Warehouse, polls: DataFrame, broken: DataFrame, days: Days) -> None:
+    if warehouse.is_written(QUARANTINE):
+        broken = broken.join(warehouse.read(QUARANTINE, days).select(*_POLL), _POLL, "left_anti")
+    payloads = _picked_polls(polls, broken.select(*_POLL, *named(is_broken="true")), _POLL)
+    set_aside(warehouse, payloads.select(*named(problem=problem_of())))
+
+
+def _picked_polls(polls: DataFrame, picked: DataFrame, key: list[str]) -> DataFrame:
+    """Each picked poll once, with the columns of both sides."""
+    return prefiltered(polls, picked, key).join(picked, key).dropDuplicates(key)
 
 
 def landed_versions(warehouse: Warehouse) -> DataFrame:
@@ -93,7 +109,7 @@ def retention_verdicts(polls: DataFrame, days: int = RETENTION_DAYS) -> DataFram
     if days < 0:
         raise ValueError("the number of days to keep cannot be negative")
     checked = materialized(
-        with_body(polls, record("id"))
+        with_verdict(polls)
         .select(*_POLL, "request_key", "fetched_at", "is_broken", *named(payload_bytes="bigint(octet_length(payload))"))
         .distinct()
     )
@@ -115,7 +131,7 @@ def prune(warehouse: Warehouse, days: int = RETENTION_DAYS) -> None:
 
     def retain(source_system: str, source: Table, target: Table) -> None:
         kept = warehouse.read(RETENTION_VERDICTS).where(f"source_system = '{source_system}' AND verdict <> 'drop'")
-        warehouse.replace(target, warehouse.read(source).join(kept, "poll_id", "left_semi").dropDuplicates(["poll_id"]))
+        warehouse.replace(target, _picked_polls(warehouse.read(source), kept.select("poll_id"), ["poll_id"]))
 
     with warehouse.transaction():
         warehouse.replace(RETENTION_VERDICTS, retention_verdicts(read_polls(warehouse), days))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.ids import entity_id
 from tillhouse.functions.payloads import FLAG, TEXT, finished, flag, list_of, number, objects, record, with_body
 from tillhouse.functions.sql import named, struct_of
-from tillhouse.functions.text import or_empty
+from tillhouse.functions.text import filled, or_empty
 from tillhouse.ingest.polls import ORDER_SYSTEM, Feed, Loader
 from tillhouse.operators.merge import MergeRules, age_of
 from tillhouse.sources.tables import Table
@@ -36,10 +36,10 @@ def menu_sizes(polls: DataFrame) -> DataFrame:
     An item without sizes has one nameless size, and a size without price rows has one row with the
     item's price. A price row that names no branches applies to all requested ones.
     """
-    requests = polls.where(f"request_key RLIKE {_REQUEST_KEY}").select(
+    requests = polls.select(
         "poll_id", "fetched_at", "payload",
         *named(
-            menu_id=f"regexp_extract(request_key, {_REQUEST_KEY}, 1)",
+            menu_id=f"get(regexp_extract_all(request_key, {_REQUEST_KEY}, 1), 0)",
             requested=_branch_ids(f"split(regexp_extract(request_key, {_REQUEST_KEY}, 2), ',')"),
         ),
     )
@@ -60,7 +60,9 @@ def menu_sizes(polls: DataFrame) -> DataFrame:
         "requested",
         *named(
             product_id=entity_id(product_text, "product"),
-            product_name=or_empty("item.name"),
+            product_name=f"coalesce({filled('item.name')}, {filled('item.sku')}, product_id)",
+            sku=or_empty("item.sku"),
+            is_active=f"NOT {flag('item.isHidden')}",
             category_name=or_empty("section_name"),
             size_name=or_empty("portion.sizeName"),
             is_available=f"NOT ({flag('item.isHidden')} OR {flag('portion.isHidden')})",
@@ -88,8 +90,8 @@ def menu_price_records(sizes: DataFrame) -> DataFrame:
 
 
 def menu_product_records(sizes: DataFrame) -> DataFrame:
-    """The name and menu section of each product."""
-    return sizes.select("product_id", "product_name", "category_name", "updated_at", "age")
+    """The name, menu section, article number and visibility of each product."""
+    return sizes.select("product_id", "product_name", "category_name", "sku", "is_active", "updated_at", "age")
 
 
 def menu_offers(warehouse: Warehouse) -> DataFrame:
@@ -100,8 +102,9 @@ def menu_offers(warehouse: Warehouse) -> DataFrame:
 
 
 def _by_branch(sizes: DataFrame) -> DataFrame:
-    """A size covers the requested branches and any others that its price rows name."""
-    return sizes.selectExpr("*", "explode(array_union(requested, flatten(price_rows.branches))) AS organization_id")
+    """A size of a named menu covers the requested branches and any others that its price rows name."""
+    covered = "array_union(requested, flatten(price_rows.branches))"
+    return sizes.where("menu_id IS NOT NULL").selectExpr("*", f"explode({covered}) AS organization_id")
 
 
 def _branch_ids(texts: str) -> str:
@@ -112,8 +115,10 @@ def _or_single(entries: str, default: str) -> str:
     return f"IF(size({objects(entries)}) > 0, {objects(entries)}, array({default}))"
 
 
+load_menu_products = Loader(MENU_PRODUCTS, menu_product_records, MergeRules(newest_filled=("category_name", "sku")))
+
 MENU_STEPS = (
     Loader(MENU_AVAILABILITY, availability_records),
     Loader(MENU_PRICES, menu_price_records),
-    Loader(MENU_PRODUCTS, menu_product_records, MergeRules(newest_filled=("product_name", "category_name"))),
+    load_menu_products,
 )

@@ -15,7 +15,7 @@ from tillhouse.functions.sql import named, one_of, struct_of
 from tillhouse.functions.text import UNKNOWN, filled, filled_or, or_empty, trimmed
 from tillhouse.ingest import order_entries
 from tillhouse.ingest.order_payloads import ORDER_FIELDS, TIME_FIELDS, order_id_text, with_order_list
-from tillhouse.ingest.polls import ORDER_SYSTEM, POLL_DAY, Feed
+from tillhouse.ingest.polls import ORDER_SYSTEM, POLL_DAY, PROBLEM_ONCE, Feed
 
 # Statuses, in lower case, of orders that were called off and of orders still under way.
 CANCELLED_STATUSES = ("cancelled", "canceled", "deleted")
@@ -31,15 +31,16 @@ ACTIVE_STATUSES = (
 
 
 def order_copies(polls: DataFrame) -> DataFrame:
-    """One row per order copy, identified by ``poll_id`` and ``position``."""
+    """One row per order copy, identified by ``poll_id`` and ``position``. One without an id is not usable."""
     poll_columns = ("poll_id", "fetched_at", "window_from", "org_filter")
     elements = with_order_list(polls, ORDER_FIELDS).selectExpr(
-        *poll_columns, "posexplode_outer(elements) AS (position, element)"
+        *poll_columns, "problem", "posexplode_outer(elements) AS (position, element)"
     )
-    unwrapped = elements.where(f"{order_id_text('element')} IS NOT NULL").select(
+    unwrapped = elements.select(
         *poll_columns,
         "position",
         *named(
+            problem=PROBLEM_ONCE,
             id_text=order_id_text("element"),
             run_text=f"coalesce({filled('element.id')}, {order_id_text('element')})",
             raw=f"coalesce(element.order, {struct_of(**{name: f'element.`{name}`' for name in ORDER_FIELDS})})",
@@ -63,12 +64,13 @@ def order_copies(polls: DataFrame) -> DataFrame:
     return read.select(
         "poll_id", "fetched_at", "position", "order_id", "phone_hash", "account_id", "status", "delivery_status",
         *TIME_FIELDS,
-        *named(**_header(), **_customer(), **_delivery()),
+        "problem",
+        *named(is_usable="id_text IS NOT NULL", **_header(), **_customer(), **_delivery()),
         *named(items=order_entries.items(), payments=order_entries.payments(), discounts=order_entries.discounts()),
     )
 
 
-ORDER_FEED = Feed(ORDER_SYSTEM, ("deliveries",), order_copies)
+ORDER_FEED = Feed(ORDER_SYSTEM, ("deliveries",), order_copies, finds_problems=True)
 
 
 def _time_text(column: str) -> str:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.payloads import FLAG, TEXT, list_of, record, with_body
+from tillhouse.functions.payloads import FLAG, TEXT, list_of, record, sealable, with_body
 from tillhouse.functions.sql import named
 from tillhouse.functions.text import filled
+from tillhouse.ingest.polls import problem_of
 
 # The spellings of each time field, in order of preference.
 TIME_FIELDS = {
@@ -73,20 +74,21 @@ def order_id_text(element: str) -> str:
 
 
 def with_order_list(polls: DataFrame, fields: dict[str, str] = _ID_FIELDS) -> DataFrame:
-    """Add ``is_broken`` and ``elements``, the objects of the payload's order list; null without one.
+    """Add ``elements``, the objects of the payload's order list or null without one, and any ``problem``.
 
     The list is the payload itself, or spread over per-branch groups, or under one of three keys.
     """
-    order_list = list_of(record(**fields, order=record(**fields)))
+    order_list = list_of(sealable(record(**fields, order=record(**fields))))
     envelope = record(
         ordersByOrganizations=list_of(record(orders=order_list)),
         orders=order_list,
         deliveries=order_list,
         items=order_list,
     )
-    is_bare_list = r"startswith(trim(LEADING ' \t\r\n' FROM payload), '[')"
-    enveloped = f"""IF({is_bare_list}, concat('{{"orders":', payload, '}}'), payload)"""
     grouped = "flatten(filter(body.ordersByOrganizations.orders, orders -> orders IS NOT NULL))"
-    found = f"coalesce({grouped}, body.orders, body.deliveries, body.items)"
+    found = f"coalesce(bare_list, {grouped}, body.orders, body.deliveries, body.items)"
     elements = f"filter({found}, element -> element IS NOT NULL)"
-    return with_body(polls, envelope, enveloped).select(*polls.columns, "is_broken", *named(elements=elements))
+    without_id = f"size(filter(elements, element -> {order_id_text('element')} IS NULL))"
+    problem = problem_of(without_id, no_order_list="elements IS NULL", order_without_id="unusable > 0")
+    listed = with_body(polls, envelope, bare_list=order_list).select("*", *named(elements=elements))
+    return listed.select(*polls.columns, "elements", *named(problem=problem))

@@ -9,11 +9,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.date_ranges import DateWindow, Days
-from tillhouse.functions.sql import literal, named, one_of
+from tillhouse.functions.date_ranges import DateWindow
+from tillhouse.functions.sql import let, literal, named, one_of, struct_of
 from tillhouse.functions.times import local_date, local_midnight
 from tillhouse.operators.merge import NEWEST_WINS, MergeRules, upsert
 from tillhouse.operators.relations import spread, union_all
+from tillhouse.sources.partitions import Selection
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import API_POLLS, REPORT_POLLS, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -25,6 +26,9 @@ REPORT_SYSTEM = "server_olap"
 # The local day that a poll asked about.
 POLL_DAY = local_date("coalesce(window_from, fetched_at)")
 
+# A poll's problem, on only the first of the rows that its list is exploded into.
+PROBLEM_ONCE = "IF(coalesce(position, 0) = 0, problem, NULL)"
+
 LoadStep = Callable[[Warehouse, DataFrame], object]
 
 
@@ -51,6 +55,25 @@ def asked_about(window: DateWindow) -> str:
     return f"({by_request} OR window_from IS NULL AND {by_fetch})"
 
 
+def problem_of(unusable: str = "0", **conditions: str) -> str:
+    """What the quarantine keeps of a poll that ``is_broken`` or meets one of the named conditions; else null.
+
+    The conditions can refer to ``unusable``, the number of its records that cannot be loaded.
+    """
+    tests = (f"WHEN {test} THEN {literal(name)}" for name, test in {"broken": "is_broken", **conditions}.items())
+    entry = struct_of(
+        source_system="source_system",
+        poll_id="poll_id",
+        problem="found",
+        dataset_name="dataset",
+        fetched_at="fetched_at",
+        records="CASE WHEN unusable > 0 THEN CAST(unusable AS bigint) END",
+        request_key="request_key",
+        payload="payload",
+    )
+    return let("unusable", unusable, let("found", f"CASE {' '.join(tests)} END", f"IF(found IS NULL, NULL, {entry})"))
+
+
 def _on_local_days(timestamp: str, window: DateWindow) -> str:
     starts = f"{timestamp} >= {local_midnight(window.start)}" if window.start else "true"
     ends = f"{timestamp} < {local_midnight(window.end + timedelta(days=1))}" if window.end else "true"
@@ -61,6 +84,9 @@ def _on_local_days(timestamp: str, window: DateWindow) -> str:
 class Feed:
     """One kind of poll, and how its payloads are turned into rows.
 
+    A parser that ``finds_problems`` says of each row whether it ``is_usable``, and gives a poll's
+    ``problem`` on one of its rows, so that one parse serves both the load and the quarantine.
+
     Repeated polls are parsed again rather than removed first: every merge ignores repeats, and
     removing them would shuffle all payloads.
     """
@@ -68,26 +94,40 @@ class Feed:
     source_system: str
     datasets: tuple[str, ...]
     parser: Callable[[DataFrame], DataFrame]
+    finds_problems: bool = False
 
     @property
     def condition(self) -> str:
         """The condition that a poll belongs to this feed."""
         return f"(source_system = {literal(self.source_system)} AND {one_of('dataset', self.datasets)})"
 
-    def parse(self, polls: DataFrame) -> DataFrame:
-        """The rows held by this feed's polls among the given ones."""
+    def read(self, polls: DataFrame) -> DataFrame:
+        """All that the parser makes of this feed's polls among the given ones."""
         return self.parser(spread(polls.where(self.condition)))
 
+    def parse(self, polls: DataFrame) -> DataFrame:
+        """The usable rows held by this feed's polls among the given ones."""
+        return usable(self.read(polls)) if self.finds_problems else self.read(polls)
+
+
+def usable(rows: DataFrame) -> DataFrame:
+    """The rows that can be loaded, of a feed that finds problems."""
+    return rows.where("is_usable").drop("is_usable", "problem")
+
 
 @dataclass(frozen=True)
 class Loader:
-    """A load step that derives records from a feed's rows and upserts them into a table."""
+    """A load step that derives records from a feed's rows and upserts them into a table.
+
+    It never reads the ``ignored`` columns, so they need not be computed for it.
+    """
 
     table: Table
     records: Callable[[DataFrame], DataFrame]
     rules: MergeRules = NEWEST_WINS
+    ignored: frozenset[str] = frozenset()
 
-    def __call__(self, warehouse: Warehouse, parsed: DataFrame) -> Days:
+    def __call__(self, warehouse: Warehouse, parsed: DataFrame) -> Selection:
         return upsert(warehouse, self.table, self.records(parsed), self.rules)
 
 

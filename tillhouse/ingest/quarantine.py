@@ -7,75 +7,54 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.payloads import record, with_body
+from tillhouse.functions.payloads import with_verdict
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import utc_date
 from tillhouse.ingest.order_copies import ORDER_FEED
-from tillhouse.ingest.order_payloads import order_id_text, with_order_list
-from tillhouse.ingest.polls import REPORT_SYSTEM, Feed, LoadStep, load_parsed
-from tillhouse.ingest.report_rows import row_date, with_entries
+from tillhouse.ingest.order_payloads import with_order_list
+from tillhouse.ingest.polls import REPORT_SYSTEM, Feed, Loader, LoadStep, problem_of, usable
+from tillhouse.ingest.report_rows import with_entries
 from tillhouse.operators.merge import insert_new
 from tillhouse.operators.relations import union_all
+from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 QUARANTINE = Table("quarantine", ("source_system", "poll_id", "problem"), "fetched_on")
 
 
-def find_problems(polls: DataFrame) -> DataFrame:
-    """The polls that cannot be loaded in full, each with its ``problem`` and the ``records`` concerned.
+def with_problems(polls: DataFrame) -> DataFrame:
+    """Add ``problem`` to polls of any kind; it is null for those that can be loaded in full.
 
     The problems are ``broken`` (not one complete JSON value), ``no_order_list``,
     ``order_without_id`` and ``bad_date`` (report rows without a valid date).
     """
     is_report = f"source_system = {literal(REPORT_SYSTEM)}"
-    without_id = f"size(filter(elements, element -> {order_id_text('element')} IS NULL))"
-    without_date = f"size(filter(entries, entry -> {row_date('entry')} IS NULL))"
-    orders = with_order_list(polls.where(ORDER_FEED.condition))
-    reports = with_entries(polls.where(is_report))
-    others = with_body(polls.where(f"NOT {is_report} AND NOT {ORDER_FEED.condition}"), record("id"))
-    return union_all(
-        [
-            _listed(orders, without_id, no_order_list="elements IS NULL", order_without_id="unusable > 0"),
-            _listed(reports, without_date, bad_date="unusable > 0"),
-            _listed(others, "0"),
-        ]
-    )
+    orders, reports = with_order_list(polls.where(ORDER_FEED.condition)), with_entries(polls.where(is_report))
+    others = with_verdict(polls.where(f"NOT {is_report} AND NOT {ORDER_FEED.condition}"))
+    checked = (orders, reports, others.select("*", *named(problem=problem_of())))
+    return union_all(kind.select(*polls.columns, "problem") for kind in checked)
 
 
 def quarantine(warehouse: Warehouse, polls: DataFrame) -> None:
-    """Add the polls that have problems to the quarantine, once each."""
-    insert_new(warehouse, QUARANTINE, find_problems(polls))
+    """Check polls without loading them, and add those that have problems to the quarantine."""
+    set_aside(warehouse, with_problems(polls))
 
 
-def quarantine_broken(warehouse: Warehouse, polls: DataFrame) -> None:
-    """Add polls that are already known to be broken, without reading their payloads again."""
-    insert_new(warehouse, QUARANTINE, _listed(polls.select("*", *named(is_broken="true")), "0"))
+def set_aside(warehouse: Warehouse, checked: DataFrame) -> None:
+    """Add each ``problem`` of some rows to the quarantine, once."""
+    entries = checked.selectExpr("inline_outer(array(problem))").where("problem IS NOT NULL")
+    insert_new(warehouse, QUARANTINE, entries.select("*", *named(fetched_on=utc_date("fetched_at"))))
 
 
-def validate_and_load(warehouse: Warehouse, polls: DataFrame, feed: Feed, steps: Sequence[LoadStep]) -> None:
-    """Quarantine what is wrong with a feed's polls and load what is sound, in one transaction."""
-    warehouse.together(
-        [
-            lambda: load_parsed(warehouse, feed.parse(polls), steps),
-            partial(quarantine, warehouse, polls.where(feed.condition)),
-        ]
-    )
+def validate_and_load(
+    warehouse: Warehouse, polls: DataFrame, feed: Feed, steps: Sequence[LoadStep], condition: str = "true"
+) -> list:
+    """Parse a feed's polls once, quarantine what is wrong, and load the usable rows that meet a condition.
 
-
-def _listed(checked: DataFrame, unusable: str, **conditions: str) -> DataFrame:
-    tests = (f"WHEN {test} THEN {literal(name)}" for name, test in {"broken": "is_broken", **conditions}.items())
-    listed = checked.select("*", *named(unusable=unusable)).select(
-        *named(
-            source_system="source_system",
-            poll_id="poll_id",
-            problem=f"CASE {' '.join(tests)} END",
-            dataset_name="dataset",
-            fetched_at="fetched_at",
-            records="CASE WHEN unusable > 0 THEN CAST(unusable AS bigint) END",
-            fetched_on=utc_date("fetched_at"),
-            request_key="request_key",
-            payload="payload",
-        )
-    )
-    return listed.where("problem IS NOT NULL")
+    It all happens in one transaction. Returns what each step returned.
+    """
+    ignored = [step.ignored if isinstance(step, Loader) else frozenset() for step in steps]
+    with staged(feed.read(polls).drop(*frozenset.intersection(*ignored))) as parsed:
+        loads = [partial(step, warehouse, usable(parsed).where(condition)) for step in steps]
+        return warehouse.together([*loads, partial(set_aside, warehouse, parsed.where("problem IS NOT NULL"))])[:-1]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import named
-from tillhouse.ingest import catalog, landing, order_facts, report_marts
+from tillhouse.ingest import catalog, landing, order_facts, products, report_marts
 from tillhouse.ingest.branches import BRANCH_FEED, BranchSelection, load_branches
 from tillhouse.ingest.employees import EMPLOYEE_RULES, EMPLOYEES, order_sightings, report_sightings
 from tillhouse.ingest.menus import MENU_FEED, MENU_STEPS, menu_offers
@@ -113,6 +113,21 @@ def load_catalog_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(PRODUCTS).select(*PRODUCTS.columns).drop("updated_at")
 
 
+def sync_product_directory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The products with those of catalogues, menus and reports merged in, and where each was first seen."""
+    warehouse = Warehouse.temporary(spark, sf_dir)
+    products.load_product_directory(warehouse, read_polls(warehouse))
+    merged = warehouse.read(PRODUCTS).join(warehouse.read(products.PRODUCT_ORIGINS), "product_id")
+    return merged.select("product_id", "product_name", "category_name", "sku", "is_active", "is_deleted", "origin")
+
+
+def match_report_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each product of the back office's report with its match in the catalogue, if that is unambiguous."""
+    warehouse = Warehouse.temporary(spark, sf_dir)
+    products.link_reported_products(warehouse)
+    return warehouse.read(products.PRODUCT_LINKS)
+
+
 def load_catalog_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each branch's current dish prices by price category and size."""
     prices = _loaded(spark, sf_dir, catalog.CATALOG_FEED, catalog.load_prices).read(catalog.PRICES)
@@ -178,4 +193,4 @@ def _merged_from_orders(spark: SparkSession, folder: str, loader: Loader, *other
 def _merged_report(spark: SparkSession, folder: str, mart: ReportMart, *other_steps: LoadStep) -> DataFrame:
     warehouse = Warehouse.temporary(spark, folder)
     validate_and_load(warehouse, read_polls(warehouse), mart.feed, (mart, *other_steps))
-    return mart.rows(warehouse)
+    return mart.rows(warehouse).drop("dish_name", "updated_at")

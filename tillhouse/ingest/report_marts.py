@@ -27,7 +27,7 @@ from tillhouse.ingest.report_rows import (
     STAFF_ROLES,
     report_feed,
 )
-from tillhouse.operators.merge import MergeRules, age_of, latest_per_key, upsert, without_ages
+from tillhouse.operators.merge import MergeRules, age_of, latest_per_key, upsert, with_newest_age
 from tillhouse.sources.tables import Table, daily_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -66,10 +66,16 @@ class ReportMart:
 
     def rows(self, warehouse: Warehouse, days: Days = ALL_DATES) -> DataFrame:
         """The written mart; if it was never loaded, the same rows straight from the polls."""
+        return self.aged_rows(warehouse, days).drop("age")
+
+    def aged_rows(self, warehouse: Warehouse, days: Days = ALL_DATES) -> DataFrame:
+        """As :meth:`rows`, with the ``age`` of each row's record. Its time is also the row's ``updated_at``."""
         if warehouse.is_written(self.table):
-            return without_ages(warehouse.read(self.table, days))
-        records = self._records(self.feed.parse(read_polls(warehouse)).where(days.covers("business_date")))
-        return latest_per_key(records, self.table.key, ["age"]).drop("age")
+            rows = with_newest_age(warehouse.read(self.table, days))
+        else:
+            records = self._records(self.feed.parse(read_polls(warehouse)).where(days.covers("business_date")))
+            rows = latest_per_key(records, self.table.key, ["age"])
+        return rows.select("*", *named(updated_at="age.fetched_at"))
 
     def _records(self, report_rows: DataFrame) -> DataFrame:
         own = report_rows.where(one_of("dataset", self.feed.datasets))
@@ -100,7 +106,7 @@ REPORTED_PRODUCT_SALES = ReportMart(
     report_feed(PRODUCT_REPORT),
     {
         "product_id": "label",
-        **_same("product_name", "category_name", "orders_count", "items_qty"),
+        **_same("product_name", "dish_name", "category_name", "orders_count", "items_qty"),
         **_same("gross_revenue", "discount_sum", "net_revenue", "cost_sum"),
         "profit_sum": finished("net_revenue - cost_sum", MONEY),
         "food_cost_percent": _ratio("cost_sum", "net_revenue", SHARE),
@@ -161,13 +167,14 @@ def _product_records(report_rows: DataFrame) -> DataFrame:
     )
 
 
+DEPARTMENTS = Table("dim_departments", DEPARTMENT)
+REPORTED_PRODUCTS = Table("dim_report_products", ("product_id",))
+
 load_departments = Loader(
-    Table("dim_departments", DEPARTMENT),
+    DEPARTMENTS,
     _department_records,
     MergeRules(least=("first_business_date",), greatest=("last_business_date",)),
 )
-load_reported_products = Loader(
-    Table("dim_report_products", ("product_id",)), _product_records, MergeRules(newest_filled=("category_name",))
-)
+load_reported_products = Loader(REPORTED_PRODUCTS, _product_records, MergeRules(newest_filled=("category_name",)))
 
 REPORT_STEPS = (*REPORT_MARTS.values(), load_departments, load_reported_products, load_reported_staff)

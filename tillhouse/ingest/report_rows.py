@@ -9,7 +9,7 @@ from tillhouse.functions.ids import uuid_or_derived
 from tillhouse.functions.payloads import leading_date, list_of, number, objects, record, with_body
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.text import UNKNOWN, filled, filled_or, or_empty, trimmed
-from tillhouse.ingest.polls import REPORT_SYSTEM, Feed
+from tillhouse.ingest.polls import PROBLEM_ONCE, REPORT_SYSTEM, Feed, problem_of
 
 DAILY_REPORT = "SALES_DAILY"
 PRODUCT_REPORT = "SALES_PRODUCT"
@@ -55,27 +55,33 @@ def row_date(entry: str) -> str:
 
 
 def with_entries(polls: DataFrame, shape: str = record(_DATE_FIELD)) -> DataFrame:
-    """Add ``is_broken`` and ``entries``, the objects of the report."""
-    read = with_body(polls, record(data=list_of(shape)))
-    return read.select(*polls.columns, "is_broken", *named(entries=objects("body.data")))
+    """Add ``entries``, the objects of the report, and any ``problem``."""
+    listed = with_body(polls, record(data=list_of(shape))).select("*", *named(entries=objects("body.data")))
+    without_date = f"size(filter(entries, entry -> {row_date('entry')} IS NULL))"
+    return listed.select(*polls.columns, "entries", *named(problem=problem_of(without_date, bad_date="unusable > 0")))
 
 
 def report_rows(polls: DataFrame) -> DataFrame:
-    """One row per usable entry of any report, outdated versions included."""
+    """One row per entry of any report, outdated versions included. One without a valid date is not usable."""
     poll_columns = ("poll_id", "fetched_at", "dataset")
-    entries = with_entries(polls, _ROW).selectExpr(*poll_columns, "posexplode_outer(entries) AS (position, entry)")
+    entries = with_entries(polls, _ROW).selectExpr(
+        *poll_columns, "problem", "posexplode_outer(entries) AS (position, entry)"
+    )
     dish = f"coalesce({filled('entry.DishId')}, entry.DishName)"
     labels = {report: filled_or(f"entry.`{field}`", default) for report, (field, default) in _LABEL_FIELDS.items()}
     labels[PRODUCT_REPORT] = uuid_or_derived(dish, "olap-product", dish, "entry.DishName")
-    return entries.where(f"{row_date('entry')} IS NOT NULL").select(
+    return entries.select(
         *poll_columns,
         "position",
         *named(
-            business_date=f"try_cast(substr(entry.`{_DATE_FIELD}`, 1, 10) AS date)",
+            problem=PROBLEM_ONCE,
+            business_date=row_date("entry"),
+            is_usable="business_date IS NOT NULL",
             department_code=or_empty(trimmed("entry.`Department.Code`")),
             department_name=or_empty(trimmed("entry.Department")),
             label=_by_report(labels),
             product_name=f"coalesce({filled('entry.DishName')}, {filled_or('entry.DishId', UNKNOWN)})",
+            dish_name=or_empty("entry.DishName"),
             category_name=or_empty("entry.DishCategory"),
             orders_count=f"CAST({number('entry.`UniqOrderId.OrdersCount`')} AS bigint)",
             items_qty=number("entry.DishAmountInt", QUANTITY),
@@ -86,7 +92,7 @@ def report_rows(polls: DataFrame) -> DataFrame:
 
 def report_feed(*reports: str) -> Feed:
     """The polls of some report types."""
-    return Feed(REPORT_SYSTEM, reports, report_rows)
+    return Feed(REPORT_SYSTEM, reports, report_rows, finds_problems=True)
 
 
 REPORT_FEED = report_feed(PRODUCT_REPORT, *_LABEL_FIELDS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.ids import derived_id, entity_id
 from tillhouse.functions.payloads import instant, list_of, objects, record, with_body
 from tillhouse.functions.sql import named, struct_of
-from tillhouse.ingest.polls import ORDER_SYSTEM, Feed
+from tillhouse.ingest.polls import ORDER_SYSTEM, Feed, problem_of
 from tillhouse.sources.tables import STOPS
 from tillhouse.sources.warehouse import Warehouse
 
@@ -21,26 +21,34 @@ _STOP_LISTS = record(
 
 def branch_stop_lists(polls: DataFrame) -> DataFrame:
     """One row each time a payload names a branch, with the ``stops`` of all its terminals, if any."""
-    branches = with_body(polls, _STOP_LISTS).selectExpr(
-        "poll_id", "fetched_at", f"explode({objects('body.terminalGroupStopLists')}) AS branch"
-    )
+    each_branch = f"explode_outer({objects('body.terminalGroupStopLists')})"
+    checked = with_body(polls, _STOP_LISTS).select("poll_id", "fetched_at", "body", *named(problem=problem_of()))
+    branches = checked.select("poll_id", "fetched_at", "problem", *named(branch=each_branch))
     of_terminal = objects("coalesce(terminal.items, terminal.stopList)")
     entries = f"flatten(transform({objects('branch.items')}, terminal -> {of_terminal}))"
     stop = struct_of(
         product_id=entity_id("coalesce(entry.productId, entry.id)", "product"),
         started_at=f"coalesce({instant('entry.dateAdd')}, fetched_at)",
     )
-    return branches.where("branch.organizationId <> ''").select(
+    return branches.select(
         "poll_id",
         "fetched_at",
+        "problem",
         *named(
+            is_usable="branch.organizationId <> ''",
             organization_id=entity_id("branch.organizationId", "org"),
             stops=f"filter(transform({entries}, entry -> {stop}), stop -> stop.product_id IS NOT NULL)",
         ),
     )
 
 
-STOP_LIST_FEED = Feed(ORDER_SYSTEM, ("stop_lists",), branch_stop_lists)
+STOP_LIST_FEED = Feed(ORDER_SYSTEM, ("stop_lists",), branch_stop_lists, finds_problems=True)
+
+
+def snapshots_in(stop_lists: DataFrame) -> DataFrame:
+    """One row per poll and branch with its distinct ``products``, which one payload bounds."""
+    products = "array_distinct(flatten(collect_set(stops.product_id)))"
+    return stop_lists.groupBy("organization_id", "poll_id", "fetched_at").agg(*named(products=products))
 
 
 def add_stops(warehouse: Warehouse, stop_lists: DataFrame) -> None:
@@ -54,13 +62,17 @@ def add_stops(warehouse: Warehouse, stop_lists: DataFrame) -> None:
         stored = warehouse.read(STOPS).groupBy(*STOP_KEY)
         known = stored.agg(*named(earlier="count(*)", is_open="bool_or(ended_at IS NULL)"))
         new = listed.join(known, list(STOP_KEY), "left").where("NOT coalesce(is_open, false)")
-        start, repeat = "string(unix_micros(started_at))", "string(coalesce(earlier, 0))"
-        rows = new.select(
-            *STOP_KEY,
-            *named(
-                stoplist_id=derived_id("stoplist", "organization_id", "product_id", start, repeat),
-                avg_revenue_per_hour="CAST(0 AS decimal(14,2))",
-                updated_at="first_listed_at",
-            ),
-        )
-        warehouse.append(STOPS, rows)
+        warehouse.append(STOPS, new_stops(new))
+
+
+def new_stops(listed: DataFrame) -> DataFrame:
+    """Open stops for keys with their ``first_listed_at`` and their number of ``earlier`` rows, if any."""
+    start, repeat = "string(unix_micros(started_at))", "string(coalesce(earlier, 0))"
+    return listed.select(
+        *STOP_KEY,
+        *named(
+            stoplist_id=derived_id("stoplist", "organization_id", "product_id", start, repeat),
+            avg_revenue_per_hour="CAST(0 AS decimal(14,2))",
+            updated_at="first_listed_at",
+        ),
+    )

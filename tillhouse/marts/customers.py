@@ -76,6 +76,7 @@ def customer_profiles(warehouse: Warehouse, window: DateWindow) -> DataFrame:
                 revenue=money_sum("net_revenue"),
                 first_day="min(business_date)",
                 last_day="max(business_date)",
+                last_update="max(updated_at)",
                 first_order=f"min_by(struct(order_source, organization_id), {ORDER_SEQUENCE})",
             )
         )
@@ -92,6 +93,7 @@ def customer_profiles(warehouse: Warehouse, window: DateWindow) -> DataFrame:
             orders_count=or_zero("orders"),
             total_revenue=or_zero("revenue"),
             avg_check=or_zero(money_per("revenue", "orders")),
+            updated_at="greatest(updated_at, last_update)",
         ),
     )
 
@@ -110,6 +112,7 @@ def customer_summary(warehouse: Warehouse, window: DateWindow) -> DataFrame:
             total_revenue="total_revenue",
             avg_check="avg_check",
             days_since_last_order=days_until(latest_day(warehouse), "last_order_date"),
+            updated_at="updated_at",
         ),
     )
 

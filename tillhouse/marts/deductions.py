@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.amounts import money_per, money_sum, or_zero, share_of, share_of_sums
 from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import named
-from tillhouse.marts.mart import Mart, of_same_orders, with_branch_name
+from tillhouse.marts.mart import LATEST_UPDATE, Mart, of_same_orders, with_branch_name
 from tillhouse.sources.tables import DISCOUNTS, LOSSES, ORDERS, daily_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -24,7 +24,8 @@ def discount_promo(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """The use of each discount by day and branch."""
     discounts = warehouse.read(DISCOUNTS, window)
     per_order = discounts.groupBy(*_PROMO_TABLE.key, "order_id").agg(
-        *named(uses="count(*)", given=money_sum("discount_sum"), manual=money_sum("IF(is_manual, discount_sum, NULL)"))
+        *named(uses="count(*)", given=money_sum("discount_sum"), manual=money_sum("IF(is_manual, discount_sum, NULL)")),
+        *named(**LATEST_UPDATE),
     )
     measures = {
         "orders_count": "count(*)",
@@ -35,8 +36,9 @@ def discount_promo(warehouse: Warehouse, window: DateWindow) -> DataFrame:
         "net_revenue": or_zero(money_sum("uses * net_revenue")),
         "distinct_gross_revenue": or_zero(money_sum("gross_revenue")),
         "distinct_net_revenue": or_zero(money_sum("net_revenue")),
+        **LATEST_UPDATE,
     }
-    joined = per_order.join(_order_revenue(warehouse, discounts, window), "order_id", "left")
+    joined = per_order.join(order_revenue(warehouse, discounts, window), "order_id", "left")
     return with_branch_name(joined.groupBy(*_PROMO_TABLE.key).agg(*named(**measures)), warehouse).select(
         *_PROMO_TABLE.key, "organization_name", *measures,
         *named(
@@ -50,19 +52,23 @@ def discount_promo(warehouse: Warehouse, window: DateWindow) -> DataFrame:
 def daily_losses(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """Losses by day, branch, type and reason, as a share of the revenue of the orders they hit."""
     losses = warehouse.read(LOSSES, window)
-    per_order = losses.groupBy(*_LOSS_TABLE.key, "order_id").agg(*named(events="count(*)", lost=money_sum("loss_sum")))
+    per_order = losses.groupBy(*_LOSS_TABLE.key, "order_id").agg(
+        *named(events="count(*)", lost=money_sum("loss_sum"), **LATEST_UPDATE)
+    )
     measures = {
         "loss_sum": money_sum("lost"),
         "orders_affected": "count(order_id)",
         "loss_share": or_zero(share_of_sums("lost", "events * net_revenue")),
         "distinct_loss_share": or_zero(share_of_sums("lost", "net_revenue")),
+        **LATEST_UPDATE,
     }
-    joined = per_order.join(_order_revenue(warehouse, losses, window), "order_id", "left")
+    joined = per_order.join(order_revenue(warehouse, losses, window), "order_id", "left")
     totals = joined.groupBy(*_LOSS_TABLE.key).agg(*named(**measures))
     return with_branch_name(totals, warehouse).select(*_LOSS_TABLE.key, "organization_name", *measures)
 
 
-def _order_revenue(warehouse: Warehouse, selected: DataFrame, window: DateWindow) -> DataFrame:
+def order_revenue(warehouse: Warehouse, selected: DataFrame, window: DateWindow) -> DataFrame:
+    """The revenue of the orders that the selected rows of a window may belong to."""
     return of_same_orders(warehouse.read(ORDERS).select("order_id", "gross_revenue", "net_revenue"), selected, window)
 
 

@@ -54,10 +54,15 @@ def delivery_sla(warehouse: Warehouse, window: DateWindow) -> DataFrame:
 
 
 def delivery_map(warehouse: Warehouse, window: DateWindow) -> DataFrame:
-    """Monthly delivery quality by branch and map cell. A cell is named by its south-west corner."""
-    corners = {f"cell_{axis}": f"CAST(floor({axis}, {CELL_PLACES}) AS decimal(12,8))" for axis in _AXES}
-    located = warehouse.read(DELIVERIES, window).where("abs(latitude) <= 90 AND abs(longitude) <= 180")
-    placed = located.select("*", *named(month_start=month_start("business_date"), **corners))
+    """Monthly delivery quality by branch and map cell.
+
+    A cell is named by its south-west corner. Runs without valid coordinates are in the null cell.
+    """
+    is_located = "abs(latitude) <= 90 AND abs(longitude) <= 180"
+    corners = {
+        f"cell_{axis}": f"CAST(IF({is_located}, floor({axis}, {CELL_PLACES}), NULL) AS decimal(12,8))" for axis in _AXES
+    }
+    placed = warehouse.read(DELIVERIES, window).select("*", *named(month_start=month_start("business_date"), **corners))
     return delivery_quality(placed, _MAP_KEY).select(
         *_MAP_KEY, "delivery_orders", "late_orders", "late_rate", "avg_delivery_minutes", "p90_delivery_minutes"
     )

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.amounts import money, money_per, money_sum, money_sums, or_zero, quotient, share
 from tillhouse.functions.date_ranges import DateWindow
-from tillhouse.functions.sql import literal, named
-from tillhouse.functions.text import trimmed
-from tillhouse.ingest.polls import ORDER_SYSTEM, REPORT_SYSTEM
+from tillhouse.functions.ids import derived_id
+from tillhouse.functions.sql import named
+from tillhouse.functions.text import UNKNOWN, filled_or, trimmed
 from tillhouse.ingest.report_marts import DEPARTMENT, REPORTED_DAILY_SALES
 from tillhouse.marts.mart import Mart
-from tillhouse.marts.sales import ORDER_AMOUNTS, order_totals
 from tillhouse.sources.tables import BRANCHES, daily_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -24,6 +23,23 @@ def with_department_code(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return rows.join(codes, "organization_id", "left").fillna({"department_code": ""})
 
 
+def with_department_branch(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the ``organization_id`` and ``organization_name`` of the one branch that has each row's code.
+
+    Where no branch has it, or several do, the department stands for itself, under an id derived from its code.
+    """
+    coded = warehouse.read(BRANCHES).groupBy(*named(department_code=trimmed("organization_code")))
+    branches = coded.agg(*named(_branch="IF(count(*) = 1, first(struct(organization_id, organization_name)), NULL)"))
+    own_name = filled_or("department_name" if "department_name" in rows.columns else "department_code", UNKNOWN)
+    return rows.join(branches.where("department_code <> ''"), "department_code", "left").select(
+        *rows.columns,
+        *named(
+            organization_id=f"coalesce(_branch.organization_id, {derived_id('department', 'department_code')})",
+            organization_name=f"coalesce(_branch.organization_name, {own_name})",
+        ),
+    )
+
+
 def reported_branch_kpi(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """The back office's daily sales over all sources. Only discounts can lower this health score."""
     discount_share = or_zero(quotient(money_sum("discount_sum"), money_sum("gross_revenue")))
@@ -39,30 +55,4 @@ def reported_branch_kpi(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     )
 
 
-def department_order_sales(warehouse: Warehouse, window: DateWindow) -> DataFrame:
-    """The stored orders by day, department code and source."""
-    return _by_code_and_source(with_department_code(order_totals(warehouse, window), warehouse), ORDER_SYSTEM)
-
-
-def combined_sales(warehouse: Warehouse, window: DateWindow) -> DataFrame:
-    """Daily sales from the report where it covers a department's day, and from the orders elsewhere."""
-    reported = _by_code_and_source(REPORTED_DAILY_SALES.rows(warehouse, window), REPORT_SYSTEM)
-    unreported = DEPARTMENT_ORDER_SALES.rows(warehouse, window).join(reported, list(DEPARTMENT_DAY), "left_anti")
-    return reported.unionByName(unreported)
-
-
-def _by_code_and_source(sales: DataFrame, source_system: str) -> DataFrame:
-    return sales.groupBy(*DEPARTMENT_DAY, "order_source").agg(
-        *named(source_system=literal(source_system), orders_count="sum(orders_count)", **money_sums(*ORDER_AMOUNTS))
-    )
-
-
 REPORTED_BRANCH_KPI = Mart(daily_table("report_branch_kpi", *DEPARTMENT), reported_branch_kpi)
-DEPARTMENT_ORDER_SALES = Mart(
-    daily_table("mart_department_order_sales", "department_code", "order_source"), department_order_sales
-)
-COMBINED_SALES = Mart(
-    daily_table("mart_combined_sales", "department_code", "order_source"),
-    combined_sales,
-    after=(DEPARTMENT_ORDER_SALES,),
-)

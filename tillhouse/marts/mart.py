@@ -13,6 +13,8 @@ from tillhouse.sources.tables import BRANCHES, PRODUCTS, Table
 from tillhouse.sources.warehouse import Warehouse
 
 BRANCH_DAY = ("business_date", "organization_id")
+# How fresh a group is: the latest update of the rows behind it.
+LATEST_UPDATE = {"updated_at": "max(updated_at)"}
 
 
 @dataclass(frozen=True)
@@ -20,18 +22,23 @@ class Mart:
     """A table and the way to build its rows for a window.
 
     ``scope`` widens a requested window to the days that depend on it. ``after`` lists the marts
-    that this one reads, which a refresh brings up to date first.
+    that this one reads, which a refresh brings up to date first. A mart that ``is_live`` holds only
+    the days that it was refreshed for.
     """
 
     table: Table
     build: Callable[[Warehouse, DateWindow], DataFrame]
     scope: Callable[[DateWindow], DateWindow] = lambda window: window
     after: tuple[Mart, ...] = ()
+    is_live: bool = False
 
     def refresh(self, warehouse: Warehouse, window: DateWindow = ALL_DATES) -> None:
-        """Rebuild the window. Other days stay, and groups or days left without facts vanish."""
-        window = self.scope(window)
+        """Rebuild the window. Other days stay, and groups or days left without facts vanish.
+
+        The first refresh builds all of history, so that one window is never taken for the whole.
+        """
         with warehouse.changing(self.table):
+            window = self.scope(window) if self.is_live or warehouse.is_written(self.table) else ALL_DATES
             for mart in self.after:
                 mart.refresh(warehouse, window)
             warehouse.replace(self.table, self.build(warehouse, window), window)
@@ -44,10 +51,10 @@ class Mart:
 
 
 def refreshed_in_scratch(spark: SparkSession, source: str, mart: Mart) -> DataFrame:
-    """Refresh a mart in a temporary warehouse over ``source``, and read it back."""
+    """Refresh a mart in a temporary warehouse over ``source``, and read its figures back."""
     warehouse = Warehouse.temporary(spark, source)
     mart.refresh(warehouse)
-    return warehouse.read(mart.table)
+    return warehouse.read(mart.table).drop(*LATEST_UPDATE)
 
 
 def whole_history(window: DateWindow) -> DateWindow:

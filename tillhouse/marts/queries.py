@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.ingest.polls import read_polls
-from tillhouse.ingest.report_marts import REPORTED_DAILY_SALES
-from tillhouse.marts import customers, deductions, delivery, departments, sales, today
+from tillhouse.marts import customers, deductions, delivery, report_first, sales, today
 from tillhouse.marts.clock import last_days
-from tillhouse.marts.mart import Mart, refreshed_in_scratch
+from tillhouse.marts.mart import LATEST_UPDATE, Mart, refreshed_in_scratch
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -92,14 +90,26 @@ def mart_today_stoplists(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_sales_report_first(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily sales from both sources, in which the report wins and no department's day counts twice."""
-    warehouse = Warehouse.temporary(spark, sf_dir)
-    with warehouse.transaction():
-        REPORTED_DAILY_SALES(warehouse, REPORTED_DAILY_SALES.feed.parse(read_polls(warehouse)))
-        departments.COMBINED_SALES.refresh(warehouse)
-    return warehouse.read(departments.COMBINED_SALES.table)
+    return _combined(spark, sf_dir, report_first.COMBINED_SALES)
+
+
+def product_sales_report_first(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily product sales from both sources, in which the report wins over the order lines."""
+    return _combined(spark, sf_dir, report_first.COMBINED_PRODUCT_SALES)
+
+
+def discount_promo_report_first(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily discounts from both sources, in which the report wins over the orders' discounts."""
+    return _combined(spark, sf_dir, report_first.COMBINED_DISCOUNTS)
+
+
+def _combined(spark: SparkSession, folder: str, mart: Mart) -> DataFrame:
+    warehouse = Warehouse.temporary(spark, folder)
+    report_first.load_and_combine(warehouse, mart)
+    return warehouse.read(mart.table).drop(*LATEST_UPDATE)
 
 
 def _refreshed_for_today(spark: SparkSession, folder: str, mart: Mart) -> DataFrame:
     warehouse = Warehouse.temporary(spark, folder)
     mart.refresh(warehouse, last_days(warehouse, 1))
-    return warehouse.read(mart.table)
+    return warehouse.read(mart.table).drop(*LATEST_UPDATE)

@@ -19,7 +19,7 @@ from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import named
 from tillhouse.functions.text import or_empty
 from tillhouse.ingest.report_marts import payment_class
-from tillhouse.marts.mart import BRANCH_DAY, Mart, of_same_orders, with_branch_name, with_catalog_names
+from tillhouse.marts.mart import BRANCH_DAY, LATEST_UPDATE, Mart, of_same_orders, with_branch_name, with_catalog_names
 from tillhouse.operators.relations import null_safe_join
 from tillhouse.sources.tables import DELIVERIES, LOSSES, ORDER_ITEMS, ORDERS, PAYMENTS, daily_table
 from tillhouse.sources.warehouse import Warehouse
@@ -31,7 +31,12 @@ LINE_AMOUNTS = ("gross_revenue", "discount_sum", "net_revenue", "cost_sum")
 HEALTH_PENALTIES = {"late_rate": 30, "cancel_rate": 30, "discount_share": 20, "refund_share": 20}
 
 _SOURCE_DAY = (*BRANCH_DAY, "order_source")
-_ORDER_TOTALS = {"orders_count": "count(*)", "cancelled_orders": "count_if(is_cancelled)", **money_sums(*ORDER_AMOUNTS)}
+_ORDER_TOTALS = {
+    "orders_count": "count(*)",
+    "cancelled_orders": "count_if(is_cancelled)",
+    **money_sums(*ORDER_AMOUNTS),
+    **LATEST_UPDATE,
+}
 _ORDER_RATIOS = {
     "avg_check": or_zero(money_per("net_revenue", "orders_count")),
     "discount_share": or_zero(share_of("discount_sum", "gross_revenue")),
@@ -80,7 +85,7 @@ def branch_kpi(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     penalty = " + ".join(f"{points} * {rate}" for rate, points in HEALTH_PENALTIES.items())
     return with_branch_name(rated, warehouse).select(
         *BRANCH_DAY, "organization_name", "orders_count", "net_revenue", "discount_sum", "refund_sum",
-        *_ORDER_RATIOS, "delivery_orders", "late_orders", "late_rate",
+        *_ORDER_RATIOS, "delivery_orders", "late_orders", "late_rate", "updated_at",
         *named(
             sla_rate=share("1 - late_rate"),
             total_losses="total_losses",
@@ -96,9 +101,9 @@ def product_sales(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     measures = named(
         items_qty=quantity_sum("quantity"), **money_sums(*LINE_AMOUNTS), orders_count="count(DISTINCT order_id)"
     )
-    totals = warehouse.read(ORDER_ITEMS, window).groupBy(*key).agg(*measures)
+    totals = warehouse.read(ORDER_ITEMS, window).groupBy(*key).agg(*measures, *named(**LATEST_UPDATE))
     return with_catalog_names(with_branch_name(totals, warehouse), warehouse).select(
-        *key, "organization_name", "product_name", "category_name", "items_qty", *LINE_AMOUNTS,
+        *key, "organization_name", "product_name", "category_name", "items_qty", *LINE_AMOUNTS, "updated_at",
         *named(
             profit_sum=money("net_revenue - cost_sum"),
             orders_count="orders_count",

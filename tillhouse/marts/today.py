@@ -9,9 +9,10 @@ from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import ORDER_TIME, utc_date, utc_hour
 from tillhouse.ingest.stop_lists import STOP_KEY
+from tillhouse.ingest.stop_tracking import STOP_CHECKS
 from tillhouse.marts.clock import latest_day, now_micros
 from tillhouse.marts.delivery import delivery_quality
-from tillhouse.marts.mart import BRANCH_DAY, Mart, whole_history, with_branch_name, with_catalog_names
+from tillhouse.marts.mart import BRANCH_DAY, LATEST_UPDATE, Mart, whole_history, with_branch_name, with_catalog_names
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.relations import null_safe_join
 from tillhouse.sources.tables import DELIVERIES, ORDERS, STOPS, Table, daily_table
@@ -27,6 +28,7 @@ _SALES = {
     **money_sums("net_revenue", "discount_sum"),
     "avg_check": money_per(money_sum("net_revenue"), "count(*)"),
     "last_order_at": f"max({ORDER_TIME})",
+    **LATEST_UPDATE,
 }
 
 
@@ -92,10 +94,21 @@ def today_branch_status(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     )
 
 
-TODAY_SALES = Mart(Table("mart_today_sales", HOURLY_KEY, "business_date"), today_sales)
-TODAY_DELIVERY = Mart(daily_table("mart_today_delivery", "organization_id", "delivery_status"), today_delivery)
+def live_board(warehouse: Warehouse, window: DateWindow) -> DataFrame:
+    """Each branch's status, and when its stop list was last checked."""
+    checks = warehouse.read(STOP_CHECKS).select("organization_id", "stops_checked_at")
+    return TODAY_BRANCH_STATUS.rows(warehouse, window).join(checks, "organization_id", "left")
+
+
+TODAY_SALES = Mart(Table("mart_today_sales", HOURLY_KEY, "business_date"), today_sales, is_live=True)
+TODAY_DELIVERY = Mart(
+    daily_table("mart_today_delivery", "organization_id", "delivery_status"), today_delivery, is_live=True
+)
 TODAY_STOPS = Mart(Table("mart_today_stoplists", STOP_KEY), today_stops, whole_history)
-TODAY_BRANCH_STATUS = Mart(daily_table("mart_today_branch_status", "organization_id"), today_branch_status)
+TODAY_BRANCH_STATUS = Mart(
+    daily_table("mart_today_branch_status", "organization_id"), today_branch_status, is_live=True
+)
+LIVE_BOARD = Mart(daily_table("live_board", "organization_id"), live_board, is_live=True)
 
 TODAY_MARTS = (TODAY_SALES, TODAY_DELIVERY, TODAY_STOPS, TODAY_BRANCH_STATUS)
 

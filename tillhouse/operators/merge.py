@@ -13,12 +13,16 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.date_ranges import ALL_DATES, DateSet, Days
-from tillhouse.functions.sql import named, struct_of
-from tillhouse.operators.relations import null_safe_join, union_all
+from tillhouse.functions.sql import named, one_of, struct_of
+from tillhouse.operators.relations import null_safe_join, prefiltered, union_all
+from tillhouse.sources.partitions import Selection
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
+# Up to this many ids are passed to the scan, where the files' Bloom filters skip those without any.
+MAX_LISTED_IDS = 10_000
+
 _STAMP_PREFIX = "_age_"
 
 
@@ -86,6 +90,11 @@ def without_ages(rows: DataFrame) -> DataFrame:
     return rows.drop(*(column for column in rows.columns if column.startswith(_STAMP_PREFIX)))
 
 
+def with_newest_age(rows: DataFrame) -> DataFrame:
+    """A merged table with the ``age`` of each row's newest record in place of its bookkeeping columns."""
+    return without_ages(rows.withColumnRenamed(f"{_STAMP_PREFIX}newest", "age"))
+
+
 def merge_records(records: DataFrame, key: Sequence[str], rules: MergeRules = NEWEST_WINS) -> DataFrame:
     """One row per key from records that each have an ``age``."""
     columns = [column for column in records.columns if column != "age"]
@@ -93,10 +102,10 @@ def merge_records(records: DataFrame, key: Sequence[str], rules: MergeRules = NE
     return _collapse(records.select("*", *named(**stamps)), columns, key, rules)
 
 
-def upsert(warehouse: Warehouse, table: Table, records: DataFrame, rules: MergeRules = NEWEST_WINS) -> Days:
-    """Merge records, each with an ``age``, into a table by its key. Returns the days rewritten.
+def upsert(warehouse: Warehouse, table: Table, records: DataFrame, rules: MergeRules = NEWEST_WINS) -> Selection:
+    """Merge records, each with an ``age``, into a table by its key. Returns the days or shards rewritten.
 
-    Stored rows that no record touches are passed through without being grouped, and periods that
+    Stored rows that no record touches are passed through without being grouped, and partitions that
     hold none of the keys are not rewritten at all.
     """
     columns = [column for column in records.columns if column != "age"]
@@ -106,12 +115,13 @@ def upsert(warehouse: Warehouse, table: Table, records: DataFrame, rules: MergeR
             warehouse.replace(table, incoming)
             return ALL_DATES
         with staged(incoming) as incoming:
-            days = touched_days(warehouse, table, incoming)
-            stored, keys = warehouse.read(table, days), incoming.select(*table.key)
+            is_sharded = table.is_sharded and warehouse.is_written(table)
+            touched = warehouse.shards_of(table, incoming) if is_sharded else touched_days(warehouse, table, incoming)
+            stored, keys = warehouse.read(table, touched), incoming.select(*table.key)
             untouched = null_safe_join(stored, keys, table.key, "left_anti")
             contested = union_all([null_safe_join(stored, keys, table.key, "left_semi"), incoming])
-            warehouse.replace(table, union_all([untouched, _collapse(contested, columns, table.key, rules)]), days)
-        return days
+            warehouse.replace(table, union_all([untouched, _collapse(contested, columns, table.key, rules)]), touched)
+        return touched
 
 
 def insert_new(warehouse: Warehouse, table: Table, rows: DataFrame, days: Days = ALL_DATES) -> None:
@@ -132,11 +142,19 @@ def touched_days(warehouse: Warehouse, table: Table, incoming: DataFrame, key: S
     key = key or table.key
     days = incoming.select(table.dated_by)
     if table.dated_by not in key:
-        stored = null_safe_join(warehouse.read(table), incoming.select(*key), key, "left_semi")
-        days = days.union(stored.select(table.dated_by))
+        days = days.union(rows_with_ids(warehouse.read(table), incoming, *key).select(table.dated_by))
     return DateSet.found_in(days, table.dated_by)
 
 
+def rows_with_ids(stored: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
+    """The stored rows whose id occurs in a batch. The rest of history is skipped, or at least never shuffled."""
+    ids = batch.select(id_column)
+    listed = ids.distinct().limit(MAX_LISTED_IDS + 1).collect()
+    if len(listed) <= MAX_LISTED_IDS:
+        return stored.where(one_of(id_column, (value for (value,) in listed)))
+    return prefiltered(stored, ids, [id_column]).join(ids, id_column, "left_semi")
+
+
 def _collapse(rows: DataFrame, columns: Sequence[str], key: Sequence[str], rules: MergeRules) -> DataFrame:
     contests = _contests(columns, key, rules)
     merged = rows.groupBy(*key).agg(

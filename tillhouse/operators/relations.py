@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 50_000
 # A key with fewer rows burdens no task, however small the table is.
 MIN_HOT_ROWS = 100
+# The 64-bit cells of a prefilter's bitmap. Each is one broadcast row, and only those in use exist.
+_BITMAP_CELLS = 1 << 20
 # An input below this size per core is split into too few scan tasks to keep the cores busy.
 _NARROW_SCAN_BYTES_PER_CORE = 8 << 20
 # Less input than this is not worth a task of its own.
@@ -48,6 +50,23 @@ def skewed_join(
     return of_hot.join(hot_lookup, keys, how).unionByName(of_others.join(lookup, keys, how))
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is among the ``wanted``, and few others, found without shuffling any of them.
+
+    The wanted keys are hashed into a bitmap of bounded size, which is broadcast. Put this before a
+    join to keep wide or numerous rows out of its shuffle. Both sides' keys must have the same types.
+    """
+    code = f"xxhash64({', '.join(keys)})"
+    cell, bit = f"(shiftright({code}, 6) & {_BITMAP_CELLS - 1})", f"shiftleft(1L, int({code} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{cell} AS _cell")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{cell} = _cell AND _bits & {bit} <> 0"), "left_semi")
+
+
+def evenly_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that are about to multiply. An explicit count stops Spark from merging the small partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
 

@@ -4,15 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import partial
+from itertools import count
 
-from tillhouse.functions.date_ranges import DateWindow
+from pyspark.sql import DataFrame
+
+from tillhouse.functions.amounts import money_sum, or_zero
+from tillhouse.functions.date_ranges import ALL_DATES, DateWindow, Days, window_around
 from tillhouse.functions.sql import literal, named
 from tillhouse.ingest.order_copies import ORDER_FEED
 from tillhouse.ingest.order_facts import ORDER_STEPS
 from tillhouse.ingest.polls import POLL_DAY, LoadStep, asked_about, read_polls
 from tillhouse.ingest.quarantine import validate_and_load
-from tillhouse.sources.tables import ORDERS, Table
+from tillhouse.marts.customers import CUSTOMER_ORDERS
+from tillhouse.marts.delivery import DELIVERY_SLA
+from tillhouse.marts.mart import Mart
+from tillhouse.marts.sales import DAILY_SALES
+from tillhouse.marts.today import TODAY_MARTS
+from tillhouse.operators.merge import touched_days
+from tillhouse.operators.relations import union_all
+from tillhouse.plans.refresh import HISTORY_MARTS, refresh_after_load
+from tillhouse.sources.tables import DISCOUNTS, LOSSES, ORDERS, Table
 from tillhouse.sources.warehouse import Warehouse
 
 CHUNK_DAYS = 31
@@ -23,6 +34,13 @@ PROGRESS = Table(
     ("date_from",),
     schema="date_from date, date_to date, next_cursor date, polls bigint, orders_loaded bigint, orders_after bigint",
 )
+# What the marts showed for each day after each chunk of a catch-up.
+DAILY_FIGURES = Table(
+    "etl_order_backfill_days",
+    ("chunk_index", "business_date"),
+    schema="""chunk_index int, business_date date, orders_count bigint, cancelled_orders bigint,
+        net_revenue decimal(18,2), new_customers bigint, delivery_orders bigint""",
+)
 
 
 def saved_cursor(warehouse: Warehouse) -> date | None:
@@ -31,11 +49,15 @@ def saved_cursor(warehouse: Warehouse) -> date | None:
 
 
 def backfill_next_chunk(
-    warehouse: Warehouse, chunk_days: int = CHUNK_DAYS, steps: Sequence[LoadStep] = ORDER_STEPS
+    warehouse: Warehouse,
+    chunk_days: int = CHUNK_DAYS,
+    steps: Sequence[LoadStep] = ORDER_STEPS,
+    marts: Sequence[Mart] = (),
 ) -> DateWindow | None:
     """Load the order polls of the next days and move the cursor. Returns the chunk, or None when done.
 
-    The chunk and the cursor are committed together, so the cursor is never ahead of the data.
+    The given marts and all written ones are refreshed for every day that the load touched, inside the
+    chunk or not. Facts, marts and cursor are committed together, so none is ever ahead of another.
     """
     if chunk_days < 1:
         raise ValueError("a chunk must be at least one day long")
@@ -48,11 +70,15 @@ def backfill_next_chunk(
         polls = all_polls.where(asked_about(chunk))
         counts = {"polls": polls.select("poll_id").distinct().count(), "orders_loaded": 0}
 
-        def count_orders() -> None:
-            counts["orders_loaded"] = ORDER_FEED.parse(polls).select("order_id").distinct().count()
+        def survey(warehouse: Warehouse, copies: DataFrame) -> DateWindow | None:
+            """Counts the orders. Their revenue also enters the marts on the days of their discounts and losses."""
+            counts["orders_loaded"] = copies.select("order_id").distinct().count()
+            return window_around(touched_days(warehouse, table, copies, ["order_id"]) for table in (DISCOUNTS, LOSSES))
 
-        if counts["polls"]:
-            warehouse.together([partial(validate_and_load, warehouse, polls, ORDER_FEED, steps), count_orders])
+        touched = validate_and_load(warehouse, polls, ORDER_FEED, [*steps, survey]) if counts["polls"] else []
+        touched += [ALL_DATES for mart in marts if not warehouse.is_written(mart.table)]
+        if window := window_around(days for days in touched if isinstance(days, Days)):
+            refresh_after_load(warehouse, window, marts)
         progress = named(
             date_from=literal(chunk.start),
             date_to=literal(chunk.end),
@@ -62,3 +88,29 @@ def backfill_next_chunk(
         )
         warehouse.append(PROGRESS, warehouse.read(ORDERS).select(*progress))
     return chunk
+
+
+def catch_up(warehouse: Warehouse, chunk_days: int = CHUNK_DAYS) -> None:
+    """Load all remaining chunks with the history and live marts, and record each day's figures after each."""
+    for index in count(warehouse.read(PROGRESS).count() + 1):
+        with warehouse.transaction():
+            if not backfill_next_chunk(warehouse, chunk_days, marts=(*HISTORY_MARTS, *TODAY_MARTS)):
+                return
+            warehouse.append(DAILY_FIGURES, _daily_figures(warehouse).select(*named(chunk_index=str(index)), "*"))
+
+
+def _daily_figures(warehouse: Warehouse) -> DataFrame:
+    columns = {
+        DAILY_SALES: ("orders_count", "cancelled_orders", "net_revenue"),
+        CUSTOMER_ORDERS: ("is_first_order",),
+        DELIVERY_SLA: ("delivery_orders",),
+    }
+    rows = union_all(warehouse.read(mart.table).select("business_date", *own) for mart, own in columns.items())
+    totals = named(
+        orders_count="sum(orders_count)",
+        cancelled_orders="sum(cancelled_orders)",
+        net_revenue=money_sum("net_revenue"),
+        new_customers="count_if(is_first_order)",
+        delivery_orders=or_zero("sum(delivery_orders)"),
+    )
+    return rows.groupBy("business_date").agg(*totals).where("orders_count > 0")

@@ -8,7 +8,7 @@ from tillhouse.functions.sql import named
 from tillhouse.ingest.order_facts import load_orders
 from tillhouse.marts.departments import REPORTED_BRANCH_KPI
 from tillhouse.marts.sales import ORDER_TOTALS
-from tillhouse.marts.today import today_overview
+from tillhouse.marts.today import LIVE_BOARD, today_overview
 from tillhouse.plans import order_backfill, publish, refresh, report_backfill, sync
 from tillhouse.sources.warehouse import Warehouse
 
@@ -29,10 +29,21 @@ def sync_reports_only(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sync_recent_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the daily order totals, merge the polled orders, and rebuild only the recent days."""
-    warehouse = Warehouse.temporary(spark, sf_dir)
+    warehouse = Warehouse.temporary(spark, sf_dir, period="month")
     ORDER_TOTALS.refresh(warehouse)
     window = sync.reload_recent_days(warehouse, steps=[load_orders], marts=[ORDER_TOTALS])
-    return warehouse.read(ORDER_TOTALS.table).select("*", *named(is_refreshed=window.covers("business_date")))
+    totals = warehouse.read(ORDER_TOTALS.table).drop("updated_at")
+    return totals.select("*", *named(is_refreshed=window.covers("business_date")))
+
+
+def sync_live_board(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the minute job; returns today's health of each trading branch, and how fresh that is."""
+    warehouse = Warehouse.temporary(spark, sf_dir, period="month")
+    today = sync.sync_live(warehouse)
+    return warehouse.read(LIVE_BOARD.table, today).select(
+        "organization_id", "business_date", "orders_count", "net_revenue", "avg_check", "delivery_orders",
+        "late_orders", "late_rate", "active_stoplist_items", "health_score_today", "updated_at", "stops_checked_at",
+    )
 
 
 def refresh_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,7 +56,7 @@ def refresh_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_today_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the live marts; returns today's hourly sales with each branch's status."""
     warehouse = Warehouse.temporary(spark, sf_dir)
-    return today_overview(warehouse, refresh.refresh_today(warehouse))
+    return today_overview(warehouse, refresh.refresh_today(warehouse)).drop("updated_at")
 
 
 def backfill_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,6 +74,13 @@ def backfill_orders_with_cursor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(order_backfill.PROGRESS)
 
 
+def backfill_with_mart_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the order history chunk by chunk with all marts; returns what they showed for each day after each."""
+    warehouse = Warehouse.temporary(spark, sf_dir)
+    order_backfill.catch_up(warehouse)
+    return warehouse.read(order_backfill.DAILY_FIGURES)
+
+
 def publish_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the nine analysis datasets; returns their monthly row counts and control totals."""
     warehouse = Warehouse.temporary(spark, sf_dir)

@@ -13,10 +13,11 @@ from tillhouse.functions.sql import literal, named
 from tillhouse.marts.clock import last_days
 from tillhouse.marts.customers import CUSTOMER_ORDERS, CUSTOMER_RETENTION, CUSTOMER_SUMMARY
 from tillhouse.marts.deductions import DAILY_LOSSES, DISCOUNT_PROMO
-from tillhouse.marts.delivery import DELIVERY_SLA
+from tillhouse.marts.delivery import DELIVERY_MAP, DELIVERY_SLA
 from tillhouse.marts.mart import Mart
-from tillhouse.marts.sales import BRANCH_KPI, DAILY_SALES, PRODUCT_SALES
-from tillhouse.marts.today import TODAY_MARTS
+from tillhouse.marts.report_first import COMBINED_MARTS
+from tillhouse.marts.sales import BRANCH_KPI, DAILY_SALES, ORDER_TOTALS, PAYMENT_MIX, PRODUCT_SALES
+from tillhouse.marts.today import LIVE_BOARD, TODAY_MARTS
 from tillhouse.operators.relations import union_all
 from tillhouse.sources.warehouse import Warehouse
 
@@ -32,6 +33,8 @@ HISTORY_MARTS = {
     DISCOUNT_PROMO: "discount_sum",
     DAILY_LOSSES: "loss_sum",
 }
+# The marts that are built on request. Once written, they follow every refresh of the history.
+OPTIONAL_MARTS = (DELIVERY_MAP, PAYMENT_MIX, ORDER_TOTALS, *COMBINED_MARTS)
 
 
 def refresh_history(
@@ -39,16 +42,27 @@ def refresh_history(
 ) -> None:
     """Rebuild the window's days of the daily marts, its months of the cohorts, and the customer marts in full.
 
-    A mart that was never written is built in full, so that reports never see just one window of history.
+    This covers the given marts and all others that have been written, so that none is left stale.
     """
-    windows = {mart: window if warehouse.is_written(mart.table) else ALL_DATES for mart in marts}
-    warehouse.together(partial(mart.refresh, warehouse, days) for mart, days in windows.items())
+    written = (mart for mart in (*HISTORY_MARTS, *OPTIONAL_MARTS) if warehouse.is_written(mart.table))
+    warehouse.together(partial(mart.refresh, warehouse, window) for mart in dict.fromkeys((*marts, *written)))
 
 
-def refresh_today(warehouse: Warehouse) -> DateWindow:
+def refresh_after_load(warehouse: Warehouse, window: DateWindow, marts: Sequence[Mart] = ()) -> None:
+    """Bring the given marts and every written one up to date, those of the current day included."""
+    refreshes = [partial(refresh_history, warehouse, window, [mart for mart in marts if mart not in TODAY_MARTS])]
+    if any(mart in marts or warehouse.is_written(mart.table) for mart in TODAY_MARTS):
+        refreshes.append(partial(refresh_today, warehouse))
+    warehouse.together(refreshes)
+
+
+def refresh_today(warehouse: Warehouse, with_board: bool = False) -> DateWindow:
     """Rebuild the live marts for the latest loaded day, and return that day."""
-    today = last_days(warehouse, 1)
-    warehouse.together(partial(mart.refresh, warehouse, today) for mart in TODAY_MARTS)
+    with warehouse.transaction():
+        today = last_days(warehouse, 1)
+        warehouse.together(partial(mart.refresh, warehouse, today) for mart in TODAY_MARTS)
+        if with_board or warehouse.is_written(LIVE_BOARD.table):
+            LIVE_BOARD.refresh(warehouse, today)
     return today
 
 

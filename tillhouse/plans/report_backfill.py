@@ -2,6 +2,7 @@
 
 The summary is a JSON Lines dataset with a line for each attempt at a chunk. A chunk is logged as done
 only after its rows are committed, and loading it again changes nothing, so a stop at any point is safe.
+The parsed rows are kept, so a resumed run parses only the polls that have arrived since.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from tillhouse.ingest.polls import LoadStep, read_polls
 from tillhouse.ingest.report_marts import REPORT_MARTS, REPORTED_DAILY_SALES
 from tillhouse.ingest.report_rows import REPORT_FEED
 from tillhouse.operators.merge import latest_per_key
-from tillhouse.operators.relations import union_all
+from tillhouse.operators.relations import prefiltered, union_all
 from tillhouse.sources.files import Location
-from tillhouse.sources.scratch import staged
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 CHUNK_DAYS = 31
@@ -36,6 +37,9 @@ SUMMARY_COLUMNS = {
 }
 _LINE_COLUMNS = {**SUMMARY_COLUMNS, "status": "string", "error": "string", "logged_at": "timestamp"}
 
+PARSED_ROWS = Table("etl_parsed_report_rows", ("poll_id", "position"))
+PARSED_POLLS = Table("etl_parsed_report_polls", ("poll_id",))
+
 Chunks = dict[int, DateWindow]
 
 
@@ -58,17 +62,17 @@ def backfill_reports(
     """
     if chunk_days < 1 or chunks_per_pass < 1:
         raise ValueError("a chunk must be at least one day long, and a pass at least one chunk")
-    parsed = REPORT_FEED.parse(read_polls(warehouse)).where(window.covers("business_date"))
-    with staged(parsed) as rows:
-        found = DateWindow.spanning(rows, "business_date") or window
-        span = DateWindow(window.start or found.start, window.end or found.end)
-        if not (span.start and span.end):
-            return
-        done = _done_chunks(warehouse) if resume else set()
-        pending = [(index, chunk) for index, chunk in enumerate(span.chunks(chunk_days), 1) if chunk not in done]
-        failed = []
-        for first in range(0, len(pending), chunks_per_pass):
-            failed += _load_chunks(warehouse, rows, dict(pending[first : first + chunks_per_pass]), steps)
+    _parse_new_polls(warehouse)
+    rows = warehouse.read(PARSED_ROWS).where(window.covers("business_date"))
+    found = DateWindow.spanning(rows, "business_date") or window
+    span = DateWindow(window.start or found.start, window.end or found.end)
+    if not (span.start and span.end):
+        return
+    done = _done_chunks(warehouse) if resume else set()
+    pending = [(index, chunk) for index, chunk in enumerate(span.chunks(chunk_days), 1) if chunk not in done]
+    failed = []
+    for first in range(0, len(pending), chunks_per_pass):
+        failed += _load_chunks(warehouse, rows, dict(pending[first : first + chunks_per_pass]), steps)
     if failed:
         raise BackfillError(f"chunks {failed} failed; see {_summary_location(warehouse).uri}")
 
@@ -83,6 +87,16 @@ def backfill_summary(warehouse: Warehouse) -> DataFrame:
     return latest_per_key(lines, ["date_from", "date_to"], ["logged_at"]).select(*_LINE_COLUMNS)
 
 
+def _parse_new_polls(warehouse: Warehouse) -> None:
+    polls = read_polls(warehouse).where(REPORT_FEED.condition)
+    new = polls.select("poll_id")
+    if warehouse.is_written(PARSED_POLLS):
+        new = new.join(warehouse.read(PARSED_POLLS), "poll_id", "left_anti")
+        polls = prefiltered(polls, new, ["poll_id"]).join(new, "poll_id", "left_semi")
+    additions = {PARSED_ROWS: REPORT_FEED.parse(polls), PARSED_POLLS: new}
+    warehouse.together(partial(warehouse.append, table, rows) for table, rows in additions.items())
+
+
 def _summary_location(warehouse: Warehouse) -> Location:
     return warehouse.root / "logs/report_backfill.jsonl"
 

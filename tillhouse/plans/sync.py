@@ -22,20 +22,26 @@ from tillhouse.ingest.landing import RAW_PAYLOADS, land
 from tillhouse.ingest.menus import MENU_FEED, MENU_STEPS
 from tillhouse.ingest.order_children import REPLACING_ORDER_STEPS
 from tillhouse.ingest.order_copies import ORDER_FEED
-from tillhouse.ingest.order_facts import ORDER_STEPS
+from tillhouse.ingest.order_facts import ORDER_STEPS, load_deliveries, load_orders
 from tillhouse.ingest.polls import ORDER_SYSTEM, REPORT_SYSTEM, Feed, LoadStep, asked_about, load_parsed, read_polls
-from tillhouse.ingest.quarantine import QUARANTINE, quarantine, validate_and_load
+from tillhouse.ingest.products import merge_product_sources
+from tillhouse.ingest.quarantine import QUARANTINE, validate_and_load
 from tillhouse.ingest.report_marts import REPORT_MARTS, REPORT_STEPS
 from tillhouse.ingest.report_rows import REPORT_FEED
-from tillhouse.ingest.stop_lists import STOP_LIST_FEED, add_stops
+from tillhouse.ingest.stop_lists import STOP_LIST_FEED
+from tillhouse.ingest.stop_tracking import track_stops
 from tillhouse.marts.clock import latest_day
-from tillhouse.marts.departments import COMBINED_SALES, REPORTED_BRANCH_KPI
+from tillhouse.marts.delivery import DELIVERY_MAP
+from tillhouse.marts.departments import REPORTED_BRANCH_KPI
 from tillhouse.marts.mart import Mart
+from tillhouse.marts.report_first import COMBINED_MARTS
+from tillhouse.marts.sales import PAYMENT_MIX
+from tillhouse.marts.today import LIVE_BOARD, TODAY_MARTS
 from tillhouse.operators.merge import insert_new
 from tillhouse.operators.relations import null_safe_join
-from tillhouse.plans.refresh import HISTORY_MARTS, refresh_history, refresh_today
+from tillhouse.plans.refresh import HISTORY_MARTS, refresh_after_load, refresh_today
 from tillhouse.quality.run_log import logged_run, row_counts
-from tillhouse.sources.tables import BRANCHES, FACTS, ORDERS, PRODUCTS, Table
+from tillhouse.sources.tables import BRANCHES, DELIVERIES, FACTS, ORDERS, PRODUCTS, STOPS, Table
 from tillhouse.sources.warehouse import Warehouse
 
 RECENT_DAYS = 7
@@ -86,6 +92,21 @@ def sync(warehouse: Warehouse, options: SyncOptions = SyncOptions()) -> dict[str
     return counters
 
 
+def sync_live(warehouse: Warehouse, fetched_since: date | None = None) -> DateWindow:
+    """The minute job: merge polled orders, deliveries and stop lists, and rebuild the live marts and board.
+
+    Returns the day that they show. History marts follow with :func:`reload_recent_days`.
+    """
+    with logged_run(warehouse, "sync_live") as counters:
+        load = partial(validate_and_load, warehouse, read_polls(warehouse, fetched_since))
+        warehouse.together(
+            [partial(load, ORDER_FEED, [load_orders, load_deliveries]), partial(load, STOP_LIST_FEED, [track_stops])]
+        )
+        today = refresh_today(warehouse, with_board=True)
+        counters.update(row_counts(warehouse, [ORDERS, DELIVERIES, STOPS, LIVE_BOARD.table], today))
+    return today
+
+
 def reload_recent_days(
     warehouse: Warehouse,
     days: int = RECENT_DAYS,
@@ -96,12 +117,12 @@ def reload_recent_days(
     """Merge the order polls, then rebuild the marts from ``days`` before the latest stored day onward.
 
     Orders change for days after they are placed. Earlier days of the marts keep their figures until
-    a wider refresh. Returns the window that was rebuilt.
+    a wider refresh. All written marts are rebuilt besides the given ones. Returns the window that was rebuilt.
     """
     window = DateWindow(start=latest_day(warehouse) - timedelta(days=days))
     with logged_run(warehouse, "reload_recent_days", window):
         validate_and_load(warehouse, read_polls(warehouse, fetched_since), ORDER_FEED, steps)
-        refresh_history(warehouse, window, marts)
+        refresh_after_load(warehouse, window, marts)
     return window
 
 
@@ -141,19 +162,25 @@ def _chosen_polls(warehouse: Warehouse, options: SyncOptions) -> DataFrame:
 
 
 def _load(warehouse: Warehouse, polls: DataFrame, options: SyncOptions) -> None:
-    def load(feed: Feed, steps: Sequence[LoadStep], condition: str = "true") -> None:
-        load_parsed(warehouse, feed.parse(polls).where(condition), steps)
+    """Landing quarantines the broken payloads of every kind, so the small feeds need no check of their own."""
+
+    def load(feed: Feed, steps: Sequence[LoadStep]) -> None:
+        load_parsed(warehouse, feed.parse(polls), steps)
 
-    loads = [partial(land, warehouse, polls), partial(quarantine, warehouse, polls)]
+    checked_load = partial(validate_and_load, warehouse, polls)
+    loads = [partial(land, warehouse, polls)]
     if options.operations:
         order_steps = REPLACING_ORDER_STEPS if options.replace_children else ORDER_STEPS
-        loads.append(partial(load, ORDER_FEED, (*order_steps, _count_copies)))
-        loads += [partial(load, MENU_FEED, MENU_STEPS), partial(load, STOP_LIST_FEED, [add_stops])]
+        loads.append(partial(checked_load, ORDER_FEED, (*order_steps, _count_copies)))
+        loads += [partial(load, MENU_FEED, MENU_STEPS), partial(checked_load, STOP_LIST_FEED, [track_stops])]
     if options.catalog:
         loads.append(partial(load, CATALOG_FEED, CATALOG_STEPS))
     if options.reports:
-        loads.append(partial(load, REPORT_FEED, REPORT_STEPS, options.window.covers("business_date")))
+        loads.append(partial(checked_load, REPORT_FEED, REPORT_STEPS, options.window.covers("business_date")))
+    known_products = warehouse.read(PRODUCTS)
     warehouse.together(loads)
+    if options.catalog or options.operations:
+        merge_product_sources(warehouse, known_products)
 
 
 def _count_copies(warehouse: Warehouse, copies: DataFrame) -> None:
@@ -164,17 +191,14 @@ def _count_copies(warehouse: Warehouse, copies: DataFrame) -> None:
 
 
 def _refresh(warehouse: Warehouse, options: SyncOptions) -> None:
-    marts = [*HISTORY_MARTS] if options.operations else []
+    """The combined marts are started by a run that loads both sources, and from then on follow either."""
+    marts = [REPORTED_BRANCH_KPI] if options.reports else []
     if options.reports:
-        marts.append(REPORTED_BRANCH_KPI)
-    # The combined mart is started by a run that loads both sources, and from then on follows either.
-    sources = (options.operations, options.reports)
-    if all(sources) or (any(sources) and warehouse.is_written(COMBINED_SALES.table)):
-        marts.append(COMBINED_SALES)
-    refreshes = [partial(refresh_history, warehouse, options.window, marts)]
+        marts += [mart for mart in COMBINED_MARTS if options.operations or warehouse.is_written(mart.table)]
     if options.operations:
-        refreshes.append(partial(refresh_today, warehouse))
-    warehouse.together(refreshes)
+        refresh_after_load(warehouse, options.window, [*HISTORY_MARTS, *marts, DELIVERY_MAP, PAYMENT_MIX, *TODAY_MARTS])
+    else:
+        warehouse.together(partial(mart.refresh, warehouse, options.window) for mart in marts)
 
 
 def _counted_tables(options: SyncOptions) -> list[Table]:

@@ -10,6 +10,7 @@ from tillhouse.marts.mart import refreshed_in_scratch
 from tillhouse.quality.checksums import CHECKSUMS, record_checksums
 from tillhouse.quality.completeness import freshness, missing_days
 from tillhouse.quality.duplicates import check_keys, check_reload
+from tillhouse.quality.load_monitor import LOAD_STATUS, monitor_loads
 from tillhouse.quality.reconciliation import SOURCE_RECONCILIATION, payment_differences
 from tillhouse.sources.warehouse import Warehouse
 
@@ -24,6 +25,13 @@ def data_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return freshness(Warehouse.temporary(spark, sf_dir))
 
 
+def monitor_last_good_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last attempt, the last good answer and the failures since, for each source, dataset and branch."""
+    warehouse = Warehouse.temporary(spark, sf_dir)
+    monitor_loads(warehouse)
+    return warehouse.read(LOAD_STATUS)
+
+
 def reconcile_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily net revenue of the orders against the back office's, with an alert above one percent of gross."""
     return refreshed_in_scratch(spark, sf_dir, SOURCE_RECONCILIATION)

@@ -1,7 +1,8 @@
 """The report builder: a request is checked against its subject, then filtered, grouped and ranked.
 
 A request is a mapping, typically decoded from JSON, with the optional keys ``subject``,
-``dimensions``, ``metrics``, ``filters``, ``order_by``, ``order_dir``, ``limit`` and ``grand_total``.
+``dimensions``, ``metrics``, ``filters``, ``order_by``, ``order_dir``, ``limit``, ``grand_total`` and
+``report_first``, which takes sales from the marts in which the back office's report wins.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql import named
 from tillhouse.operators.ordering import top
-from tillhouse.reporting.filters import Filter
-from tillhouse.reporting.subjects import SUBJECTS, Subject
+from tillhouse.reporting.filters import Filter, window_of
+from tillhouse.reporting.subjects import REPORT_FIRST_SUBJECTS, SUBJECTS, Subject
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.warehouse import Warehouse
 
@@ -47,9 +48,10 @@ class ReportRequest:
     def parse(cls, request: Mapping[str, Any], max_rows: int = MAX_ROWS) -> ReportRequest:
         """Check a request. An unknown subject is an error; other invalid parts give way to defaults."""
         subject_name = str(request.get("subject", DEFAULT_SUBJECT))
-        if subject_name not in SUBJECTS:
-            raise ValueError(f"unknown subject {subject_name!r}; the subjects are {', '.join(SUBJECTS)}")
-        subject = SUBJECTS[subject_name]
+        subjects = REPORT_FIRST_SUBJECTS if request.get("report_first") else SUBJECTS
+        if subject_name not in subjects:
+            raise ValueError(f"unknown subject {subject_name!r}; the subjects are {', '.join(subjects)}")
+        subject = subjects[subject_name]
         dimensions = _allowed(request.get("dimensions"), subject.dimensions) or (DEFAULT_DIMENSION,)
         if request.get("grand_total"):
             dimensions = ()
@@ -90,30 +92,33 @@ def clamp(limit: int, most: int) -> int:
 def run_report(warehouse: Warehouse, request: Mapping[str, Any], max_rows: int = MAX_ROWS) -> DataFrame:
     """The rows of a report: its dimensions, their ``position`` in the requested order, and its metrics."""
     report = ReportRequest.parse(request, max_rows)
+    ranked = top(report_groups(warehouse, request), report.ordering(), report.limit)
+    return ranked.select(*report.dimensions, "position", *report.metrics)
+
+
+def report_groups(warehouse: Warehouse, request: Mapping[str, Any]) -> DataFrame:
+    """All groups of a report, without order or limit."""
+    report = ReportRequest.parse(request)
     rows = _subject_rows(warehouse, report, report.filters)
-    groups = rows.where(report.condition(rows)).groupBy(*report.dimensions).agg(*report.aggregates())
-    return top(groups, report.ordering(), report.limit).select(*report.dimensions, "position", *report.metrics)
+    return rows.where(report.condition(rows)).groupBy(*report.dimensions).agg(*report.aggregates())
 
 
 def run_report_cases(warehouse: Warehouse, request: Mapping[str, Any], cases: Mapping[str, list]) -> DataFrame:
     """One report under several named sets of further filters, told apart by ``case_name``.
 
-    Each case gives what :func:`run_report` would, but all of them share one pass over the subject.
+    Each case gives what :func:`report_groups` would, but all of them share one pass over the subject.
     """
     report = ReportRequest.parse(request)
     variants = {name: ReportRequest.parse({**request, "filters": filters}) for name, filters in cases.items()}
     rows = _subject_rows(warehouse, report, (one for case in (report, *variants.values()) for one in case.filters))
     passed = F.array(*(F.when(case.condition(rows), name) for name, case in variants.items()))
-    groups = (
+    return (
         rows.where(report.condition(rows))
         .withColumn("case_name", F.explode(passed))
         .where("case_name IS NOT NULL")
         .groupBy("case_name", *report.dimensions)
         .agg(*report.aggregates())
     )
-    position = F.row_number().over(Window.partitionBy("case_name").orderBy(*report.ordering()))
-    ranked = groups.withColumn("position", position).where(f"position <= {report.limit}")
-    return ranked.select("case_name", *report.dimensions, "position", *report.metrics)
 
 
 def export_report(warehouse: Warehouse, request: Mapping[str, Any], path: str) -> StructType:
@@ -125,7 +130,8 @@ def export_report(warehouse: Warehouse, request: Mapping[str, Any], path: str) -
 
 def _subject_rows(warehouse: Warehouse, report: ReportRequest, filters: Iterable[Filter]) -> DataFrame:
     measured = (column for name in report.metrics for column in report.subject.metrics[name].columns)
-    return report.subject.dataset.rows(warehouse, [*report.dimensions, *measured, *(one.field for one in filters)])
+    columns = [*report.dimensions, *measured, *(one.field for one in filters)]
+    return report.subject.dataset.rows(warehouse, columns, window_of(report.filters))
 
 
 def _entries(value: object) -> list:

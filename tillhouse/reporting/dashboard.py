@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.datasets.books import ORDER_BOOKS, REPORT_FIRST_BOOKS, Books
 from tillhouse.functions.amounts import (
     mean,
     money_per,
@@ -18,14 +19,15 @@ from tillhouse.functions.amounts import (
     share_of,
     share_of_sums,
 )
-from tillhouse.functions.date_ranges import DateWindow
+from tillhouse.functions.date_ranges import DateSet, DateWindow, Days, window_around
 from tillhouse.functions.sql import literal, named, struct_of
 from tillhouse.functions.text import filled_or
+from tillhouse.ingest.polls import REPORT_SYSTEM
 from tillhouse.ingest.report_marts import REPORTED_PAYMENTS
 from tillhouse.marts.clock import loaded_days
-from tillhouse.marts.customers import identified_orders
+from tillhouse.marts.customers import CUSTOMER_ORDERS, identified_orders
 from tillhouse.marts.mart import BRANCH_DAY, with_branch_name
-from tillhouse.marts.sales import DAILY_SALES, PRODUCT_SALES
+from tillhouse.marts.report_first import COMBINED_SALES
 from tillhouse.operators.ordering import top
 from tillhouse.operators.relations import union_all
 from tillhouse.sources.tables import CUSTOMERS, DELIVERIES
@@ -37,6 +39,13 @@ NO_CATEGORY = "Без категории"
 # Each quick range's length in days, and how many days before the latest loaded one it ends.
 QUICK_RANGES = {"today": (1, 0), "yesterday": (1, 1), "7d": (7, 0), "30d": (30, 0)}
 
+_SALES_FIGURES = {
+    "orders_count": "sum(orders_count)",
+    **money_sums("net_revenue", "refund_sum"),
+    "avg_check": money_per(money_sum("net_revenue"), "sum(orders_count)"),
+    "discount_share": share_of_sums("discount_sum", "gross_revenue"),
+}
+
 
 def quick_ranges(loaded: DateWindow) -> dict[str, DateWindow]:
     """The quick ranges, anchored at the latest loaded day."""
@@ -53,50 +62,99 @@ def clamp_period(loaded: DateWindow, date_from: date | None, date_to: date | Non
     return DateWindow(min(max(date_from or loaded.end, loaded.start), end), end)
 
 
-def dashboard(warehouse: Warehouse, date_from: date | None = None, date_to: date | None = None) -> dict[str, DataFrame]:
-    """All parts of the dashboard for one period, by default the latest loaded day."""
-    period = clamp_period(loaded_days(warehouse), date_from, date_to)
-    return {
-        "headline": headline_figures(warehouse, {"period": period}),
-        "rankings": revenue_rankings(warehouse, period),
+def dashboard(
+    warehouse: Warehouse, date_from: date | None = None, date_to: date | None = None, report_first: bool = False
+) -> dict[str, DataFrame]:
+    """All parts of the dashboard for one period, by default the latest loaded day.
+
+    With ``report_first``, sales come from the marts in which the back office's report wins, and so include the halls.
+    """
+    books = REPORT_FIRST_BOOKS if report_first else ORDER_BOOKS
+    period = clamp_period(combined_days(warehouse) if report_first else loaded_days(warehouse), date_from, date_to)
+    parts = {
+        "headline": headline_figures(warehouse, {"period": period}, books),
+        "rankings": revenue_rankings(warehouse, period, books),
         "late_branches": late_branches(warehouse, period),
     }
+    if report_first:
+        parts["departments"] = department_figures(warehouse, {"period": period})
+    return parts
+
+
+def combined_days(warehouse: Warehouse) -> DateWindow:
+    """From the first to the latest day that has sales in either source."""
+    if warehouse.is_written(COMBINED_SALES.table):
+        return warehouse.span(COMBINED_SALES.table) or loaded_days(warehouse)
+    return DateWindow.spanning(COMBINED_SALES.rows(warehouse), "business_date") or loaded_days(warehouse)
 
 
-def headline_figures(warehouse: Warehouse, periods: Mapping[str, DateWindow]) -> DataFrame:
+def department_figures(warehouse: Warehouse, periods: Mapping[str, DateWindow]) -> DataFrame:
+    """Report-first sales for each named period: by department code, and in total under a null code."""
+    reported = money_sum(f"IF(source_system = {literal(REPORT_SYSTEM)}, net_revenue, 0)")
+    figures = named(**_SALES_FIGURES, report_net_revenue=reported)
+    sales = _in_each_period(COMBINED_SALES.rows(warehouse, window_around(periods.values())), periods)
+    totals = sales.groupingSets([["range_name", "department_code"], ["range_name"]], "range_name", "department_code")
+    return _listed(warehouse.spark.range(1).select(), periods).join(totals.agg(*figures), "range_name", "left")
+
+
+def headline_figures(warehouse: Warehouse, periods: Mapping[str, DateWindow], books: Books = ORDER_BOOKS) -> DataFrame:
     """Sales and customer figures for each named period, all from one pass.
 
     Customer figures are null unless the period lies within the dates of the known customers' orders.
     """
-    entries = (
-        struct_of(range_name=literal(name), date_from=literal(period.start), date_to=literal(period.end))
-        for name, period in periods.items()
-    )
-    each_period = f"inline(array({', '.join(entries)}))"
-    overall = DateWindow(min(one.start for one in periods.values()), max(one.end for one in periods.values()))
-    figures = {
-        "orders_count": "sum(orders_count)",
-        **money_sums("net_revenue", "refund_sum"),
-        "avg_check": money_per(money_sum("net_revenue"), "sum(orders_count)"),
-        "discount_share": share_of_sums("discount_sum", "gross_revenue"),
-    }
-    sales = (
-        DAILY_SALES.rows(warehouse, overall)
-        .selectExpr("*", each_period)
-        .where("business_date BETWEEN date_from AND date_to")
-        .groupBy("range_name")
-        .agg(*named(**figures))
-    )
-    listed = warehouse.spark.range(1).selectExpr(each_period)
+    days = _in_each_period(books.sales.rows(warehouse, window=window_around(periods.values())), periods)
+    sales = days.groupBy("range_name").agg(*named(**_SALES_FIGURES))
+    listed = _listed(warehouse.spark.range(1).select(), periods)
     joined = listed.join(sales, "range_name", "left").join(_customer_figures(warehouse, periods), "range_name", "left")
     is_covered = "date_from >= known_from AND date_to <= known_to"
     counts = ("customers", "new_customers", "repeat_customers")
     covered_counts = {name: f"IF({is_covered}, {name}, NULL)" for name in counts}
-    return joined.select(*listed.columns, *figures, *named(**covered_counts))
+    return joined.select(*listed.columns, *_SALES_FIGURES, *named(**covered_counts))
+
+
+def _listed(rows: DataFrame, periods: Mapping[str, DateWindow]) -> DataFrame:
+    entries = (
+        struct_of(range_name=literal(name), date_from=literal(period.start), date_to=literal(period.end))
+        for name, period in periods.items()
+    )
+    return rows.selectExpr(*rows.columns, f"inline(array({', '.join(entries)}))")
+
+
+def _in_each_period(rows: DataFrame, periods: Mapping[str, DateWindow]) -> DataFrame:
+    return _listed(rows, periods).where("business_date BETWEEN date_from AND date_to")
 
 
 def _customer_figures(warehouse: Warehouse, periods: Mapping[str, DateWindow]) -> DataFrame:
     """A customer is new in the period of their first order, and repeats in any period with another one."""
+    known = warehouse.read(CUSTOMERS).select("customer_id")
+    counts = {
+        "customers": "count_if(orders > 0)",
+        "new_customers": "count_if(is_new)",
+        "repeat_customers": "count_if(orders > CAST(is_new AS int))",
+    }
+    if warehouse.is_written(CUSTOMER_ORDERS.table):
+        visits = _visits_from_mart(warehouse, known, periods)
+    else:
+        visits = _visits_from_orders(warehouse, known, periods)
+    return visits.groupBy("range_name").agg(*named(**counts, known_from="min(first)", known_to="max(last)"))
+
+
+def _visits_from_mart(warehouse: Warehouse, known: DataFrame, periods: Mapping[str, DateWindow]) -> DataFrame:
+    """The written sequence marks first orders, so only the periods and the two ends of history are read."""
+
+    def known_orders(days: Days) -> DataFrame:
+        return warehouse.read(CUSTOMER_ORDERS.table, days).join(known, "customer_id", "left_semi")
+
+    span = warehouse.span(CUSTOMER_ORDERS.table)
+    if span and DateWindow.spanning(known_orders(DateSet(frozenset((span.start, span.end)))), "business_date") != span:
+        span = DateWindow.spanning(known_orders(span), "business_date")
+    ends = named(first=f"date({literal(span and span.start)})", last=f"date({literal(span and span.end)})")
+    orders = _in_each_period(warehouse.read(CUSTOMER_ORDERS.table, window_around(periods.values())), periods)
+    visits = orders.groupBy("range_name", "customer_id").agg(*named(orders="count(*)", is_new="any(is_first_order)"))
+    return union_all([visits.join(known, "customer_id"), _listed(warehouse.spark.range(1).select(*ends), periods)])
+
+
+def _visits_from_orders(warehouse: Warehouse, known: DataFrame, periods: Mapping[str, DateWindow]) -> DataFrame:
     visits = (
         struct_of(
             range_name=literal(name),
@@ -105,31 +163,19 @@ def _customer_figures(warehouse: Warehouse, periods: Mapping[str, DateWindow]) -
         )
         for name, period in periods.items()
     )
-    per_customer = (
+    return (
         identified_orders(warehouse)
         .groupBy("customer_id")
         .agg(*named(first="min(business_date)", last="max(business_date)", visits=f"array({', '.join(visits)})"))
-        .join(warehouse.read(CUSTOMERS).select("customer_id"), "customer_id")
-    )
-    return (
-        per_customer.selectExpr("first", "last", "inline_outer(visits)")
-        .groupBy("range_name")
-        .agg(
-            *named(
-                customers="count_if(orders > 0)",
-                new_customers="count_if(is_new)",
-                repeat_customers="count_if(orders > CAST(is_new AS int))",
-                known_from="min(first)",
-                known_to="max(last)",
-            )
-        )
+        .join(known, "customer_id")
+        .selectExpr("first", "last", "inline_outer(visits)")
     )
 
 
-def revenue_rankings(warehouse: Warehouse, period: DateWindow) -> DataFrame:
+def revenue_rankings(warehouse: Warehouse, period: DateWindow, books: Books = ORDER_BOOKS) -> DataFrame:
     """All branches, and the leading categories, products and payment types, by amount."""
-    products, category = PRODUCT_SALES.rows(warehouse, period), filled_or("category_name", NO_CATEGORY)
-    branches = _widget("branches", DAILY_SALES.rows(warehouse, period), "organization_name", "orders_count")
+    products, category = books.products.rows(warehouse, window=period), filled_or("category_name", NO_CATEGORY)
+    branches = _widget("branches", books.sales.rows(warehouse, window=period), "organization_name", "orders_count")
     shortlists = (
         _widget("categories", products, category, "items_qty"),
         _widget("products", products, "product_name", "items_qty", sublabel=category),

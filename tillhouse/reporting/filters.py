@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.date_ranges import DateWindow
 from tillhouse.functions.text import matches_search
 
 COMPARISONS = {
@@ -65,3 +68,15 @@ class Filter:
                 return column.between(*typed)
             case comparison:
                 return COMPARISONS[comparison](column, *typed)
+
+
+def window_of(filters: Iterable[Filter]) -> DateWindow:
+    """A window outside which no row passes all the filters, so that other days need not be read."""
+    starts, ends = [], []
+    for one in (one for one in filters if one.field == "business_date"):
+        with suppress(ValueError):
+            days = [date.fromisoformat(value) for value in one.values]
+            starts += days[:1] if one.op in ("eq", "gt", "gte", "between") else []
+            ends += days[-1:] if one.op in ("eq", "lt", "lte", "between") else []
+    start, end = max(starts, default=None), min(ends, default=None)
+    return DateWindow(start, max(start, end) if start and end else end)

@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.datasets.presets import TOP_PRODUCTS
-from tillhouse.functions.sql import literal
+from tillhouse.datasets.presets import FROM_ORDERS
+from tillhouse.functions.sql import literal, named
 from tillhouse.marts.clock import last_days, loaded_days
+from tillhouse.marts.report_first import COMBINED_PRODUCT_SALES, COMBINED_SALES, load_and_combine
+from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.relations import union_all
 from tillhouse.reporting import dashboard
-from tillhouse.reporting.builder import MAX_CSV_ROWS, MAX_ROWS, export_report, run_report, run_report_cases
+from tillhouse.reporting.builder import (
+    MAX_CSV_ROWS,
+    MAX_ROWS,
+    export_report,
+    report_groups,
+    run_report,
+    run_report_cases,
+)
 from tillhouse.reporting.cube import MEASURES, cube_report
 from tillhouse.reporting.saved import SAVED_REPORTS
 from tillhouse.reporting.segments import Segment, find_segment
@@ -55,22 +66,20 @@ FILTER_CASES = {
 
 
 def report_builder_request(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """An overview of all nine subjects, from one request each, with a row for every value."""
+    """An overview of all nine subjects, from one request each, with a row for every value, null included."""
     warehouse = Warehouse.temporary(spark, sf_dir)
 
     def overview(subject: str, dimension: str, *metrics: str) -> DataFrame:
-        filters = [{"field": dimension, "op": "not_null"}]
-        request = {"subject": subject, "dimensions": [dimension], "metrics": metrics, "filters": filters}
         values = ", ".join(f"{literal(metric)}, CAST({metric} AS decimal(24,6))" for metric in metrics)
-        return run_report(warehouse, {**request, "limit": MAX_ROWS}).selectExpr(
-            f"{literal(subject)} AS subject",
-            f"{literal(dimension)} AS dimension",
-            f"{dimension} AS label",
-            "position",
-            f"stack({len(metrics)}, {values}) AS (metric, value)",
+        return report_groups(warehouse, {"subject": subject, "dimensions": [dimension], "metrics": metrics}).select(
+            *named(subject=literal(subject), dimension=literal(dimension), label=dimension, figures=f"map({values})")
         )
 
-    return union_all(overview(subject, *names) for subject, names in OVERVIEW.items())
+    groups = materialized(union_all(overview(subject, *names) for subject, names in OVERVIEW.items()))
+    order = [F.map_values("figures")[0].desc_nulls_last(), F.asc_nulls_last("label")]
+    return running_totals(groups, group_by=["subject"], order_by=order, sums={"rows": "1"}).selectExpr(
+        "subject", "dimension", "label", "int(rows_before + 1) AS position", "explode(figures) AS (metric, value)"
+    )
 
 
 def report_revenue_by_branch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,13 +145,8 @@ def report_staff(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def report_filter_operators(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly orders and revenue under each kind of filter, a conjunction, and invalid filters."""
-    request = {
-        "subject": "orders",
-        "dimensions": ["month_start"],
-        "metrics": ["orders", "net_revenue"],
-        "limit": MAX_ROWS,
-    }
-    return run_report_cases(Warehouse.temporary(spark, sf_dir), request, FILTER_CASES).drop("position")
+    request = {"subject": "orders", "dimensions": ["month_start"], "metrics": ["orders", "net_revenue"]}
+    return run_report_cases(Warehouse.temporary(spark, sf_dir), request, FILTER_CASES)
 
 
 def export_report_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -160,7 +164,7 @@ def export_report_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sort_report_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every product's sales, listed by name in dictionary order."""
-    return sort_rows(TOP_PRODUCTS.rows(Warehouse.temporary(spark, sf_dir)), "product_name")
+    return sort_rows(FROM_ORDERS.top_products.rows(Warehouse.temporary(spark, sf_dir)), "product_name")
 
 
 def sales_cube_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -187,6 +191,17 @@ def period_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dashboard.headline_figures(warehouse, dashboard.quick_ranges(loaded_days(warehouse)))
 
 
+def dashboard_report_first(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales of all channels by department and in total, for the quick ranges and for all time."""
+    warehouse = Warehouse.temporary(spark, sf_dir)
+    warehouse.together(partial(load_and_combine, warehouse, mart) for mart in (COMBINED_SALES, COMBINED_PRODUCT_SALES))
+    loaded = dashboard.combined_days(warehouse)
+    return dashboard.department_figures(warehouse, {**dashboard.quick_ranges(loaded), "all": loaded}).select(
+        "range_name", "department_code", "date_from", "date_to", "orders_count", "net_revenue", "refund_sum",
+        "report_net_revenue", "avg_check", "discount_share",
+    )
+
+
 def dashboard_rankings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboard's revenue widgets for the last 30 days."""
     warehouse = Warehouse.temporary(spark, sf_dir)

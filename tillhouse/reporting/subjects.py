@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tillhouse.datasets import analysis
+from tillhouse.datasets.books import REPORT_FIRST_BOOKS
 from tillhouse.datasets.dataset import Dataset
 from tillhouse.functions.amounts import mean, money_per, money_sum, quantity_sum, share_of, share_of_sums
 
@@ -145,3 +146,13 @@ SUBJECTS = {
         avg_check=_CHECK_FROM_SUMS,
     ),
 }
+
+# The subjects that can also be asked of the marts in which the back office's report wins.
+REPORT_FIRST_SUBJECTS = {
+    "sales": replace(
+        SUBJECTS["sales"],
+        dataset=REPORT_FIRST_BOOKS.sales,
+        dimensions=(*SUBJECTS["sales"].dimensions, "source_system"),
+        metrics={name: metric for name, metric in SUBJECTS["sales"].metrics.items() if name != "items_qty"},
+    )
+}

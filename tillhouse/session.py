@@ -7,16 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RUNTIME_SETTINGS = {
-    # No join carries a broadcast hint: Spark broadcasts a side after checking its size, and
-    # otherwise splits the partitions of hot keys, even where that costs another shuffle.
+# The one setting that results depend on: a repeated object key is legal JSON, and breaks no payload.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+TUNING_SETTINGS = {
+    # Spark broadcasts a side of a join after checking its size, and otherwise splits the partitions
+    # of hot keys, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash a join's smaller side instead of sorting both by UUID, if its partitions prove this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A repeated object key is legal JSON, so it must not make a payload count as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Every JVM spends many seconds building the ICU case tables; its own give the same results.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
@@ -37,9 +38,9 @@ STARTUP_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings to a session that was started elsewhere."""
-    for name, value in RUNTIME_SETTINGS.items():
+def configure(spark: SparkSession, settings: Mapping[str, str] = REQUIRED_SETTINGS) -> SparkSession:
+    """Apply settings to a session that is already running."""
+    for name, value in settings.items():
         spark.conf.set(name, value)
     return spark
 
@@ -59,7 +60,8 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    chosen = {**STARTUP_SETTINGS, **TUNING_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("tillhouse").config(map=chosen)
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from datetime import date
 
-from tillhouse.functions.date_ranges import Days, month_end
 from tillhouse.sources.files import Location
 
 
@@ -16,23 +14,12 @@ class ConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableVersion:
-    """A written table's schema and folders. Each folder of a dated table holds rows of one period."""
+    """A written table's schema and folders, and its layout: a period, a number of shards, or none."""
 
     schema: dict
-    period: str | None
+    layout: str | int | None
     folders: list[str]
 
-    def holding(self, days: Days) -> list[str]:
-        """The folders that may hold any of the days."""
-        if self.period is None:
-            return self.folders
-        return [folder for folder in self.folders if days.overlaps(*self.bounds(folder))]
-
-    def bounds(self, folder: str) -> tuple[date, date]:
-        """The first and last day of a folder's period."""
-        start = date.fromisoformat(folder.rpartition("=")[2])
-        return start, {"day": start, "month": month_end(start), "year": date(start.year, 12, 31)}[self.period]
-
 
 class Commits:
     """The commit files in a folder. ``tables`` is the content of the last one that was read or written."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,11 @@ def shared_folder(spark: SparkSession) -> Location:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    own = Location(spark, Path(tempfile.mkdtemp(prefix="tillhouse-")).as_uri())
+    own.file_system.deleteOnExit(own.path)
+    context.setCheckpointDir(own.uri)
     return Location(spark, context.getCheckpointDir())
 
 

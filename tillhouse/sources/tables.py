@@ -11,12 +11,18 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its key, the date column it is partitioned by and, for inputs, its schema."""
+    """A table's name, its key, the date column it is partitioned by and, for inputs, its schema.
+
+    A large table without a date ``is_sharded``: it is partitioned by a hash of its key. If a table
+    ``is_searched_by_id``, the first column of its key, across all dates, its files are indexed for that.
+    """
 
     name: str
     key: tuple[str, ...]
     dated_by: str | None = None
     schema: str | None = None
+    is_sharded: bool = False
+    is_searched_by_id: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -29,6 +35,11 @@ def daily_table(name: str, *key: str) -> Table:
     return Table(name, ("business_date", *key), "business_date")
 
 
+def fact_table(name: str, id_column: str, schema: str | None = None) -> Table:
+    """A table with one row per id, which has a business date."""
+    return Table(name, (id_column,), "business_date", schema, is_searched_by_id=True)
+
+
 API_POLLS = Table(
     "raw_api_polls",
     ("poll_id",),
@@ -65,12 +76,12 @@ CUSTOMERS = Table(
         birthdate date, gender string, customer_type string, in_blacklist boolean,
         blacklist_reason string, first_order_date date, last_order_date date,
         first_order_source string, first_organization_id string, updated_at timestamp""",
+    is_sharded=True,
 )
 
-ORDERS = Table(
+ORDERS = fact_table(
     "fact_orders",
-    ("order_id",),
-    "business_date",
+    "order_id",
     """order_id string, business_date date, opened_at timestamp, closed_at timestamp,
         organization_id string, customer_id string, order_source string, order_type string,
         status string, is_delivery boolean, is_cancelled boolean, gross_revenue decimal(14,2),
@@ -79,10 +90,9 @@ ORDERS = Table(
         operator_employee_id string, processed_payments_sum decimal(14,2), updated_at timestamp""",
 )
 
-ORDER_ITEMS = Table(
+ORDER_ITEMS = fact_table(
     "fact_order_items",
-    ("order_item_id",),
-    "business_date",
+    "order_item_id",
     """order_item_id string, order_id string, business_date date, organization_id string,
         product_id string, product_name string, category_name string, size_name string,
         quantity decimal(14,3), unit_price decimal(14,2), gross_revenue decimal(14,2),
@@ -90,29 +100,26 @@ ORDER_ITEMS = Table(
         is_deleted boolean, is_modifier boolean, item_status string, updated_at timestamp""",
 )
 
-PAYMENTS = Table(
+PAYMENTS = fact_table(
     "fact_payments",
-    ("payment_id",),
-    "business_date",
+    "payment_id",
     """payment_id string, order_id string, business_date date, organization_id string,
         payment_type string, payment_group string, payment_sum decimal(14,2), is_prepay boolean,
         is_external boolean, is_fiscalized_externally boolean, is_processed_externally boolean,
         updated_at timestamp""",
 )
 
-DISCOUNTS = Table(
+DISCOUNTS = fact_table(
     "fact_discounts",
-    ("discount_id",),
-    "business_date",
+    "discount_id",
     """discount_id string, order_id string, business_date date, organization_id string,
         discount_name string, discount_type string, discount_sum decimal(14,2), is_manual boolean,
         updated_at timestamp""",
 )
 
-DELIVERIES = Table(
+DELIVERIES = fact_table(
     "fact_deliveries",
-    ("delivery_id",),
-    "business_date",
+    "delivery_id",
     """delivery_id string, order_id string, business_date date, organization_id string,
         delivery_zone string, delivery_status string, delivery_minutes decimal(14,2),
         delay_minutes decimal(14,2), cooking_minutes decimal(14,2),
@@ -123,10 +130,9 @@ DELIVERIES = Table(
         when_packed timestamp, when_sent timestamp, when_delivered timestamp, updated_at timestamp""",
 )
 
-LOSSES = Table(
+LOSSES = fact_table(
     "fact_losses",
-    ("loss_id",),
-    "business_date",
+    "loss_id",
     """loss_id string, order_id string, business_date date, organization_id string,
         source_loss_key string, order_item_id string, loss_type string, loss_reason string,
         loss_sum decimal(14,2), employee_id string, loss_comment string, updated_at timestamp""",

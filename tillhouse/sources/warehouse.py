@@ -1,9 +1,9 @@
 """Parquet tables that can be changed safely: write new folders, then switch a pointer.
 
 Parquet cannot be updated in place, and overwriting it loses the table if the job stops halfway.
-Here each write goes to a new folder, with one subfolder per period, and a small commit file
+Here each write goes to a new folder, with one subfolder per partition, and a small commit file
 lists the folders that make up each table. Nothing is overwritten or deleted, readers see only whole
-commits, and a change to some days rewrites only the periods that hold them. Several jobs may
+commits, and a change to some days rewrites only the partitions that hold them. Several jobs may
 write at once on a file system with atomic renames, such as HDFS; elsewhere, run one at a time.
 """
 
@@ -12,95 +12,120 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cached_property
+from datetime import date
 from threading import RLock
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.date_ranges import ALL_DATES, DateSet, DateWindow, Days
+from tillhouse.functions.date_ranges import ALL_DATES, DateSet, DateWindow
 from tillhouse.session import configure
 from tillhouse.sources.commits import Commits, ConflictError, TableVersion
 from tillhouse.sources.files import Location
+from tillhouse.sources.partitions import PART, PERIODS, Selection, Shards, is_folder_of, partition_of, partitions_with
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table
 
-# The periods that a folder can span, and the source size below which each would mean tiny files.
-PERIODS = {"day": 100 << 30, "month": 256 << 20, "year": 0}
+DEFAULT_PERIOD = "day"
+DEFAULT_SHARDS = 1024
 CONCURRENT_STEPS = 8
 ATTEMPTS = 5
+# Parquet's Bloom filters on ids let a search for some thousand ids skip nearly all row groups without them.
+_ID_FILTER_OPTIONS = {
+    "parquet.bloom.filter.enabled#{}": "true",
+    "parquet.bloom.filter.fpp#{}": "0.00001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#{}": "8",
+    "parquet.bloom.filter.max.bytes": str(8 << 20),
+}
 
 
 class Warehouse:
     """The tables written under ``root``, on top of the read-only ``NAME.parquet`` tables in ``source``.
 
-    A table is read from ``source`` until it is first written. ``period`` says whether new tables
-    get a folder per ``day``, ``month`` or ``year``; by default the size of the source decides. A
+    A table is read from ``source`` until it is first written. ``period`` says whether new dated tables
+    get a partition per ``day``, ``month`` or ``year``, and ``shards`` how many the sharded ones get. A
     handle serves one job at a time, so give each concurrent job its own with :meth:`reopened`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, source: str | None = None, period: str | None = None) -> None:
-        if period not in (None, *PERIODS):
-            raise ValueError(f"the period must be one of {', '.join(PERIODS)}")
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        source: str | None = None,
+        period: str = DEFAULT_PERIOD,
+        shards: int = DEFAULT_SHARDS,
+    ) -> None:
+        if period not in PERIODS or shards < 1:
+            raise ValueError(f"the period must be one of {', '.join(PERIODS)}, and there must be a shard")
         self.spark = configure(spark)
         self.root = Location(spark, root)
         self.source = Location(spark, source) if source else None
         if self.source and not self.source.exists():
             raise FileNotFoundError(source)
-        self._chosen_period = period
+        self._period = period
+        self._shards = shards
         self._commits = Commits(self.root / "commits")
         self._pending: dict[str, TableVersion] | None = None
         self._turns: dict[str, RLock] = {}
 
     @classmethod
-    def temporary(cls, spark: SparkSession, source: str) -> Warehouse:
-        """A warehouse over ``source`` whose written tables last as long as the application."""
-        return cls(spark, scratch_folder(spark).uri, source)
+    def temporary(cls, spark: SparkSession, source: str, period: str = "year") -> Warehouse:
+        """A warehouse over ``source`` whose written tables last as long as the application.
+
+        Tables that are written once and read whole gain nothing from fine partitions.
+        """
+        return cls(spark, scratch_folder(spark).uri, source, period, shards=1)
 
     def reopened(self) -> Warehouse:
         """Another handle on the same tables."""
-        return Warehouse(self.spark, self.root.uri, self.source and self.source.uri, self._chosen_period)
+        return Warehouse(self.spark, self.root.uri, self.source and self.source.uri, self._period, self._shards)
 
     def is_written(self, table: Table) -> bool:
         """Whether the table has been written under the root."""
         return self._version(table) is not None
 
-    def read(self, table: Table, days: Days = ALL_DATES) -> DataFrame:
-        """The table's rows of the given days. An input table that exists nowhere yet is empty."""
+    def read(self, table: Table, selection: Selection = ALL_DATES) -> DataFrame:
+        """The table's rows of some days or shards. An input table that exists nowhere yet is empty."""
         version = self._version(table)
         if version:
-            rows = self._scan(version, version.holding(days))
+            rows = self._scan(table, version, selection)
         elif table.schema:
             stored = self.source and self.source / f"{table.name}.parquet"
             rows = self._parquet(table.schema, [stored] if stored and stored.exists() else [])
         else:
             raise LookupError(f"{table.name} has not been written to {self.root.uri}")
-        return rows if days == ALL_DATES else rows.where(days.covers(table.dated_by))
+        return rows.where(selection.covers(table.dated_by)) if table.dated_by and selection != ALL_DATES else rows
 
     def span(self, table: Table) -> DateWindow | None:
         """The table's first and last day; None if it is empty. Of a written table only the ends are read."""
-        version = self._version(table)
-        if version is None:
+        starts = sorted(date.fromisoformat(folder.rpartition("=")[2]) for folder in self.folders(table))
+        if not starts:
             return DateWindow.spanning(self.read(table), table.dated_by)
-        starts = sorted(version.bounds(folder)[0] for folder in version.folders)
-        ends = version.holding(DateSet(frozenset(starts[:1] + starts[-1:])))
-        return DateWindow.spanning(self._scan(version, ends), table.dated_by)
+        ends = DateSet(frozenset((starts[0], starts[-1])))
+        return DateWindow.spanning(self._scan(table, self._version(table), ends), table.dated_by)
 
-    def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DATES) -> None:
-        """Make ``rows`` the table's content on the given days; all other days stay as they are."""
-        if days == ALL_DATES:
+    def shards_of(self, table: Table, rows: DataFrame) -> Shards:
+        """The shards of a written, sharded table that the keys of some rows belong to."""
+        numbers = rows.selectExpr(partition_of(table, self._version(table).layout)).distinct().collect()
+        return Shards(frozenset(number for (number,) in numbers))
+
+    def replace(self, table: Table, rows: DataFrame, selection: Selection = ALL_DATES) -> None:
+        """Make ``rows`` the table's content on some days or shards; everything else stays as it is."""
+        if selection == ALL_DATES:
             self._write(table, rows)
             return
-        inside = days.covers(table.dated_by)
-        rows = rows.where(inside)
         version = self._version(table)
+        inside = selection.covers(table.dated_by or partition_of(table, version.layout))
+        rows = rows.where(inside)
         if version:
-            touched = version.holding(days)
-            others = self._scan(version, touched).where(f"NOT {inside}")
-            kept = [folder for folder in version.folders if folder not in touched]
-            self._write(table, rows.unionByName(others, allowMissingColumns=True), version.period, kept)
+            touched = partitions_with(selection, version.layout)
+            others = self._scan(table, version, selection).where(f"NOT {inside}")
+            kept = [folder for folder in version.folders if not is_folder_of(folder, touched)]
+            self._write(table, rows.unionByName(others, allowMissingColumns=True), version.layout, kept)
         elif table.schema:
             self._write(table, rows.unionByName(self.read(table).where(f"NOT {inside}"), allowMissingColumns=True))
         else:
@@ -110,8 +135,8 @@ class Warehouse:
         """Add rows, without rewriting those that are already under the root."""
         version = self._version(table)
         if version:
-            aligned = self._scan(version, []).unionByName(rows, allowMissingColumns=True)
-            self._write(table, aligned, version.period, version.folders)
+            aligned = self._parquet(StructType.fromJson(version.schema), []).unionByName(rows, allowMissingColumns=True)
+            self._write(table, aligned, version.layout, version.folders)
         elif table.schema:
             self._write(table, self.read(table).unionByName(rows, allowMissingColumns=True))
         else:
@@ -148,12 +173,11 @@ class Warehouse:
         with self.transaction(), self._turns.setdefault(table.name, RLock()):
             yield
 
-    def together(self, steps: Iterable[Callable[[], object]]) -> None:
-        """Run independent steps as concurrent Spark jobs, in one transaction."""
+    def together(self, steps: Iterable[Callable[[], object]]) -> list:
+        """Run independent steps as concurrent Spark jobs, in one transaction, and return their results."""
         with self.transaction(), ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
             running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
-            for step in running:
-                step.result()
+            return [step.result() for step in running]
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that now make up a written table, for tools that read files."""
@@ -169,41 +193,46 @@ class Warehouse:
         periods = [f"{write}/{period}" for write in partly_used for period in (self.root / write).names()]
         return sorted((self.root / folder).uri for folder in {*writes, *periods} - used - partly_used)
 
-    @cached_property
-    def _default_period(self) -> str:
-        if self._chosen_period or not self.source:
-            return self._chosen_period or "day"
-        in_use = {version.period for version in self._commits.tables.values()}
-        return next(period for period, least in PERIODS.items() if period in in_use or self.source.size() >= least)
-
     def _version(self, table: Table) -> TableVersion | None:
         if self._pending is None:
             self._commits.catch_up()
         return (self._pending or {}).get(table.name) or self._commits.tables.get(table.name)
 
-    def _scan(self, version: TableVersion, folders: list[str]) -> DataFrame:
-        return self._parquet(StructType.fromJson(version.schema), [self.root / folder for folder in folders])
-
-    def _parquet(self, schema: StructType | str, locations: list[Location]) -> DataFrame:
+    def _scan(self, table: Table, version: TableVersion, selection: Selection) -> DataFrame:
+        """The whole partitions that hold a selection. Spark prunes the others by the partition column."""
+        schema, folders = StructType.fromJson(version.schema), [self.root / folder for folder in version.folders]
+        if not (version.layout and folders):
+            return self._parquet(schema, folders)
+        rows = self._parquet(schema, folders, basePath=(self.root / table.name).uri)
+        if selection != ALL_DATES:
+            rows = rows.where(partitions_with(selection, version.layout).covers(PART))
+        if version.layout == "day":
+            # As the partition column, the date lets any later filter on it prune, in SQL views too.
+            rows = rows.withColumn(table.dated_by, F.col(PART))
+        return rows.drop("write", PART)
+
+    def _parquet(self, schema: StructType | str, locations: list[Location], **options: str) -> DataFrame:
         if not locations:
             # The limit tells the optimizer that there are no rows.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(location.uri for location in locations))
+        return self.spark.read.schema(schema).options(**options).parquet(*(location.uri for location in locations))
 
-    def _write(self, table: Table, rows: DataFrame, period: str | None = None, kept: Iterable[str] = ()) -> None:
-        name = f"{table.name}/{uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame, layout: str | int | None = None, kept: Iterable[str] = ()) -> None:
+        name = f"{table.name}/write=w{uuid4().hex}"
         target = self.root / name
-        if table.dated_by:
-            period = period or self._default_period
-            start = table.dated_by if period == "day" else f"trunc({table.dated_by}, '{period}')"
-            # Rebalancing merges small periods into one task and splits large ones over many.
-            placed = rows.selectExpr("*", f"{start} AS period").hint("rebalance", "period")
-            placed.sortWithinPartitions("period", table.dated_by).write.partitionBy("period").parquet(target.uri)
+        layout = layout or (self._period if table.dated_by else self._shards if table.is_sharded else None)
+        if layout:
+            # Rebalancing merges small partitions into one task and splits large ones over many.
+            placed = rows.selectExpr("*", f"{partition_of(table, layout)} AS {PART}").hint("rebalance", PART)
+            writer = placed.sortWithinPartitions(PART, table.dated_by or table.key[0]).write.partitionBy(PART)
+            if table.is_searched_by_id:
+                writer.options(**{option.format(*table.key): value for option, value in _ID_FILTER_OPTIONS.items()})
+            writer.parquet(target.uri)
             written = [f"{name}/{folder}" for folder in target.names()]
         else:
             rows.write.parquet(target.uri)
             written = [name]
-        change = {table.name: TableVersion(rows.schema.jsonValue(), period, [*kept, *written])}
+        change = {table.name: TableVersion(rows.schema.jsonValue(), layout, [*kept, *written])}
         if self._pending is None:
             self._commits.commit(change)
         else:

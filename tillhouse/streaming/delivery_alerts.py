@@ -10,7 +10,7 @@ from tillhouse.functions.sql import literal, named
 from tillhouse.marts.mart import BRANCH_DAY
 from tillhouse.operators.merge import age_of, upsert
 from tillhouse.operators.percentiles import totals_with_percentiles
-from tillhouse.sources.tables import DELIVERIES, Table, daily_table
+from tillhouse.sources.tables import DELIVERIES, daily_table, fact_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
@@ -18,7 +18,7 @@ from tillhouse.streaming.job import StreamJob
 MAX_LATE_RATE = Decimal("0.2")
 MAX_P90_MINUTES = 75
 
-LIVE_DELIVERIES = Table("live_deliveries", DELIVERIES.key, "business_date")
+LIVE_DELIVERIES = fact_table("live_deliveries", *DELIVERIES.key)
 ALERTS = daily_table("live_delivery_alerts", "organization_id", "alert")
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import configure
+from tillhouse.session import TUNING_SETTINGS, configure
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -44,7 +44,7 @@ class StreamJob:
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # A stream runs in a copy of the session that may have adaptive execution switched off.
-            configure(batch.sparkSession)
+            configure(batch.sparkSession, TUNING_SETTINGS)
             own.retrying(lambda: self.handle(own, batch))
 
         reader = warehouse.spark.readStream.schema(self.source.schema)

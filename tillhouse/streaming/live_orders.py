@@ -22,7 +22,7 @@ from tillhouse.ingest.quarantine import validate_and_load
 from tillhouse.marts.mart import BRANCH_DAY
 from tillhouse.marts.today import HOURLY_KEY, hourly_sales
 from tillhouse.operators.merge import age_of, upsert
-from tillhouse.sources.tables import API_POLLS, Table, daily_table
+from tillhouse.sources.tables import API_POLLS, Table, daily_table, fact_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
@@ -60,7 +60,7 @@ DELIVERY_STATUS = Board(daily_table("live_delivery_status", "organization_id", "
 
 def order_boards(name: str, *boards: Board) -> StreamJob:
     """A stream that keeps the given boards current. They share its table of orders, called ``name``."""
-    state = Table(name, ("order_id",), "business_date")
+    state = fact_table(name, "order_id")
 
     def update(warehouse: Warehouse, copies: DataFrame) -> None:
         records = copies.select(*_TRACKED, *named(updated_at="fetched_at", age=age_of("position")))

@@ -21,7 +21,8 @@ def stream_raw_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_hourly_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly sales in which a re-sent or changed order is corrected, never added twice."""
-    return _replayed(spark, sf_dir, order_boards("live_orders", HOURLY_SALES)).read(HOURLY_SALES.table)
+    warehouse = _replayed(spark, sf_dir, order_boards("live_orders", HOURLY_SALES))
+    return warehouse.read(HOURLY_SALES.table).drop("updated_at")
 
 
 def stream_delivery_status(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,6 +41,6 @@ def stream_delivery_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, folder: str, job: StreamJob) -> Warehouse:
-    warehouse = Warehouse.temporary(spark, folder)
+    warehouse = Warehouse.temporary(spark, folder, period="month")
     job.replay(warehouse)
     return warehouse

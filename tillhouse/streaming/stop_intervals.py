@@ -2,13 +2,14 @@
 
 A snapshot that arrives late takes its place in time and may split or extend an interval. Each batch
 therefore redoes its branches from the day of its earliest snapshot. Intervals that ended before that
-day are final. Those that reach into it stand in for all earlier history, of which only the number of
-snapshots is read.
+day are final. Those that reach into it stand in for all earlier history, together with each branch's
+stored count of snapshots.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,7 @@ from tillhouse.functions.sql import literal, named, one_of
 from tillhouse.functions.times import utc_date
 from tillhouse.ingest.polls import order_source_polls
 from tillhouse.ingest.quarantine import validate_and_load
-from tillhouse.ingest.stop_lists import STOP_LIST_FEED
+from tillhouse.ingest.stop_lists import STOP_LIST_FEED, snapshots_in
 from tillhouse.operators.merge import insert_new
 from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.relations import union_all
@@ -27,6 +28,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
 SNAPSHOTS = Table("live_stop_snapshots", ("organization_id", "poll_id"), "fetched_on")
+SNAPSHOT_COUNTS = Table("live_snapshot_counts", ("organization_id",), schema="organization_id string, count bigint")
 # Intervals are filed by the day they ended, the open ones under the last day of the calendar.
 INTERVALS = Table(
     "live_stop_intervals",
@@ -41,39 +43,41 @@ _STOP = ["organization_id", "product_id"]
 
 def update_intervals(warehouse: Warehouse, stop_lists: DataFrame) -> None:
     """Store a batch's snapshots, and redo the intervals that they can change."""
-    # One payload bounds the products of a snapshot, however often its poll is repeated.
-    products = "array_distinct(flatten(collect_set(stops.product_id)))"
-    batch = stop_lists.groupBy(*SNAPSHOTS.key, "fetched_at").agg(
-        *named(fetched_on=utc_date("fetched_at"), products=products)
-    )
-    with staged(batch) as batch:
+    with staged(snapshots_in(stop_lists).select("*", *named(fetched_on=utc_date("fetched_at")))) as batch:
         span = DateWindow.spanning(batch, "fetched_on")
         if span is None:
             return
-        insert_new(warehouse, SNAPSHOTS, batch, span)
         tail = DateWindow(start=span.start)
+        earlier = warehouse.read(SNAPSHOT_COUNTS)
+        if warehouse.is_written(SNAPSHOTS):
+            earlier = _recounted(earlier, warehouse.read(SNAPSHOTS, tail), -1)
+        insert_new(warehouse, SNAPSHOTS, batch, span)
+        recent = warehouse.read(SNAPSHOTS, tail)
         unsettled = warehouse.read(INTERVALS, tail)
         carried = unsettled.join(batch, "organization_id", "left_semi").where(
             f"{utc_date('started_at')} < {literal(tail.start)}"
         )
         others = unsettled.join(batch, "organization_id", "left_anti")
         with (
-            staged(_numbered_snapshots(warehouse, batch, tail)) as snapshots,
+            staged(_numbered_snapshots(recent.join(batch, "organization_id", "left_semi"), earlier)) as snapshots,
             staged(_changes(snapshots, carried)) as changes,
         ):
-            warehouse.replace(INTERVALS, _intervals(changes, snapshots).unionByName(others), tail)
+            intervals = _intervals(changes, snapshots).unionByName(others)
+            recount = partial(warehouse.replace, SNAPSHOT_COUNTS, _recounted(earlier, recent, 1))
+            warehouse.together([partial(warehouse.replace, INTERVALS, intervals, tail), recount])
 
 
-def _numbered_snapshots(warehouse: Warehouse, batch: DataFrame, tail: DateWindow) -> DataFrame:
-    """The tail's snapshots of the batch's branches, numbered through each branch's whole history."""
-    earlier = warehouse.read(SNAPSHOTS, DateWindow(end=tail.start - timedelta(days=1)))
-    ranked = running_totals(
-        warehouse.read(SNAPSHOTS, tail).join(batch, "organization_id", "left_semi"),
-        group_by=["organization_id"],
-        order_by=["fetched_at", "poll_id"],
-        sums={"polls": "1"},
-    )
-    return ranked.join(earlier.groupBy("organization_id").count(), "organization_id", "left").select(
+def _recounted(counts: DataFrame, snapshots: DataFrame, each: int) -> DataFrame:
+    """The branches' counts with some snapshots added or taken away."""
+    changes = snapshots.select("organization_id", *named(count=f"{each}L"))
+    return counts.unionByName(changes).groupBy("organization_id").agg(*named(count="sum(count)"))
+
+
+def _numbered_snapshots(recent: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The recent snapshots, numbered through each branch's whole history."""
+    in_time = ["fetched_at", "poll_id"]
+    ranked = running_totals(recent, group_by=["organization_id"], order_by=in_time, sums={"polls": "1"})
+    return ranked.join(earlier, "organization_id", "left").select(
         "organization_id", "poll_id", "fetched_at", "products",
         *named(number="coalesce(count, 0) + polls_before + 1", place="polls_before"),
     )
