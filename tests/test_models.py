@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.results import assert_rows, grouped, rows_of, stored, total
 from tillhouse import DateWindow, Warehouse
 from tillhouse.marts.clock import latest_day
-from tillhouse.models import queries
+from tillhouse.models import queries, recommendations
 from tillhouse.models.anomalies import branch_anomalies
 from tillhouse.models.forecast import backtest, forecast_revenue
 from tillhouse.models.late_delivery_cost import estimate_losses
@@ -104,13 +104,16 @@ def test_suggestions_beat_the_most_popular_products(spark, large):
     assert hits >= 1.25 * baseline_hits
 
 
-def test_suggestions_do_not_depend_on_the_block_size_and_run_out_gracefully(spark):
+def test_suggestions_do_not_depend_on_the_run_length_and_run_out_gracefully(spark, monkeypatch):
     baskets = {"everything": "abcdefg", "nearly": "abcde", "one": "a", "two": "bc", "three": "cfg"}
     rows = [(customer, product) for customer, products in baskets.items() for product in products]
     bought = spark.createDataFrame(rows, "customer_id string, product_id string")
-    in_one_block = rows_of(suggest_products(bought))
-    assert Counter(row["customer_id"] for row in in_one_block) == {"nearly": 2, "one": 5, "two": 5, "three": 4}
-    assert_rows(suggest_products(bought, block_cells=21), in_one_block)
+    in_one_run = rows_of(suggest_products(bought))
+    assert Counter(row["customer_id"] for row in in_one_run) == {"nearly": 2, "one": 5, "two": 5, "three": 4}
+    scores = {row["product_id"]: row["score"] for row in in_one_run if row["customer_id"] == "one"}
+    assert scores == pytest.approx({"d": 2 / 6**0.5, "e": 2 / 6**0.5, "b": 2 / 3, "c": 2 / 12**0.5, "f": 1 / 6**0.5})
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_RUN", 2)
+    assert_rows(suggest_products(bought), in_one_run)
 
 
 def test_repeat_examples_and_their_outcomes(spark, tables):
@@ -157,6 +160,16 @@ def test_planted_incidents_are_flagged_and_ordinary_days_rarely(spark, large):
     assert total(rows, "is_anomaly") < 0.01 * len(rows)
 
 
+def test_every_finished_trading_day_is_listed_and_later_days_change_no_score(warehouse, awkward):
+    rows, today = rows_of(branch_anomalies(warehouse)), last_day(awkward)
+    traded = {key for key in grouped(stored(awkward, ORDERS), "business_date", "organization_id") if key[0] < today}
+    assert traded <= grouped(rows, "business_date", "organization_id").keys()
+    assert all((row["score"] is None) == (row["not_scored"] is not None) for row in rows)
+    warehouse.replace(ORDERS, warehouse.read(ORDERS, DateWindow(end=today - timedelta(days=7))))
+    earlier_today = latest_day(warehouse)
+    assert_rows(branch_anomalies(warehouse), [row for row in rows if row["business_date"] < earlier_today])
+
+
 def test_a_day_without_any_trade_is_an_anomaly_for_a_busy_branch(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), period="month")
     orders = spark.range(40 * 50).selectExpr(

@@ -33,32 +33,39 @@ _BASELINE = f"ORDER BY unix_date(business_date) RANGE BETWEEN {BASELINE_DAYS} PR
 
 
 def branch_anomalies(warehouse: Warehouse, threshold: float = ANOMALY_SCORE) -> DataFrame:
-    """One row per finished branch day and metric: observed, expected, score, and whether it is an anomaly."""
+    """One row per finished branch day and metric: observed, expected, score, and whether it is an anomaly.
+
+    A day that cannot be judged has a null score and a ``not_scored`` reason. Nothing depends on later days.
+    """
     branch = f"OVER (PARTITION BY organization_id {_BASELINE})"
     days = _branch_days(warehouse, DateWindow(end=latest_day(warehouse) - timedelta(days=1)))
     learnt = (
         days.join(_chain_pattern(days), "business_date")
         .select("*", *named(past_days=f"count(*) {branch}"))
         .select("*", *named(**{f"past_{total}": f"sum({total}) {branch}" for total in (*_TOTALS, "pattern")}))
-        .where(f"past_days >= {MIN_BASELINE_DAYS} AND past_orders >= {MIN_BASELINE_ORDERS}")
+        .select("*", *named(has_normal=f"past_days >= {MIN_BASELINE_DAYS} AND past_orders >= {MIN_BASELINE_ORDERS}"))
     )
     metrics = _metrics()
-    listed = ", ".join(f"{literal(name)}, {', '.join(parts)}" for name, parts in metrics.items())
+    listed = ", ".join(
+        f"{literal(name)}, {observed}, IF(has_normal, {expected}, NULL), IF(has_normal, {deviance}, NULL)"
+        for name, (observed, expected, deviance) in metrics.items()
+    )
     each_metric = f"stack({len(metrics)}, {listed}) AS (metric, observed, expected, deviance)"
-    compared = learnt.selectExpr(*BRANCH_DAY, each_metric)
+    compared = learnt.selectExpr(*BRANCH_DAY, "has_normal", each_metric).select(
+        "*", *named(departure="IF(observed IS NULL, NULL, sqrt(abs(deviance)))")
+    )
     # The spread comes from the mean absolute score, which one incident inflates less than a variance.
     past = f"OVER (PARTITION BY organization_id, metric {_BASELINE})"
-    dispersion = f"greatest(1, pi() / 2 * pow(avg(sqrt(greatest(deviance, 0))) {past}, 2))"
-    scored = compared.where("observed IS NOT NULL AND deviance IS NOT NULL").select(
-        "*", *named(score=f"round(signum(observed - expected) * sqrt(greatest(deviance, 0) / {dispersion}), 4)")
-    )
+    dispersion = f"greatest(1, pi() / 2 * pow(avg(departure) {past}, 2))"
+    scored = compared.select("*", *named(score=f"round(sign(observed - expected) * departure / sqrt({dispersion}), 4)"))
     return scored.select(
         *BRANCH_DAY, "metric",
         *named(
             observed="round(observed, 4)",
             expected="round(expected, 4)",
             score="score",
-            is_anomaly=f"abs(score) >= {threshold}",
+            is_anomaly=f"coalesce(abs(score) >= {threshold}, false)",
+            not_scored="CASE WHEN NOT has_normal THEN 'short history' WHEN score IS NULL THEN 'nothing to compare' END",
         ),
     )
 
@@ -75,16 +82,20 @@ def _branch_days(warehouse: Warehouse, window: DateWindow) -> DataFrame:
         opened.selectExpr("organization_id", f"explode(sequence(opened, {literal(window.end)})) AS business_date"),
     ]
     totals = {total: f"CAST({or_zero(f'sum({total})')} AS double)" for total in _TOTALS}
-    days = union_all(parts).where("organization_id IS NOT NULL").groupBy(*BRANCH_DAY)
+    days = union_all(parts).groupBy(*BRANCH_DAY)
     return materialized(days.agg(*named(**totals)))
 
 
 def _chain_pattern(days: DataFrame) -> DataFrame:
     """How busy each day should be, up to a constant: its weekday's weight times the chain's level before it."""
     chain = days.groupBy("business_date").agg(*named(per_branch="(sum(orders) + 1) / count(*)"))
-    weekday = "avg(per_branch) OVER (PARTITION BY weekday(business_date))"
     level = f"avg(per_branch) OVER (ORDER BY business_date ROWS BETWEEN {CHAIN_LEVEL_DAYS} PRECEDING AND 1 PRECEDING)"
-    return chain.select("business_date", *named(pattern=f"{weekday} * coalesce({level}, per_branch)"))
+    levelled = chain.select("*", *named(level=f"coalesce({level}, per_branch)"))
+    earlier = "ORDER BY business_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    weekdays = f"OVER (PARTITION BY weekday(business_date) {earlier})"
+    # The day itself counts as an ordinary one, which steadies the weight while there are few earlier ones.
+    weight = f"coalesce((sum(per_branch) {weekdays} + level) / (sum(level) {weekdays} + level), 1)"
+    return levelled.select("business_date", *named(pattern=f"{weight} * level"))
 
 
 def _metrics() -> dict[str, tuple[str, str, str]]:

@@ -27,7 +27,6 @@ HALF_LIVES = {"level": 4, "growth": 8, "pattern": 26}
 PATTERN_PRIOR_ORDERS = 3_000
 # A weekly growth rate is pulled towards 0 as if the rates of all businesses varied by this much.
 GROWTH_PRIOR = 0.03
-MAX_WEEKLY_GROWTH = 0.1
 
 _OF_BRANCH = "OVER (PARTITION BY organization_id)"
 
@@ -106,7 +105,7 @@ def _weekly_growth(history: DataFrame) -> float:
     variance = "sum(w * x * x) - sum(w * x) * sum(w * x) / sum(w)"
     slope = f"({covariance}) / ({variance} + {GROWTH_PRIOR**-2})"
     (growth,) = weeks.where("y IS NOT NULL AND w > 0").selectExpr(or_zero(slope)).first()
-    return round(min(max(growth, -MAX_WEEKLY_GROWTH), MAX_WEEKLY_GROWTH), 6)
+    return round(growth, 6)
 
 
 def _with_pattern(weekdays: DataFrame) -> DataFrame:

@@ -1,20 +1,12 @@
 """Menu suggestions by item-to-item similarity (Deshpande and Karypis, 2004).
 
 Two products are similar if the same customers buy both, measured by the cosine. A customer is offered
-the untried products with the greatest total similarity to those they have bought.
-
-Pairs of products are never listed per customer. Each task adds its customers' baskets into a matrix
-of counts, and Spark sums the matrices. The matrix is cut into blocks of columns of bounded size, and
-the best suggestions of all blocks are merged, so the result is exact for a catalogue of any size.
-The functions that run in tasks are nested so that executors need no copy of this package.
+the untried products with the greatest total similarity to those they have bought. Both steps are
+sparse matrix products, written as joins and sums, so only products that do occur together cost anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +14,16 @@ from tillhouse.functions.date_ranges import ALL_DATES, DateWindow
 from tillhouse.functions.sql import named
 from tillhouse.marts.customers import identified_orders
 from tillhouse.operators.ordering import numbered
-from tillhouse.operators.relations import spread, union_all
+from tillhouse.operators.relations import evenly_by, skewed_join
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import ORDER_ITEMS
 from tillhouse.sources.warehouse import Warehouse
 
 SUGGESTIONS = 5
-# The most cells in a block of the similarity matrix, which is broadcast: 32 MB.
-BLOCK_CELLS = 4_000_000
-
-_CANDIDATE_SCHEMA = "customer_id string, product bigint, score double"
+# A basket is multiplied out in runs of this many products, each run on its own key.
+PRODUCTS_PER_RUN = 64
+# Similarities are added as integers with this scale, which gives the same sums in any order.
+_SCALE = 10**12
 
 
 def purchases(warehouse: Warehouse, window: DateWindow = ALL_DATES) -> DataFrame:
@@ -41,70 +33,47 @@ def purchases(warehouse: Warehouse, window: DateWindow = ALL_DATES) -> DataFrame
     return lines.join(owners, "order_id").select("customer_id", "product_id").distinct()
 
 
-def suggest_products(bought: DataFrame, count: int = SUGGESTIONS, block_cells: int = BLOCK_CELLS) -> DataFrame:
-    """The best ``count`` untried products for each customer of ``bought``; fewer only if fewer exist."""
+def suggest_products(bought: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
+    """The best ``count`` untried products for each customer of ``bought``; fewer only if fewer exist.
+
+    Ties go to the more popular product, so the best sellers fill the list where nothing is similar.
+    """
     bought = materialized(bought)
     by_popularity = numbered(bought.groupBy("product_id").count(), [F.desc("count"), F.asc("product_id")])
-    products = materialized(by_popularity.select("product_id", *named(product="position - 1", buyers="count")))
+    products = materialized(by_popularity.select("product_id", "count", *named(product="position")))
     # The catalogue bounds the size of a basket, however many orders its customer has.
-    basket = named(basket="sort_array(collect_list(product))")
-    baskets = spread(materialized(bought.join(products, "product_id").groupBy("customer_id").agg(*basket)))
-    size = products.count()
-    width = max(1, block_cells // max(size, 1))
-    blocks = [range(first, min(first + width, size)) for first in range(0, size, width)]
-    candidates = union_all(
-        _best_of_block(baskets, _similarities(baskets, products, size, block), block, count)
-        for block in blocks or [range(0)]
+    by_customer = skewed_join(bought, products, ["product_id"], counts=products).groupBy("customer_id")
+    baskets = by_customer.agg(*named(basket="sort_array(collect_list(product))"))
+    baskets = materialized(baskets.select("*", *named(customer="monotonically_increasing_id()")))
+
+    own = evenly_by(baskets, ["customer"]).select("customer", *named(source="explode(basket)"))
+    votes = own.join(materialized(_similarities(baskets, products)), "source")
+    appeal = votes.groupBy("customer", "product").agg(*named(appeal="sum(weight)", is_tried="any(source = product)"))
+    best_sellers = f"slice(array_except(sequence(1L, size(basket) + {count}), basket), 1, {count})"
+    fillers = baskets.select("customer", *named(product=f"explode({best_sellers})", appeal="0L"))
+    candidates = _best(appeal.where("NOT is_tried"), count).select(*fillers.columns).union(fillers)
+    best = _best(candidates.groupBy("customer", "product").agg(*named(appeal="max(appeal)")), count)
+    labelled = best.join(products, "product").join(baskets, "customer")
+    return labelled.select("customer_id", "position", "product_id", *named(score=f"appeal / {_SCALE}D"))
+
+
+def _similarities(baskets: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``product`` for the buyers of each ``source``. Equal baskets are multiplied out once."""
+    distinct = baskets.groupBy("basket").count()
+    runs = distinct.select("*", *named(run=f"explode(sequence(1, size(basket), {PRODUCTS_PER_RUN}))"))
+    cells = (
+        evenly_by(runs, ["basket", "run"])
+        .select("count", "basket", *named(source=f"explode(slice(basket, run, {PRODUCTS_PER_RUN}))"))
+        .select("count", "source", *named(product="explode(basket)"))
+        .groupBy("source", "product")
+        .agg(*named(both="sum(count)"))
     )
-    position = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product)"
-    best = candidates.select("*", *named(position=position)).where(f"position <= {count}")
-    return best.join(products, "product").select("customer_id", "position", "product_id", "score")
-
-
-def _similarities(baskets: DataFrame, products: DataFrame, size: int, block: range) -> np.ndarray:
-    """The cosine of every product with each product of the block."""
-
-    def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((size, len(block)), np.int64)
-        for batch in batches:
-            bought = batch["basket"].flatten().to_numpy()
-            for basket in np.split(bought, np.cumsum(batch["basket"].value_lengths())[:-1]):
-                together[basket[:, None], basket[(basket >= block.start) & (basket < block.stop)] - block.start] += 1
-        rows, columns = np.nonzero(together)
-        yield pa.record_batch({"source": rows, "target": columns + block.start, "both": together[rows, columns]})
-
-    counted = baskets.select("basket").mapInArrow(count_together, "source bigint, target bigint, both bigint")
-    cells = counted.groupBy("source", "target").agg(*named(both="sum(both)"))
-    for side in ("source", "target"):
-        cells = cells.join(products.select(*named(**{side: "product", f"{side}_buyers": "buyers"})), side)
-    cosines = cells.select("source", "target", *named(cosine="both / sqrt(source_buyers) / sqrt(target_buyers)"))
-    source, target, cosine = (column.to_numpy() for column in cosines.toArrow().columns)
-    matrix = np.zeros((size, len(block)))
-    matrix[source, target - block.start] = cosine
-    return matrix
-
-
-def _best_of_block(baskets: DataFrame, similarities: np.ndarray, block: range, count: int) -> DataFrame:
-    """Each customer's best untried products of one block. Ties go to the more popular product."""
-    shared = baskets.sparkSession.sparkContext.broadcast(similarities)
+    for side in ("source", "product"):
+        cells = cells.join(products.select(*named(**{side: "product", f"{side}_buyers": "count"})), side)
+    cosine = "both / sqrt(source_buyers) / sqrt(product_buyers)"
+    return cells.select("source", "product", *named(weight=f"bigint({cosine} * {_SCALE})"))
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bought = batch["basket"].flatten().to_numpy()
-            picks, scores = [], []
-            for basket in np.split(bought, np.cumsum(batch["basket"].value_lengths())[:-1]):
-                appeal = shared.value[basket].sum(axis=0)
-                appeal[basket[(basket >= block.start) & (basket < block.stop)] - block.start] = -1
-                bar = max(np.sort(appeal)[-count:][0], 0)
-                contenders = np.flatnonzero(appeal >= bar)
-                best = contenders[np.argsort(-appeal[contenders], kind="stable")[:count]]
-                picks.append(best + block.start)
-                scores.append(appeal[best])
-            owners = batch["customer_id"].take(np.repeat(np.arange(len(picks)), [len(best) for best in picks]))
-            columns = [owners, np.concatenate(picks), np.concatenate(scores)]
-            yield pa.record_batch(columns, names=["customer_id", "product", "score"])
 
-    try:
-        return materialized(baskets.mapInArrow(rank, _CANDIDATE_SCHEMA))
-    finally:
-        shared.unpersist()
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    position = "row_number() OVER (PARTITION BY customer ORDER BY appeal DESC, product)"
+    return candidates.select("*", *named(position=position)).where(f"position <= {count}")

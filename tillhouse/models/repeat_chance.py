@@ -19,16 +19,16 @@ from tillhouse.models.delivered_orders import RETURN_DAYS, delivered_orders
 from tillhouse.sources.scratch import materialized, staged
 from tillhouse.sources.warehouse import Warehouse
 
-# Counts and durations have long tails, which the logarithms and the caps tame.
+# Counts and durations have long tails, which logarithms tame; ``asinh`` is one that also takes a negative.
 FEATURES = {
     "is_late": "CAST(is_late AS double)",
-    "delivery_hours": "least(greatest(coalesce(minutes, 0), 0), 180) / 60D",
+    "delivery_hours": "asinh(coalesce(minutes, 0) / 60D)",
     "is_untimed": "CAST(minutes IS NULL AS double)",
-    "delay_hours": "least(greatest(coalesce(delay, 0), 0), 120) / 60D",
+    "delay_hours": "asinh(coalesce(delay, 0) / 60D)",
     "is_cancelled": "CAST(is_cancelled AS double)",
     "is_newcomer": "CAST(days_since_previous IS NULL AS double)",
-    "orders_so_far": "ln(least(orders_so_far, 200))",
-    "recent_orders": "ln(least(recent_orders, 100))",
+    "orders_so_far": "ln(orders_so_far)",
+    "recent_orders": "ln(recent_orders)",
     "days_known": "log1p(days_known)",
     "days_since_previous": "log1p(coalesce(days_since_previous, 0))",
 }
