@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sql import let, literal, named, struct_of
 from tillhouse.llm.documents import KEY, keyed_rows, keyed_texts, lower_ascii
 from tillhouse.llm.workspace import Workspace
-from tillhouse.operators.relations import union_all
+from tillhouse.operators.relations import prefiltered, union_all
 from tillhouse.sources.scratch import materialized
 
 # Benchmark fingerprints are broadcast up to this size with their words. Beyond it the join is salted.
 BROADCAST_BYTES = 64 << 20
 SALTS = 64
-# The 64-bit cells of the bitmap that stops most document fingerprints before any words are copied.
-_BITMAP_CELLS = 1 << 20
 # A gram's place among the w grams is kept in this many low bits of its hash.
 _PLACE_BITS = 8
 
@@ -78,7 +76,9 @@ def _matches(texts: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
         of_items = union_all(_winnowed(items.where(f"guarantee = {each}"), [each], gram) for each in guarantees)
         of_items = work.table(of_items.select("fingerprint", "item_id", "needed", *named(item=_context(window))))
         of_docs = _winnowed(texts.select(*KEY, *named(words=_WORDS)), guarantees, gram)
-        of_docs = _in_bitmap(of_docs, of_items).select(*KEY, "fingerprint", "position", *named(own=_context(window)))
+        # Words are copied only for the few fingerprints that may be among the benchmark's.
+        of_docs = prefiltered(of_docs, of_items, ["fingerprint"])
+        of_docs = of_docs.select(*KEY, "fingerprint", "position", *named(own=_context(window)))
         gathered = named(spans="collect_set(span)", item_ids="sort_array(collect_set(item_id))")
         return materialized(_extended(_hits(of_docs, of_items)).groupBy(*KEY).agg(*gathered))
 
@@ -114,16 +114,6 @@ def _context(window: int) -> str:
     )
 
 
-def _in_bitmap(of_docs: DataFrame, of_items: DataFrame) -> DataFrame:
-    """The document fingerprints that may be among the benchmark's. The bitmap has a fixed greatest size."""
-    place = named(
-        cell=f"shiftright(fingerprint, {_PLACE_BITS + 6}) & {_BITMAP_CELLS - 1}",
-        bit=f"shiftleft(1L, CAST(shiftright(fingerprint, {_PLACE_BITS}) & 63 AS int))",
-    )
-    bitmap = of_items.select(*place).groupBy("cell").agg(*named(bits="bit_or(bit)"))
-    return of_docs.select("*", *place).join(F.broadcast(bitmap), "cell").where("bits & bit <> 0")
-
-
 def _hits(of_docs: DataFrame, of_items: DataFrame) -> DataFrame:
     """Join the fingerprints so that a passage which very many documents quote lands in no single task."""
     words = "concat(item.before, item.onward, array(item_id))"
