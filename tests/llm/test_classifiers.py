@@ -16,10 +16,9 @@ from tillhouse.llm.attention import Bags, Evaluation, Training
 from tillhouse.llm.language_id import fit_language_model, identify_languages
 from tillhouse.llm.linear import Ftrl, fit_sigmoid, fit_temperature, sigmoid, softmax
 from tillhouse.llm.production import corpus_table, quality_labels
-from tillhouse.llm.quality_classifier import drop_low_quality, fit_quality_classifier, passage_bags, score_quality
+from tillhouse.llm.quality_classifier import drop_low_quality, fit_quality_classifier, score_quality
 from tillhouse.llm.quality_rules import apply_quality_rules, fit_ngram_quality
 from tillhouse.llm.samples import SampleSize, labelled_sample
-from tillhouse.llm.text_arrays import Texts
 
 
 def labels(spark, rows):
@@ -102,8 +101,8 @@ def test_attention_finds_a_bad_ending_of_a_long_text(spark, corpus):
     spoiled = good + "".join(f" {word}$$$" for word in good.split()[:300])
     clean_score, spoiled_score = classifier.scores(pa.array([good, spoiled])).to_pylist()
     assert clean_score > 0.9 and spoiled_score < 0.3
-    attention = Evaluation(classifier.parameters, passage_bags(Texts.of(pa.array([spoiled])))[0]).attention
-    assert attention[-5:].sum() > 0.5
+    evaluation, _ = classifier.evaluation(pa.array([spoiled]))
+    assert evaluation.attention[-5:].sum() > 0.5
 
 
 def test_quality_of_awkward_documents_from_one_label(spark):

@@ -7,6 +7,7 @@ stretch is not averaged away in a long text.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,25 +16,38 @@ from pyspark.sql import DataFrame
 
 from tillhouse.llm.attention import Bags, Evaluation, Parameters, Training
 from tillhouse.llm.blocks import per_text, text_blocks
-from tillhouse.llm.samples import SampleSize, quality_sample
+from tillhouse.llm.samples import Sample, SampleSize, quality_sample
 from tillhouse.llm.text_arrays import Texts, all_owners, bounds_of, is_repeat, sums_by
 
 PASSAGE_WORDS = 64
 _BYTE_VALUES = 256
 _WORD_BUCKETS = 64
-_FEATURES = _BYTE_VALUES + _WORD_BUCKETS + 4
+# Classes of bytes, whose shares let the model judge symbols that it has never seen.
+_BYTE_CLASSES = (string.ascii_uppercase, string.digits, string.punctuation)
+_FEATURES = _BYTE_VALUES + len(_BYTE_CLASSES) + _WORD_BUCKETS + 4
+# The few summary features are scaled up to count as much as the many histogram cells.
+_SUMMARY_SCALE = 3
+# A passage of this many words is believed half: its features are drawn halfway to the average passage's.
+_HALF_TRUSTED_WORDS = 4
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
     """What :func:`fit_quality_classifier` learned."""
 
+    average_passage: np.ndarray
     parameters: Parameters
 
+    def evaluation(self, texts: pa.Array) -> tuple[Evaluation, np.ndarray]:
+        """The network's view of a block of texts, with each passage's attention, and whether each text has words."""
+        bags, words = passage_bags(Texts.of(texts))
+        centred = Bags(_centred(bags.instances, words, self.average_passage), bags.bounds)
+        return Evaluation(self.parameters, centred), words[bags.bounds[:-1]] > 0
+
     def scores(self, texts: pa.Array) -> pa.Array:
         """The chance of good quality for each text of a block; 0 for a text without words."""
-        bags, has_words = passage_bags(Texts.of(texts))
-        return pa.array(np.where(has_words, Evaluation(self.parameters, bags).probability, 0.0))
+        evaluation, has_words = self.evaluation(texts)
+        return pa.array(np.where(has_words, evaluation.probability, 0.0))
 
 
 def fit_quality_classifier(
@@ -43,14 +57,18 @@ def fit_quality_classifier(
 
     Without any labels, every text with words gets a score of 0.5.
     """
-    sample = quality_sample(docs, labels, sample_size)
-    instances, sizes = [np.zeros((0, _FEATURES), np.float16)], [np.zeros(0, np.int64)]
+    return _fitted(quality_sample(docs, labels, sample_size), training)
+
+
+def _fitted(sample: Sample, training: Training) -> QualityClassifier:
+    parts = [(np.zeros((0, _FEATURES), np.float16), np.zeros(0, int), np.zeros(0, int))]
     for block in text_blocks(sample.texts):
-        bags, _ = passage_bags(Texts.of(sample.texts[block]))
-        instances.append(bags.instances.astype(np.float16))
-        sizes.append(np.diff(bags.bounds))
-    bags = Bags(np.concatenate(instances), bounds_of(np.concatenate(sizes)))
-    return QualityClassifier(training.fit(bags, sample.targets, sample.weights))
+        bags, words = passage_bags(Texts.of(sample.texts[block]))
+        parts.append((bags.instances.astype(np.float16), words, np.diff(bags.bounds)))
+    instances, words, sizes = map(np.concatenate, zip(*parts))
+    average = instances.sum(axis=0, dtype=np.float32) / max(len(instances), 1)
+    bags = Bags(_centred(instances, words, average), bounds_of(sizes))
+    return QualityClassifier(average, training.fit(bags, sample.targets, sample.weights))
 
 
 def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
@@ -69,10 +87,10 @@ def drop_low_quality(docs: DataFrame, classifier: QualityClassifier, *, min_scor
 
 
 def passage_bags(texts: Texts) -> tuple[Bags, np.ndarray]:
-    """Each text as a bag of equally long passages of up to ``PASSAGE_WORDS``, and whether it has any words.
+    """Each text as a bag of equally long passages of up to ``PASSAGE_WORDS``, and the words of each passage.
 
-    A passage is described by the shares of its byte values and of its hashed words, by how often it
-    repeats a word, at once or later, and by the mean and the spread of its word lengths.
+    A passage is described by the shares of its byte values, byte classes and hashed words, by how
+    often it repeats a word, at once or later, and by the mean and the spread of its word lengths.
     """
     words = texts.words()
     word_counts = np.diff(words.bounds)
@@ -92,12 +110,21 @@ def passage_bags(texts: Texts) -> tuple[Bags, np.ndarray]:
     is_echo = is_repeated & (hashes == np.roll(hashes, 1))
     lengths = np.log(words.ends - words.starts) / 2
     spread = mean(lengths * lengths) - mean(lengths) ** 2
+    of_bytes = _root_shares(texts.data, byte_bounds, _BYTE_VALUES)
+    of_classes = [np.linalg.norm(of_bytes[:, list(members.encode())], axis=1) for members in _BYTE_CLASSES]
     features = (
-        _root_shares(texts.data, byte_bounds, _BYTE_VALUES),
+        of_bytes,
         _root_shares((hashes % _WORD_BUCKETS).view(np.int64), word_bounds, _WORD_BUCKETS),
-        np.column_stack([mean(is_repeated), mean(is_echo), mean(lengths), spread]),
+        _SUMMARY_SCALE * np.column_stack([*of_classes, mean(is_repeated), mean(is_echo), mean(lengths), spread]),
     )
-    return Bags(np.hstack(features, dtype=np.float32), bounds), word_counts > 0
+    return Bags(np.hstack(features, dtype=np.float32), bounds), np.diff(word_bounds)
+
+
+def _centred(instances: np.ndarray, words: np.ndarray, average: np.ndarray) -> np.ndarray:
+    """Turn the features, in place, into departures from the average, discounted for short passages."""
+    instances -= average
+    instances *= (words / (words + _HALF_TRUSTED_WORDS)).astype(np.float32)[:, None]
+    return instances
 
 
 def _root_shares(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
