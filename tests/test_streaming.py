@@ -40,6 +40,7 @@ def hourly_sales(folder):
             "discount_sum": total(orders, "discount_sum"),
             "avg_check": ratio(total(orders, "net_revenue"), len(orders), 2),
             "last_order_at": max(order["moment"] for order in orders),
+            "updated_at": max(order["updated_at"] for order in orders),
         }
 
 
