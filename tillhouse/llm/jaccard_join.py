@@ -27,7 +27,7 @@ from tillhouse.llm.shingle_sets import lowest_connected, overlaps, shingle_sets
 from tillhouse.llm.text_arrays import all_owners, lists_of, mixed, sums_by
 from tillhouse.llm.workspace import Workspace
 from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.relations import skewed_join
+from tillhouse.operators.relations import prefiltered, skewed_join
 from tillhouse.sources.scratch import materialized
 
 # A block holds about this many sets or shingles, whichever is reached first.
@@ -138,7 +138,7 @@ def _ordered_sets(work: Workspace, suspects: DataFrame, texts: DataFrame, words:
         shingles, bounds = shingle_sets(block["text"], words)
         return {**columns_at(block, ["set"], all_owners(bounds)), "shingle": shingles.view(np.int64)}
 
-    spelled = texts.join(suspects.select(*KEY, "set"), KEY).dropDuplicates(KEY).select("set", "text")
+    spelled = prefiltered(texts, suspects, KEY).join(suspects, KEY).dropDuplicates(KEY).select("set", "text")
     entries = work.table(map_texts(spelled, shingle_rows, "set long, shingle long"))
     shared = work.table(entries.groupBy("shingle").count().where("count > 1"))
     by_set = skewed_join(entries, shared, ["shingle"], counts=shared).repartition("set").groupBy("set")
