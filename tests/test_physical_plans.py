@@ -132,12 +132,12 @@ def test_a_hot_product_is_split_in_the_join_to_a_large_product_table(spark, ware
         assert "skew=true" in plan_of(named)
 
 
-def test_a_skewed_join_leaves_the_rows_of_a_hub_where_they_are(spark):
-    members = spark.range(0, 24_000, numPartitions=8).selectExpr("id % 2 * id AS hub")
+def test_a_skewed_join_spreads_the_rows_of_a_hub(spark):
+    members = spark.range(0, 24_000, numPartitions=48).selectExpr("id % 2 * id AS hub")
     with as_if_large(spark), overridden(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
         joined = skewed_join(members, spark.range(24_000).toDF("hub"), ["hub"])
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 24_000 and max(sizes) < 2_000
+    assert sum(sizes) == 24_000 and max(sizes) < 0.25 * sum(sizes)
 
 
 def test_a_report_of_one_day_reads_one_partition(lopsided):

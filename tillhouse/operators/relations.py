@@ -35,19 +35,27 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def skewed_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, counts: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join to a ``lookup`` with one narrow row per key, in which no hot key is shuffled.
+    """An inner or left join to a ``lookup`` with one narrow row per key, in which no hot key meets in one task.
 
-    The lookup rows of the hot keys, ``MAX_HOT_KEYS`` at most, are broadcast; the other keys meet in
-    an ordinary join. ``counts`` has each key's ``count`` of rows, where the caller already knows it.
-    Both sides are read more than once, so they should be cheap to read.
+    The rows of hot keys, ``MAX_HOT_KEYS`` at most, get their values from a broadcast and are salted
+    out of the way of the ordinary join that serves the others. ``counts`` has each key's ``count`` of
+    rows. Without it they are counted here, which reads ``rows`` more than once.
     """
     keys = list(keys)
+    values = [column for column in lookup.columns if column not in keys]
     counts = rows.groupBy(*keys).count() if counts is None else counts
     least = F.greatest(counts.agg(F.sum("count")).scalar() / MAX_HOT_KEYS, F.lit(MIN_HOT_ROWS))
-    hot = F.broadcast(counts.where(F.col("count") > least).select(*keys))
-    of_hot, of_others = (null_safe_join(rows, hot, keys, part) for part in ("left_semi", "left_anti"))
-    hot_lookup = F.broadcast(null_safe_join(lookup, hot, keys, "left_semi"))
-    return of_hot.join(hot_lookup, keys, how).unionByName(of_others.join(lookup, keys, how))
+    packed = lookup.select(*keys, F.struct(*values).alias("_found"))
+    hot = counts.where(F.col("count") > least).select(*keys, F.lit(True).alias("_is_hot"))
+    hot = hot.join(packed.withColumnRenamed("_found", "_broadcast"), keys, "left")
+
+    marked = null_safe_join(rows, F.broadcast(hot), keys, "left")
+    salted = marked.withColumn("_salt", F.expr("IF(_is_hot, spark_partition_id(), -1)"))
+    # A generator hides the constant, which the optimizer would otherwise take out of the join's key.
+    joined = salted.join(packed.selectExpr("*", "explode(array(-1)) AS _salt"), [*keys, "_salt"], "left")
+    joined = joined.withColumn("_found", F.coalesce("_broadcast", "_found"))
+    matched = {"inner": joined.where("_found IS NOT NULL"), "left": joined}[how]
+    return matched.select(*keys, *(column for column in rows.columns if column not in keys), "_found.*")
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
