@@ -36,7 +36,8 @@ def edited(text: str, seed: int, changes: int) -> str:
 def awkward_documents() -> list[Document]:
     """Copies, near copies, shared and periodic passages, odd spacing and scripts, nulls and repeated ids."""
     base, passage, line = prose(1, 150), prose(2, 60), prose(3, 14)
-    texts = [None, "", " \t\r\n", "one", "ONE", "one two three four", "one  two\tthree\x0bfour", "É", "é", "a\xa0b\x1cc"]
+    texts = [None, "", " \t\r\n", "one", "ONE", "one two three four", "one  two\tthree\x0bfour"]
+    texts += ["É", "é", "a\xa0b\x1cc"]
     texts += [base, base, base.upper(), base.replace(" ", "\n"), *(edited(base, seed, seed % 7) for seed in range(40))]
     texts += [f"{prose(100 + seed, seed)} {passage} {prose(200 + seed, 30 - seed)}" for seed in range(30)]
     texts += [f"{line}\n{prose(300 + seed, 40)}" for seed in range(30)]

@@ -20,7 +20,8 @@ def folder(corpus, tmp_path_factory):
     quality = {row["doc_id"]: row["quality"] for row in stored_rows(corpus, "labels")}
     rows = [row for row in stored_rows(corpus, "documents") if row["doc_id"] in quality]
     # Good texts read backwards are still good, but copy and quote nothing.
-    fresh = [" ".join(reversed(row["text"].split())) for row in rows if quality[row["doc_id"]] and row["n_chars"] > 2000]
+    good = (row["text"] for row in rows if quality[row["doc_id"]] and row["n_chars"] > 2000)
+    fresh = [" ".join(reversed(text.split())) for text in good]
     added = [
         (COPY, fresh[0]),
         (COPY, fresh[0]),

@@ -23,10 +23,12 @@ LAYOUTS = {
     f"<div class=ad-slot>{NOISE}</div>{BODY}<form>Join us</form></div><div class=comment-list>{TALK}</div></div>",
     "nameless boxes": f"<div>{MENU}</div><div>{NOISE}</div><div><h1>Title</h1>{BODY}{MENU}</div><div>{NOISE}</div>",
     "title apart": f"<div>{MENU}</div><div><h1>Title</h1><div class=x>{BODY}</div></div><p>{NOISE}</p>",
-    "split text": f"{MENU}<h1>Title</h1><div class=t><p>{A}<p>Short.<p>{B}</div><div>{NOISE}</div><div class=t>{C}</div>",
+    "split text": f"{MENU}<h1>Title</h1><div class=t><p>{A}<p>Short.<p>{B}</div>"
+    f"<div>{NOISE}</div><div class=t>{C}</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{A}<br>Short.<br><br>{B}<br>{C}<tr><td>{NOISE}</table>",
     "wrapped in a form": f"<form>{MENU}<div><h1>Title</h1>{BODY}</div></form>",
-    "sections": f"<article><h1>Title</h1><section><p>{A}<p>Short.<p>{B}</section><section>{C}</section></article>{NOISE}",
+    "sections": f"<article><h1>Title</h1><section><p>{A}<p>Short.<p>{B}</section>"
+    f"<section>{C}</section></article>{NOISE}",
 }
 
 
