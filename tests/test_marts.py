@@ -59,7 +59,7 @@ def test_a_sales_day_worked_by_hand(spark, tmp_path):
     figures |= {"discount_share": "0.066662", "cancel_rate": "0.500000", "organization_name": "unknown"}
     (row,) = DAILY_SALES.rows(warehouse).collect()
     assert {name: str(row[name]) for name in figures} == figures
-    assert str(BRANCH_KPI.rows(warehouse).first().health_score) == "83.00"
+    assert float(BRANCH_KPI.rows(warehouse).first().health_score) == round(100 - 30 * 0.5 - 20 * 0.066662, 2)
 
 
 def test_busy_customers_are_numbered_like_any_other(warehouse, monkeypatch):
