@@ -22,6 +22,8 @@ LAYOUTS = {
     "named boxes": f"<div class='page has-sidebar'><div id=cookieNotice>{NOISE}</div><div class=post><h1>Title</h1>"
     f"<div class=ad-slot>{NOISE}</div>{BODY}<form>Join us</form></div><div class=comment-list>{TALK}</div></div>",
     "nameless boxes": f"<div>{MENU}</div><div>{NOISE}</div><div><h1>Title</h1>{BODY}{MENU}</div><div>{NOISE}</div>",
+    "nameless comments": f"{MENU}<div><h1>Title</h1>{BODY}</div><div>{f'<p>{prose(6, 70)}</p>' * 5}</div>",
+    "site name first": f"<div><h1>Site</h1>{NOISE}</div>{MENU}<div><h2>Title</h2>{BODY}</div>",
     "title apart": f"<div>{MENU}</div><div><h1>Title</h1><div class=x>{BODY}</div></div><p>{NOISE}</p>",
     "split text": f"{MENU}<h1>Title</h1><div class=t><p>{A}<p>Short.<p>{B}</div>"
     f"<div>{NOISE}</div><div class=t>{C}</div>",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import compress, groupby
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +33,10 @@ from tillhouse.llm.html_tree import (
 _WRAPPER_SHARE = 0.8
 # A sparse list or container with this share of its characters in links is a menu.
 _MENU_SHARE = 0.7
+# A part that the markup or the title points to is preferred to one with up to this many times its density sum.
+_PREFERENCE = 5
+# A title with fewer characters than this around it may be the site's name and motto.
+_MIN_TITLED_CHARS = 200
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -116,12 +120,24 @@ class _Page:
                 yield block, node.text
 
     def _densest(self) -> int:
-        """The node with the greatest density sum. One in a declared article wins unless it is dwarfed elsewhere."""
+        """The node with the greatest density sum, sought near the title and then in declared articles first."""
         sums = self._density_sum
-        best = max(range(len(sums)), key=sums.__getitem__)
-        declared = max(compress(range(len(sums)), self._article), key=sums.__getitem__, default=best)
-        is_inside = best <= declared < self._nodes[best].end
-        return declared if sums[declared] * (50 if is_inside else 5) >= sums[best] else best
+        region = self._region_of_title()
+        best = max(region, key=sums.__getitem__)
+        declared = max((index for index in region if self._article[index]), key=sums.__getitem__, default=best)
+        has_paragraphs = any(self._nodes[index].tag == "p" for index in self._children(best))
+        only_wraps_it = best < declared < self._nodes[best].end and sums[declared] > 0 and not has_paragraphs
+        return declared if only_wraps_it or sums[declared] * _PREFERENCE >= sums[best] else best
+
+    def _region_of_title(self) -> range:
+        """The smallest subtree around the first ``h1`` that can hold the article, so long comments cannot win."""
+        nodes, sums = self._nodes, self._density_sum
+        title = next((index for index, node in enumerate(nodes) if node.tag == "h1" and self._density[index]), 0)
+        least = max(sums) / _PREFERENCE
+        contenders = self._subtree_sums([own >= least for own in sums])
+        fitting = (at for at in self._path_to_body(title) if contenders[at] and self._chars[at] >= _MIN_TITLED_CHARS)
+        root = next(fitting, 0)
+        return range(root, nodes[root].end)
 
     def _container_of(self, index: int) -> int:
         """The declared article around a node, or else the nearest element that is more than a paragraph or list."""
