@@ -33,7 +33,7 @@ def folder(corpus, tmp_path_factory):
         (LONG, "\n".join(fresh[5:])),
         (None, fresh[4]),
     ]
-    rows += [{"doc_id": doc_id, "text": text} for doc_id, text in added]
+    rows += [{"doc_id": doc_id, "text": text, "n_chars": text and len(text)} for doc_id, text in added]
     folder = tmp_path_factory.mktemp("corpus")
     pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), folder / "documents.parquet")
     for table in ("labels", "benchmark"):

@@ -25,7 +25,9 @@ _ENTITY = ["kind", "value"]
 _MENTION = "doc long, variant long, start int, end int, kind string, value string"
 
 
-def replace_personal_data(docs: DataFrame, key: bytes, *, count_column: str | None = None) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: bytes, *, count_column: str | None = None, length_column: str | None = None
+) -> DataFrame:
     """The rows, with all their columns, with surrogates in ``text`` for the entities found in it.
 
     Entities are names of people, e-mail and IP addresses, phone, card, bank account and national id
@@ -34,9 +36,10 @@ def replace_personal_data(docs: DataFrame, key: bytes, *, count_column: str | No
     get the same one, and none gets a value that really occurs, except that listed given names stand
     in for one another. Whoever holds ``key`` can test guesses at the originals, so keep it secret.
 
-    ``count_column`` names a column to add, or to replace, with the number of replacements. Texts
-    without entities, null ones too, are unchanged. Repeated rows and null ids are rewritten like any
-    others, and no rows give no rows. The originals lie in the checkpoint folder only during this call.
+    ``count_column`` names a column to add, or to replace, with the number of replacements, and
+    ``length_column`` one that follows the length of a changed text. Rows without entities, null texts
+    too, are unchanged. Repeated rows and null ids are rewritten like any others, and no rows give no
+    rows. The originals lie in the checkpoint folder only during this call.
     """
     if not key:
         raise ValueError("the key must not be empty")
@@ -53,6 +56,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, *, count_column: str | No
     row = F.col("row").withField("text", F.coalesce("changed", "row.text"))
     if count_column:
         row = row.withField(count_column, F.expr("CAST(coalesce(array_size(edits), 0) AS bigint)"))
+    if length_column:
+        row = row.withField(length_column, F.coalesce(F.length("changed"), F.col("row")[length_column]))
     rows = keyed_rows(docs).join(edits, KEY, "left").withColumn("changed", changed)
     return rows.select(row.alias("row")).select("row.*")
 
