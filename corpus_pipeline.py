@@ -8,7 +8,6 @@ give no rows. Null ids, languages and sources never cause a row to be dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.jaccard_join import drop_near_copies
@@ -37,9 +36,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def replace_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and measure ``n_chars`` anew. Every row stays."""
-    replaced = replace_personal_data(docs, surrogate_key(spark))
-    return replaced.withColumn("n_chars", F.length("text").cast("long"))
+    """Put surrogates in place of personal data, and renew ``n_chars`` where a text changed. Every row stays."""
+    return replace_personal_data(docs, surrogate_key(spark), length_column="n_chars")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
