@@ -53,6 +53,12 @@ def test_small_sets_enumerate_only_when_their_lists_are_long(spark):
     assert 20 < boundary((20, 5, 1_000_000), (2000, 401, 1_000_000)) <= 2000
 
 
+def test_texts_that_only_share_a_template_are_never_compared(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "overlaps", None)
+    rows = [(n, f"{prose(1, 100)} {prose(10 + n, 15)}") for n in range(300)]
+    assert near_copy_groups(documents(spark, rows)).where("component_id = doc_id AND n_links = 0").count() == 300
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     docs = documents(spark, [(3, text), (1, edited(text, 1, 1)), (5, other), (5, other), (6, None), (7, ""), (8, "")])

@@ -158,16 +158,25 @@ def _ordered_sets(work: Workspace, suspects: DataFrame, texts: DataFrame, words:
 
 
 def _postings(sets: DataFrame, percent: int, subset_size: int, boundary: int) -> DataFrame:
-    """A row for each list that a set is in. A list's ``signature`` is a shingle or a subset of shingles."""
+    """A row for each list that a set is in. A list's ``signature`` is a shingle or a subset of shingles.
+
+    The smaller of two linked sets shares more of itself, so they meet within its ``core``, an even
+    shorter prefix. Many texts that share a template and nothing else therefore never meet at all.
+    """
+    core = f"size(shingles) - ({2 * percent} * size + {99 + percent}) DIV {100 + percent} + 1"
     last = f"least(prefix + {subset_size - 1}, size(shingles))"
-    subsets = f"array(xxhash64({', '.join(f'shingles[i{level}]' for level in range(subset_size))}))"
+    members = ", ".join(f"shingles[i{level}]" for level in range(subset_size))
+    subset = struct_of(signature=f"xxhash64({members})", is_core=f"i{subset_size - 1} < core + {subset_size - 1}")
+    subsets = f"array({subset})"
     for level in reversed(range(subset_size)):
         places = f"sequence({f'i{level - 1} + 1' if level else 0}, {last} - {subset_size - level})"
         subsets = f"flatten(transform({places}, i{level} -> {subsets}))"
     is_small = f"size < {boundary} AND size(shingles) >= {subset_size}"
     may_meet_large = f"100 * size >= {percent * boundary} OR needed < {subset_size}"
-    signatures = f"concat(if({is_small}, {subsets}, array()), slice(shingles, 1, if({may_meet_large}, prefix, 0)))"
-    return sets.select("set", *named(signature=f"explode({signatures})"))
+    single = struct_of(signature="shingle", is_core="i < core")
+    singles = f"transform(slice(shingles, 1, if({may_meet_large}, prefix, 0)), (shingle, i) -> {single})"
+    signatures = f"concat(if({is_small}, {subsets}, array()), {singles})"
+    return sets.select("*", *named(core=core)).selectExpr("set", f"inline({signatures})")
 
 
 def _tiles(work: Workspace, sets: DataFrame, postings: DataFrame) -> DataFrame:
@@ -176,8 +185,8 @@ def _tiles(work: Workspace, sets: DataFrame, postings: DataFrame) -> DataFrame:
     Sets are blocked by their leader, the lowest set in any of their lists, which near copies mostly
     have in common. A leader with many followers gets as many blocks as they need.
     """
-    lists = postings.groupBy("signature").agg(*named(count="count(*)", lowest="min(set)"))
-    lists = work.table(lists.where("count > 1"))
+    lists = postings.groupBy("signature").agg(*named(count="count(*)", lowest="min(set)", has_core="any(is_core)"))
+    lists = work.table(lists.where("count > 1 AND has_core").drop("has_core"))
     listed = work.table(skewed_join(postings, lists.drop("count"), ["signature"], counts=lists))
     loads = sets.select("set", *named(load=f"greatest(size, {BLOCK_SHINGLES // BLOCK_SETS})"))
     led = work.table(listed.groupBy("set").agg(*named(leader="min(lowest)")).join(loads, "set"))
@@ -186,8 +195,9 @@ def _tiles(work: Workspace, sets: DataFrame, postings: DataFrame) -> DataFrame:
     block = struct_of(leader="leader", part="pmod(xxhash64(set), parts)")
     blocks = work.table(skewed_join(led, leaders, ["leader"], counts=leaders).select("set", *named(block=block)))
 
-    block_lists = listed.join(blocks, "set").select("signature", "block").distinct()
-    meetings = block_lists.join(block_lists.toDF("signature", "other"), "signature").select("block", "other").distinct()
+    block_lists = listed.join(blocks, "set").groupBy("signature", "block").agg(*named(has_core="any(is_core)"))
+    met = block_lists.join(block_lists.where("has_core").selectExpr("signature", "block AS other"), "signature")
+    meetings = met.selectExpr("stack(2, block, other, other, block) AS (block, other)").distinct()
     placed = blocks.join(meetings, "block").join(sets.select("set", "size", "copies", "shingles"), "set")
     return placed.select("*", *named(low="least(block, other)", high="greatest(block, other)"))
 
