@@ -64,10 +64,16 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     The wanted keys are hashed into a bitmap of bounded size, which is broadcast. Put this before a
     join to keep wide or numerous rows out of its shuffle. Both sides' keys must have the same types.
     """
+    return split_by_keys(rows, wanted, keys)[0]
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The :func:`prefiltered` rows, and all the others, whose keys are certainly not wanted."""
     code = f"xxhash64({', '.join(keys)})"
     cell, bit = f"(shiftright({code}, 6) & {_BITMAP_CELLS - 1})", f"shiftleft(1L, int({code} & 63))"
     bitmap = wanted.groupBy(F.expr(f"{cell} AS _cell")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"{cell} = _cell AND _bits & {bit} <> 0"), "left_semi")
+    is_marked = F.expr(f"{cell} = _cell AND _bits & {bit} <> 0")
+    return tuple(rows.join(F.broadcast(bitmap), is_marked, how) for how in ("left_semi", "left_anti"))
 
 
 def evenly_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
