@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sql import let, literal, named, struct_of
 from tillhouse.llm.documents import KEY, keyed_rows, keyed_texts, lower_ascii
 from tillhouse.llm.workspace import Workspace
-from tillhouse.operators.relations import prefiltered, union_all
+from tillhouse.operators.relations import prefiltered, split_by_keys, union_all
 from tillhouse.sources.scratch import materialized
 
 # Benchmark fingerprints are broadcast up to this size with their words. Beyond it the join is salted.
@@ -55,7 +55,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, window: int = 10
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows, with all their columns, in which :func:`benchmark_overlap` finds no word."""
     contaminated = _matches(keyed_texts(docs), benchmark, window, gram).select(*KEY)
-    return keyed_rows(docs).join(contaminated, KEY, "left_anti").select("row.*")
+    suspects, clean = split_by_keys(keyed_rows(docs), contaminated, KEY)
+    return clean.unionByName(suspects.join(contaminated, KEY, "left_anti")).select("row.*")
 
 
 def _matches(texts: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
