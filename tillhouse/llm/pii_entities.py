@@ -23,11 +23,11 @@ GIVEN_NAMES = {
     ("male_name", "CYRILLIC"): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей".split(),
 }
 LISTED_KINDS = {name: kind for (kind, _), names in GIVEN_NAMES.items() for name in names}
-# Forms of address, by the kind of given name that follows them.
+# Forms of address and introduction, by the kind of given name that follows them.
 _TITLES = {
     "female_name": "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа госпожа".split(),
     "male_name": "Mr Herr Monsieur Señor Sr Господин господин".split(),
-    "name": "Dr Prof".split(),
+    "name": ["Dr", "Prof", "name is"],
 }
 _TITLE_KINDS = {title: kind for kind, titles in _TITLES.items() for title in titles}
 _ABBREVIATED_TITLES = "Mrs Ms Mme Sra Mr Sr Dr Prof".split()
@@ -130,15 +130,14 @@ def _detector(kind: str, hint: str, pattern: str, value_of: Callable[[str], str
 _SECRET_LABEL = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key)[\"']? ?"
 # How widely used services begin their keys and tokens.
 _SECRET_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abpr]-|sk-|[sr]k_(?:live|test)_|eyJ|Bearer )"
+# A key with such a prefix is left to its own detector, so that it is one entity with or without a label.
+_UNPREFIXED = rf"(?!{_SECRET_PREFIX}[\w-]{{16}})"
+_QUOTED_SECRET = rf"[:=] ?[\"']{_UNPREFIXED}([^\w\s\"']*\w[^\s\"']{{3,}})"
+_BARE_SECRET = rf"(?:= ?|: ?(?=[^\s\d]*\d)){_UNPREFIXED}(\w[^\s\"',;&]{{4,}}\w)"
 _COUNTRY_CODE = r"(?<![\w+])\+(?:\d{1,3}(?:[ .-]|(?=\())|[17]|\d\d)"
 DETECTORS = (
     _detector("email", "@", r"(?<![\w.%+-])([\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,})", str.lower),
-    _detector(
-        "secret",
-        rf"{_SECRET_LABEL}[:=]",
-        rf"{_SECRET_LABEL}(?:[:=] ?[\"']([^\s\"']*\w[^\s\"']{{3,}})|(?:= ?|: ?(?=[^\s\d]*\d))(\w[^\s\"',;&]{{4,}}\w))",
-        str,
-    ),
+    _detector("secret", rf"{_SECRET_LABEL}[:=]", rf"{_SECRET_LABEL}(?:{_QUOTED_SECRET}|{_BARE_SECRET})", str),
     _detector("secret", rf"{_SECRET_PREFIX}[\w-]{{16}}", rf"\b{_SECRET_PREFIX}([\w-]{{16,}}(?:\.[\w-]{{8,}})*)", str),
     _detector("secret", "PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s+([\w+/=\s]{16,}?)\s*-----END", str),
     _detector(
@@ -165,7 +164,7 @@ DETECTORS = (
     _detector(
         "phone",
         r"\d{3}[ .-]\d\d-?\d\d",
-        r"(?a)(?<![\w.-])((?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d\d-?\d\d)\b(?![.-]\d)",
+        r"(?a)(?<![\w.-])((?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d\d-?\d\d)\b(?![.-]\d)",
     ),
     Detector(rf"(?:{_NAME_CUE}) \p{{Lu}}", _people),
 )
