@@ -16,7 +16,7 @@ from tillhouse.llm.documents import KEY, keyed_rows, keyed_texts, lower_ascii
 from tillhouse.llm.pii_entities import DETECTORS, LISTED_KINDS, Mention, find_mentions
 from tillhouse.llm.pii_surrogates import in_format_of, surrogate
 from tillhouse.llm.workspace import Workspace
-from tillhouse.operators.relations import skewed_join, union_all
+from tillhouse.operators.relations import skewed_join, split_by_keys, union_all
 from tillhouse.sources.scratch import materialized
 
 # The hints are compiled for each block, so blocks are larger here than for array work.
@@ -51,14 +51,15 @@ def replace_personal_data(
         gathered = named(edits="sort_array(collect_list(struct(start, end, kind, surrogate)))")
         edits = materialized(resolved.groupBy(*KEY).agg(*gathered))
 
-    rewrite = F.arrow_udf(_rewritten, "string")
-    changed = rewrite(F.expr("CASE WHEN edits IS NOT NULL THEN make_valid_utf8(row.text) END"), "edits")
+    # Only the rows that may have edits are shuffled and reach Python.
+    touched, untouched = split_by_keys(keyed_rows(docs), edits, KEY)
+    rewritten = F.arrow_udf(_rewritten, "string")(F.expr("IF(edits IS NULL, NULL, make_valid_utf8(row.text))"), "edits")
+    rows = union_all([touched.join(edits, KEY, "left").withColumn("changed", rewritten), untouched])
     row = F.col("row").withField("text", F.coalesce("changed", "row.text"))
     if count_column:
         row = row.withField(count_column, F.expr("CAST(coalesce(array_size(edits), 0) AS bigint)"))
     if length_column:
         row = row.withField(length_column, F.coalesce(F.length("changed"), F.col("row")[length_column]))
-    rows = keyed_rows(docs).join(edits, KEY, "left").withColumn("changed", changed)
     return rows.select(row.alias("row")).select("row.*")
 
 
