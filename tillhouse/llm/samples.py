@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import literal, named
+from tillhouse.llm.documents import KEY, keyed_texts
 from tillhouse.sources.scratch import staged
 
 # More labels than this mean that the column holds something else.
@@ -74,19 +76,29 @@ def quality_sample(docs: DataFrame, labels: DataFrame, size: SampleSize) -> Samp
 
 
 def _drawn(docs: DataFrame, known: DataFrame, counts: dict, size: SampleSize) -> DataFrame:
-    rows, text_bytes = max(size.rows // len(counts), 1), max(size.text_bytes // len(counts), 1)
-    # A generous rate first, so that the window over a label holds a few times its share and not all its rows.
-    rates = ", ".join(f"{literal(label)}, {(2 * rows + 50) / count}D" for label, count in counts.items())
-    likely = known.select("*", *named(draw=f"shiftrightunsigned(xxhash64(doc_id), 11) / {1 << 53}D"))
-    likely = likely.where(f"draw < map({rates})[label]")
-    placed = likely.select("*", *named(place="row_number() OVER (PARTITION BY label ORDER BY draw, doc_id)"))
-    chosen = F.broadcast(placed.where(f"place <= {rows}"))
-
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-    texts = texts.select("label", "place", *named(text="make_valid_utf8(coalesce(text, ''))")).distinct()
-    # Texts that would crowd out the others of their label come last.
-    order = f"(PARTITION BY label ORDER BY greatest(octet_length(text), {text_bytes // 8}), place, text)"
-    before = f"sum(octet_length(text)) OVER {order} - octet_length(text)"
-    within = texts.select("*", *named(rank=f"row_number() OVER {order}", bytes_before=before))
-    within = within.where(f"rank <= {rows} AND bytes_before < {text_bytes}")
-    return within.select("label", "text", *named(shuffle="xxhash64(label, rank)"))
+    """Shortlist twice the rows, spend each label's share on the shortlist's sizes, and only then fetch texts."""
+    # A document's expected place within its label, by which all labels fill the shortlist equally fast.
+    of_label = f"map({', '.join(f'{literal(label)}, {count}L' for label, count in counts.items())})[label]"
+    placed = known.select("*", *named(place=f"shiftrightunsigned(xxhash64(doc_id), 11) / {1 << 53}D * {of_label}"))
+    order, most = ["place", "doc_id", "label"], 2 * max(size.rows, len(counts))
+    texts = keyed_texts(docs)
+    sized = texts.select(*KEY, "doc_id", *named(bytes="octet_length(text)"))
+    sized = sized.join(F.broadcast(placed.orderBy(*order).limit(most)), "doc_id").distinct()
+    shortlist = sized.orderBy(*order, "variant").limit(most).toArrow()
+
+    chosen = docs.sparkSession.createDataFrame(shortlist.take(_within_shares(shortlist, size, len(counts))))
+    sample = texts.join(F.broadcast(chosen.select(*KEY, "label")), KEY).distinct()
+    return sample.select("label", *named(text="make_valid_utf8(text)", shuffle="xxhash64(variant, doc)"))
+
+
+def _within_shares(shortlist: pa.Table, size: SampleSize, labels: int) -> list[int]:
+    """The rows to take. Texts that would crowd out the others of their label are considered last."""
+    most_rows, most_bytes = max(size.rows // labels, 1), size.text_bytes / labels
+    rows, used_bytes, chosen = Counter(), Counter(), []
+    entries = zip(range(len(shortlist)), shortlist["label"].to_pylist(), shortlist["bytes"].to_pylist())
+    for row, label, own_bytes in sorted(entries, key=lambda entry: max(entry[-1], most_bytes / 8)):
+        if rows[label] < most_rows and used_bytes[label] < most_bytes:
+            rows[label] += 1
+            used_bytes[label] += own_bytes
+            chosen.append(row)
+    return chosen
