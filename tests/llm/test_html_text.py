@@ -61,6 +61,8 @@ def test_odd_pages(spark):
         "plain words": "plain words",
         f"<nav>{MENU}</nav><footer>{NOISE}</footer>": "",
         "</div></p><p>stray": "stray",
+        f"AT&T &#{'9' * 5000}; &#00000000065; &amp": "AT&T \ufffd A &",
+        "cut off" + "<a " * 30_000: "cut off",
         "<div>" * 20_000 + "deep": "deep",
         f"<p>{A}" * 5000: "\n".join([A] * 5000),
     }

@@ -44,6 +44,7 @@ _FURNITURE_WORDS = _names(
 # Words after which a class name describes its element and no longer says what it is, as in "has-sidebar".
 _QUALIFIERS = _names("has with without no tag category")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # What markup can say of an element. Likely furniture is so by its name, or is a form; either may wrap a whole page.
@@ -64,11 +65,15 @@ class Node:
 
 
 def read_nodes(html: str) -> list[Node]:
-    """The visible nodes of a page, of which the first is its body. Missing and stray end tags are tolerated."""
+    """The visible nodes of a page, of which the first is its body.
+
+    Missing and stray end tags are tolerated, and a tag or comment that never ends is dropped, as in a browser.
+    """
     reader = _Reader()
-    # Browsers read marked sections as comments, whereas the parser rejects those that it does not know.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    # Browsers tolerate endless references and unknown marked sections, whereas the parser rejects both.
+    tamed = _ENDLESS_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-[")
+    # The "<" flushes the last text. Closing the parser would instead rescan a cut-off tag once per character.
+    reader.feed(f"{tamed}<")
     return reader.finished()
 
 
