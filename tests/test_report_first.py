@@ -5,10 +5,13 @@ from datetime import date, timedelta
 from tests.support.plain_loading import with_codes
 from tests.support.plain_reading import current_rows, ratio
 from tests.support.results import assert_rows, grouped, rows_of, stored, total
+from tillhouse import DateWindow
 from tillhouse.datasets.presets import REPORT_FIRST
+from tillhouse.ingest.report_marts import REPORTED_DAILY_SALES
 from tillhouse.marts import queries
 from tillhouse.marts.report_first import COMBINED_SALES, load_and_combine
 from tillhouse.plans.refresh import refresh_history
+from tillhouse.plans.report_backfill import backfill_reports
 from tillhouse.reporting.builder import run_report
 from tillhouse.reporting.dashboard import dashboard
 from tillhouse.reporting.queries import dashboard_report_first
@@ -105,3 +108,12 @@ def test_every_screen_shows_the_same_total_and_orders_never_overwrite_a_reported
     warehouse.replace(ORDERS, warehouse.read(ORDERS).limit(0))
     refresh_history(warehouse, marts=[])
     assert_rows(COMBINED_SALES.rows(warehouse), reported)
+
+
+def test_a_report_backfill_renews_the_combined_mart(warehouse, awkward):
+    backfill_reports(warehouse, DateWindow(end=date(2025, 6, 1)), steps=[REPORTED_DAILY_SALES])
+    COMBINED_SALES.refresh(warehouse)
+    partly = total(rows_of(COMBINED_SALES.rows(warehouse)), "net_revenue")
+    backfill_reports(warehouse, steps=[REPORTED_DAILY_SALES])
+    whole = total(rows_of(COMBINED_SALES.rows(warehouse)), "net_revenue")
+    assert partly != whole == total(sales(awkward), "net_revenue")

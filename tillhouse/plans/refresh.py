@@ -14,6 +14,7 @@ from tillhouse.marts.clock import last_days
 from tillhouse.marts.customers import CUSTOMER_ORDERS, CUSTOMER_RETENTION, CUSTOMER_SUMMARY
 from tillhouse.marts.deductions import DAILY_LOSSES, DISCOUNT_PROMO
 from tillhouse.marts.delivery import DELIVERY_MAP, DELIVERY_SLA
+from tillhouse.marts.departments import REPORTED_BRANCH_KPI
 from tillhouse.marts.mart import Mart
 from tillhouse.marts.report_first import COMBINED_MARTS
 from tillhouse.marts.sales import BRANCH_KPI, DAILY_SALES, ORDER_TOTALS, PAYMENT_MIX, PRODUCT_SALES
@@ -44,8 +45,12 @@ def refresh_history(
 
     This covers the given marts and all others that have been written, so that none is left stale.
     """
-    written = (mart for mart in (*HISTORY_MARTS, *OPTIONAL_MARTS) if warehouse.is_written(mart.table))
-    warehouse.together(partial(mart.refresh, warehouse, window) for mart in dict.fromkeys((*marts, *written)))
+    _refresh(warehouse, window, marts, if_written=(*HISTORY_MARTS, *OPTIONAL_MARTS))
+
+
+def refresh_from_reports(warehouse: Warehouse, window: DateWindow, marts: Sequence[Mart] = ()) -> None:
+    """Rebuild the window of the given marts, and of every written one that reads the back office's reports."""
+    _refresh(warehouse, window, marts, if_written=(REPORTED_BRANCH_KPI, *COMBINED_MARTS))
 
 
 def refresh_after_load(warehouse: Warehouse, window: DateWindow, marts: Sequence[Mart] = ()) -> None:
@@ -78,3 +83,8 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         )
         for mart, column in HISTORY_MARTS.items()
     )
+
+
+def _refresh(warehouse: Warehouse, window: DateWindow, marts: Sequence[Mart], if_written: Sequence[Mart]) -> None:
+    written = (mart for mart in if_written if warehouse.is_written(mart.table))
+    warehouse.together(partial(mart.refresh, warehouse, window) for mart in dict.fromkeys((*marts, *written)))

@@ -13,13 +13,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.amounts import MONEY, money_sum, or_zero
-from tillhouse.functions.date_ranges import ALL_DATES, DateSet, DateWindow
+from tillhouse.functions.date_ranges import ALL_DATES, DateSet, DateWindow, window_around
 from tillhouse.functions.sql import literal, named, struct_of
 from tillhouse.ingest.polls import LoadStep, read_polls
 from tillhouse.ingest.report_marts import REPORT_MARTS, REPORTED_DAILY_SALES
 from tillhouse.ingest.report_rows import REPORT_FEED
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.relations import prefiltered, union_all
+from tillhouse.plans.refresh import refresh_from_reports
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -110,7 +111,9 @@ def _load_chunks(warehouse: Warehouse, rows: DataFrame, chunks: Chunks, steps: S
     """Load chunks in one transaction, and return those that fail. A failure is narrowed down by halving."""
     days = DateSet.of(chunks.values())
     try:
-        warehouse.together(partial(step, warehouse, rows.where(days.covers("business_date"))) for step in steps)
+        with warehouse.transaction():
+            warehouse.together(partial(step, warehouse, rows.where(days.covers("business_date"))) for step in steps)
+            refresh_from_reports(warehouse, window_around(chunks.values()))
     except Exception as error:
         if len(chunks) == 1:
             _log(warehouse, _listed(warehouse, chunks), "failed", f"{type(error).__name__}: {error}")

@@ -39,7 +39,7 @@ from tillhouse.marts.sales import PAYMENT_MIX
 from tillhouse.marts.today import LIVE_BOARD, TODAY_MARTS
 from tillhouse.operators.merge import insert_new
 from tillhouse.operators.relations import null_safe_join
-from tillhouse.plans.refresh import HISTORY_MARTS, refresh_after_load, refresh_today
+from tillhouse.plans.refresh import HISTORY_MARTS, refresh_after_load, refresh_from_reports, refresh_today
 from tillhouse.quality.run_log import logged_run, row_counts
 from tillhouse.sources.tables import BRANCHES, DELIVERIES, FACTS, ORDERS, PRODUCTS, STOPS, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -192,13 +192,12 @@ def _count_copies(warehouse: Warehouse, copies: DataFrame) -> None:
 
 def _refresh(warehouse: Warehouse, options: SyncOptions) -> None:
     """The combined marts are started by a run that loads both sources, and from then on follow either."""
-    marts = [REPORTED_BRANCH_KPI] if options.reports else []
-    if options.reports:
-        marts += [mart for mart in COMBINED_MARTS if options.operations or warehouse.is_written(mart.table)]
     if options.operations:
-        refresh_after_load(warehouse, options.window, [*HISTORY_MARTS, *marts, DELIVERY_MAP, PAYMENT_MIX, *TODAY_MARTS])
-    else:
-        warehouse.together(partial(mart.refresh, warehouse, options.window) for mart in marts)
+        of_reports = [REPORTED_BRANCH_KPI, *COMBINED_MARTS] if options.reports else []
+        of_orders = [*HISTORY_MARTS, DELIVERY_MAP, PAYMENT_MIX, *TODAY_MARTS]
+        refresh_after_load(warehouse, options.window, of_orders + of_reports)
+    elif options.reports:
+        refresh_from_reports(warehouse, options.window, [REPORTED_BRANCH_KPI])
 
 
 def _counted_tables(options: SyncOptions) -> list[Table]:
