@@ -41,7 +41,7 @@ from tillhouse.llm.text_arrays import (
 )
 from tillhouse.llm.workspace import Workspace
 from tillhouse.operators.relations import skewed_join
-from tillhouse.sources.scratch import materialized
+from tillhouse.sources.scratch import materialized, staged
 
 # An anchor with more distinct pieces than this is split up: each of its windows is routed by its own bytes.
 PIECES_PER_ANCHOR = 1024
@@ -69,8 +69,10 @@ def remove_repeated_bytes(docs: DataFrame, *, window: int = 100, anchor_bytes: i
     texts = keyed_texts(docs)
     with Workspace(docs.sparkSession) as work:
         unique = materialized(unique_windows(texts, steps.pieces))
-        suspects = map_texts(texts.drop("doc_id").join(unique, KEY, "left"), steps.suspect_pieces, _PIECE)
-        pieces = work.table(_without_copies(suspects, steps))
+        sieved = texts.drop("doc_id").join(unique, KEY, "left")
+        # Written in between, so that the shuffled texts are gone before the pieces are shuffled.
+        with staged(map_texts(sieved, steps.suspect_pieces, _PIECE)) as suspects:
+            pieces = work.table(_without_copies(suspects, steps))
         crowded = work.table(pieces.groupBy("anchor").count().where(f"count > {PIECES_PER_ANCHOR}"))
         earliest = materialized(cleared_by_document(_earliest_windows(pieces, crowded, steps)))
     cleared = unique.unionByName(earliest).groupBy(*KEY).agg(*named(cleared="flatten(collect_list(cleared))"))
