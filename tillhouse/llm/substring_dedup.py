@@ -25,6 +25,7 @@ from tillhouse.llm.documents import KEY, keyed_texts
 from tillhouse.llm.text_arrays import (
     Texts,
     all_owners,
+    bounds_of,
     gram_hashes,
     lists_of,
     merged_ranges,
@@ -42,7 +43,7 @@ from tillhouse.sources.scratch import materialized, staged
 _ATTEMPTS = 3
 
 _EDGE = ["tail", "head"]
-_STEP = "doc long, variant long, position int, tail long, head long, opens boolean, closes boolean"
+_WALK = "doc long, variant long, start int, nodes array<long>"
 _RESULT = (
     "doc_id long, n_words long, removed array<struct<start: long, end: long>>, text binary,"
     " doc long, spans array<struct<path: struct<tail: long, head: long>, start: long, digest: long>>"
@@ -67,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13, anchor_words:
         steps = _Steps(window, anchor_words, seed)
         with Workspace(docs.sparkSession) as work:
             unique = work.table(unique_windows(texts, steps.pieces))
-            with staged(map_texts(texts.drop("doc_id").join(unique, KEY, "left"), steps.walks, _STEP)) as walks:
+            with staged(map_texts(texts.drop("doc_id").join(unique, KEY, "left"), steps.walks, _WALK)) as walks:
                 with staged(_edges(walks)) as edges:
                     path_ends = work.table(_path_ends(edges))
                 spans = work.table(_spans(walks, path_ends, window))
@@ -77,8 +78,15 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13, anchor_words:
     raise RuntimeError(f"different passages had equal hashes under {_ATTEMPTS} seeds")
 
 
+def _traversals(walks: DataFrame) -> DataFrame:
+    """A row for each edge of each walk, marked where it ``opens`` or ``closes`` the walk."""
+    heads = walks.selectExpr("*", "posexplode(slice(nodes, 2, size(nodes))) AS (step, head)")
+    edge = named(tail="nodes[step]", position="start + step", opens="step = 0", closes="step = size(nodes) - 2")
+    return heads.select(*KEY, "head", *edge)
+
+
 def _edges(walks: DataFrame) -> DataFrame:
-    return walks.groupBy(*_EDGE).agg(
+    return _traversals(walks).groupBy(*_EDGE).agg(
         *named(
             count="count(*)",
             source="min(doc)",
@@ -105,7 +113,7 @@ def _path_ends(edges: DataFrame) -> DataFrame:
 
 def _spans(walks: DataFrame, path_ends: DataFrame, window: int) -> DataFrame:
     """Each document's ``spans`` of words that spell a repeated path. Along a walk, first and last edges alternate."""
-    found = skewed_join(walks.drop("opens", "closes"), path_ends.drop("count"), _EDGE, counts=path_ends)
+    found = skewed_join(_traversals(walks), path_ends.drop("count"), _EDGE, counts=path_ends)
     entry = "struct(position, source, struct(tail, head) AS path)"
     ends = found.repartition(*KEY).groupBy(*KEY).agg(
         *named(
@@ -138,19 +146,15 @@ class _Steps:
         return anchored_pieces(grams, words.bounds, self.anchor_words, self.window)
 
     def walks(self, block: pa.RecordBatch) -> Columns:
-        """An edge for each window that the sieve did not clear, marked where it opens or closes a run of them."""
+        """The nodes along each run of windows that the sieve did not clear."""
         words = Texts.of(block["text"]).words()
         nodes = gram_hashes(words.hashes(self.seed), self.window - 1).view(np.int64)
         starts, ends = uncleared_windows(block["cleared"], words.bounds, self.window)
-        at = positions_in(starts, ends)
-        owners = owners_of(words.bounds, at)
+        owners = owners_of(words.bounds, starts)
         return {
             **columns_at(block, KEY, owners),
-            "position": at - words.bounds[owners],
-            "tail": nodes[at],
-            "head": nodes[at + 1],
-            "opens": at == np.repeat(starts, ends - starts),
-            "closes": at == np.repeat(ends - 1, ends - starts),
+            "start": starts - words.bounds[owners],
+            "nodes": lists_of(nodes[positions_in(starts, ends + 1)], bounds_of(ends + 1 - starts)),
         }
 
     def cut(self, block: pa.RecordBatch) -> Columns:
