@@ -70,12 +70,12 @@ def backfill_next_chunk(
         polls = all_polls.where(asked_about(chunk))
         counts = {"polls": polls.select("poll_id").distinct().count(), "orders_loaded": 0}
 
-        def survey(warehouse: Warehouse, copies: DataFrame) -> DateWindow | None:
-            """Counts the orders. Their revenue also enters the marts on the days of their discounts and losses."""
+        def count_orders(warehouse: Warehouse, copies: DataFrame) -> DateWindow | None:
+            """Also returns the days of their discounts and losses, on which their revenue enters the marts too."""
             counts["orders_loaded"] = copies.select("order_id").distinct().count()
             return window_around(touched_days(warehouse, table, copies, ["order_id"]) for table in (DISCOUNTS, LOSSES))
 
-        touched = validate_and_load(warehouse, polls, ORDER_FEED, [*steps, survey]) if counts["polls"] else []
+        touched = validate_and_load(warehouse, polls, ORDER_FEED, [*steps, count_orders]) if counts["polls"] else []
         touched += [ALL_DATES for mart in marts if not warehouse.is_written(mart.table)]
         if window := window_around(days for days in touched if isinstance(days, Days)):
             refresh_after_load(warehouse, window, marts)
