@@ -1,6 +1,7 @@
 """Repeated passages, against a table of every window's first document."""
 
 import math
+from hashlib import sha256
 
 import pytest
 
@@ -49,5 +50,12 @@ def test_the_query_matches_its_sql(spark, corpus):
     assert_rows(queries.substring_dedup(spark, corpus), run_corpus_sql(REPEATED_PASSAGES_SQL, corpus))
 
 
+def test_the_digest_ignores_the_kind_of_white_space(spark, tmp_path):
+    texts = ["a b\xa0c", " a  b\xa0c ", "\ta\x0bb\xa0c\r\n", "a \x0c b\xa0c"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    digests = {row.kept_sha256 for row in queries.substring_dedup(spark, str(tmp_path)).collect()}
+    assert digests == {sha256(texts[0].encode()).hexdigest()}
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import named
 from tillhouse.llm.decontamination import benchmark_overlap
-from tillhouse.llm.documents import spaced_words
 from tillhouse.llm.html_text import extract_main_text
 from tillhouse.llm.jaccard_join import near_copy_groups
 from tillhouse.llm.language_id import fit_language_model, identify_languages
@@ -66,7 +65,8 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words every document loses to earlier ones, and a digest of the others, joined by spaces."""
     cut = remove_repeated_passages(corpus_table(spark, sf_dir, "documents"))
-    digest = f"sha2(array_join({spaced_words('text')}, ' '), 256)"
+    # Matching only the white space that is not yet a single space leaves most of a text alone.
+    digest = r"sha2(trim(regexp_replace(text, r'\s(?:\s+|(?<! ))', ' ')), 256)"
     return cut.select("doc_id", "n_words", *named(n_removed=_TOTAL_REMOVED, kept_sha256=digest))
 
 
