@@ -20,7 +20,7 @@ from tillhouse.functions.times import utc_date
 from tillhouse.ingest.polls import ORDER_SYSTEM, REPORT_SYSTEM, problem_of, read_polls
 from tillhouse.ingest.quarantine import QUARANTINE, set_aside
 from tillhouse.operators.merge import insert_new, latest_per_key, rows_with_ids
-from tillhouse.operators.relations import prefiltered
+from tillhouse.operators.relations import prefiltered, split_by_keys
 from tillhouse.sources.scratch import materialized, staged
 from tillhouse.sources.tables import API_POLLS, REPORT_POLLS, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ def land(warehouse: Warehouse, polls: DataFrame) -> None:
     """Store new payloads, record new sightings and quarantine broken payloads.
 
     What is new is decided on hashes. Only the payloads picked that way get past a bitmap of their
-    polls and into a shuffle, so landing what is already known moves no payload.
+    polls, so landing what is already known moves no payload.
     """
     sound = with_verdict(polls).withColumn("payload", F.expr("IF(is_broken, NULL, payload)"))
     hashed = sound.select(
@@ -58,26 +58,31 @@ def land(warehouse: Warehouse, polls: DataFrame) -> None:
         warehouse.together(
             [
                 partial(insert_new, warehouse, RAW_SIGHTINGS, sightings, days),
-                partial(_store_new_payloads, warehouse, polls, sightings),
+                partial(_store_new_payloads, warehouse, polls, hashed.select(*_POLL), sightings),
                 partial(_quarantine_new_payloads, warehouse, polls, broken, days),
             ]
         )
 
 
-def _store_new_payloads(warehouse: Warehouse, polls: DataFrame, sightings: DataFrame) -> None:
+def _store_new_payloads(warehouse: Warehouse, polls: DataFrame, poll_keys: DataFrame, sightings: DataFrame) -> None:
+    """A poll that is certainly picked and comes once is hashed again, which spares its payload the join."""
     if warehouse.is_written(RAW_PAYLOADS):
         known = rows_with_ids(warehouse.read(RAW_PAYLOADS).select(*_VERSION), sightings, "payload_hash")
         sightings = sightings.join(known, _VERSION, "left_anti")
     with staged(sightings.groupBy(*_VERSION).agg(*named(poll_id="min(poll_id)")).drop("request_key")) as picked:
-        payloads = _picked_polls(polls, picked, _POLL)
+        surplus = poll_keys.exceptAll(picked.select(*_POLL).distinct())
+        doubtful, certain = split_by_keys(polls, surplus, _POLL)
+        rehashed = certain.withColumn("payload_hash", content_hash("payload"))
+        payloads = _picked_polls(doubtful, picked, _POLL).unionByName(rehashed)
         warehouse.append(RAW_PAYLOADS, payloads.select("*", *named(fetched_on=utc_date("fetched_at"))))
 
 
 def _quarantine_new_payloads(warehouse: Warehouse, polls: DataFrame, broken: DataFrame, days: Days) -> None:
     if warehouse.is_written(QUARANTINE):
         broken = broken.join(warehouse.read(QUARANTINE, days).select(*_POLL), _POLL, "left_anti")
-    payloads = _picked_polls(polls, broken.select(*_POLL, *named(is_broken="true")), _POLL)
-    set_aside(warehouse, payloads.select(*named(problem=problem_of())))
+    with staged(broken.select(*_POLL)) as broken:
+        payloads = prefiltered(polls, broken, _POLL).join(broken, _POLL, "left_semi")
+        set_aside(warehouse, payloads.select("*", *named(is_broken="true")).select(*named(problem=problem_of())))
 
 
 def _picked_polls(polls: DataFrame, picked: DataFrame, key: list[str]) -> DataFrame:

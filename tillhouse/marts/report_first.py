@@ -21,6 +21,8 @@ from tillhouse.marts.deductions import order_revenue
 from tillhouse.marts.departments import DEPARTMENT_DAY, with_department_code
 from tillhouse.marts.mart import LATEST_UPDATE, Mart, with_catalog_names
 from tillhouse.marts.sales import LINE_AMOUNTS, ORDER_AMOUNTS, order_totals
+from tillhouse.operators.relations import split_by_keys
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import DISCOUNTS, ORDER_ITEMS, Table, daily_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -40,7 +42,11 @@ def _combined(table: Table, reported: _Build, from_orders: _Build) -> Mart:
 
     def build(warehouse: Warehouse, window: DateWindow) -> DataFrame:
         report = reported(warehouse, window)
-        unreported = order_side.rows(warehouse, window).join(report, list(DEPARTMENT_DAY), "left_anti")
+        days = report.select(*DEPARTMENT_DAY).distinct()
+        if warehouse.is_written(order_side.table):
+            # Knowing how few the days are, Spark can leave the written rows out of a shuffle.
+            days = materialized(days.sortWithinPartitions(*DEPARTMENT_DAY))
+        unreported = order_side.rows(warehouse, window).join(days, list(DEPARTMENT_DAY), "left_anti")
         return labelled(report, REPORT_SYSTEM).unionByName(labelled(unreported, ORDER_SYSTEM))
 
     return Mart(table, build, after=(order_side,))
@@ -76,8 +82,18 @@ def _product_totals(rows: DataFrame, **measures: str) -> DataFrame:
 
 
 def _reported_products(warehouse: Warehouse, window: DateWindow) -> DataFrame:
+    """The report has a row per department name, so only a code's days under several names need adding up."""
+    rows = REPORTED_PRODUCT_SALES.aged_rows(warehouse, window)
+    if not warehouse.is_written(REPORTED_PRODUCT_SALES.table):
+        return _over_department_names(rows)
+    names = rows.groupBy(*DEPARTMENT_DAY).agg(*named(names="count(DISTINCT department_name)"))
+    renamed, others = split_by_keys(rows, names.where("names > 1"), DEPARTMENT_DAY)
+    return _over_department_names(renamed).unionByName(_product_figures(others))
+
+
+def _over_department_names(rows: DataFrame) -> DataFrame:
     totals = _product_totals(
-        REPORTED_PRODUCT_SALES.aged_rows(warehouse, window),
+        rows,
         orders_count="sum(orders_count)",
         items_qty=quantity_sum("items_qty"),
         product_name="max_by(product_name, age)",
@@ -87,7 +103,8 @@ def _reported_products(warehouse: Warehouse, window: DateWindow) -> DataFrame:
 
 
 def _order_products(warehouse: Warehouse, window: DateWindow) -> DataFrame:
-    lines = with_department_code(warehouse.read(ORDER_ITEMS, window), warehouse)
+    """Dealt out by their group first, the lines are summed and their orders counted in one shuffle."""
+    lines = with_department_code(warehouse.read(ORDER_ITEMS, window), warehouse).repartition(*_PRODUCTS.key)
     totals = _product_totals(lines, orders_count="count(DISTINCT order_id)", items_qty=quantity_sum("quantity"))
     return _product_figures(with_catalog_names(totals, warehouse))
 
