@@ -81,6 +81,10 @@ def test_a_window_reaches_the_scan_and_unused_columns_do_not(warehouse, plan_of)
     assert "size_name" not in plan
 
 
+def test_product_sales_count_distinct_orders_in_one_shuffle_of_the_lines(warehouse, plan_of):
+    assert plan_of(PRODUCT_SALES.build(warehouse, ALL_DATES)).count("hashpartitioning(business_date") == 1
+
+
 def test_a_report_reads_only_the_tables_it_needs_and_sorts_only_its_top(warehouse, plan_of):
     since_june = {"field": "business_date", "op": "gte", "value": "2025-06-01"}
     plan = plan_of(run_report(warehouse, {"subject": "orders", "dimensions": ["status"], "filters": [since_june]}))

@@ -96,12 +96,17 @@ def branch_kpi(warehouse: Warehouse, window: DateWindow) -> DataFrame:
 
 
 def product_sales(warehouse: Warehouse, window: DateWindow) -> DataFrame:
-    """Quantity, money and margin by day, branch and product, over all lines."""
+    """Quantity, money and margin by day, branch and product, over all lines.
+
+    A branch sells a product only so often in a day, so grouping hardly shrinks the lines. Dealt out by
+    their group first, they are shuffled once, where counting distinct orders would shuffle them twice.
+    """
     key = (*BRANCH_DAY, "product_id")
     measures = named(
         items_qty=quantity_sum("quantity"), **money_sums(*LINE_AMOUNTS), orders_count="count(DISTINCT order_id)"
     )
-    totals = warehouse.read(ORDER_ITEMS, window).groupBy(*key).agg(*measures, *named(**LATEST_UPDATE))
+    lines = warehouse.read(ORDER_ITEMS, window).repartition(*key)
+    totals = lines.groupBy(*key).agg(*measures, *named(**LATEST_UPDATE))
     return with_catalog_names(with_branch_name(totals, warehouse), warehouse).select(
         *key, "organization_name", "product_name", "category_name", "items_qty", *LINE_AMOUNTS, "updated_at",
         *named(
